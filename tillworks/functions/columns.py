@@ -1,4 +1,4 @@
-"""Lets helpers take a column or its name, as Spark's own functions do."""
+"""Helpers for columns of any type."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,4 +7,10 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """Lets helpers take a column or its name, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def listed(*columns: str) -> Column:
+    """Aggregate: a report's few detail rows as a sorted list of objects."""
+    return F.sort_array(F.collect_list(F.struct(*columns)))

@@ -16,6 +16,11 @@ def nan_to_null(value: ColumnOrName) -> Column:
     return F.nanvl(as_column(value), F.lit(None))
 
 
+def finite(value: ColumnOrName) -> Column:
+    """Null in place of NaN and the infinities."""
+    return F.when(F.abs(value) < float("inf"), as_column(value))
+
+
 def without_nans(df: DataFrame) -> DataFrame:
     """`df` with NaN turned into null in every floating-point column."""
     return df.withColumns({name: nan_to_null(name) for name, kind in df.dtypes if kind == "double"})
@@ -69,14 +74,6 @@ def with_doubles(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
-def parse_number(text: ColumnOrName) -> Column:
-    """A finite number in plain or scientific notation; null for any other text."""
-    text = as_column(text)
-    number = F.when(text.rlike(r"\A *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *\z"), text.cast("double"))
-    # Infinity times zero is NaN, so an overflowing exponent ends as null too.
-    return nan_to_null(number + number * 0)
-
-
 def parse_currency(text: ColumnOrName) -> Column:
     """An amount written like `₹1,234.50` or `-12`; null for any other text."""
     bare = F.trim(F.translate(text, ",₹", ""))

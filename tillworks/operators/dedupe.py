@@ -1,4 +1,4 @@
-"""One row per key, chosen by a stated order rather than by arrival."""
+"""One row per key, whatever the order in which the rows arrive."""
 
 from collections.abc import Sequence
 
@@ -19,6 +19,12 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **tot
     return _pick(F.max_by, df, keys, order, totals)
 
 
+def summed_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge rows of partial sums: every other column is added up and keeps its type."""
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in df.dtypes if name not in keys)
+    return df.groupBy(*keys).agg(*sums)
+
+
 def _pick(choose, df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Column]) -> DataFrame:
     values = [name for name in df.columns if name not in keys]
     grouped = df.groupBy(*keys).agg(

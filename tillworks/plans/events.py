@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.dates import parse_time
-from tillworks.functions.numbers import exact_total, or_zero, parse_number, ratio
+from tillworks.functions.numbers import exact_total, finite, or_zero, ratio
 from tillworks.functions.text import label
 from tillworks.operators.dedupe import first_per_key
 from tillworks.operators.projection import with_costly_column
@@ -24,35 +25,52 @@ _BARE_NAN = '"NaN"'
 def with_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `readable` and the named payload fields, which are all null for an unreadable payload.
 
-    A payload is readable if it is one whole JSON object. `from_json` alone would ignore whatever
-    follows the object, so the payload is parsed inside a wrapper that has to close as well. Fields
-    are read as text, so that one of the wrong type is null rather than spoiling its record.
+    A payload is readable if it is one whole JSON object. Spark also calls a record corrupt if a
+    number field holds something else, so the few that fail are parsed once more, as text, and lose
+    that field only.
     """
-    layout = ", ".join(f"{name}: string" for name in fields)
-    wrapped = F.concat(F.lit('{"objects":['), "payload", F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"objects array<struct<{layout}>>, closed boolean, corrupt string", _JSON_OPTIONS)
-    whole = F.expr("IF(_json.closed AND _json.corrupt IS NULL AND size(_json.objects) = 1, _json.objects[0], NULL)")
-    return (
-        with_costly_column(records, "_json", parsed)
-        .withColumn("_object", whole)
-        .select(*records.columns, F.isnotnull("_object").alias("readable"), *map(_field, fields))
+    typed = ", ".join(f"{name}: {'double' if name in NUMBER_FIELDS else 'string'}" for name in fields)
+    as_text = ", ".join(f"{name}: string" for name in fields)
+    parsed = with_costly_column(records, "_typed", _parse_payload(typed))
+    whole = _sole_object("_typed")
+    if typed != as_text:
+        parsed = with_costly_column(parsed, "_text", F.when(F.isnotnull("_typed.corrupt"), _parse_payload(as_text)))
+        whole = F.coalesce(whole, _sole_object("_text").try_cast(f"struct<{typed}>"))
+    return parsed.withColumn("_object", whole).select(
+        *records.columns, F.isnotnull("_object").alias("readable"), *map(_field, fields)
     )
 
 
+def _parse_payload(layout: str) -> Column:
+    # `from_json` ignores whatever follows an object, so the payload goes into a wrapper that has to close too.
+    wrapped = F.concat(F.lit('{"objects":['), "payload", F.lit('],"closed":true}'))
+    return F.from_json(wrapped, f"objects array<struct<{layout}>>, closed boolean, corrupt string", _JSON_OPTIONS)
+
+
+def _sole_object(parsed: str) -> Column:
+    is_whole = f"{parsed}.closed AND {parsed}.corrupt IS NULL AND size({parsed}.objects) = 1"
+    return F.expr(f"IF({is_whole}, {parsed}.objects[0], NULL)")
+
+
 def _field(name: str) -> Column:
-    text = F.col(f"_object.{name}")
-    return (parse_number(text) if name in NUMBER_FIELDS else F.when(text != _BARE_NAN, text)).alias(name)
+    value = F.col(f"_object.{name}")
+    return (finite(value) if name in NUMBER_FIELDS else F.when(value != _BARE_NAN, value)).alias(name)
+
+
+def first_deliveries(records: DataFrame, **totals: Column) -> DataFrame:
+    """Of the records with one `event_id`, that at the lowest position. Those without an id all stay."""
+    keyed = records.withColumn("_alone", F.when(F.isnull("event_id"), F.struct(*POSITION)))
+    return first_per_key(keyed, ["event_id", "_alone"], POSITION, **totals).drop("_alone")
 
 
 def sale_events(log: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each event once, with its position, `event_id` and `fields`.
+    """Each event once, with its position, `event_id` and `fields`."""
+    readable = with_fields(log, ["event_id", *fields]).where("readable")
+    return first_deliveries(readable.select(*POSITION, "event_id", *fields))
 
-    Of the deliveries of an event id, the one at the lowest position counts. Records without an
-    id are never copies of each other.
-    """
-    readable = with_fields(log, ["event_id", *fields]).where("readable").select(*POSITION, "event_id", *fields)
-    keyed = readable.withColumn("_alone", F.when(F.isnull("event_id"), F.struct(*POSITION)))
-    return first_per_key(keyed, ["event_id", "_alone"], POSITION).drop("_alone")
+
+def unreadable_records(log: DataFrame) -> DataFrame:
+    return with_fields(log, ["event_id"]).where("NOT readable").select(*log.columns)
 
 
 def timed(events: DataFrame) -> DataFrame:
@@ -67,22 +85,15 @@ def with_mechanism(events: DataFrame) -> DataFrame:
 
 
 def typed_records(log: DataFrame) -> DataFrame:
-    """Every record as a typed row. An unreadable one has only its position and raw `payload`."""
+    """Every readable record, redelivered or not, as a typed row."""
     fields = [
         *("event_id", "event_type", "event_time", "order_id", "customer_id", "product_id"),
         *NUMBER_FIELDS,
         *MECHANISM_FIELDS,
         *("order_status", "state", "review_text"),
     ]
-    readable = F.col("readable")
-    typed = with_fields(log, fields).withColumns(
-        {
-            "event_time": parse_time("event_time"),
-            "mechanism": F.when(readable, label(*MECHANISM_FIELDS)),
-            "payload": F.when(~readable, F.col("payload")),
-        }
-    )
-    return typed.drop("msg_key", "payment_method")
+    readable = with_mechanism(with_fields(log, fields).where("readable"))
+    return readable.withColumn("event_time", parse_time("event_time")).drop("msg_key", "payload", "payment_method")
 
 
 def event_sums(weight: Column | int = 1) -> list[Column]:
@@ -102,7 +113,7 @@ def rollup_sums(weight: Column | int = 1) -> list[Column]:
     ]
 
 
-def rollup_from_sums(sums: DataFrame) -> DataFrame:
+def rollup_from_sums(sums: DataFrame, *extra: ColumnOrName) -> DataFrame:
     """The per-customer rollup of events: missing amounts count as 0, missing ratings not at all."""
     return sums.select(
         "customer_id",
@@ -111,4 +122,5 @@ def rollup_from_sums(sums: DataFrame) -> DataFrame:
         ratio("revenue", "event_count").alias("revenue_mean"),
         F.col("quantity_total").cast("double"),
         ratio("rating_sum", "rating_count").alias("rating_mean"),
+        *extra,
     )

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import listed
 from tillworks.functions.dates import epoch_seconds
 from tillworks.functions.identifiers import fingerprint, log_partition_of
 from tillworks.functions.numbers import EXACT, exact_total, or_zero, ratio
 from tillworks.operators.ordering import running_max
 from tillworks.plans.events import POSITION, sale_events, timed, with_fields
 from tillworks.plans.offsets import offset_block
+from tillworks.storage import materialize
 
 # Each band of lateness ends just below this many seconds.
 LATENESS_BANDS = {"on_time": 1, "under_hour": 3_600, "under_day": 86_400, "under_week": 604_800}
@@ -36,6 +38,16 @@ def partition_sizes(log: DataFrame, partitions: int) -> DataFrame:
     )
 
 
+def size_summary(records: DataFrame) -> DataFrame:
+    """One row: the number of events, their number per partition, and the largest over the smallest."""
+    partitions = records.groupBy("log_partition").agg(F.count("*").alias("events"))
+    return partitions.agg(
+        or_zero(F.sum("events")).alias("event_count"),
+        listed("log_partition", "events").alias("partitions"),
+        or_zero(ratio(F.max("events"), F.min("events"))).alias("skew_ratio"),
+    )
+
+
 def integrity(log: DataFrame, partitions: int) -> DataFrame:
     """Per partition: gaps in the offsets, misrouted keys, unreadable payloads and events without an id."""
     findings = {
@@ -84,7 +96,8 @@ def redeliveries(log: DataFrame) -> DataFrame:
 def lateness(log: DataFrame) -> DataFrame:
     """Events by how far they lie behind the latest event time that their partition had reached."""
     events = timed(sale_events(log, ["event_time"])).select(*POSITION, epoch_seconds("event_time").alias("second"))
-    reached = running_max(events, ["log_partition"], ["log_offset"], "second", "reached", offset_block("log_offset"))
+    block = offset_block("log_offset")
+    reached = running_max(materialize(events), ["log_partition"], ["log_offset"], "second", "reached", block)
     behind = F.col("reached") - F.col("second")
     band = F.coalesce(*(F.when(behind < limit, name) for name, limit in LATENESS_BANDS.items()), F.lit(LAST_BAND))
     return reached.groupBy("log_partition", band.alias("band")).agg(

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import or_zero
+from tillworks.sources.literals import literal_rows
+from tillworks.sources.schemas import GROUP_OFFSETS
 
 Offsets = Mapping[int, int]
 
@@ -22,38 +24,52 @@ def end_offsets(log: DataFrame) -> DataFrame:
     return log.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end_offset"))
 
 
+def group_starts(group_offsets: DataFrame, groups: Sequence[str]) -> dict[str, Offsets]:
+    """The named groups' committed offsets: one number per partition that each has committed."""
+    starts = {group: {} for group in groups}
+    for row in group_offsets.where(F.col("consumer_group").isin(*groups)).collect():
+        starts[row.consumer_group][row.log_partition] = row.committed_offset
+    return starts
+
+
 def group_start(group_offsets: DataFrame, group: str) -> Offsets:
-    """A group's committed offsets: one number per partition that it has committed."""
-    own = group_offsets.where(F.col("consumer_group") == group)
-    return dict(own.select("log_partition", "committed_offset").collect())
+    return group_starts(group_offsets, [group])[group]
+
 
+def offsets_table(spark: SparkSession, group: str, offsets: Offsets) -> DataFrame:
+    """A group's offsets in the layout of the `group_offsets` table."""
+    return literal_rows(spark, [(group, *entry) for entry in offsets.items()], GROUP_OFFSETS.ddl)
 
-def at_or_after(start: Offsets) -> Column:
-    """A filter for the records from `start` on, 0 in other partitions, that reaches the file scan."""
-    if not start:
-        return F.col("log_offset") >= 0
+
+def from_offsets(start: Offsets) -> Column:
+    """A filter, which reaches the file scan, for the records of the listed partitions from `start` on."""
     terms = [f"log_partition = {partition:d} AND log_offset >= {offset:d}L" for partition, offset in start.items()]
-    terms.append(f"log_partition NOT IN ({', '.join(map(str, start))}) AND log_offset >= 0")
-    return F.expr(" OR ".join(terms))
+    return F.expr(" OR ".join(terms) or "false")
+
+
+def unread(committed: Offsets) -> Column:
+    """A filter for the records that a group has yet to read. It stands at 0 where it never committed."""
+    never_committed = ~F.col("log_partition").isin(list(committed))
+    return from_offsets(committed) | (never_committed & (F.col("log_offset") >= 0))
 
 
-def lag_table(log: DataFrame, group_offsets: DataFrame, groups: Sequence[str] | None = None) -> DataFrame:
-    """How far each group is behind in each partition. By default the groups are those with offsets."""
-    names = F.lit(list(groups)) if groups else group_offsets.agg(F.collect_set("consumer_group")).scalar()
+def lag_table(log: DataFrame, group_offsets: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """How far each group is behind in each partition. `groups` are listed even if they have no offsets."""
+    names = group_offsets.agg(F.array_union(F.collect_set("consumer_group"), F.lit(list(groups)))).scalar()
     logged = log.groupBy("log_partition").agg(
         (F.max("log_offset") + 1).alias("end_offset"), F.count_if(F.col("log_offset") >= 0).alias("records")
     )
     partitions = logged.join(group_offsets.select("log_partition").distinct(), "log_partition", "full")
     positions = partitions.withColumn("groups", names).withColumn("consumer_group", F.explode("groups"))
     key = ["consumer_group", "log_partition"]
-    unread = (
+    pending = (
         log.join(group_offsets, "log_partition")
         .groupBy(*key)
         .agg(F.count_if(F.col("log_offset") >= F.col("committed_offset")).alias("unread"))
     )
     return (
         positions.join(group_offsets, key, "left")
-        .join(unread, key, "left")
+        .join(pending, key, "left")
         .select(
             *key,
             or_zero("end_offset").alias("end_offset"),

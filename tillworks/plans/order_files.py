@@ -5,6 +5,7 @@ the lines of one large file are still parsed by many tasks.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def _position(titles: Sequence[str]) -> Column:
 
 
 def _has_all(columns: Sequence[str]) -> Column:
-    return F.least(F.lit(True), *(F.arrays_overlap("lowered", F.lit(list(titles_for(name)))) for name in columns))
+    return reduce(Column.__and__, (_position(titles_for(name)).isNotNull() for name in columns), F.lit(True))
 
 
 def _read_lines(lines: DataFrame, columns: Mapping[str, Sequence[str]], required: Sequence[str] = ()) -> DataFrame:
@@ -140,6 +141,14 @@ def amount_changes(lines: DataFrame) -> DataFrame:
     return judged.select("file_name", "line_no", "status", *columns, raw_text)
 
 
+def accepted(judged_lines: DataFrame) -> DataFrame:
+    return judged_lines.where(F.col("status") == OK).drop("line_text")
+
+
+def rejected(judged_lines: DataFrame) -> DataFrame:
+    return judged_lines.where(F.col("status") != OK).select("file_name", "line_no", "status", "line_text")
+
+
 def unchanged_orders(orders: DataFrame) -> DataFrame:
     """The order table before any file is merged: each order's first row, marked as `kept`."""
     return without_nans(first_listings(orders, "order_id")).selectExpr(
@@ -153,8 +162,7 @@ def merged_orders(table: DataFrame, changes: DataFrame) -> DataFrame:
     The table remembers where its amounts came from, so a file that is merged again, or after a
     later one, changes nothing.
     """
-    usable = changes.where(F.col("status") == OK).drop("status", "line_text")
-    latest = last_per_key(usable, ["order_id"], ["file_name", "line_no"]).withColumnsRenamed(
+    latest = last_per_key(accepted(changes).drop("status"), ["order_id"], ["file_name", "line_no"]).withColumnsRenamed(
         {"customer_id": "new_customer_id", "total_amount": "new_amount"}
     )
     is_new = F.isnull("change_type")

@@ -1,5 +1,7 @@
 """Sales as log records, and records moved between logs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +21,26 @@ from tillworks.sources.schemas import FILE_ROW
 _ENVELOPE = [*POSITION, "msg_key"]
 
 
-def sequenced_events(orders: DataFrame, partitions: int) -> DataFrame:
-    """One event per order, keyed by customer and numbered within its partition in order of time.
+def enriched_events(orders: DataFrame, customers: DataFrame, products: DataFrame, partitions: int) -> DataFrame:
+    """One event per order, with the customer's state and city and the product's category and brand."""
+    places = first_listings(customers, "customer_id", "state", "city")
+    ranges = first_listings(products, "product_id", "category", "brand")
+    # Numbering the rows as they are read lets identical ones be sequenced in different tasks.
+    sales = orders.withColumn("copy_no", F.monotonically_increasing_id())
+    sales = lookup(sales, suffix_clashes(places, sales, "customer_id", "_customer"), "customer_id")
+    sales = lookup(sales, suffix_clashes(ranges, sales, "product_id", "_product"), "product_id")
+    return _sequenced(sales, partitions, tie_breaks=[FILE_ROW, "copy_no"])
+
+
+def _sequenced(sales: DataFrame, partitions: int, tie_breaks: Sequence[str]) -> DataFrame:
+    """One event per sale, keyed by customer and numbered within its partition in order of time.
 
     A log partition is far too large for one task, so offsets are assigned range by range.
     """
-    routed = orders.withColumns(
-        {
-            "log_partition": log_partition_of(or_empty("customer_id"), partitions),
-            "day": parse_day("order_date"),
-        }
+    routed = sales.withColumns(
+        {"log_partition": log_partition_of(or_empty("customer_id"), partitions), "day": parse_day("order_date")}
     )
-    order = [F.asc_nulls_last("day"), "order_id", FILE_ROW, *(["copy_no"] if "copy_no" in orders.columns else [])]
+    order = [F.asc_nulls_last("day"), "order_id", *tie_breaks]
     numbered = without_nans(number_rows(routed, ["log_partition"], order, "log_offset"))
     midnight = F.when(F.isnotnull("day"), "T00:00:00").otherwise("")
     return numbered.withColumns(
@@ -44,15 +54,7 @@ def sequenced_events(orders: DataFrame, partitions: int) -> DataFrame:
             "total_amount": or_zero("total_amount"),
             "quantity": or_zero("quantity").cast("double"),
         }
-    ).drop("day", "copy_no", FILE_ROW)
-
-
-def enriched(events: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the customer's state and city and the product's category and brand, keeping every event."""
-    places = first_listings(customers, "customer_id", "state", "city")
-    ranges = first_listings(products, "product_id", "category", "brand")
-    events = lookup(events, suffix_clashes(places, events, "customer_id", "_customer"), "customer_id")
-    return lookup(events, suffix_clashes(ranges, events, "product_id", "_product"), "product_id")
+    ).drop("day", *tie_breaks)
 
 
 def as_records(events: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def unique_orders(orders: DataFrame) -> DataFrame:
 def missing_events(orders: DataFrame, log: DataFrame, partitions: int) -> DataFrame:
     """Events for the orders that no readable record tells of, placed after each partition's end."""
     missing = unique_orders(lacking_key(orders, with_fields(log, ["order_id"]), "order_id"))
-    events = lookup(sequenced_events(missing, partitions), end_offsets(log), "log_partition")
+    events = lookup(_sequenced(missing, partitions, [FILE_ROW]), end_offsets(log), "log_partition")
     return events.withColumn("log_offset", F.col("log_offset") + or_zero("end_offset")).drop("end_offset")
 
 

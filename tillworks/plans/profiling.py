@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import listed
 from tillworks.functions.dates import parse_day
 from tillworks.functions.identifiers import fingerprint
 from tillworks.functions.numbers import or_zero, without_nans
 from tillworks.operators.joins import lacking_key
 from tillworks.policy import MINIMUM_SALES
-from tillworks.sinks.files import listed
 from tillworks.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, SOURCE_FILES, Table
 
 

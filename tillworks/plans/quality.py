@@ -4,7 +4,6 @@ Orders are counted per id before any join, so a heavily used or heavily repeated
 each side and no check ever builds the join that it describes.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -124,15 +123,22 @@ def master_drift(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def row_count_check(expectations: Sequence[tuple[str, DataFrame, int]]) -> DataFrame:
-    """Set each (name, table, expected rows) beside its row count. A mismatch asks for a CHECK."""
-    counts = (
-        df.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(expected).cast("long").alias("expected_rows"),
-        )
-        for name, df, expected in expectations
+def row_count_check(counts: DataFrame) -> DataFrame:
+    """Judge a few tables' `row_count` against their `expected_rows`; a null count means unreadable."""
+    compared = counts.withColumn("count_matches", F.expr("row_count <=> expected_rows"))
+    all_read = F.bool_and(F.isnotnull("row_count")).over(Window.partitionBy())
+    all_match = F.bool_and("count_matches").over(Window.partitionBy())
+    return compared.withColumn("result", F.when(all_read, verdict(all_match, "CHECK")).otherwise("FAIL"))
+
+
+def copy_check(original: DataFrame, copy: DataFrame, table: Table) -> DataFrame:
+    """One row that tells whether `copy` holds exactly the rows of `original`, each as often."""
+    row = fingerprint(*original.columns).alias("row")
+    both = original.select(row, F.lit(False).alias("copied")).union(copy.select(row, F.lit(True)))
+    counts = both.groupBy("row").agg(F.expr("count_if(NOT copied) AS source"), F.expr("count_if(copied) AS copy"))
+    return counts.selectExpr(
+        f"'{table.name}' AS table_name",
+        "coalesce(sum(source), 0) AS source_rows",
+        "coalesce(sum(copy), 0) AS copied_rows",
+        "count_if(source != copy) = 0 AS identical",
     )
-    compared = reduce(DataFrame.union, counts).withColumn("count_matches", F.expr("row_count = expected_rows"))
-    return compared.withColumn("result", verdict(F.bool_and("count_matches").over(Window.partitionBy()), "CHECK"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import exact_total, nan_to_null, or_zero, whole_cents, without_nans
 from tillworks.functions.text import without_float_suffix
-from tillworks.operators.dedupe import first_per_key
+from tillworks.operators.dedupe import first_per_key, summed_per_key
 from tillworks.operators.joins import having_key, lookup
 from tillworks.plans.events import POSITION, rollup_from_sums, rollup_sums, with_fields
 from tillworks.plans.quality import verdict
@@ -127,7 +127,11 @@ def key_membership(exports: DataFrame) -> DataFrame:
         F.expr("count_if(export_system = 'baseline') AS baseline_rows"),
         F.expr("count_if(export_system = 'stream') AS stream_rows"),
     )
-    presence = F.expr("CASE 0 WHEN stream_rows THEN 'baseline_only' WHEN baseline_rows THEN 'stream_only' ELSE 'both' END")
+    presence = (
+        F.when(F.col("stream_rows") == 0, "baseline_only")
+        .when(F.col("baseline_rows") == 0, "stream_only")
+        .otherwise("both")
+    )
     members = counts.select(*_EXPORT_KEY, presence.alias("presence"), "baseline_rows", "stream_rows")
     months = members.groupBy("export_month").agg(F.bool_and(F.col("presence") == "both").alias("key_sets_equal"))
     return lookup(members, months, "export_month", nulls_match=True)
@@ -181,7 +185,7 @@ def batch_against_stream(batch: DataFrame, stream: DataFrame) -> DataFrame:
     """One row that compares two tables of per-customer sums in every measure."""
 
     def rollup(sums: DataFrame) -> DataFrame:
-        merged = _normalized_ids(sums).groupBy("customer_id").agg(*(F.sum(c).alias(c) for c in sums.columns[1:]))
+        merged = summed_per_key(_normalized_ids(sums), ["customer_id"])
         return rollup_from_sums(merged.withColumn("revenue", whole_cents("revenue")))
 
     sides = ("batch", "stream")

@@ -1,10 +1,14 @@
-"""Choosing the point in event time from which to replay."""
+"""Where a replay starts in event time, and what it covered."""
 
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.numbers import or_zero
+from tillworks.plans.quality import verdict
+
 
 def _holder_of_place(counts: DataFrame, value: str) -> DataFrame:
     """The `value` whose rows include the `place`, and that place counted from its first row."""
@@ -24,3 +28,29 @@ def time_at_share(events: DataFrame, share: float) -> DataFrame:
     day = _holder_of_place(events.groupBy("event_day").count().withColumn("place", place), "event_day")
     seconds = events.join(F.broadcast(day.limit(1)), "event_day").groupBy("event_time", "place").count()
     return _holder_of_place(seconds, "event_time").select("event_time")
+
+
+def with_start(events: DataFrame, start_time: datetime | None, skipped_share: float) -> DataFrame:
+    """Add `replay_from`: `start_time`, or else the time that leaves out that share of the events."""
+    if start_time is None:
+        start_time = time_at_share(events, skipped_share).agg(F.max("event_time")).first()[0]
+    # Written as text, the time does not pass through any time zone.
+    return events.withColumn("replay_from", F.lit(start_time and start_time.isoformat()).cast("timestamp_ntz"))
+
+
+def summary(events: DataFrame) -> DataFrame:
+    """One row with the start of a partial replay and how many of all events it covers."""
+    return events.selectExpr(
+        "max(replay_from) AS replay_from",
+        "count_if(event_time >= replay_from) AS replayed_events",
+        "count(*) AS total_events",
+    )
+
+
+def determinism(customers: DataFrame) -> DataFrame:
+    """One row with the size of a full replay and whether the second one agreed for every customer."""
+    return customers.agg(
+        or_zero(F.sum("event_count")).alias("events"),
+        F.count("*").alias("groups"),
+        verdict(F.count_if(~F.col("replays_identical")) == 0).alias("result"),
+    )

@@ -14,11 +14,11 @@ MEASURES = ["txn_count", "revenue_total", "revenue_mean", "quantity_total", "rat
 BASELINE_ROLLUP = """
     SELECT customer_id,
            count(*) AS txn_count,
-           sum(nanvl(total_amount, NULL)) AS revenue_total,
-           avg(nanvl(total_amount, NULL)) AS revenue_mean,
+           CAST(sum(amount) AS DOUBLE) AS revenue_total,
+           CAST(sum(amount) AS DOUBLE) / nullif(count(amount), 0) AS revenue_mean,
            sum(quantity) AS quantity_total,
-           avg(nanvl(rating, NULL)) AS rating_mean
-    FROM {orders}
+           avg(rating) FILTER (WHERE abs(rating) < DOUBLE('inf')) AS rating_mean
+    FROM (SELECT *, try_cast(total_amount AS DECIMAL(24, 6)) AS amount FROM {orders})
     WHERE product_id IN (SELECT DISTINCT product_id FROM {products})
     GROUP BY customer_id
     HAVING customer_id IN (SELECT DISTINCT customer_id FROM {customers})
@@ -65,7 +65,7 @@ def customer_rollup(orders: DataFrame, customers: DataFrame, products: DataFrame
 
 
 def baseline_rollup(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """`customer_rollup` in plain SQL with floating-point sums. It shares no code with what it checks."""
+    """`customer_rollup` in plain SQL with decimal sums. It shares no code with what it checks."""
     return orders.sparkSession.sql(BASELINE_ROLLUP, orders=orders, customers=customers, products=products)
 
 

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_of, parse_day
-from tillworks.functions.numbers import exact_total
+from tillworks.functions.identifiers import sale_event_id
+from tillworks.functions.numbers import exact_total, finite
 from tillworks.functions.text import first_filled, is_filled, label
 from tillworks.operators.dedupe import first_per_key
-from tillworks.operators.joins import having_key, lookup
+from tillworks.operators.joins import flag_key, having_key, lookup
+from tillworks.policy import DEFAULT_TIER
 from tillworks.sources.schemas import FILE_ROW
 
 
@@ -22,6 +24,16 @@ def matched_sales(orders: DataFrame, customers: DataFrame, products: DataFrame)
     return having_key(having_key(orders, products, "product_id"), customers, "customer_id")
 
 
+def join_counts(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row: how many orders there are, and how many are left after matching each dimension."""
+    flagged = flag_key(orders, products, "product_id", "has_product")
+    return flag_key(flagged, customers, "customer_id", "has_customer").selectExpr(
+        "count(*) AS rows_before_join",
+        "count_if(has_customer) AS rows_after_customer_join",
+        "count_if(has_customer AND has_product) AS rows_after_product_join",
+    )
+
+
 def dated_orders(orders: DataFrame) -> DataFrame:
     """The orders with a real `order_date`, which is typed, and the `order_month` it falls in."""
     dated = orders.withColumn("order_date", parse_day("order_date")).where("order_date IS NOT NULL")
@@ -33,12 +45,25 @@ def customer_orders(orders: DataFrame) -> DataFrame:
     return dated_orders(orders.where(is_filled("customer_id")))
 
 
+def high_value(orders: DataFrame, threshold: float) -> DataFrame:
+    """The orders whose first row reaches `threshold`, with the id that their sale event has."""
+    unique = first_listings(orders, "order_id", "customer_id", "order_date", "total_amount")
+    large = unique.where(finite("total_amount") >= threshold)
+    return large.select(sale_event_id("order_id").alias("event_id"), "*")
+
+
 def with_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's `category`, which is `Unknown` for a blank one or an unknown product."""
     categories = first_listings(products, "product_id", "category")
     return lookup(sales, categories, "product_id").withColumn("category", label("category"))
 
 
+def customer_tiers(customers: DataFrame) -> DataFrame:
+    """Each customer's `tier`, which is the default one where the master leaves it blank."""
+    listed = first_listings(customers, "customer_id", "customer_tier")
+    return listed.select("customer_id", label("customer_tier", default=DEFAULT_TIER).alias("tier"))
+
+
 def order_totals() -> list[Column]:
     """Aggregates: `order_count` and the exact `revenue`."""
     return [F.count("*").alias("order_count"), exact_total("total_amount").alias("revenue")]

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.identifiers import charge_id
 from tillworks.functions.numbers import or_zero
-from tillworks.functions.text import first_filled, is_filled, label, or_empty
+from tillworks.functions.text import first_filled, is_filled, or_empty
 from tillworks.operators.joins import having_key, lookup
 from tillworks.operators.ranking import top_per_group
-from tillworks.plans.sales import first_listings, order_totals
-from tillworks.policy import DEFAULT_LISTING_ROWS, DEFAULT_TIER
+from tillworks.plans.sales import customer_tiers, first_listings, order_totals
+from tillworks.policy import DEFAULT_LISTING_ROWS
 from tillworks.sources.schemas import FILE_ROW
 from tillworks.storage import materialize
 
@@ -46,10 +45,7 @@ def customer_lookups(requests: DataFrame, customers: DataFrame) -> DataFrame:
 def entitlements(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """The tier of every distinct id that was asked about."""
     asked = requests.select(F.explode("customer_ids").alias("customer_id")).where("customer_id IS NOT NULL").distinct()
-    tiers = first_listings(customers, "customer_id", "customer_tier").select(
-        "customer_id", label("customer_tier", default=DEFAULT_TIER).alias("tier"), F.lit(True).alias("active")
-    )
-    return _answer(asked, tiers)
+    return _answer(asked, customer_tiers(customers).withColumn("active", F.lit(True)))
 
 
 def revenue_reports(requests: DataFrame, orders: DataFrame) -> DataFrame:
@@ -92,16 +88,3 @@ def _ranked_by_scope(orders: DataFrame, wanted: DataFrame) -> DataFrame:
     order = ["order_id", FILE_ROW, "copy_no"]
     ranked = top_per_group(having_key(scoped, wanted, "scope"), ["scope"], order, longest, "place")
     return ranked.select("scope", (F.col("place") - 1).cast("long").alias("list_index"), *TRANSACTION_RECORD)
-
-
-def with_effective_key(charges: DataFrame) -> DataFrame:
-    """Add the key that a charge shares with its retries: its own, or else customer and amount."""
-    cents = or_zero("amount_cents")
-    derived = F.concat(or_empty("customer_id"), F.lit(":"), cents.cast("string"))
-    return charges.withColumns({"effective_key": first_filled("idempotency_key", derived), "amount_cents": cents})
-
-
-def idempotent_charges(charges: DataFrame) -> DataFrame:
-    """Each charge request once, with the charge id that all its retries get too."""
-    unique = with_effective_key(charges).select("request_id", "effective_key", "amount_cents").distinct()
-    return unique.select("request_id", "effective_key", charge_id("effective_key").alias("charge_id"), "amount_cents")

@@ -1,8 +1,11 @@
 """Revenue over time. Windows here run over totals per day or month, so the calendar bounds them."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.errors import JobError
 from tillworks.functions.dates import parse_day
 from tillworks.functions.numbers import exact_total, or_zero, percent_of, ratio, with_doubles
 from tillworks.operators.joins import lookup
@@ -97,6 +100,17 @@ def with_month_label(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_month", month.otherwise(UNKNOWN_MONTH))
 
 
+def latest_month(labelled: DataFrame) -> str | None:
+    """The greatest real `order_month`, if there is one."""
+    return labelled.where(F.col("order_month") != UNKNOWN_MONTH).agg(F.max("order_month")).first()[0]
+
+
+def checked_month(month: str) -> str:
+    if month != UNKNOWN_MONTH and not re.fullmatch(r"\d{4}-\d\d", month):
+        raise JobError(f"A month is written yyyy-MM, not {month!r}.")
+    return month
+
+
 def month_inventory(stored_orders: DataFrame) -> DataFrame:
     """What each month of a stored order table holds."""
     return stored_orders.groupBy("order_month").agg(

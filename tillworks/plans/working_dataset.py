@@ -16,27 +16,29 @@ DATE_COLUMNS = ("order_date", "delivery_date", "date_of_birth", "registration_da
 _MASTER_COLUMNS = ("age", "age_group", "city", "state", "total_orders", "total_spent")
 
 
-def checked_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every order, joined and typed. One that cannot be used has a `reason` and its `dates_as_written`."""
+def split_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable orders, joined and typed, and the others as written, each with its first `reason`."""
     master = first_listings(customers, "customer_id").withColumnsRenamed(
         {name: f"customer_master_{name}" for name in _MASTER_COLUMNS}
     )
     catalogue = first_listings(products, "product_id")
-    joined = lookup(orders.drop(FILE_ROW), master.withColumn("has_customer", F.lit(True)), "customer_id")
+    joined = lookup(orders, master.withColumn("has_customer", F.lit(True)), "customer_id")
     joined = lookup(joined, catalogue.withColumn("has_product", F.lit(True)), "product_id")
     reason = F.coalesce(
         F.when(F.isnull("has_customer"), "unknown_customer"),
         F.when(F.isnull("has_product"), "unknown_product"),
         *(F.when(is_malformed_day(name), f"bad_{name}") for name in DATE_COLUMNS),
     )
-    judged = without_nans(joined).withColumn("reason", reason).drop("has_customer", "has_product")
-    as_written = F.when(F.isnotnull("reason"), F.struct(*DATE_COLUMNS))
-    return judged.withColumns({"dates_as_written": as_written, **{name: parse_day(name) for name in DATE_COLUMNS}})
+    judged = joined.withColumn("reason", reason)
+    usable = without_nans(judged.where("reason IS NULL").drop(FILE_ROW, "has_customer", "has_product", "reason"))
+    rejected = judged.where("reason IS NOT NULL").select("reason", *orders.columns)
+    return usable.withColumns({name: parse_day(name) for name in DATE_COLUMNS}), rejected
 
 
-def join_counts(checked: DataFrame) -> DataFrame:
+def rows_left(usable: DataFrame, rejected: DataFrame) -> DataFrame:
     """How many orders are left after each join and after the date check."""
-    return checked.selectExpr(
+    reasons = rejected.select("reason").union(usable.select(F.lit(None)))
+    return reasons.selectExpr(
         "count(*) AS rows_before_join",
         "count(*) - count_if(reason = 'unknown_customer') AS rows_after_customer_join",
         "count(*) - count_if(reason IN ('unknown_customer', 'unknown_product')) AS rows_after_product_join",

@@ -12,22 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks import storage
-from tillworks.operators.dedupe import last_per_key
-from tillworks.operators.joins import lacking_key
+from tillworks.operators.dedupe import last_per_key, summed_per_key
+from tillworks.operators.joins import having_key, lacking_key
 from tillworks.sources.csv_files import CSV_DIALECT, read_csv
 
 COMPACT_EVERY = 8
 
 
 class BatchFolders:
-    """An append-only table: one folder, `batch=N`, per micro-batch."""
+    """An append-only Parquet table: one folder, `batch=N`, per micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
-
     def batch_ids(self, after: int | None = None, before: int | None = None) -> list[int]:
         stored = storage.numbered_children(self.spark, self.path, "batch=")
         return [n for n in stored if (after is None or n > after) and (before is None or n < before)]
@@ -35,16 +32,19 @@ class BatchFolders:
     def last_batch_id(self, before: int | None = None) -> int | None:
         return max(self.batch_ids(before=before), default=None)
 
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Store a batch's rows. Returns false, without computing `df`, if they are stored already."""
+    def holds(self, batch_id: int) -> bool:
+        return storage.exists(self.spark, self._folder(batch_id))
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, unless they are stored already, and return them as stored."""
         self.schema = df.schema
-        if storage.exists(self.spark, self.folder(batch_id)):
-            return False
-        storage.publish(self.spark, self.folder(batch_id), lambda draft: self._save(df, draft))
-        return True
+        if not self.holds(batch_id):
+            with storage.published(self.spark, self._folder(batch_id)) as draft:
+                self._save(df, draft)
+        return self.batch(batch_id)
 
     def batch(self, batch_id: int) -> DataFrame:
-        return self._load([self.folder(batch_id)])
+        return self._load([self._folder(batch_id)])
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         batch_id = self.last_batch_id(before)
@@ -53,12 +53,15 @@ class BatchFolders:
     def read(self, after: int | None = None, before: int | None = None) -> DataFrame | None:
         """The rows of all batches between the bounds, which are exclusive; None without a batch."""
         batch_ids = self.batch_ids(after, before)
-        return self._load([self.folder(n) for n in batch_ids]) if batch_ids else None
+        return self._load([self._folder(n) for n in batch_ids]) if batch_ids else None
 
     def discard(self, before: int) -> None:
         """Remove superseded batches, as far as this run wrote them."""
         for batch_id in self.batch_ids(before=before):
-            storage.discard(self.spark, self.folder(batch_id))
+            storage.discard(self.spark, self._folder(batch_id))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
 
     def _save(self, df: DataFrame, path: str) -> None:
         df.write.parquet(path)
@@ -89,16 +92,20 @@ class CurrentTable(ABC):
         self._snapshots = BatchFolders(spark, f"{path}/snapshot")
         self._changes = BatchFolders(spark, f"{path}/changes")
 
-    def last_batch_id(self) -> int | None:
-        return max(self._snapshots.batch_ids() + self._changes.batch_ids(), default=None)
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
+        """The table now, or as batch `before` found it; None if no batch had been applied.
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The table now, or as a batch found it; None if no batch had been applied."""
+        `matching` has some of the key columns and keeps only the rows with its values.
+        """
         snapshot_id = self._snapshots.last_batch_id(before)
         if snapshot_id is None:
             return None
-        snapshot, changes = self._snapshots.batch(snapshot_id), self._changes.read(snapshot_id, before)
-        return snapshot if changes is None else self._merge(snapshot, changes)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else having_key(rows, matching, matching.columns, nulls_match=True)
+
+        snapshot, changes = wanted(self._snapshots.batch(snapshot_id)), self._changes.read(snapshot_id, before)
+        return snapshot if changes is None else self._merge(snapshot, wanted(changes))
 
     def compact(self) -> DataFrame:
         """Fold pending changes into a snapshot, a plain Parquet table, and return it."""
@@ -111,14 +118,14 @@ class CurrentTable(ABC):
             self._changes.discard(before=snapshot_id + 1)
         return self._snapshots.latest()
 
-    def _apply(self, as_first_rows: DataFrame, as_changes: DataFrame, batch_id: int) -> None:
-        snapshot_id = self._snapshots.last_batch_id(before=batch_id)
-        if snapshot_id is None:
-            self._snapshots.write(as_first_rows, batch_id)
-            return
-        self._changes.write(as_changes, batch_id)
-        if batch_id - snapshot_id >= COMPACT_EVERY:
+    def _is_first(self, batch_id: int) -> bool:
+        return self._snapshots.last_batch_id(before=batch_id) is None
+
+    def _record(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        stored = self._changes.write(changes, batch_id)
+        if batch_id - self._snapshots.last_batch_id() >= COMPACT_EVERY:
             self.compact()
+        return stored
 
     @abstractmethod
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -128,25 +135,29 @@ class CurrentTable(ABC):
 class TotalsTable(CurrentTable):
     """Running sums per key. A key disappears when its `event_count` returns to 0."""
 
-    def add(self, increments: DataFrame, batch_id: int) -> None:
-        """Add one row of increments, which may be negative, per key."""
-        self._apply(increments, increments, batch_id)
+    def add(self, increments: DataFrame, batch_id: int) -> DataFrame:
+        """Add one row of increments, which may be negative, per key. Returns them as stored."""
+        if self._is_first(batch_id):
+            return self._snapshots.write(increments, batch_id)
+        return self._record(increments, batch_id)
 
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in snapshot.dtypes if name not in self.keys]
-        return snapshot.unionByName(changes).groupBy(*self.keys).agg(*sums).where("event_count != 0")
+        return summed_per_key(snapshot.unionByName(changes), self.keys).where("event_count != 0")
 
 
 class KeyedTable(CurrentTable):
     """The latest row per key."""
 
-    def upsert(self, rows: DataFrame, batch_id: int, delete: DataFrame | None = None) -> None:
-        """Remove the keys of `delete`, then insert or replace `rows`, which hold each key once."""
+    def upsert(self, rows: DataFrame, batch_id: int, delete: DataFrame | None = None) -> DataFrame:
+        """Remove the keys of `delete`, then insert or replace `rows`, one per key. Returns them as stored."""
+        if self._is_first(batch_id):
+            return self._snapshots.write(rows, batch_id)
         changes = rows.withColumn("_present", F.lit(True))
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(False).alias("_present"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._apply(rows, changes.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+        stored = self._record(changes.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+        return stored.where("_present").select(*rows.columns)
 
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         latest = last_per_key(changes, self.keys, ["_batch", "_present"])

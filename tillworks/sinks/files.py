@@ -1,38 +1,80 @@
-"""A job's named outputs. Writing one again replaces it; each writer returns what was stored."""
+"""The files that jobs deliver. Each appears in one step, once it is complete."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tillworks import storage
+from tillworks.session import run_together
 from tillworks.sources.csv_files import CSV_DIALECT, read_csv
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+class Outputs:
+    """A folder of named outputs; a fresh scratch folder if none is given. Writing a name again replaces it."""
+
+    def __init__(self, spark: SparkSession, folder: str | None):
+        self.spark = spark
+        self.folder = folder.rstrip("/") if folder else storage.scratch_folder(spark, "output")
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def parquet(self, name: str, df: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Write a Parquet table, with one folder per value of `split_by`, and return it as stored."""
+        path = self._save(df.write.format("parquet").partitionBy([split_by] if split_by else []), f"{name}.parquet")
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def parquet_split(self, name: str, df: DataFrame, split_by: str, value: str) -> DataFrame:
+        """Replace the folder of one `value` in a split table by `df`, and return the whole table."""
+        self._save(df.drop(split_by).write.format("parquet"), f"{name}.parquet/{split_by}={value}")
+        return self.spark.read.schema(df.schema).parquet(self.path(f"{name}.parquet"))
+
+    def csv(self, name: str, df: DataFrame) -> DataFrame:
+        """Write CSV that reads back exactly: full float precision, spaces kept, null apart from empty."""
+        path = self._save(df.write.format("csv").options(**CSV_DIALECT), f"{name}.csv")
+        return read_csv(self.spark, path, df.schema)
+
+    def report(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a report as JSON, one object per row, and return it as stored."""
+        path = self._save(df.write.format("json").option("ignoreNullFields", "false"), f"{name}.json")
+        return self.spark.read.schema(df.schema).json(path)
+
+    def _save(self, writer: DataFrameWriter, name: str) -> str:
+        with storage.published(self.spark, self.path(name), replace=True) as draft:
+            writer.save(draft)
+        return self.path(name)
 
 
-def write_partitions(df: DataFrame, path: str, column: str, keep_others: bool) -> DataFrame:
-    """Write a Parquet table split by `column`.
+class Versions:
+    """Parquet tables that must change together: each `version=N` folder holds a part of all of them."""
 
-    With `keep_others`, only the values of `column` that `df` holds are replaced.
-    """
-    mode = "dynamic" if keep_others else "static"
-    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
+    def numbers(self) -> list[int]:
+        return storage.numbered_children(self.spark, self.folder, "version=")
 
-def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write CSV that reads back exactly: full float precision, spaces kept, null apart from empty."""
-    df.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
-    return read_csv(df.sparkSession, path, df.schema)
+    @contextmanager
+    def commit(self) -> Iterator[Outputs]:
+        """What the block writes becomes the next version, or, if the block fails, nothing does."""
+        number = max(self.numbers(), default=-1) + 1
+        with storage.published(self.spark, f"{self.folder}/version={number}") as draft:
+            yield Outputs(self.spark, draft)
 
+    def add(self, **tables: DataFrame) -> None:
+        """Commit a version of the named tables."""
+        with self.commit() as version:
+            run_together(self.spark, *(partial(version.parquet, name, df) for name, df in tables.items()))
 
-def write_report(df: DataFrame, path: str) -> DataFrame:
-    """Write a report as JSON, one object per row."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-    return df.sparkSession.read.schema(df.schema).json(path)
+    def latest(self, name: str) -> DataFrame:
+        """A table that every version replaces."""
+        return self._read(name, self.numbers()[-1:])
 
+    def accumulated(self, name: str) -> DataFrame:
+        """A table that every version adds to."""
+        return self._read(name, self.numbers())
 
-def listed(*columns: str) -> Column:
-    """Aggregate: a report's few detail rows as a sorted list of objects."""
-    return F.sort_array(F.collect_list(F.struct(*columns)))
+    def _read(self, name: str, numbers: list[int]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.folder}/version={number}/{name}.parquet" for number in numbers))

@@ -11,9 +11,10 @@ from tillworks.operators.joins import lookup
 from tillworks.sources.conform import conform, with_file_rows
 from tillworks.sources.csv_files import read_csv
 from tillworks.sources.schemas import FILE_ROW, ORDER_CSV_LINES, REVENUE_EXPORTS, ROLLUP
-from tillworks.sources.tables import find, read_table
+from tillworks.sources.tables import find, holds, read_table
 
 DELIVERY_FOLDER = "order_csv"
+EXPORT_SYSTEMS = ("baseline", "batch", "stream", "service")
 UNDATED = "all"
 
 
@@ -51,8 +52,13 @@ def read_rollup_files(spark: SparkSession, source: str, systems: Sequence[str])
     return reduce(DataFrame.unionByName, rollups)
 
 
-def read_exports(spark: SparkSession, source: str, systems: Sequence[str]) -> DataFrame:
-    """The rollups to reconcile: one CSV file per system if the source has any, else the export table."""
-    if find(spark, source, [rollup_file_name(system) for system in systems]) is None:
+def read_exports(spark: SparkSession, source: str, required: Sequence[str]) -> DataFrame:
+    """The rollups to reconcile: the systems' CSV files if the source has any, else the export table.
+
+    Where files are used, those of the `required` systems must be among them.
+    """
+    delivered = [system for system in EXPORT_SYSTEMS if find(spark, source, [rollup_file_name(system)])]
+    if not delivered and holds(spark, source, REVENUE_EXPORTS):
         return read_table(spark, source, REVENUE_EXPORTS)
-    return read_rollup_files(spark, source, systems).select(F.lit(UNDATED).alias("export_month"), "*")
+    rollups = read_rollup_files(spark, source, sorted({*required, *delivered}))
+    return rollups.select(F.lit(UNDATED).alias("export_month"), "*")

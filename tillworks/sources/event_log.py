@@ -25,53 +25,87 @@ _STORED_SCHEMAS = {
     "json": "offset bigint, key string, value string, segment int, log_partition int",
 }
 _JSON_NAMES = {"offset": "log_offset", "key": "msg_key", "value": "payload"}
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class EventLog:
+    """One generation of a log; `generation` is None for a log that another system writes."""
+
     spark: SparkSession
-    path: str
-    file_format: str
+    root: str
+    generation: int | None
 
     @classmethod
     def open(cls, spark: SparkSession, source: str) -> "EventLog":
-        root = locate(spark, source, SALE_LOG, list(_STORED_SCHEMAS))
-        generations = storage.numbered_children(spark, root, "generation=")
-        path = f"{root}/generation={generations[-1]}" if generations else root
-        return cls(spark, path, root.rsplit(".", 1)[1])
+        return cls._latest(spark, locate(spark, source, SALE_LOG, list(_STORED_SCHEMAS)))
 
     @classmethod
-    def written_in(cls, spark: SparkSession, folder: str, file_format: str) -> "EventLog | None":
+    def written_in(cls, spark: SparkSession, folder: str) -> "EventLog | None":
         """The log that `create` last completed in `folder`, if any."""
-        root = f"{folder}/{SALE_LOG.name}.{file_format}"
-        generations = storage.numbered_children(spark, root, "generation=")
-        return cls(spark, f"{root}/generation={generations[-1]}", file_format) if generations else None
+        logs = (cls._latest(spark, f"{folder}/{SALE_LOG.name}.{extension}") for extension in _STORED_SCHEMAS)
+        return next((log for log in logs if log.generation is not None), None)
 
     @classmethod
     def create(cls, records: DataFrame, folder: str, file_format: str) -> "EventLog":
         """Start a log with `records`. It replaces an earlier one once it is complete."""
+        if file_format not in _STORED_SCHEMAS:
+            raise JobError(f"A log is stored as {' or '.join(_STORED_SCHEMAS)}, not as {file_format}.")
         spark, root = records.sparkSession, f"{folder}/{SALE_LOG.name}.{file_format}"
-        generation = max(storage.numbered_children(spark, root, "generation="), default=-1) + 1
-        log = cls(spark, f"{root}/generation={generation}", file_format)
-        storage.publish(spark, log.path, lambda draft: log._write(records, f"{draft}/segment=0"))
+        for extension in _STORED_SCHEMAS:
+            found = cls._latest(spark, f"{folder}/{SALE_LOG.name}.{extension}")
+            replaceable = found.root == root and found.generation is not None
+            if not replaceable and storage.exists(spark, found.root) and found.read().inputFiles():
+                raise JobError(f"{found.root} is a log of another kind; choose another output folder.")
+        log = cls(spark, root, max(storage.numbered_children(spark, root, "generation="), default=-1) + 1)
+        with storage.published(spark, log.path) as draft:
+            log._write(records, f"{draft}/segment=0")
         return log
 
+    @classmethod
+    def _latest(cls, spark: SparkSession, root: str) -> "EventLog":
+        return cls(spark, root, max(storage.numbered_children(spark, root, "generation="), default=None))
+
+    @property
+    def path(self) -> str:
+        return self.within(self.root)
+
+    @property
+    def file_format(self) -> str:
+        return self.root.rsplit(".", 1)[1]
+
+    def within(self, folder: str) -> str:
+        """This generation's part of a folder, so that nothing kept about a log outlives its reset."""
+        return folder if self.generation is None else f"{folder}/generation={self.generation}"
+
     def append(self, records: DataFrame) -> DataFrame:
         """Add all of `records` or none, and return them as stored."""
-        segments = storage.numbered_children(self.spark, self.path, "segment=")
-        if not segments:
+        if self.generation is None:
             raise JobError(f"{self.path} was written by another system; append to a copy of it.")
-        segment = segments[-1] + 1
-        storage.publish(self.spark, f"{self.path}/segment={segment}", lambda draft: self._write(records, draft))
+        segment = storage.numbered_children(self.spark, self.path, "segment=")[-1] + 1
+        with storage.published(self.spark, f"{self.path}/segment={segment}") as draft:
+            self._write(records, draft)
         return self._as_records(self._scan().where(F.col("segment") == segment))
 
     def read(self) -> DataFrame:
         return self._as_records(self._scan())
 
+    def read_to_parse(self) -> DataFrame:
+        return self.spread(self.read())
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         schema = _STORED_SCHEMAS[self.file_format]
         return self._as_records(stream_files(self.spark, self.path, self.file_format, schema, files_per_batch))
 
+    def spread(self, records: DataFrame) -> DataFrame:
+        """Deal this log's `records` out to all cores if it has too few files and row groups to fill them.
+
+        Parsing a payload costs several times as much as moving it. A large log is never shuffled.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        pieces = max(storage.file_count(self.spark, self.path), self.size_in_bytes() // _ROW_GROUP_BYTES)
+        return records.repartition(cores, "log_offset") if 2 * pieces < cores else records
+
     def size_in_bytes(self) -> int:
         return storage.size_in_bytes(self.spark, self.path)
 
@@ -82,10 +116,11 @@ class EventLog:
         return stored.withColumnsRenamed(_JSON_NAMES).select(*SALE_LOG.columns)
 
     def _write(self, records: DataFrame, path: str) -> None:
+        ordered = records.select(*SALE_LOG.columns).sortWithinPartitions("log_partition", "log_offset")
         if self.file_format == "parquet":
-            records.select(*SALE_LOG.columns).write.partitionBy("log_partition").parquet(path)
+            ordered.write.partitionBy("log_partition").parquet(path)
             return
         # The payload is JSON already and is set into the line as it stands, without being parsed.
         envelope = F.to_json(F.struct(F.col("log_offset").alias("offset"), F.col("msg_key").alias("key")))
         line = F.concat(F.rtrim(envelope, F.lit("}")), F.lit(',"value":'), "payload", F.lit("}"))
-        records.select("log_partition", line).write.partitionBy("log_partition").text(path)
+        ordered.select("log_partition", line).write.partitionBy("log_partition").text(path)

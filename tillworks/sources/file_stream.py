@@ -3,20 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import storage
+from tillworks.sources.schemas import Table
+from tillworks.sources.tables import locate
 
-BATCH_BYTES_PER_CORE = 256 * 2**20
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The default size of a micro-batch, which grows with the cluster."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a folder or a single file. By default a micro-batch is sized to the cluster's cores."""
+    """Stream a folder or a single file, oldest files first."""
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     if storage.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.load(path)
+
+
+def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """Stream one of a source's Parquet tables."""
+    return stream_files(spark, locate(spark, source, table, ["parquet"]), "parquet", table.ddl, files_per_batch)

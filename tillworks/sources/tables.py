@@ -14,7 +14,10 @@ from tillworks.errors import SourceError
 from tillworks.sources.conform import conform, has_file_rows, with_file_rows
 from tillworks.sources.csv_files import read_csv
 from tillworks.sources.database import is_database, read_database_table
-from tillworks.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, Table
+from tillworks.sources.literals import literal_rows
+from tillworks.sources.schemas import CUSTOMERS, GROUP_OFFSETS, ORDERS, PRODUCTS, Table
+
+_FORMATS = ("parquet", "csv")
 
 
 def find(spark: SparkSession, source: str, entries: Sequence[str]) -> str | None:
@@ -25,9 +28,18 @@ def find(spark: SparkSession, source: str, entries: Sequence[str]) -> str | None
     return next((path for path in paths if storage.exists(spark, path)), None)
 
 
-def locate(spark: SparkSession, source: str, table: Table, formats: Sequence[str] = ("parquet", "csv")) -> str:
+def _entries(table: Table, formats: Sequence[str]) -> list[str]:
+    return [f"{name}.{extension}" for name in table.names for extension in formats]
+
+
+def holds(spark: SparkSession, source: str, table: Table) -> bool:
+    """Whether a source's folders have the table. A database is taken to have it."""
+    return is_database(source) or find(spark, source, _entries(table, _FORMATS)) is not None
+
+
+def locate(spark: SparkSession, source: str, table: Table, formats: Sequence[str] = _FORMATS) -> str:
     """The path of a table's files, or an error that names what is missing."""
-    entries = [f"{name}.{extension}" for name in table.names for extension in formats]
+    entries = _entries(table, formats)
     path = find(spark, source, entries)
     if path is None:
         where = "a database source" if is_database(source) else source
@@ -35,16 +47,24 @@ def locate(spark: SparkSession, source: str, table: Table, formats: Sequence[str
     return path
 
 
+def _open(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    if is_database(source):
+        return read_database_table(spark, source, table)
+    path = locate(spark, source, table)
+    return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+
+
+def scan_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    """A table with its declared columns, for a single pass in which the order of rows plays no role."""
+    return conform(_open(spark, source, table), table)
+
+
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """A table with its declared columns, plus `file_row` if it is one of the source files."""
-    if is_database(source):
-        raw, split = read_database_table(spark, source, table), "spark_partition_id()"
-    else:
-        path = locate(spark, source, table)
-        raw = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-        split = "struct(_metadata.file_path, _metadata.file_block_start)"
+    raw = _open(spark, source, table)
     if table.key and not has_file_rows(raw):
-        raw = with_file_rows(raw, F.expr(split))
+        in_file = F.struct("_metadata.file_path", "_metadata.file_block_start")
+        raw = with_file_rows(raw, F.spark_partition_id() if is_database(source) else in_file)
     return conform(raw, table)
 
 
@@ -52,6 +72,13 @@ def read_orders(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, ORDERS)
 
 
+def read_group_offsets(spark: SparkSession, source: str) -> DataFrame:
+    """Where the consumer groups stand. In a source without that table, none has committed yet."""
+    if not holds(spark, source, GROUP_OFFSETS):
+        return literal_rows(spark, [], GROUP_OFFSETS.ddl)
+    return read_table(spark, source, GROUP_OFFSETS)
+
+
 def read_shop(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Orders, customers and products. One error names all of them that are missing."""
     tables, problems = [], []

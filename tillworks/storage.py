@@ -3,18 +3,20 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.errors import JobError
 
-_scratch_roots: dict[str, str] = {}
+_RUN_FOLDER = f"tillworks-{uuid.uuid4().hex}"
 _made_in_this_run: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.__getattr__("org.apache.hadoop.fs.Path")(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -33,6 +35,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getFileCount()
+
+
 def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers N, ascending, of the entries named `<prefix>N` in a folder that may not exist."""
     file_system, target = _resolve(spark, path)
@@ -43,17 +50,27 @@ def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(int(match[1]) for match in matches if match)
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Create the folder `path` in one step: `write` fills a hidden sibling, which is then renamed.
+def _move(spark: SparkSession, origin: str, destination: str) -> None:
+    file_system, target = _resolve(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, origin)[1], target):
+        raise JobError(f"Cannot move {origin} to {destination}: is another job writing to the same folder?")
+
 
-    Readers never see a partial folder, and a stop midway leaves nothing under the final name.
+@contextmanager
+def published(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
+    """Create the folder `path` in one step: the block fills a hidden draft, which is then renamed.
+
+    Readers never see a partial folder. With `replace`, an earlier `path` stays in place until the
+    draft is complete, and is then kept in the hidden folder `_superseded` beside it.
     """
-    parent = path.rsplit("/", 1)[0]
-    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-    write(draft)
-    file_system, target = _resolve(spark, path)
-    if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
-        raise JobError(f"Cannot publish {path}: is another job writing to the same folder?")
+    parent, name = path.rsplit("/", 1)
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    draft = f"{parent}/_draft-{stamp}"
+    yield draft
+    if replace and exists(spark, path):
+        _move(spark, path, f"{parent}/_superseded/{stamp}/{name}")
+    _move(spark, draft, path)
     _made_in_this_run.add(path)
 
 
@@ -76,23 +93,17 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below the cluster's shared checkpoint folder."""
-    shared = _shared_folder(spark)
-    if shared not in _scratch_roots:
-        _scratch_roots[shared] = f"{shared}/tillworks-{uuid.uuid4().hex}"
-        _made_in_this_run.add(_scratch_roots[shared])
-    return f"{_scratch_roots[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in this run's own part of the cluster's shared checkpoint folder."""
+    root = f"{_shared_folder(spark)}/{_RUN_FOLDER}"
+    _made_in_this_run.add(root)
+    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove this process's scratch folders. DataFrames that read from them stop working."""
-    while _scratch_roots:
-        discard(spark, _scratch_roots.popitem()[1])
-
-
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job writes: the given folder, or a fresh scratch folder for a trial run."""
-    return output.rstrip("/") if output else scratch_folder(spark, "output")
+    """Remove this run's scratch folders. DataFrames that read from them stop working."""
+    for path in list(_made_in_this_run):
+        if path.endswith(_RUN_FOLDER):
+            discard(spark, path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
