@@ -1,0 +1,23 @@
+"""Runs the cases of a parametrized test side by side.
+
+On tiny tables a Spark job mostly waits for planning, which leaves the cores idle.
+"""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+import pytest
+
+_CASES_AT_ONCE = 5
+
+
+@contextmanager
+def started(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Start `check` with the parameters of each selected test that uses the calling fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(_CASES_AT_ONCE)
+    try:
+        yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -20,9 +20,9 @@ def split_fields(line: ColumnOrName) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """A field's value: outer quotes removed and doubled quotes made single."""
-    inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field's value: the quotes around it removed, and doubled ones between those made single."""
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def field_value(fields: ColumnOrName, index: ColumnOrName) -> Column:

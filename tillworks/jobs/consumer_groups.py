@@ -31,7 +31,8 @@ def run_consumer_groups(
     out, log = Outputs(spark, output), EventLog.open(spark, source)
     groups = ShopGroups(log, out, read_group_offsets(spark, source), threshold, reset)
     groups.catch_up(files_per_batch)
-    return out.report("consumer_summary", progress.run_summary(groups.samples(), groups.publish_positions()))
+    lag = groups.publish_positions()
+    return out.report("consumer_summary", progress.run_summary(GROUP_NAMES, groups.samples(), lag))
 
 
 def stream_progress_monitor(

@@ -30,7 +30,8 @@ def segmented(profiles: DataFrame, segments: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     points = _standardized(profiles)
     with training_rows(points.select("customer_id", "features"), "customer_id") as rows:
-        model = KMeans(k=segments, seed=_SEED, maxIter=200, tol=2e-3).fit(rows)
+        # The block solver fails where there are fewer distinct points than segments.
+        model = KMeans(k=segments, seed=_SEED, maxIter=200, tol=2e-3, solver="row").fit(rows)
     centres = model.clusterCenters()
     by_revenue = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     segment = (F.array_position(F.lit(by_revenue), F.col("prediction")) - 1).cast("int")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import exact_total, or_zero, ratio
 from tillworks.plans.events import POSITION
 from tillworks.plans.offsets import Offsets, offsets_table, unread
+from tillworks.sources.literals import literal_rows
 
 
 def batch_sample(
@@ -41,9 +42,13 @@ def committed_offsets(start_offsets: DataFrame, samples: DataFrame) -> DataFrame
     return positions.groupBy("consumer_group", "log_partition").agg(F.max("committed_offset").alias("committed_offset"))
 
 
-def run_summary(samples: DataFrame, lag: DataFrame) -> DataFrame:
-    """One row per group of the `lag` table: what it read in this run, and what it has left."""
-    rows = samples.where("in_this_run").unionByName(lag, allowMissingColumns=True)
+def run_summary(groups: Sequence[str], samples: DataFrame, lag: DataFrame) -> DataFrame:
+    """One row per group: what it read in this run, and what the `lag` table says it has left."""
+    rows = (
+        literal_rows(samples.sparkSession, [[group] for group in groups], "consumer_group string")
+        .unionByName(samples.where("in_this_run"), allowMissingColumns=True)
+        .unionByName(lag, allowMissingColumns=True)
+    )
     counts = ("records_read", "unreadable", "processed", "revenue_seen", "pending_records")
     totals = rows.groupBy("consumer_group").agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
     return totals.selectExpr(
