@@ -34,7 +34,8 @@ def test_active_customers(spark, source):
     exact = database(source).sql(
         r"""
         SELECT month, region, count(*), count(DISTINCT customer_id)
-        FROM (SELECT date_trunc('month', try_cast(regexp_extract(order_date, '^\d{4}-\d\d-\d\d$') AS DATE))::DATE AS month,
+        FROM (SELECT try_cast(regexp_extract(order_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS day,
+                     date_trunc('month', day)::DATE AS month,
                      coalesce(nullif(state, ''), 'Unknown') AS region, customer_id
               FROM shop_orders)
         WHERE month IS NOT NULL AND customer_id <> ''

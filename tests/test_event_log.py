@@ -50,7 +50,8 @@ def test_a_produced_log_reads_back_as_the_returned_events(spark, produced):
 
 def test_a_produced_log_can_be_streamed(spark, odd_shop, produced):
     rollup = streams.stream_customer_revenue(spark, produced[0])
-    assert rollup.agg(F.sum("txn_count")).first()[0] == read_orders(spark, odd_shop).select("order_id").distinct().count()
+    orders = read_orders(spark, odd_shop).select("order_id").distinct()
+    assert rollup.agg(F.sum("txn_count")).first()[0] == orders.count()
 
 
 def test_producing_again_replaces_the_log(spark, odd_shop, empty_shop, output):
@@ -73,7 +74,8 @@ def test_appending_keeps_earlier_records_and_happens_once(spark, odd_shop, outpu
 def test_repartitioning_stores_every_payload_at_its_new_place(spark, odd_shop, output):
     moves = event_log.repartition_log(spark, odd_shop, output, partitions=7).collect()
 
-    old, new = ({row[:2]: row.payload for row in EventLog.open(spark, at).read().collect()} for at in (odd_shop, output))
+    logs = (EventLog.open(spark, source).read().collect() for source in (odd_shop, output))
+    old, new = ({row[:2]: row.payload for row in log} for log in logs)
     assert len(old) == len(new) == len(moves)
     assert all(new[move.new_partition, move.new_offset] == old[move.old_partition, move.old_offset] for move in moves)
 

@@ -112,7 +112,8 @@ def test_predictions_repeat_without_the_later_orders(spark, odd_shop, tmp_path,
     tables = shop.odd_tables()
     history = [order for order in reversed(tables["shop_orders"]) if (order["order_date"] or "") < cutoff]
     source = shop.write_tables(tmp_path, shop_orders=history, shop_products=tables["shop_products"])
-    assert sorted(job(spark, source).drop(*outcomes).collect()) == sorted(job(spark, odd_shop).drop(*outcomes).collect())
+    blind, original = (sorted(job(spark, tables).drop(*outcomes).collect()) for tables in (source, odd_shop))
+    assert blind == original
 
 
 def test_later_ratings_do_not_reach_the_rating_model(spark, odd_shop, tmp_path):

@@ -51,7 +51,7 @@ def test_running_aggregates_carry_across_blocks(series, operator, step, block):
     assert_same_rows(operator(df, ["group"], ["place"], "value", "so_far", block and F.expr(block)).collect(), expected)
 
 
-@pytest.mark.parametrize("count", [0, 3, 2000])
+@pytest.mark.parametrize("count", [0, 3, 70, 2000])
 def test_top_rows_per_group(series, count):
     df, groups = series
     expected = [(group, *row, rank) for group, rows in groups.items() for rank, row in enumerate(rows[:count], 1)]

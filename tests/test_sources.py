@@ -85,7 +85,7 @@ def database_url(spark, odd_shop):
     """The odd shop in Derby's in-memory engine, which runs inside Spark's own process and opens no port."""
     url = "jdbc:derby:memory:shop"
     for table in SOURCE_FILES:
-        # Derby stores neither NaN nor, from Spark, a null in a column declared as VARCHAR.
+        # Derby cannot store NaN.
         rows = read_table(spark, odd_shop, table).replace(float("nan"), None)
         rows.write.jdbc(f"{url};create=true", table.short_name)
     return url

@@ -109,7 +109,8 @@ def test_a_withdrawn_event_takes_back_a_promotion(spark, tmp_path, output):
 
 
 def test_a_late_sale_joins_two_sessions(spark, tmp_path, output):
-    source = deliver(tmp_path, sale_log=[sale(0, 0, "a", "2024-01-01T23:45:00"), sale(0, 1, "b", "2024-01-02T00:45:00")])
+    an_hour_apart = [sale(0, 0, "a", "2024-01-01T23:45:00"), sale(0, 1, "b", "2024-01-02T00:45:00")]
+    source = deliver(tmp_path, sale_log=an_hour_apart)
     assert streams.stream_purchase_sessions(spark, source, output).count() == 2
 
     deliver(tmp_path, sale_log=[sale(0, 2, "c", "2024-01-02T00:15:00")])

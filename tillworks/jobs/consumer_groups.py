@@ -1,7 +1,6 @@
 """Running consumer groups, watching them, and proving that they recover and replay."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.plans import offsets, progress, replay
 from tillworks.policy import HIGH_VALUE_THRESHOLD
@@ -50,11 +49,9 @@ def stream_progress_monitor(
     the groups run, their `progress` tables give a live view.
     """
     out, log = Outputs(spark, output), EventLog.open(spark, source)
-    committed = read_group_offsets(spark, source)
-    groups = ShopGroups(log, out, committed, threshold)
+    groups = ShopGroups(log, out, read_group_offsets(spark, source), threshold)
     groups.catch_up(files_per_batch)
-    starts = committed.where(~F.col("consumer_group").isin(*GROUP_NAMES)).union(groups.start_offsets())
-    starting_lag = offsets.lag_table(log.read(), starts, GROUP_NAMES)
+    starting_lag = offsets.lag_table(log.read(), groups.start_offsets(), GROUP_NAMES)
     return out.report("consumer_progress", progress.timeline(groups.samples(), starting_lag, max_lag))
 
 

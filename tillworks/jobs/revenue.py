@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import ValidationError
-from tillworks.plans import dashboard, reconciliation, rollups, sales, sketches, trends
+from tillworks.plans import baseline, dashboard, reconciliation, rollups, sales, sketches, trends
 from tillworks.policy import HIGH_VALUE_THRESHOLD
 from tillworks.session import run_together
 from tillworks.sinks.files import Outputs
@@ -26,10 +26,14 @@ def customer_revenue(spark: SparkSession, source: str, output: str | None = None
     `partitions` ranges of customers, or more if those would be too large for a task.
     """
     out, shop = Outputs(spark, output), read_shop(spark, source)
-    rollup = materialize(rollups.customer_rollup(*shop))
-    both = reconciliation.stacked({"batch": rollup, "baseline": rollups.baseline_rollup(*shop)})
-    counts = sales.join_counts(*shop).select(F.struct("*")).scalar()
-    report = out.report("validation_report", reconciliation.validation(both).withColumn("joins", counts)).first()
+    rollup, accounts = run_together(
+        spark,
+        lambda: materialize(rollups.customer_rollup(*shop)),
+        lambda: materialize(baseline.customer_accounts(*shop)),
+    )
+    validation = reconciliation.validation(reconciliation.stacked(batch=rollup, baseline=baseline.rollup(accounts)))
+    joins = baseline.join_counts(accounts).select(F.struct("*")).scalar()
+    (report,) = out.report("validation_report", validation.withColumn("joins", joins)).collect()
     if report.result != "PASS":
         raise ValidationError(f"The rollup differs from its baseline: {report.asDict(recursive=True)}")
     ranges = max(partitions, -(-report.batch_groups // _MOST_CUSTOMERS_PER_PARTITION))

@@ -5,12 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tillworks.session import fixed_task_count
+
 
 @contextmanager
 def training_rows(df: DataFrame, key: str) -> Iterator[DataFrame]:
     """`df`, cached, in an order that depends on its unique `key` alone, so that a seeded fit repeats."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartition(cores, key).sortWithinPartitions(key).persist()
+    ordered = df.repartition(fixed_task_count(df.sparkSession), key).sortWithinPartitions(key).persist()
     try:
         yield ordered
     finally:

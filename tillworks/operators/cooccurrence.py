@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.ranking import top_per_group
+from tillworks.session import fixed_task_count
 
 BLOCK_ITEMS = 1024
 BAND_ROWS = 64
+_SHARES_PER_TASK = 4
 _CELLS_PER_STEP = 2**21
 _BAND_CELLS = BAND_ROWS * BLOCK_ITEMS
 
@@ -34,13 +36,16 @@ def top_partners(holdings: DataFrame, item_count: int, partners: int, min_shared
     `item_count` - 1. Returns `item`, `partner`, `shared` and `partner_rank`.
     """
     tiles = max(1, -(-item_count // BLOCK_ITEMS)) ** 2
-    shares = -(-holdings.sparkSession.sparkContext.defaultParallelism // tiles)
+    tasks = fixed_task_count(holdings.sparkSession)
+    shares = -(-_SHARES_PER_TASK * tasks // tiles)
     pieces = holdings.groupBy("owner", F.expr(f"item div {BLOCK_ITEMS}").alias("block")).agg(
         F.collect_list((F.col("item") % BLOCK_ITEMS).cast("int")).alias("places")
     )
     terms = pieces.toDF("owner", "row_block", "rows").join(pieces.toDF("owner", "column_block", "columns"), "owner")
     bands = (
         terms.select("row_block", "column_block", F.pmod(F.xxhash64("owner"), shares).alias("share"), "rows", "columns")
+        # A stated number of tasks is not coalesced: the work lies in the cells, not in the few bytes shuffled.
+        .repartition(tasks, "row_block", "column_block", "share")
         .groupBy("row_block", "column_block", "share")
         .applyInArrow(_count_tile, "first_item long, first_partner long, cells array<int>, counts array<long>")
     )
@@ -92,7 +97,9 @@ def _sum_band(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return band.reshape(BAND_ROWS, BLOCK_ITEMS)
 
 
-def _best_partners(first_item: int, first_partner: int, band: np.ndarray, count: int, min_shared: int) -> pa.RecordBatch:
+def _best_partners(
+    first_item: int, first_partner: int, band: np.ndarray, count: int, min_shared: int
+) -> pa.RecordBatch:
     items, partners = first_item + np.arange(BAND_ROWS), first_partner + np.arange(BLOCK_ITEMS)
     band[items[:, None] == partners] = 0
     best = np.argsort(-band, axis=1, kind="stable")[:, :count]

@@ -38,12 +38,6 @@ def lacking_key(rows: DataFrame, other: DataFrame, on: Keys, nulls_match: bool =
     return lookup(rows, other.select(on).distinct(), on, "left_anti", nulls_match)
 
 
-def flag_key(rows: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:
-    """`rows` with a boolean column `flag` that tells whether the key occurs in `other`."""
-    marked = lookup(rows, other.select(on).distinct().withColumn(flag, F.lit(True)), on)
-    return marked.withColumn(flag, F.col(flag).isNotNull())
-
-
 def suffix_clashes(keyed: DataFrame, rows: DataFrame, key: str, suffix: str) -> DataFrame:
     """`keyed` with `suffix` added to every column but the key that `rows` has too."""
     clashes = set(keyed.columns) & set(rows.columns) - {key}

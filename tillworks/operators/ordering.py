@@ -71,9 +71,10 @@ def _scan(
     block: Column | None,
 ) -> DataFrame:
     """`df` with the aggregate over all earlier blocks and over its own block so far."""
-    keys = [*group, "_block"]
     blocked = _ranges(df, group, order) if block is None else df.withColumn("_block", block)
-    blocks = blocked.groupBy(*keys).agg(aggregate(value).alias("_total"))
-    carried = blocks.select(*keys, aggregate("_total").over(_earlier_blocks(group)).alias("_before_block"))
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return lookup(blocked.withColumn("_in_block", aggregate(value).over(so_far)), carried, keys, nulls_match=True)
+    blocks = blocked.groupBy(*group, "_block").agg(aggregate(value).alias("_total"))
+    # Structs are equal even where they hold null, and one key for window and join needs one shuffle.
+    key = F.struct(*group, "_block").alias("_key")
+    carried = blocks.select(key, aggregate("_total").over(_earlier_blocks(group)).alias("_before_block"))
+    so_far = Window.partitionBy("_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return blocked.select("*", key).withColumn("_in_block", aggregate(value).over(so_far)).join(carried, "_key", "left")

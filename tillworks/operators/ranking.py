@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.ordering import Order, number_rows
 
+_MOST_ROWS_FROM_EACH_TASK = 50
+_HEATS = 512
+
 
 def top_rows(df: DataFrame, order: Order, count: int, rank: str) -> DataFrame:
     """The first `count` rows in `order`, numbered from 1. Every task sends on only its own best."""
@@ -19,8 +22,14 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Order, count: int,
     Up to a threshold of Spark's, a rank filter trims every group before the shuffle. Beyond it a
     window would receive whole groups, so the rows are numbered in ranges instead.
     """
-    if count <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    else:
-        ranked = number_rows(df, group, order, rank).withColumn(rank, F.col(rank) + 1)
-    return ranked.where(F.col(rank) <= count)
+
+    def best(rows: DataFrame, *keys: str) -> DataFrame:
+        ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return ranked.where(F.col(rank) <= count)
+
+    if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_rows(df, group, order, rank).withColumn(rank, F.col(rank) + 1).where(F.col(rank) <= count)
+    if count > _MOST_ROWS_FROM_EACH_TASK:
+        # That many rows from every task would still swamp a hot group's reducer, so they meet in heats first.
+        df = best(df.withColumn("_heat", F.spark_partition_id() % _HEATS), *group, "_heat").drop("_heat", rank)
+    return best(df, *group)

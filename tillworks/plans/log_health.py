@@ -95,9 +95,10 @@ def redeliveries(log: DataFrame) -> DataFrame:
 
 def lateness(log: DataFrame) -> DataFrame:
     """Events by how far they lie behind the latest event time that their partition had reached."""
-    events = timed(sale_events(log, ["event_time"])).select(*POSITION, epoch_seconds("event_time").alias("second"))
-    block = offset_block("log_offset")
-    reached = running_max(materialize(events), ["log_partition"], ["log_offset"], "second", "reached", block)
+    times = timed(sale_events(log, ["event_time"]))
+    events = materialize(times.select(*POSITION, epoch_seconds("event_time").alias("second")))
+    block = offset_block(events, "log_offset")
+    reached = running_max(events, ["log_partition"], ["log_offset"], "second", "reached", block)
     behind = F.col("reached") - F.col("second")
     band = F.coalesce(*(F.when(behind < limit, name) for name, limit in LATENESS_BANDS.items()), F.lit(LAST_BAND))
     return reached.groupBy("log_partition", band.alias("band")).agg(

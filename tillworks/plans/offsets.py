@@ -11,12 +11,16 @@ from tillworks.sources.schemas import GROUP_OFFSETS
 
 Offsets = Mapping[int, int]
 
-_OFFSETS_PER_BLOCK = 2**16
+_MOST_OFFSETS_PER_BLOCK = 2**17
 
 
-def offset_block(offset: str) -> Column:
-    """Consecutive offsets share a block, which holds a bounded number of a partition's records."""
-    return F.expr(f"{offset} div {_OFFSETS_PER_BLOCK}")
+def offset_block(records: DataFrame, offset: str) -> Column:
+    """Consecutive offsets share a block, which holds a bounded number of a partition's records.
+
+    Blocks grow with the square root of the log, so that neither they nor their number get large.
+    """
+    size = records.agg(F.least(F.ceil(F.sqrt(F.count("*"))), F.lit(_MOST_OFFSETS_PER_BLOCK))).scalar()
+    return F.call_function("div", F.col(offset), size)
 
 
 def end_offsets(log: DataFrame) -> DataFrame:

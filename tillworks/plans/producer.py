@@ -81,5 +81,5 @@ def rerouted(log: DataFrame, partitions: int) -> DataFrame:
         "log_partition", log_partition_of("msg_key", partitions)
     )
     order = ["old_offset", "old_partition"]
-    counted = running_sum(moved, ["log_partition"], order, F.lit(1), "log_offset", offset_block("old_offset"))
+    counted = running_sum(moved, ["log_partition"], order, F.lit(1), "log_offset", offset_block(log, "old_offset"))
     return counted.withColumn("log_offset", F.col("log_offset") - 1)

@@ -47,7 +47,7 @@ def run_summary(groups: Sequence[str], samples: DataFrame, lag: DataFrame) -> Da
     rows = (
         literal_rows(samples.sparkSession, [[group] for group in groups], "consumer_group string")
         .unionByName(samples.where("in_this_run"), allowMissingColumns=True)
-        .unionByName(lag, allowMissingColumns=True)
+        .unionByName(lag.where(F.col("consumer_group").isin(*groups)), allowMissingColumns=True)
     )
     counts = ("records_read", "unreadable", "processed", "revenue_seen", "pending_records")
     totals = rows.groupBy("consumer_group").agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
@@ -99,7 +99,8 @@ def recovery_account(log: DataFrame, entries: DataFrame, group: str, start: Offs
     logged = log.groupBy("log_partition").agg(
         F.count_if(unread(start)).alias("backlog_before"), F.count("*").alias("records_in_log")
     )
-    copies = entries.groupBy(*POSITION).agg(F.count("*").alias("copies"), F.max(F.octet_length("payload")).alias("size"))
+    size = F.max(F.octet_length("payload")).alias("size")
+    copies = entries.groupBy(*POSITION).agg(F.count("*").alias("copies"), size)
     audited = copies.groupBy("log_partition").agg(
         F.count("*").alias("records_audited"),
         F.sum("size").alias("payload_bytes"),

@@ -124,7 +124,7 @@ def master_drift(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def row_count_check(counts: DataFrame) -> DataFrame:
-    """Judge a few tables' `row_count` against their `expected_rows`; a null count means unreadable."""
+    """Compare a few tables' `row_count` with their `expected_rows`; a null count means unreadable."""
     compared = counts.withColumn("count_matches", F.expr("row_count <=> expected_rows"))
     all_read = F.bool_and(F.isnotnull("row_count")).over(Window.partitionBy())
     all_match = F.bool_and("count_matches").over(Window.partitionBy())

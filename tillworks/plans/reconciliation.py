@@ -4,7 +4,7 @@ Rollups are stacked and grouped by customer instead of being joined, so customer
 are never lost and a repeated customer never multiplies rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -25,7 +25,7 @@ THREE_SYSTEMS = ("baseline", "stream", "service")
 _EXPORT_KEY = ["export_month", "customer_id"]
 
 
-def stacked(rollups: Mapping[str, DataFrame]) -> DataFrame:
+def stacked(**rollups: DataFrame) -> DataFrame:
     """Several rollups as one table, told apart by `export_system`."""
     labelled = (rollup.withColumn("export_system", F.lit(system)) for system, rollup in rollups.items())
     return reduce(DataFrame.unionByName, labelled)
@@ -189,7 +189,7 @@ def batch_against_stream(batch: DataFrame, stream: DataFrame) -> DataFrame:
         return rollup_from_sums(merged.withColumn("revenue", whole_cents("revenue")))
 
     sides = ("batch", "stream")
-    customers = _side_by_side(stacked({"batch": rollup(batch), "stream": rollup(stream)}), ["customer_id"], sides)
+    customers = _side_by_side(stacked(batch=rollup(batch), stream=rollup(stream)), ["customer_id"], sides)
     shared = F.expr("batch.rows = stream.rows")
     report = customers.agg(
         *(or_zero(F.sum(f"{side}.rows")).alias(f"{side}_groups") for side in sides),
@@ -209,7 +209,7 @@ def batch_against_stream(batch: DataFrame, stream: DataFrame) -> DataFrame:
 
 def pass_conditions(batch: DataFrame, stream: DataFrame, lag: DataFrame) -> DataFrame:
     """The checklist that an event flow must meet, from two tables of per-customer sums and the lag table."""
-    rollups = stacked({"batch": rollup_from_sums(batch), "stream": rollup_from_sums(stream)})
+    rollups = stacked(batch=rollup_from_sums(batch), stream=rollup_from_sums(stream))
     groups_behind = lag.where("pending_records > 0").agg(F.count_distinct("consumer_group")).scalar()
     violations = _side_by_side(rollups, ["customer_id"], ["batch", "stream"]).selectExpr(
         "count_if(batch.rows != stream.rows) AS customer_sets_equal",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import exact_sum, or_zero, ratio, value_count
+from tillworks.operators.dedupe import summed_per_key
 from tillworks.operators.joins import having_key, lookup
 from tillworks.operators.ranking import top_rows
 from tillworks.plans.sales import buyer_count, first_listings
@@ -11,19 +12,6 @@ from tillworks.sources.schemas import FILE_ROW
 
 MEASURES = ["txn_count", "revenue_total", "revenue_mean", "quantity_total", "rating_mean"]
 
-BASELINE_ROLLUP = """
-    SELECT customer_id,
-           count(*) AS txn_count,
-           CAST(sum(amount) AS DOUBLE) AS revenue_total,
-           CAST(sum(amount) AS DOUBLE) / nullif(count(amount), 0) AS revenue_mean,
-           sum(quantity) AS quantity_total,
-           avg(rating) FILTER (WHERE abs(rating) < DOUBLE('inf')) AS rating_mean
-    FROM (SELECT *, try_cast(total_amount AS DECIMAL(24, 6)) AS amount FROM {orders})
-    WHERE product_id IN (SELECT DISTINCT product_id FROM {products})
-    GROUP BY customer_id
-    HAVING customer_id IN (SELECT DISTINCT customer_id FROM {customers})
-"""
-
 
 def _sums() -> dict[str, Column]:
     """What the measures are made of. Sums over parts of a group add up to the group's."""
@@ -64,11 +52,6 @@ def customer_rollup(orders: DataFrame, customers: DataFrame, products: DataFrame
     return having_key(rollup(having_key(orders, products, "product_id")), customers, "customer_id")
 
 
-def baseline_rollup(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """`customer_rollup` in plain SQL with decimal sums. It shares no code with what it checks."""
-    return orders.sparkSession.sql(BASELINE_ROLLUP, orders=orders, customers=customers, products=products)
-
-
 def service_rollup(orders: DataFrame) -> DataFrame:
     """The rollup of all orders, with 0 for a measure that has no value."""
     return rollup(orders).fillna(0, MEASURES)
@@ -97,6 +80,5 @@ def salted_rollup(orders: DataFrame, shares: int) -> DataFrame:
     salted = lookup(orders, F.broadcast(oversized), "customer_id", nulls_match=True).withColumn(
         "piece", or_zero(F.pmod(F.xxhash64(FILE_ROW), "pieces"))
     )
-    by_piece = _summed(salted, "customer_id", "piece")
-    merged = by_piece.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in by_piece.columns[2:]))
+    merged = summed_per_key(_summed(salted, "customer_id", "piece").drop("piece"), ["customer_id"])
     return merged.select("customer_id", *_measures(), pieces)

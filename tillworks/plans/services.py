@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import or_zero
 from tillworks.functions.text import first_filled, is_filled, or_empty
 from tillworks.operators.joins import having_key, lookup
 from tillworks.operators.ranking import top_per_group
@@ -55,7 +54,8 @@ def revenue_reports(requests: DataFrame, orders: DataFrame) -> DataFrame:
     of_customer = F.struct(F.isnotnull("order_count"), "order_count", "revenue")
     report = "struct<customer_groups: bigint, total_records: bigint, aggregate_total: double>"
     answer = F.when(is_filled("customer_id"), of_customer.cast(report)).otherwise(of_shop.cast(report))
-    return lookup(requests, totals, "customer_id").withColumn("answer", answer).select("request_id", "answer.*").fillna(0)
+    answered = lookup(requests, totals, "customer_id").withColumn("answer", answer)
+    return answered.select("request_id", "answer.*").fillna(0)
 
 
 def transaction_listings(requests: DataFrame, orders: DataFrame) -> DataFrame:
@@ -80,11 +80,14 @@ def transaction_listings(requests: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _ranked_by_scope(orders: DataFrame, wanted: DataFrame) -> DataFrame:
     """The orders of each wanted scope with their `list_index`, as far as the longest listing reaches."""
-    longest = wanted.agg(or_zero(F.max("row_limit"))).first()[0]
+    longest = dict(wanted.groupBy(F.col("scope") == _WHOLE_SHOP).max("row_limit").collect())
     # `copy_no` lets identical rows be ranked in different tasks.
-    scoped = orders.select(*TRANSACTION_RECORD, FILE_ROW, F.monotonically_increasing_id().alias("copy_no")).withColumn(
-        "scope", F.explode(F.array(first_filled("customer_id"), F.lit(_WHOLE_SHOP)))
-    )
-    order = ["order_id", FILE_ROW, "copy_no"]
-    ranked = top_per_group(having_key(scoped, wanted, "scope"), ["scope"], order, longest, "place")
-    return ranked.select("scope", (F.col("place") - 1).cast("long").alias("list_index"), *TRANSACTION_RECORD)
+    rows = orders.select(*TRANSACTION_RECORD, FILE_ROW, F.monotonically_increasing_id().alias("copy_no"))
+
+    def first(scoped: DataFrame, count: int) -> DataFrame:
+        ranked = top_per_group(scoped, ["scope"], ["order_id", FILE_ROW, "copy_no"], count, "place")
+        return ranked.select("scope", (F.col("place") - 1).cast("long").alias("list_index"), *TRANSACTION_RECORD)
+
+    of_customers = having_key(rows.withColumn("scope", first_filled("customer_id")), wanted, "scope")
+    of_shop = rows.withColumn("scope", F.lit(_WHOLE_SHOP))
+    return first(of_customers, longest.get(False, 0)).union(first(of_shop, longest.get(True, 0)))

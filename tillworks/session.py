@@ -28,6 +28,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fixed_task_count(spark: SparkSession) -> int:
+    """How many tasks to give a step that adaptive execution cannot size: at least one per core."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and give the caller's back afterwards."""

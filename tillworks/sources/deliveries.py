@@ -46,7 +46,7 @@ def read_rollup_files(spark: SparkSession, source: str, systems: Sequence[str])
     if missing:
         raise SourceError(f"Missing rollup files in {source}: {', '.join(missing)}.")
     rollups = (
-        conform(read_csv(spark, path), ROLLUP).select(F.lit(system).alias("export_system"), "*")
+        conform(read_csv(spark, path), ROLLUP).withColumn("export_system", F.lit(system))
         for system, path in paths.items()
     )
     return reduce(DataFrame.unionByName, rollups)
@@ -60,5 +60,4 @@ def read_exports(spark: SparkSession, source: str, required: Sequence[str]) -> D
     delivered = [system for system in EXPORT_SYSTEMS if find(spark, source, [rollup_file_name(system)])]
     if not delivered and holds(spark, source, REVENUE_EXPORTS):
         return read_table(spark, source, REVENUE_EXPORTS)
-    rollups = read_rollup_files(spark, source, sorted({*required, *delivered}))
-    return rollups.select(F.lit(UNDATED).alias("export_month"), "*")
+    return read_rollup_files(spark, source, sorted({*required, *delivered})).fillna(UNDATED, ["export_month"])

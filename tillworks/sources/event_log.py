@@ -103,11 +103,8 @@ class EventLog:
         Parsing a payload costs several times as much as moving it. A large log is never shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        pieces = max(storage.file_count(self.spark, self.path), self.size_in_bytes() // _ROW_GROUP_BYTES)
-        return records.repartition(cores, "log_offset") if 2 * pieces < cores else records
-
-    def size_in_bytes(self) -> int:
-        return storage.size_in_bytes(self.spark, self.path)
+        files, size = storage.usage(self.spark, self.path)
+        return records.repartition(cores, "log_offset") if 2 * max(files, size // _ROW_GROUP_BYTES) < cores else records
 
     def _scan(self) -> DataFrame:
         return self.spark.read.format(self.file_format).schema(_STORED_SCHEMAS[self.file_format]).load(self.path)

@@ -140,6 +140,8 @@ ROLLUP = Table(
     name="customer_revenue",
     required=["customer_id", "txn_count", "revenue_total"],
     columns={
+        "export_month": "string",
+        "export_system": "string",
         "customer_id": "string",
         "txn_count": "bigint",
         "revenue_total": "double",
@@ -152,7 +154,7 @@ ROLLUP = Table(
 REVENUE_EXPORTS = Table(
     name="revenue_exports",
     required=["export_month", "export_system", *ROLLUP.required],
-    columns={"export_month": "string", "export_system": "string", **ROLLUP.columns},
+    columns=ROLLUP.columns,
 )
 
 LOOKUP_REQUESTS = Table(

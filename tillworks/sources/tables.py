@@ -6,11 +6,12 @@ files), several such folders separated by commas and searched in order, or a JDB
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import storage
-from tillworks.errors import SourceError
+from tillworks.errors import SourceError, first_line
 from tillworks.sources.conform import conform, has_file_rows, with_file_rows
 from tillworks.sources.csv_files import read_csv
 from tillworks.sources.database import is_database, read_database_table
@@ -51,7 +52,10 @@ def _open(spark: SparkSession, source: str, table: Table) -> DataFrame:
     if is_database(source):
         return read_database_table(spark, source, table)
     path = locate(spark, source, table)
-    return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    try:
+        return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    except AnalysisException as error:
+        raise SourceError(f"Cannot read {table.name} from {path}: {first_line(error)}") from error
 
 
 def scan_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
@@ -68,6 +72,10 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     return conform(raw, table)
 
 
+def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    return literal_rows(spark, [], table.ddl)
+
+
 def read_orders(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, ORDERS)
 
@@ -75,7 +83,7 @@ def read_orders(spark: SparkSession, source: str) -> DataFrame:
 def read_group_offsets(spark: SparkSession, source: str) -> DataFrame:
     """Where the consumer groups stand. In a source without that table, none has committed yet."""
     if not holds(spark, source, GROUP_OFFSETS):
-        return literal_rows(spark, [], GROUP_OFFSETS.ddl)
+        return empty_table(spark, GROUP_OFFSETS)
     return read_table(spark, source, GROUP_OFFSETS)
 
 

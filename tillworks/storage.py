@@ -30,14 +30,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(target).isFile()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files under `path`, markers included, and their size in bytes."""
     file_system, target = _resolve(spark, path)
-    return file_system.getContentSummary(target).getLength()
-
-
-def file_count(spark: SparkSession, path: str) -> int:
-    file_system, target = _resolve(spark, path)
-    return file_system.getContentSummary(target).getFileCount()
+    summary = file_system.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()
 
 
 def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:

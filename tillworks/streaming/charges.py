@@ -1,7 +1,6 @@
 """Consumers of the stream of card charge requests."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillworks.operators.joins import having_key
 from tillworks.plans import charges

@@ -23,7 +23,7 @@ _PARTITION_DAY = ["log_partition", "event_day"]
 class DailyClose(EventConsumer):
     """Keeps on-time and late `totals` per day, and the `late_events` themselves.
 
-    All that is remembered to judge an event is `openings`: the offset at which each day first
+    Whether an event is late follows from `openings` alone: the offset at which each day first
     appears in each partition. No partition's events have to be brought into order.
     """
 

@@ -64,12 +64,12 @@ class ShopGroups:
     in which they start at offset 0 with empty outputs.
     """
 
-    def __init__(self, log: EventLog, out: Outputs, committed: DataFrame | None, threshold: float, reset: bool = False):
+    def __init__(self, log: EventLog, out: Outputs, committed: DataFrame, threshold: float, reset: bool = False):
         self.spark, self.log, self.out = log.spark, log, out
+        self._other_groups = committed.where(~F.col("consumer_group").isin(*GROUP_NAMES))
         epoch = max(storage.numbered_children(self.spark, out.path("groups"), "epoch="), default=0) + reset
         home = {name: out.path(f"groups/epoch={epoch}/{name}") for name in GROUP_NAMES}
-        takes_over = epoch == 0 and committed is not None
-        start = group_starts(committed, GROUP_NAMES) if takes_over else dict.fromkeys(GROUP_NAMES, {})
+        start = group_starts(committed, GROUP_NAMES) if epoch == 0 else {name: {} for name in GROUP_NAMES}
         self.rollup = CustomerRollup(log, home[REVENUE])
         self.audit = AuditTrail(log, home[AUDIT], start[AUDIT])
         self.alerts = HighValueAlerts(log, home[ALERTS], threshold, start[ALERTS])
@@ -85,7 +85,9 @@ class ShopGroups:
         return _union([group.samples() for group in self.groups])
 
     def start_offsets(self) -> DataFrame:
-        return _union([offsets_table(self.spark, group.name, group.start) for group in self.groups])
+        """Where these groups started, and where all others stand."""
+        own = [offsets_table(self.spark, group.name, group.start) for group in self.groups]
+        return _union([*own, self._other_groups])
 
     def publish_positions(self) -> DataFrame:
         """Write `group_offsets.parquet` and `consumer_lag.csv`, and return the lag table."""

@@ -14,6 +14,8 @@ from tillworks.sources.file_stream import batch_bytes
 from tillworks.streaming.runner import BEFORE_FIRST_BATCH, drain
 from tillworks.streaming.totals import CustomerTotals
 
+_FILE_AND_MARKER = 2
+
 
 class _PlannedStop(Exception):
     """Ends a stream between writing a batch and committing it."""
@@ -60,11 +62,13 @@ def replay_twice(log: EventLog) -> DataFrame:
 
 
 def _in_smaller_batches(log: EventLog) -> tuple[EventLog, int]:
-    """The log and the number of its files that make half of a default batch.
+    """The log and the number of its files that make about half of a default batch.
 
     A batch is never less than a file, so a log of one file is replayed from a copy split by partition.
     """
-    if len(log.read().inputFiles()) == 1:
+    files, size = storage.usage(log.spark, log.path)
+    if files <= _FILE_AND_MARKER:
         log = EventLog.create(log.read(), storage.scratch_folder(log.spark, "log"), "parquet")
-    default_batches = log.size_in_bytes() // batch_bytes(log.spark) + 1
-    return log, -(-len(log.read().inputFiles()) // (2 * default_batches))
+        files, size = storage.usage(log.spark, log.path)
+    default_batches = size // batch_bytes(log.spark) + 1
+    return log, max(1, files // (2 * default_batches))

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import storage
-from tillworks.session import scoped_settings
+from tillworks.session import fixed_task_count, scoped_settings
 
 # The id under which a table stores what it held before the stream's first micro-batch.
 BEFORE_FIRST_BATCH = -1
@@ -45,7 +45,7 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
             raise
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(availableNow=True)
-    with scoped_settings(spark, _missing_settings(spark)):
+    with scoped_settings(spark, _state_settings(spark)):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
@@ -57,7 +57,7 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
         handle(spark.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
 
 
-def _missing_settings(spark: SparkSession) -> dict[str, str]:
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
     # State partitions are never coalesced, so Spark's fixed default suits neither a laptop nor a large cluster.
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return {**unset, "spark.sql.shuffle.partitions": str(fixed_task_count(spark))}
