@@ -12,7 +12,7 @@ from tillworks.session import run_together
 from tillworks.sinks.files import Outputs, Versions
 from tillworks.sources.deliveries import read_order_lines
 from tillworks.sources.schemas import SOURCE_FILES, Table
-from tillworks.sources.tables import read_orders, read_shop, read_table
+from tillworks.sources.tables import read_orders, read_shop, read_table, spread_orders
 from tillworks.storage import materialize
 
 
@@ -28,16 +28,16 @@ def build_working_dataset(
     """
     out = Outputs(spark, output)
     orders, customers, products = read_shop(spark, source)
-    usable, rejected = working_dataset.split_sales(orders, customers, products)
     rejected, repeated = run_together(
         spark,
-        partial(out.parquet, "working_dataset_quarantine", rejected),
+        partial(out.parquet, "working_dataset_quarantine", working_dataset.rejected_sales(orders, customers, products)),
         partial(out.parquet, "repeated_ids", working_dataset.repeated_dimension_ids(customers, products)),
     )
     if strict and not (rejected.isEmpty() and repeated.isEmpty()):
         raise ValidationError(
             f"{rejected.count()} orders cannot be used and {repeated.count()} ids are repeated; see {out.folder}."
         )
+    usable = working_dataset.usable_sales(spread_orders(orders, source), customers, products)
     stored = out.parquet("working_dataset", usable)
     counts = working_dataset.rows_left(stored, rejected).withColumn("repeated_ids", repeated.agg(F.count("*")).scalar())
     out.report("working_dataset_report", counts)

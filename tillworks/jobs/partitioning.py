@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import listed
 from tillworks.plans import layout, rollups
-from tillworks.plans.sales import matched_sales
+from tillworks.plans.sales import matched_sales, matched_totals
 from tillworks.sinks.files import Outputs
 from tillworks.sources.tables import read_orders, read_shop
 
@@ -35,8 +35,8 @@ def partition_balance(
     spark: SparkSession, source: str, output: str | None = None, *, partition_counts: Sequence[int] = (2, 4, 8)
 ) -> DataFrame:
     """Measure how evenly hashing by customer would spread the joined sales. Writes `partition_sizes.csv`."""
-    sizes = layout.hash_balance(layout.sales_per_customer(*read_shop(spark, source)), partition_counts)
-    return Outputs(spark, output).csv("partition_sizes", sizes)
+    customer_sizes = matched_totals(*read_shop(spark, source), F.count("*").alias("count"))
+    return Outputs(spark, output).csv("partition_sizes", layout.hash_balance(customer_sizes, partition_counts))
 
 
 def range_partition_plan(spark: SparkSession, source: str, *, ranges: int = 8) -> DataFrame:

@@ -7,7 +7,7 @@ are found exactly: a product without any affinity can only win by popularity, so
 purchases need not look further down the bestseller list than n places plus the number of offers.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import or_zero
@@ -31,27 +31,41 @@ def best_offers(bought: DataFrame, products: DataFrame, offers: int) -> DataFram
     items = materialize(_by_popularity(bought, products))
     item_count = items.count()
     holdings = lookup(bought, items, "product_id").select(F.col("customer_id").alias("owner"), "item")
-    partners = lookup(top_partners(holdings, item_count, NEIGHBOURS, _MIN_SHARED_BUYERS), items, "item")
-    affinity = F.expr(f"{_SCALE} * shared div (buyers + {_DAMPING_BUYERS})").alias("affinity")
-    neighbours = partners.groupBy("item").agg(F.collect_list(F.struct("partner", affinity)).alias("neighbours"))
-
-    related = lookup(holdings, neighbours, "item", "inner").select("owner", F.inline("neighbours"), F.lit(False))
-    reach = F.least(F.col("count") + offers, F.lit(item_count))
-    bestsellers = F.explode(F.sequence(F.lit(0), reach - 1))
-    popular = holdings.groupBy("owner").count().select("owner", bestsellers, F.lit(0), F.lit(False))
-    owned = holdings.withColumns({"affinity": F.lit(0), "owned": F.lit(True)})
-    candidates = (
-        owned.union(related)
-        .union(popular)
-        .groupBy("owner", "item")
-        .agg(F.sum("affinity").alias("affinity"), F.bool_or("owned").alias("owned"))
-        .where("NOT owned")
-        .select("owner", "item", (F.col("affinity") / _SCALE + _BESTSELLER_BONUS / (F.col("item") + 1)).alias("score"))
-    )
+    votes = _votes(lookup(holdings, _neighbours(holdings, items, item_count), "item"), offers)
+    score = F.sum("affinity") / _SCALE + _BESTSELLER_BONUS / (F.col("item") + 1)
+    scored = votes.groupBy("owner", "item").agg(score.alias("score"), F.bool_or("owned").alias("owned"))
+    candidates = scored.where(~F.col("owned") & (F.col("item") < item_count))
     best = top_per_group(candidates, ["owner"], [F.desc("score"), "item"], offers, "offer_rank")
     return lookup(best, items, "item").select(F.col("owner").alias("customer_id"), "offer_rank", "product_id", "score")
 
 
+def _vote(item: Column, affinity: Column | int = 0, owned: bool = False) -> Column:
+    return F.struct(item.alias("item"), F.lit(affinity).alias("affinity"), F.lit(owned).alias("owned"))
+
+
+def _neighbours(holdings: DataFrame, items: DataFrame, item_count: int) -> DataFrame:
+    """The model: per item, its votes for its `neighbours`."""
+    partners = lookup(top_partners(holdings, item_count, NEIGHBOURS, _MIN_SHARED_BUYERS), items, "item")
+    affinity = F.expr(f"{_SCALE} * shared div (buyers + {_DAMPING_BUYERS})")
+    return partners.groupBy("item").agg(F.collect_list(_vote(F.col("partner"), affinity)).alias("neighbours"))
+
+
+def _votes(holdings: DataFrame, offers: int) -> DataFrame:
+    """Each purchase votes for its neighbours, rules itself out, and brings in one more bestseller.
+
+    Purchases are shuffled by owner before they multiply, and everything after stays in place.
+    """
+    number = F.col("number")
+    bestsellers = F.sequence(F.when(number == 1, 0).otherwise(number + offers - 1), number + offers - 1)
+    votes = F.concat(
+        F.coalesce("neighbours", F.array()),
+        F.array(_vote(F.col("item"), owned=True)),
+        F.transform(bestsellers, lambda item: _vote(item)),
+    )
+    numbered = holdings.withColumn("number", F.row_number().over(Window.partitionBy("owner").orderBy("item")))
+    return numbered.select("owner", F.inline(votes))
+
+
 def _by_popularity(bought: DataFrame, products: DataFrame) -> DataFrame:
     """The whole catalogue with its `buyers`, numbered as `item` from the bestseller down."""
     catalogue = products.select("product_id").where("product_id IS NOT NULL").distinct()

@@ -1,6 +1,6 @@
 """Card charge requests: their idempotent ids, their ledger, and the sales that they settle."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import epoch_seconds
@@ -49,9 +49,13 @@ def ledger_entries(amounts: DataFrame) -> DataFrame:
     )
 
 
+def is_card_sale() -> Column:
+    return F.col("payment_method").isin(*CARD_MECHANISMS)
+
+
 def card_sales(events: DataFrame) -> DataFrame:
     """The timed events paid by card, with their amount in cents and their time as a `second`."""
-    return timed(events.where(F.col("payment_method").isin(*CARD_MECHANISMS))).select(
+    return timed(events.where(is_card_sale())).select(
         *POSITION,
         "order_id",
         "customer_id",

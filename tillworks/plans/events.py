@@ -75,7 +75,7 @@ def unreadable_records(log: DataFrame) -> DataFrame:
 
 def timed(events: DataFrame) -> DataFrame:
     """The events with a real `event_time`, which is typed, and the `event_day` it falls on."""
-    typed = events.withColumn("event_time", parse_time("event_time")).where("event_time IS NOT NULL")
+    typed = with_costly_column(events, "event_time", parse_time("event_time")).where("event_time IS NOT NULL")
     return typed.withColumn("event_day", F.col("event_time").cast("date"))
 
 

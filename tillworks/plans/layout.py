@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.numbers import or_zero, ratio
-from tillworks.operators.joins import having_key
 from tillworks.operators.ordering import running_sum
 
 
@@ -53,14 +52,8 @@ def composite_profile(orders: DataFrame) -> DataFrame:
     return _key_sizes(orders, candidates).groupBy("key_name").agg(*_size_statistics(), largest_share)
 
 
-def sales_per_customer(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The `count` of each known customer's orders for known products."""
-    counted = having_key(orders, products, "product_id").groupBy("customer_id").count()
-    return having_key(counted, customers, "customer_id")
-
-
 def hash_balance(customer_sizes: DataFrame, partition_counts: Sequence[int]) -> DataFrame:
-    """The partition sizes that `repartition(n, "customer_id")` would give, without moving any sale."""
+    """The partition sizes that `repartition(n, "customer_id")` would give, from each customer's `count`."""
     widths = F.explode(F.lit(list(partition_counts))).alias("partition_count")
     placed = customer_sizes.select("customer_id", "count", widths).select(
         "partition_count", F.pmod(F.hash("customer_id"), "partition_count").alias("partition_index"), "count"

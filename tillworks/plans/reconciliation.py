@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import exact_total, nan_to_null, or_zero, whole_cents, without_nans
 from tillworks.functions.text import without_float_suffix
 from tillworks.operators.dedupe import first_per_key, summed_per_key
-from tillworks.operators.joins import having_key, lookup
+from tillworks.operators.joins import lookup
 from tillworks.plans.events import POSITION, rollup_from_sums, rollup_sums, with_fields
 from tillworks.plans.quality import verdict
 from tillworks.plans.rollups import MEASURES
-from tillworks.plans.sales import first_listings
+from tillworks.plans.sales import first_listings, matched_totals
 from tillworks.policy import ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE
 
 THREE_SYSTEMS = ("baseline", "stream", "service")
@@ -177,8 +177,7 @@ def order_differences(orders: DataFrame, log: DataFrame) -> DataFrame:
 
 def batch_sums(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The sums that the stream keeps per customer, computed from the matched orders instead."""
-    sales = without_nans(having_key(orders, products, "product_id"))
-    return having_key(sales.groupBy("customer_id").agg(*rollup_sums()), customers, "customer_id")
+    return matched_totals(without_nans(orders), customers, products, *rollup_sums())
 
 
 def batch_against_stream(batch: DataFrame, stream: DataFrame) -> DataFrame:

@@ -5,28 +5,24 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import exact_sum, or_zero, ratio, value_count
 from tillworks.operators.dedupe import summed_per_key
-from tillworks.operators.joins import having_key, lookup
+from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_rows
-from tillworks.plans.sales import buyer_count, first_listings
+from tillworks.plans.sales import buyer_count, first_listings, matched_totals
 from tillworks.sources.schemas import FILE_ROW
 
 MEASURES = ["txn_count", "revenue_total", "revenue_mean", "quantity_total", "rating_mean"]
 
 
-def _sums() -> dict[str, Column]:
-    """What the measures are made of. Sums over parts of a group add up to the group's."""
-    return {
-        "txn_count": F.count("*"),
-        "amount_sum": exact_sum("total_amount"),
-        "amount_count": value_count("total_amount"),
-        "quantity_total": F.sum("quantity"),
-        "rating_sum": exact_sum("rating"),
-        "rating_count": value_count("rating"),
-    }
-
-
-def _summed(sales: DataFrame, *keys: str, **extra: Column) -> DataFrame:
-    return sales.groupBy(*keys).agg(*(value.alias(name) for name, value in {**extra, **_sums()}.items()))
+def _sums() -> list[Column]:
+    """Aggregates that the measures are made of. Sums over parts of a group add up to the group's."""
+    return [
+        F.count("*").alias("txn_count"),
+        exact_sum("total_amount").alias("amount_sum"),
+        value_count("total_amount").alias("amount_count"),
+        F.sum("quantity").alias("quantity_total"),
+        exact_sum("rating").alias("rating_sum"),
+        value_count("rating").alias("rating_count"),
+    ]
 
 
 def _measures() -> list[Column | str]:
@@ -41,15 +37,12 @@ def _measures() -> list[Column | str]:
 
 def rollup(sales: DataFrame, key: str = "customer_id") -> DataFrame:
     """The five measures per key. One that has no value to work on is null."""
-    return _summed(sales, key).select(key, *_measures())
+    return sales.groupBy(key).agg(*_sums()).select(key, *_measures())
 
 
 def customer_rollup(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The rollup of the orders of known customers for known products.
-
-    Customers are checked after the rollup, where even the largest is a single row.
-    """
-    return having_key(rollup(having_key(orders, products, "product_id")), customers, "customer_id")
+    """The rollup of the orders of known customers for known products."""
+    return matched_totals(orders, customers, products, *_sums()).select("customer_id", *_measures())
 
 
 def service_rollup(orders: DataFrame) -> DataFrame:
@@ -63,7 +56,8 @@ def rollup_preview(customer_rows: DataFrame, rows: int) -> DataFrame:
 
 def product_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The rollup and the number of buyers for every product of the catalogue, sold or not."""
-    sold = _summed(orders, "product_id", buyer_count=buyer_count()).select("product_id", "buyer_count", *_measures())
+    sums = orders.groupBy("product_id").agg(buyer_count().alias("buyer_count"), *_sums())
+    sold = sums.select("product_id", "buyer_count", *_measures())
     catalogue = first_listings(products, "product_id", "category", "brand")
     return catalogue.join(sold, "product_id", "left").fillna(0, ["buyer_count", "txn_count"])
 
@@ -80,5 +74,5 @@ def salted_rollup(orders: DataFrame, shares: int) -> DataFrame:
     salted = lookup(orders, F.broadcast(oversized), "customer_id", nulls_match=True).withColumn(
         "piece", or_zero(F.pmod(F.xxhash64(FILE_ROW), "pieces"))
     )
-    merged = summed_per_key(_summed(salted, "customer_id", "piece").drop("piece"), ["customer_id"])
-    return merged.select("customer_id", *_measures(), pieces)
+    by_piece = salted.groupBy("customer_id", "piece").agg(*_sums()).drop("piece")
+    return summed_per_key(by_piece, ["customer_id"]).select("customer_id", *_measures(), pieces)

@@ -9,6 +9,7 @@ from tillworks.functions.numbers import exact_total, finite
 from tillworks.functions.text import first_filled, is_filled, label
 from tillworks.operators.dedupe import first_per_key
 from tillworks.operators.joins import having_key, lookup
+from tillworks.operators.projection import with_costly_column
 from tillworks.policy import DEFAULT_TIER
 from tillworks.sources.schemas import FILE_ROW
 
@@ -24,9 +25,19 @@ def matched_sales(orders: DataFrame, customers: DataFrame, products: DataFrame)
     return having_key(having_key(orders, products, "product_id"), customers, "customer_id")
 
 
+def matched_totals(orders: DataFrame, customers: DataFrame, products: DataFrame, *totals: Column) -> DataFrame:
+    """Aggregate `matched_sales` per customer.
+
+    Customers are matched after aggregating, where even the largest is a single row and the rows
+    are already partitioned for the join.
+    """
+    per_customer = having_key(orders, products, "product_id").groupBy("customer_id").agg(*totals)
+    return per_customer.join(customers.select("customer_id").distinct(), "customer_id")
+
+
 def dated_orders(orders: DataFrame) -> DataFrame:
     """The orders with a real `order_date`, which is typed, and the `order_month` it falls in."""
-    dated = orders.withColumn("order_date", parse_day("order_date")).where("order_date IS NOT NULL")
+    dated = with_costly_column(orders, "order_date", parse_day("order_date")).where("order_date IS NOT NULL")
     return dated.withColumn("order_month", month_of("order_date"))
 
 

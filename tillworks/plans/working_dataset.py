@@ -16,8 +16,18 @@ DATE_COLUMNS = ("order_date", "delivery_date", "date_of_birth", "registration_da
 _MASTER_COLUMNS = ("age", "age_group", "city", "state", "total_orders", "total_spent")
 
 
-def split_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usable orders, joined and typed, and the others as written, each with its first `reason`."""
+def usable_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders with a known customer and product and no malformed date, joined and typed."""
+    usable = _checked(orders, customers, products).where("reason IS NULL").drop(FILE_ROW, "reason")
+    return without_nans(usable).withColumns({name: parse_day(name) for name in DATE_COLUMNS})
+
+
+def rejected_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """All other orders as they were written, each with its first `reason`."""
+    return _checked(orders, customers, products).where("reason IS NOT NULL").select("reason", *orders.columns)
+
+
+def _checked(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     master = first_listings(customers, "customer_id").withColumnsRenamed(
         {name: f"customer_master_{name}" for name in _MASTER_COLUMNS}
     )
@@ -29,10 +39,7 @@ def split_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
         F.when(F.isnull("has_product"), "unknown_product"),
         *(F.when(is_malformed_day(name), f"bad_{name}") for name in DATE_COLUMNS),
     )
-    judged = joined.withColumn("reason", reason)
-    usable = without_nans(judged.where("reason IS NULL").drop(FILE_ROW, "has_customer", "has_product", "reason"))
-    rejected = judged.where("reason IS NOT NULL").select("reason", *orders.columns)
-    return usable.withColumns({name: parse_day(name) for name in DATE_COLUMNS}), rejected
+    return joined.withColumn("reason", reason).drop("has_customer", "has_product")
 
 
 def rows_left(usable: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillworks import storage
 from tillworks.errors import JobError
+from tillworks.sources import splits
 from tillworks.sources.file_stream import stream_files
 from tillworks.sources.schemas import SALE_LOG
 from tillworks.sources.tables import locate
@@ -25,7 +26,6 @@ _STORED_SCHEMAS = {
     "json": "offset bigint, key string, value string, segment int, log_partition int",
 }
 _JSON_NAMES = {"offset": "log_offset", "key": "msg_key", "value": "payload"}
-_ROW_GROUP_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -98,13 +98,8 @@ class EventLog:
         return self._as_records(stream_files(self.spark, self.path, self.file_format, schema, files_per_batch))
 
     def spread(self, records: DataFrame) -> DataFrame:
-        """Deal this log's `records` out to all cores if it has too few files and row groups to fill them.
-
-        Parsing a payload costs several times as much as moving it. A large log is never shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        files, size = storage.usage(self.spark, self.path)
-        return records.repartition(cores, "log_offset") if 2 * max(files, size // _ROW_GROUP_BYTES) < cores else records
+        """This log's `records` on all cores, as they should be before their payloads are parsed."""
+        return splits.spread(records, self.path, "log_offset")
 
     def _scan(self) -> DataFrame:
         return self.spark.read.format(self.file_format).schema(_STORED_SCHEMAS[self.file_format]).load(self.path)

@@ -1,0 +1,18 @@
+"""Gives every core a share of an input that Spark cannot split finely enough."""
+
+from pyspark.sql import DataFrame
+
+from tillworks import storage
+
+_ROW_GROUP_BYTES = 128 * 2**20
+
+
+def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal the `rows` read from `path` out by `key` if it has too few files and row groups for the cores.
+
+    That pays before work that costs several times as much as moving a row. A large input is
+    never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = storage.usage(rows.sparkSession, path)
+    return rows.repartition(cores, key) if 2 * max(files, size // _ROW_GROUP_BYTES) < cores else rows

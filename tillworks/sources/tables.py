@@ -16,7 +16,8 @@ from tillworks.sources.conform import conform, has_file_rows, with_file_rows
 from tillworks.sources.csv_files import read_csv
 from tillworks.sources.database import is_database, read_database_table
 from tillworks.sources.literals import literal_rows
-from tillworks.sources.schemas import CUSTOMERS, GROUP_OFFSETS, ORDERS, PRODUCTS, Table
+from tillworks.sources.schemas import CUSTOMERS, FILE_ROW, GROUP_OFFSETS, ORDERS, PRODUCTS, Table
+from tillworks.sources.splits import spread
 
 _FORMATS = ("parquet", "csv")
 
@@ -80,6 +81,11 @@ def read_orders(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, ORDERS)
 
 
+def spread_orders(orders: DataFrame, source: str) -> DataFrame:
+    """The `orders` read from a source, on all cores. A database is read that way already."""
+    return orders if is_database(source) else spread(orders, locate(orders.sparkSession, source, ORDERS), FILE_ROW)
+
+
 def read_group_offsets(spark: SparkSession, source: str) -> DataFrame:
     """Where the consumer groups stand. In a source without that table, none has committed yet."""
     if not holds(spark, source, GROUP_OFFSETS):

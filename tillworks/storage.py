@@ -30,6 +30,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(target).isFile()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is reached through the operating system, unlike one on HDFS or an object store."""
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
 def usage(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files under `path`, markers included, and their size in bytes."""
     file_system, target = _resolve(spark, path)

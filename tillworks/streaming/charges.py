@@ -1,6 +1,6 @@
 """Consumers of the stream of card charge requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillworks.operators.joins import having_key
 from tillworks.plans import charges
@@ -45,6 +45,9 @@ class ChargeMatches(EventConsumer):
         self.requests = BatchFolders(self.spark, f"{self.folder}/requests")
         self.matches = KeyedTable(self.spark, f"{self.folder}/matches", POSITION)
 
+    def wanted(self) -> Column:
+        return charges.is_card_sale()
+
     def alongside(self, records: DataFrame) -> DataFrame:
         return charges.matchable_requests(self.request_stream)
 

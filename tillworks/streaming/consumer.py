@@ -14,7 +14,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import having_key, lookup
@@ -24,18 +24,18 @@ from tillworks.sources.event_log import EventLog
 from tillworks.streaming.runner import drain
 
 
-def new_deliveries(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+def new_deliveries(records: DataFrame, fields: Sequence[str], wanted: Column) -> DataFrame:
     """The stream of records that are the lowest delivery of their event so far.
 
     `displaces` marks one whose event had come in an earlier batch too. Unreadable records pass
-    through with their raw `payload`.
+    through with their raw `payload`. Events that are not `wanted` have null `fields`.
     """
     # Within a micro-batch the current time is a constant, and a repeated batch gets the same one.
     this_batch = F.current_timestamp()
     deliveries = with_fields(records, ["event_id", *fields]).select(
         *POSITION,
         "event_id",
-        *fields,
+        *(F.when(wanted, F.col(name)).alias(name) for name in fields),
         F.when(~F.col("readable"), F.col("payload")).alias("payload"),
         this_batch.alias("batch_time"),
     )
@@ -121,6 +121,10 @@ class EventConsumer(ABC):
     def result(self) -> DataFrame:
         """The stored result."""
 
+    def wanted(self) -> Column:
+        """The events whose fields are needed. Of the others, the state keeps only id and position."""
+        return F.lit(True)
+
     def alongside(self, records: DataFrame) -> DataFrame | None:
         """A second stream to receive with each batch, outside the state; given the log's own."""
         return None
@@ -133,7 +137,7 @@ class EventConsumer(ABC):
 
     def consume(self, records: DataFrame, alongside: DataFrame | None, handle: Callable[[EventBatch], None]) -> None:
         """Give `handle` every batch of the log's streamed `records` that it has not had."""
-        deliveries = new_deliveries(self.log.spread(records), self.fields)
+        deliveries = new_deliveries(self.log.spread(records), self.fields, self.wanted())
 
         def handle_deliveries(rows: DataFrame, batch_id: int, others: DataFrame | None = None) -> None:
             self._deliveries.write(rows, batch_id)

@@ -19,6 +19,12 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Without Hadoop's native library, the default manager starts several processes for every file it renames.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -45,7 +51,7 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
             raise
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(availableNow=True)
-    with scoped_settings(spark, _state_settings(spark)):
+    with scoped_settings(spark, _stream_settings(spark, checkpoint)):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
@@ -57,7 +63,8 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
         handle(spark.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    defaults = _STATE_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if storage.is_mounted(spark, checkpoint) else {})
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     # State partitions are never coalesced, so Spark's fixed default suits neither a laptop nor a large cluster.
     return {**unset, "spark.sql.shuffle.partitions": str(fixed_task_count(spark))}
