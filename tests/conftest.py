@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import shop
 from tillworks.session import build_session
+from tillworks.sources.file_stream import TASKS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        TASKS_SETTING: "2",
         "spark.driver.memory": "4g",
         "spark.log.level": "FATAL",
         "spark.checkpoint.dir": str(home / "checkpoints"),

@@ -99,6 +99,6 @@ def test_partners_are_counted_exactly_across_tiles(spark, many_tasks):
         expected += [(item, other, -count, rank) for rank, (count, other) in enumerate(ranked[:4], 1)]
     holdings = [(owner, item) for owner, basket in enumerate(baskets) for item in basket]
 
-    found = top_partners(spark.createDataFrame(holdings, "owner long, item long"), item_count, 4, 2)
+    found = top_partners(spark.createDataFrame(holdings, "owner long, item long"), len(holdings), item_count, 4, 2)
 
     assert_same_rows(found.collect(), expected)

@@ -1,5 +1,7 @@
 """Scratch space is shared space, and nothing is removed that this run did not make."""
 
+import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -39,6 +41,16 @@ def test_a_failed_write_leaves_the_earlier_output_in_place(spark, output):
     assert spark.read.parquet(out.path("numbers.parquet")).count() == 3
 
 
+def test_csv_outputs_read_back_exactly(spark, output):
+    rng, characters = random.Random(1), 'a",\n\r \t\\#\x00\ufeff\u2028'
+    texts = [None, *("".join(rng.choices(characters, k=rng.randrange(5))) for _ in range(2000))]
+    rows = [(text, rng.random() * 10 ** rng.randrange(-9, 12), rng.choice(texts)) for text in texts]
+
+    stored = Outputs(spark, output).csv("texts", spark.createDataFrame(rows, "first string, x double, last string"))
+
+    assert Counter(map(tuple, stored.collect())) == Counter(rows)
+
+
 def test_a_folder_from_elsewhere_is_never_discarded(spark, tmp_path):
     storage.discard(spark, str(tmp_path))
     assert tmp_path.exists()

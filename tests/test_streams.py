@@ -143,6 +143,17 @@ def test_a_long_run_compacts_its_tables_as_it_goes(spark, tmp_path, output, monk
     assert storage.numbered_children(spark, f"{home}/leaders/snapshot", "batch=") == [4, 5]
 
 
+def test_a_large_table_is_not_rewritten_for_a_small_change(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(batch_tables, "SMALL_TABLE_BYTES", 0)
+    deliver(tmp_path, sale_log=[sale(0, offset, f"order {offset}") for offset in range(10_000)])
+    source = deliver(tmp_path, sale_log=[sale(0, 10_000, "order 7", total_amount=None)])
+
+    orders = streams.stream_order_upsert(spark, source, output, files_per_batch=1)
+
+    assert_matches_statement(orders, "stream_order_upsert", source)
+    assert storage.numbered_children(spark, f"{output}/consumers/current_orders/orders/snapshot", "batch=") == [0]
+
+
 def test_a_consumer_can_start_before_the_log_has_a_file(spark, tmp_path, output):
     Path(tmp_path, "sale_log.parquet").mkdir()
     assert streams.stream_daily_close(spark, str(tmp_path), output).isEmpty()

@@ -31,7 +31,8 @@ def best_offers(bought: DataFrame, products: DataFrame, offers: int) -> DataFram
     items = materialize(_by_popularity(bought, products))
     item_count = items.count()
     holdings = lookup(bought, items, "product_id").select(F.col("customer_id").alias("owner"), "item")
-    votes = _votes(lookup(holdings, _neighbours(holdings, items, item_count), "item"), offers)
+    partners = top_partners(holdings, bought.count(), item_count, NEIGHBOURS, _MIN_SHARED_BUYERS)
+    votes = _votes(lookup(holdings, _neighbours(lookup(partners, items, "item")), "item"), offers)
     score = F.sum("affinity") / _SCALE + _BESTSELLER_BONUS / (F.col("item") + 1)
     scored = votes.groupBy("owner", "item").agg(score.alias("score"), F.bool_or("owned").alias("owned"))
     candidates = scored.where(~F.col("owned") & (F.col("item") < item_count))
@@ -43,9 +44,8 @@ def _vote(item: Column, affinity: Column | int = 0, owned: bool = False) -> Colu
     return F.struct(item.alias("item"), F.lit(affinity).alias("affinity"), F.lit(owned).alias("owned"))
 
 
-def _neighbours(holdings: DataFrame, items: DataFrame, item_count: int) -> DataFrame:
+def _neighbours(partners: DataFrame) -> DataFrame:
     """The model: per item, its votes for its `neighbours`."""
-    partners = lookup(top_partners(holdings, item_count, NEIGHBOURS, _MIN_SHARED_BUYERS), items, "item")
     affinity = F.expr(f"{_SCALE} * shared div (buyers + {_DAMPING_BUYERS})")
     return partners.groupBy("item").agg(F.collect_list(_vote(F.col("partner"), affinity)).alias("neighbours"))
 

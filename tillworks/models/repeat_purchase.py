@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.models.training import training_rows
+from tillworks.models.training import fit_repeatably
 from tillworks.plans.sales import customer_orders
 from tillworks.storage import materialize
 
@@ -36,10 +36,9 @@ def repeat_probabilities(orders: DataFrame, cutoff: date, horizon_days: int) ->
     examples = customers.where("earlier_history IS NOT NULL").select(
         "customer_id", "label", array_to_vector(F.col("earlier_history")).alias("features")
     )
-    if examples.isEmpty():
+    model = fit_repeatably(LogisticRegression(regParam=0.005, maxIter=50, tol=1e-5), examples, "customer_id")
+    if model is None:
         return customers.select(*known, F.lit(_WITHOUT_EVIDENCE).alias("probability"))
-    with training_rows(examples, "customer_id") as rows:
-        model = LogisticRegression(regParam=0.005, maxIter=50, tol=1e-5).fit(rows)
     scored = model.transform(customers.withColumn("features", array_to_vector(F.col("history"))))
     # Rounding hides the last digits, which depend on the order in which tasks finish.
     return scored.select(*known, F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability"))

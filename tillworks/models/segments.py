@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import with_doubles
-from tillworks.models.training import training_rows
+from tillworks.models.training import fit_repeatably
 from tillworks.operators.projection import with_overall
 from tillworks.plans.sales import customer_orders, order_totals
 from tillworks.storage import materialize
@@ -26,12 +26,12 @@ def customer_profiles(orders: DataFrame) -> DataFrame:
 def segmented(profiles: DataFrame, segments: int) -> DataFrame:
     """`profiles` with a `segment`. Segments are numbered from 0 by their typical revenue."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     points = _standardized(profiles)
-    with training_rows(points.select("customer_id", "features"), "customer_id") as rows:
-        # The block solver fails where there are fewer distinct points than segments.
-        model = KMeans(k=segments, seed=_SEED, maxIter=200, tol=2e-3, solver="row").fit(rows)
+    # The block solver fails where there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=_SEED, maxIter=200, tol=2e-3, solver="row")
+    model = fit_repeatably(k_means, points, "customer_id")
+    if model is None:
+        return profiles.withColumn("segment", F.lit(0))
     centres = model.clusterCenters()
     by_revenue = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     segment = (F.array_position(F.lit(by_revenue), F.col("prediction")) - 1).cast("int")

@@ -1,18 +1,17 @@
 """What the Spark ML models share."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
-from tillworks.session import fixed_task_count
+from tillworks.session import task_count
+
+_EXAMPLES_PER_TASK = 2_000_000
 
 
-@contextmanager
-def training_rows(df: DataFrame, key: str) -> Iterator[DataFrame]:
-    """`df`, cached, in an order that depends on its unique `key` alone, so that a seeded fit repeats."""
-    ordered = df.repartition(fixed_task_count(df.sparkSession), key).sortWithinPartitions(key).persist()
-    try:
-        yield ordered
-    finally:
-        ordered.unpersist()
+def fit_repeatably(estimator: Estimator, examples: DataFrame, key: str) -> Model | None:
+    """Fit on `examples` laid out by their unique `key`, so that a seeded fit repeats. None without any."""
+    count = examples.count()
+    if not count:
+        return None
+    tasks = task_count(examples.sparkSession, count, _EXAMPLES_PER_TASK)
+    return estimator.fit(examples.repartition(tasks, key).sortWithinPartitions(key))

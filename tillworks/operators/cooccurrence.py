@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.ranking import top_per_group
-from tillworks.session import fixed_task_count
+from tillworks.session import task_count
 
 BLOCK_ITEMS = 1024
 BAND_ROWS = 64
+_HOLDINGS_PER_TASK = 2_000_000
 _SHARES_PER_TASK = 4
 _CELLS_PER_STEP = 2**21
 _BAND_CELLS = BAND_ROWS * BLOCK_ITEMS
@@ -29,14 +30,14 @@ _BAND_CELLS = BAND_ROWS * BLOCK_ITEMS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def top_partners(holdings: DataFrame, item_count: int, partners: int, min_shared: int) -> DataFrame:
+def top_partners(holdings: DataFrame, holding_count: int, item_count: int, partners: int, min_shared: int) -> DataFrame:
     """Rank each item's partners by `shared` owners, ties going to the lower number.
 
-    `holdings` has distinct rows of `owner` and `item`, with items numbered from 0 to
-    `item_count` - 1. Returns `item`, `partner`, `shared` and `partner_rank`.
+    `holdings` has `holding_count` distinct rows of `owner` and `item`, with items numbered from 0
+    to `item_count` - 1. Returns `item`, `partner`, `shared` and `partner_rank`.
     """
     tiles = max(1, -(-item_count // BLOCK_ITEMS)) ** 2
-    tasks = fixed_task_count(holdings.sparkSession)
+    tasks = task_count(holdings.sparkSession, holding_count, _HOLDINGS_PER_TASK)
     shares = -(-_SHARES_PER_TASK * tasks // tiles)
     pieces = holdings.groupBy("owner", F.expr(f"item div {BLOCK_ITEMS}").alias("block")).agg(
         F.collect_list((F.col("item") % BLOCK_ITEMS).cast("int")).alias("places")

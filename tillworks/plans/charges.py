@@ -1,18 +1,13 @@
-"""Card charge requests: their idempotent ids, their ledger, and the sales that they settle."""
+"""Card charge requests: their idempotent ids and their ledger."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import epoch_seconds
 from tillworks.functions.identifiers import charge_id
 from tillworks.functions.numbers import or_zero
-from tillworks.functions.text import first_filled, is_filled, or_empty
+from tillworks.functions.text import first_filled, or_empty
 from tillworks.operators.dedupe import first_per_key
-from tillworks.operators.joins import lookup
-from tillworks.plans.events import POSITION, timed
-from tillworks.policy import CARD_MECHANISMS
 
-MATCH_KEY = ["customer_id", "amount_cents"]
 _ARRIVAL = ["received_at", "request_id"]
 
 
@@ -47,69 +42,3 @@ def ledger_entries(amounts: DataFrame) -> DataFrame:
         "attempts",
         "attempts - requests AS conflicting_attempts",
     )
-
-
-def is_card_sale() -> Column:
-    return F.col("payment_method").isin(*CARD_MECHANISMS)
-
-
-def card_sales(events: DataFrame) -> DataFrame:
-    """The timed events paid by card, with their amount in cents and their time as a `second`."""
-    return timed(events.where(is_card_sale())).select(
-        *POSITION,
-        "order_id",
-        "customer_id",
-        F.round(F.col("total_amount") * 100).try_cast("long").alias("amount_cents"),
-        epoch_seconds("event_time").alias("second"),
-    )
-
-
-def matchable_requests(requests: DataFrame) -> DataFrame:
-    return requests.where(is_filled("customer_id") & F.isnotnull("amount_cents")).select(*MATCH_KEY, *_ARRIVAL)
-
-
-def matches(sales: DataFrame, requests: DataFrame, window_minutes: int) -> DataFrame:
-    """For each card sale, the number and lowest id of the like requests in the window after it.
-
-    No sale is paired with a request. Time is cut into slots as long as the window, so a sale's
-    window is the rest of its slot and the start of the next, and both are running totals within
-    a slot. A slot has at most one row per second, however busy its customer is.
-    """
-    length = window_minutes * 60
-    marks = _request_marks(requests.distinct(), length).unionByName(
-        sales.select(*MATCH_KEY, "second"), allowMissingColumns=True
-    )
-    seconds = marks.groupBy(*MATCH_KEY, "second").agg(
-        F.count("up_to").alias("up_to_count"),
-        F.min("up_to").alias("up_to"),
-        F.count("onward").alias("onward_count"),
-        F.min("onward").alias("onward"),
-    )
-    slotted = seconds.withColumn("slot", F.floor(F.col("second") / length))
-    slot = Window.partitionBy(*MATCH_KEY, "slot")
-    later, earlier = slot.orderBy(F.desc("second")), slot.orderBy("second")
-    found = slotted.select(
-        *MATCH_KEY,
-        "second",
-        (F.sum("up_to_count").over(later) + F.sum("onward_count").over(earlier)).alias("matching_requests"),
-        F.least(F.min("up_to").over(later), F.min("onward").over(earlier)).alias("first_request_id"),
-    )
-    return lookup(sales, found, [*MATCH_KEY, "second"]).select(
-        *POSITION, "order_id", or_zero("matching_requests").alias("matching_requests"), "first_request_id"
-    )
-
-
-def _request_marks(requests: DataFrame, length: int) -> DataFrame:
-    """Each request's id at two seconds that tell which sales it matches.
-
-    In its own slot these are the sales `up_to` its second; in the slot before, those from one
-    window earlier `onward`.
-    """
-    last = epoch_seconds("received_at")
-    within_second = F.extract(F.lit("SECOND"), "received_at") % 1 != 0
-    reach = requests.withColumns({"last": last, "first": last + within_second.cast("int") - length})
-    own_slot = reach.selectExpr(*MATCH_KEY, "last AS second", "request_id AS up_to")
-    slot_before = reach.where(f"floor(first / {length}) < floor(last / {length})").selectExpr(
-        *MATCH_KEY, "first AS second", "request_id AS onward"
-    )
-    return own_slot.unionByName(slot_before, allowMissingColumns=True)

@@ -21,7 +21,7 @@ def product_partners(bought: DataFrame, partners: int, min_shared_buyers: int) -
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     items = materialize(number_rows(buyers, [], ["product_id"], "item"))
     holdings = lookup(bought, items, "product_id").select(F.col("customer_id").alias("owner"), "item")
-    best = top_partners(holdings, items.count(), partners, min_shared_buyers)
+    best = top_partners(holdings, bought.count(), items.count(), partners, min_shared_buyers)
     named = lookup(lookup(best, items, "item"), items.toDF("partner_id", "partner_buyers", "partner"), "partner")
     confidence = F.col("shared") / F.col("buyers")
     all_customers = bought.agg(F.count_distinct("customer_id")).scalar()

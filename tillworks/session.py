@@ -28,10 +28,9 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def fixed_task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, size: int, size_per_task: int) -> int:
     """How many tasks to give a step that adaptive execution cannot size: at least one per core."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
+    return max(spark.sparkContext.defaultParallelism, size // size_per_task)
 
 
 @contextmanager

@@ -17,6 +17,10 @@ from tillworks.operators.joins import having_key, lacking_key
 from tillworks.sources.csv_files import CSV_DIALECT, read_csv
 
 COMPACT_EVERY = 8
+# A table larger than this is only rewritten once its changes are a fair share of it, or very many.
+SMALL_TABLE_BYTES = 256 * 2**20
+_WORTHWHILE_SHARE = 0.25
+_MOST_PENDING_BATCHES = 256
 
 
 class BatchFolders:
@@ -55,6 +59,9 @@ class BatchFolders:
         batch_ids = self.batch_ids(after, before)
         return self._load([self._folder(n) for n in batch_ids]) if batch_ids else None
 
+    def size_in_bytes(self, batch_ids: Sequence[int]) -> int:
+        return sum(storage.usage(self.spark, self._folder(batch_id))[1] for batch_id in batch_ids)
+
     def discard(self, before: int) -> None:
         """Remove superseded batches, as far as this run wrote them."""
         for batch_id in self.batch_ids(before=before):
@@ -83,8 +90,8 @@ class CsvBatchFolders(BatchFolders):
 class CurrentTable(ABC):
     """A table with one row per key, stored as a snapshot and the changes made since.
 
-    A micro-batch writes only its own changes. They are folded into a new snapshot every
-    `COMPACT_EVERY` batches and when a run ends, so the table is not rewritten for each batch.
+    A micro-batch writes only its own changes. Every `COMPACT_EVERY` batches, and when a run ends,
+    they are folded into a new snapshot if that is worth rewriting the table for.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -108,22 +115,28 @@ class CurrentTable(ABC):
         return snapshot if changes is None else self._merge(snapshot, wanted(changes))
 
     def compact(self) -> DataFrame:
-        """Fold pending changes into a snapshot, a plain Parquet table, and return it."""
+        """Fold pending changes into a snapshot, a plain Parquet table, if that pays. Returns the table."""
         snapshot_id = self._snapshots.last_batch_id()
         pending = self._changes.batch_ids(after=snapshot_id)
-        if pending:
+        if pending and self._is_worth_rewriting(snapshot_id, pending):
             self._snapshots.write(self.read(), pending[-1])
             # The snapshot just superseded stays: a repeat of the last batch starts from it.
             self._snapshots.discard(before=snapshot_id)
             self._changes.discard(before=snapshot_id + 1)
-        return self._snapshots.latest()
+        return self.read()
+
+    def _is_worth_rewriting(self, snapshot_id: int, pending: Sequence[int]) -> bool:
+        size = self._snapshots.size_in_bytes([snapshot_id])
+        if size <= SMALL_TABLE_BYTES or len(pending) >= _MOST_PENDING_BATCHES:
+            return True
+        return self._changes.size_in_bytes(pending) >= _WORTHWHILE_SHARE * size
 
     def _is_first(self, batch_id: int) -> bool:
         return self._snapshots.last_batch_id(before=batch_id) is None
 
     def _record(self, changes: DataFrame, batch_id: int) -> DataFrame:
         stored = self._changes.write(changes, batch_id)
-        if batch_id - self._snapshots.last_batch_id() >= COMPACT_EVERY:
+        if batch_id % COMPACT_EVERY == 0:
             self.compact()
         return stored
 

@@ -1,34 +1,53 @@
 """Stored files read as a stream: whatever is there now, and whatever is added later."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import storage
+from tillworks.session import task_count
 from tillworks.sources.schemas import Table
 from tillworks.sources.tables import locate
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+# Set this to give a small source the width that it will need once it has grown.
+TASKS_SETTING = "spark.tillworks.streamTasks"
+_SOURCE_BYTES_PER_TASK = 4 * 2**30
+_BATCH_BYTES_PER_TASK = 256 * 2**20
+
+
+@dataclass(frozen=True)
+class FileStream:
+    """The streamed `rows`, and the number of `tasks` over which to spread their state."""
+
+    rows: DataFrame
+    tasks: int
+
+
+def _tasks(spark: SparkSession, source_bytes: int) -> int:
+    return int(spark.conf.get(TASKS_SETTING, None) or task_count(spark, source_bytes, _SOURCE_BYTES_PER_TASK))
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """The default size of a micro-batch, which grows with the cluster."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def batch_bytes(spark: SparkSession, source_bytes: int) -> int:
+    """The default size of a micro-batch, which grows with the cluster and the source."""
+    return _BATCH_BYTES_PER_TASK * _tasks(spark, source_bytes)
 
 
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+) -> FileStream:
     """Stream a folder or a single file, oldest files first."""
+    _, size = storage.usage(spark, path)
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark, size))
     if storage.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.load(path)
+    return FileStream(reader.load(path), _tasks(spark, size))
 
 
-def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> FileStream:
     """Stream one of a source's Parquet tables."""
     return stream_files(spark, locate(spark, source, table, ["parquet"]), "parquet", table.ddl, files_per_batch)

@@ -1,23 +1,26 @@
 """Consumers of the stream of card charge requests."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.operators.joins import having_key
 from tillworks.plans import charges
+from tillworks.plans.charge_matching import SLOT_KEY, card_sales, is_card_sale, matches, request_marks
 from tillworks.plans.events import POSITION
 from tillworks.sinks.batch_tables import BatchFolders, KeyedTable
 from tillworks.sources.event_log import EventLog
+from tillworks.sources.file_stream import FileStream
 from tillworks.streaming.consumer import EventBatch, EventConsumer
 from tillworks.streaming.runner import drain
 
 
-def keep_ledger(requests: DataFrame, folder: str) -> DataFrame:
+def keep_ledger(requests: FileStream, folder: str) -> DataFrame:
     """Bring the ledger in `folder` up to date with a stream of charge requests and return it.
 
     Attempts are counted per key and amount. A late request can then become its key's first, and
     the conflicts are known without going back to the requests.
     """
-    spark = requests.sparkSession
+    spark = requests.rows.sparkSession
     amounts = KeyedTable(spark, f"{folder}/amounts", ["effective_key", "amount_cents"])
     ledger = KeyedTable(spark, f"{folder}/ledger", ["effective_key"])
 
@@ -25,7 +28,7 @@ def keep_ledger(requests: DataFrame, folder: str) -> DataFrame:
         keys = amounts.upsert(updated, batch_id).select("effective_key")
         ledger.upsert(charges.ledger_entries(amounts.read(matching=keys)), batch_id)
 
-    drain(charges.attempts_per_amount(requests), folder, book)
+    drain(charges.attempts_per_amount(requests.rows), requests.tasks, folder, book)
     return ledger.compact()
 
 
@@ -34,31 +37,33 @@ class ChargeMatches(EventConsumer):
 
     Spark's stream-to-stream join would drop what comes after its watermark and emit every matching
     pair. Instead both streams are stored, and a batch counts the matches again for its own sales
-    and for the earlier ones whose customer and amount it brings a request for.
+    and for the earlier ones that its requests can reach.
     """
 
     fields = ("event_time", "order_id", "customer_id", "payment_method", "total_amount")
 
-    def __init__(self, log: EventLog, folder: str, request_stream: DataFrame, window_minutes: int):
+    def __init__(self, log: EventLog, folder: str, requests: FileStream, window_minutes: int):
         super().__init__(log, folder)
-        self.request_stream, self.window_minutes = request_stream, window_minutes
-        self.requests = BatchFolders(self.spark, f"{self.folder}/requests")
+        self.requests, self.window_seconds = requests, window_minutes * 60
+        self.marks = BatchFolders(self.spark, f"{self.folder}/request_marks")
         self.matches = KeyedTable(self.spark, f"{self.folder}/matches", POSITION)
 
     def wanted(self) -> Column:
-        return charges.is_card_sale()
+        return is_card_sale()
 
     def alongside(self, records: DataFrame) -> DataFrame:
-        return charges.matchable_requests(self.request_stream)
+        return request_marks(self.requests.rows, self.window_seconds)
 
     def apply(self, batch: EventBatch) -> None:
-        new_requests = self.requests.write(batch.alongside, batch.id)
-        sales, requests = charges.card_sales(batch.added), new_requests
+        sales, marks = card_sales(batch.added, self.window_seconds), self.marks.write(batch.alongside, batch.id)
         if not batch.is_first:
-            charged = having_key(charges.card_sales(batch.events_after), new_requests, charges.MATCH_KEY)
-            sales = sales.union(charged).distinct()
-            requests = having_key(self.requests.read(), sales, charges.MATCH_KEY)
-        self.matches.upsert(charges.matches(sales, requests, self.window_minutes), batch.id, delete=batch.withdrawn)
+            # This bound reaches the scans, which skip the stored batches from before it.
+            first_slot = sales.select("slot").union(marks.select("slot")).agg(F.min("slot")).first()[0]
+            first_day = F.date_from_unix_date(F.floor(F.lit(first_slot).cast("long") * self.window_seconds / 86_400))
+            recent = batch.events_after.where(F.col("event_time") >= first_day.cast("string"))
+            sales = sales.union(having_key(card_sales(recent, self.window_seconds), marks, SLOT_KEY)).distinct()
+            marks = having_key(self.marks.read().where(F.col("slot") >= first_slot), sales, SLOT_KEY)
+        self.matches.upsert(matches(sales, marks), batch.id, delete=batch.withdrawn)
 
     def result(self) -> DataFrame:
         return self.matches.compact()

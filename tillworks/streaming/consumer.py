@@ -21,6 +21,7 @@ from tillworks.operators.joins import having_key, lookup
 from tillworks.plans.events import POSITION, first_deliveries, with_fields
 from tillworks.sinks.batch_tables import BatchFolders
 from tillworks.sources.event_log import EventLog
+from tillworks.sources.file_stream import FileStream
 from tillworks.streaming.runner import drain
 
 
@@ -132,12 +133,12 @@ class EventConsumer(ABC):
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Consume the log from where the last run ended, and return the result."""
         records = self.log.stream(files_per_batch)
-        self.consume(records, self.alongside(records), self.apply)
+        self.consume(records, self.alongside(records.rows), self.apply)
         return self.result()
 
-    def consume(self, records: DataFrame, alongside: DataFrame | None, handle: Callable[[EventBatch], None]) -> None:
+    def consume(self, records: FileStream, alongside: DataFrame | None, handle: Callable[[EventBatch], None]) -> None:
         """Give `handle` every batch of the log's streamed `records` that it has not had."""
-        deliveries = new_deliveries(self.log.spread(records), self.fields, self.wanted())
+        deliveries = new_deliveries(self.log.spread(records.rows), self.fields, self.wanted())
 
         def handle_deliveries(rows: DataFrame, batch_id: int, others: DataFrame | None = None) -> None:
             self._deliveries.write(rows, batch_id)
@@ -152,6 +153,6 @@ class EventConsumer(ABC):
                 rows.unpersist()
 
         if alongside is None:
-            drain(deliveries, self.folder, handle_deliveries)
+            drain(deliveries, records.tasks, self.folder, handle_deliveries)
         else:
-            drain(deliveries.unionByName(alongside, allowMissingColumns=True), self.folder, handle_both)
+            drain(deliveries.unionByName(alongside, allowMissingColumns=True), records.tasks, self.folder, handle_both)

@@ -47,8 +47,8 @@ class ConsumerGroup:
             self._progress.write(sample, batch.id)
 
         records = self.consumer.log.stream(files_per_batch)
-        alongside = self.consumer.alongside(records)
-        self.consumer.consume(records, alongside or records.where(is_due).select(*POSITION), handle)
+        positions = self.consumer.alongside(records.rows) or records.rows.where(is_due).select(*POSITION)
+        self.consumer.consume(records, positions, handle)
 
     def samples(self) -> DataFrame:
         """What each batch read from each partition, and whether that was `in_this_run`."""

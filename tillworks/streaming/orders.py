@@ -18,10 +18,11 @@ def keep_current_orders(log: EventLog, folder: str, files_per_batch: int | None
     The stream's state holds each order's newest record, so an older one that is read later never
     reaches the table.
     """
-    records = with_fields(log.spread(log.stream(files_per_batch)), ["order_id", *_ORDER_FIELDS])
+    stream = log.stream(files_per_batch)
+    records = with_fields(log.spread(stream.rows), ["order_id", *_ORDER_FIELDS])
     deliveries = records.where("order_id IS NOT NULL").select("order_id", *POSITION, *_ORDER_FIELDS)
     newest = last_per_key(deliveries, ["order_id"], ["log_offset", "log_partition"], deliveries=F.count("*"))
     folder = log.within(folder)
     orders = KeyedTable(log.spark, f"{folder}/orders", ["order_id"])
-    drain(newest, folder, orders.upsert)
+    drain(newest, stream.tasks, folder, orders.upsert)
     return orders.compact()

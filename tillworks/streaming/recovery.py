@@ -29,7 +29,8 @@ def copy_with_restart(log: EventLog, folder: str, start: Offsets, files_per_batc
     """
     folder = log.within(folder)
     store = BatchFolders(log.spark, f"{folder}/entries")
-    backlog = log.stream(files_per_batch).where(unread(start))
+    stream = log.stream(files_per_batch)
+    backlog = stream.rows.where(unread(start))
 
     def write_and_stop(records: DataFrame, batch_id: int) -> None:
         store.write(records, batch_id)
@@ -37,8 +38,8 @@ def copy_with_restart(log: EventLog, folder: str, start: Offsets, files_per_batc
 
     store.write(log.read().where(~unread(start)), BEFORE_FIRST_BATCH)
     with suppress(_PlannedStop):
-        drain(backlog, folder, write_and_stop)
-    drain(backlog, folder, store.write)
+        drain(backlog, stream.tasks, folder, write_and_stop)
+    drain(backlog, stream.tasks, folder, store.write)
     return store.read()
 
 
@@ -70,5 +71,5 @@ def _in_smaller_batches(log: EventLog) -> tuple[EventLog, int]:
     if files <= _FILE_AND_MARKER:
         log = EventLog.create(log.read(), storage.scratch_folder(log.spark, "log"), "parquet")
         files, size = storage.usage(log.spark, log.path)
-    default_batches = size // batch_bytes(log.spark) + 1
+    default_batches = size // batch_bytes(log.spark, size) + 1
     return log, max(1, files // (2 * default_batches))

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import storage
-from tillworks.session import fixed_task_count, scoped_settings
+from tillworks.session import scoped_settings
 
 # The id under which a table stores what it held before the stream's first micro-batch.
 BEFORE_FIRST_BATCH = -1
@@ -29,7 +29,7 @@ _MOUNTED_FOLDER_DEFAULTS = {
 BatchHandler = Callable[[DataFrame, int], object]
 
 
-def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
+def drain(stream: DataFrame, tasks: int, folder: str, handle: BatchHandler) -> None:
     """Give `handle` each micro-batch that the checkpoint in `folder` has not seen, with its id.
 
     After a stop, the unfinished batch comes again under the same id. A source that has never had a
@@ -51,7 +51,7 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
             raise
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(availableNow=True)
-    with scoped_settings(spark, _stream_settings(spark, checkpoint)):
+    with scoped_settings(spark, _stream_settings(spark, checkpoint, tasks)):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
@@ -63,8 +63,8 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
         handle(spark.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
 
 
-def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: str, tasks: int) -> dict[str, str]:
     defaults = _STATE_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if storage.is_mounted(spark, checkpoint) else {})
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    # State partitions are never coalesced, so Spark's fixed default suits neither a laptop nor a large cluster.
-    return {**unset, "spark.sql.shuffle.partitions": str(fixed_task_count(spark))}
+    # State partitions are never coalesced, so the session's number, meant for batch queries, is not used.
+    return {**unset, "spark.sql.shuffle.partitions": str(tasks)}
