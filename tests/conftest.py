@@ -1,16 +1,59 @@
-"""The Spark session and the tables that tests share."""
+"""The Spark session and the tables that tests share.
 
+On tiny tables Spark mostly plans, which leaves the cores idle, so a module's tests run side by
+side. Those that patch the library or change the session's settings run alone afterwards.
+"""
+
+import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import shop
-from tillworks.session import build_session
+from tillworks.session import build_session, scoped_settings
 from tillworks.sources.file_stream import TASKS_SETTING
 
+_TESTS_AT_ONCE = 6
+_EXCLUSIVE_FIXTURES = {"monkeypatch", "capsys", "settings"}
+_RUN = pytest.StashKey[Future]()
+
+
+def _runs_alone(test: pytest.Function) -> bool:
+    return not _EXCLUSIVE_FIXTURES.isdisjoint(test.fixturenames)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=lambda test: (test.path, _runs_alone(test)))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def side_by_side(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[None]:
+    """Starts the module's selected tests, each with a folder of its own."""
+    with ThreadPoolExecutor(_TESTS_AT_ONCE) as pool:
+        for test in request.session.items:
+            if test.module is request.module and not _runs_alone(test):
+                folder = tmp_path_factory.mktemp(test.originalname)
+                own = {"tmp_path": folder, "output": str(folder / "output")}
+                own |= test.callspec.params if hasattr(test, "callspec") else {}
+                names = inspect.signature(test.function).parameters
+                arguments = {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+                test.stash[_RUN] = pool.submit(test.function, **arguments)
+        yield
+        pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Reports the outcome of a test that was started already, in place of calling it."""
+    if _RUN not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_RUN].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -34,6 +77,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes SQL settings until the test ends."""
+    with ExitStack() as scopes:
+        yield lambda values: scopes.enter_context(scoped_settings(spark, values))
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample shop at three sizes."""
@@ -60,6 +110,11 @@ def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     return shop.write_tables(tmp_path_factory.mktemp("empty_shop"), **dict.fromkeys(shop.TABLES, []))
 
 
+@pytest.fixture(scope="session")
+def shops(small_shop: str, large_shop: str, odd_shop: str, empty_shop: str) -> dict[str, str]:
+    return {"small": small_shop, "large": large_shop, "odd": odd_shop, "empty": empty_shop}
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")

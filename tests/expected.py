@@ -32,10 +32,14 @@ def _same(left: object, right: object) -> bool:
     return isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) if both_floats else left == right
 
 
+def _same_row(left: Sequence, right: Sequence) -> bool:
+    return len(left) == len(right) and all(map(_same, left, right))
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows, each as often, in any order."""
     actual, expected = sorted(map(tuple, actual), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
-    different = [(got, wanted) for got, wanted in zip(actual, expected) if not all(map(_same, got, wanted))]
+    different = [(got, wanted) for got, wanted in zip(actual, expected) if not _same_row(got, wanted)]
     assert not different, f"{len(different)} rows differ, first {different[0][0]} instead of {different[0][1]}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 

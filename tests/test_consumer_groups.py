@@ -6,7 +6,7 @@ import pytest
 
 from tests.expected import assert_matches_statement, assert_same_rows
 from tests.shop import deliver, odd_tables, record
-from tillworks.jobs import consumer_groups, reconciliation
+from tillworks.jobs import consumer_groups, event_log, reconciliation
 from tillworks.sinks.files import Outputs
 from tillworks.sources.csv_files import read_csv
 
@@ -39,7 +39,7 @@ def test_groups_resume_store_their_offsets_and_reset(spark, tmp_path, output):
     assert spark.read.parquet(f"{home}/audit/entries").count() == 2
     assert [row.event_id for row in read_csv(spark, f"{home}/alerts/alerts").collect()] == ["b"]
     stored = spark.read.parquet(f"{output}/group_offsets.parquet").where("consumer_group = 'audit'")
-    assert_same_rows(stored.collect(), [("audit", 0, 6), ("audit", 1, 1)])
+    assert_same_rows(stored.drop("log_generation").collect(), [("audit", 0, 6), ("audit", 1, 1)])
 
     def records_read(**options):
         summary = consumer_groups.run_consumer_groups(spark, source, output, **options).collect()
@@ -115,3 +115,7 @@ def test_event_flow_holds_on_clean_sales_when_run_again_or_resumed(spark, tmp_pa
         checklist = reconciliation.event_flow_end_to_end(spark, source, output, **options)
         assert [row.held for row in checklist.collect()] == [True] * 4
     assert spark.read.parquet(f"{output}/groups/epoch=0/audit/generation=1/entries").count() == 9
+
+    assert event_log.read_log_from_offsets(spark, output, group="audit").isEmpty()
+    event_log.produce_sale_events(spark, source, output, file_format="parquet")
+    assert event_log.read_log_from_offsets(spark, output, group="audit").count() == 9

@@ -11,17 +11,15 @@ from tillworks.jobs import customers, event_log, partitioning, quality, revenue
 from tillworks.plans.sales import matched_sales
 from tillworks.sources.tables import read_shop
 
-
-@pytest.fixture(params=["large_shop", "odd_shop", "empty_shop"])
-def source(request):
-    return request.getfixturevalue(request.param)
+pytestmark = pytest.mark.parametrize("shop", ["large", "odd", "empty"])
 
 
 def close_enough(estimate, truth):
     return abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
-def test_column_cardinality(spark, source):
+def test_column_cardinality(spark, shops, shop):
+    source = shops[shop]
     estimates, tables = quality.approx_column_cardinality(spark, source).collect(), database(source)
     assert len(estimates) == 48
     for table, column, filled_rows, estimate in estimates:
@@ -30,7 +28,8 @@ def test_column_cardinality(spark, source):
         assert filled_rows == len(present) and close_enough(estimate, len(set(present)))
 
 
-def test_active_customers(spark, source):
+def test_active_customers(spark, shops, shop):
+    source = shops[shop]
     exact = database(source).sql(
         r"""
         SELECT month, region, count(*), count(DISTINCT customer_id)
@@ -49,7 +48,8 @@ def test_active_customers(spark, source):
         assert estimates[cell][0] == orders and close_enough(estimates[cell][1], buyers)
 
 
-def test_amount_quantiles(spark, source):
+def test_amount_quantiles(spark, shops, shop):
+    source = shops[shop]
     exact = database(source).sql(
         """
         SELECT mechanism, list(total_amount ORDER BY total_amount)
@@ -67,7 +67,8 @@ def test_amount_quantiles(spark, source):
         assert bisect_right(amounts, estimate) >= (percentile / 100 - 0.005) * count - 1
 
 
-def test_hot_keys(spark, source):
+def test_hot_keys(spark, shops, shop):
+    source = shops[shop]
     counts = dict(database(source).sql("SELECT msg_key, count(*) FROM sale_log GROUP BY 1").fetchall())
     total, found = sum(counts.values()), event_log.approx_hot_keys(spark, source).collect()
     assert {key for key, count in counts.items() if count >= 0.01 * total} <= {row.msg_key for row in found}
@@ -76,7 +77,8 @@ def test_hot_keys(spark, source):
         assert abs(estimate - counts[key]) <= ceil(0.0025 * total)
 
 
-def test_partition_balance_is_what_a_repartition_gives(spark, source):
+def test_partition_balance_is_what_a_repartition_gives(spark, shops, shop):
+    source = shops[shop]
     balance, sales = partitioning.partition_balance(spark, source).collect(), matched_sales(*read_shop(spark, source))
     assert len(balance) == 2 + 4 + 8
     for width in (2, 4, 8):

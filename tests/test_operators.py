@@ -12,14 +12,12 @@ from tillworks.operators import joins, ordering, ranking
 from tillworks.operators.components import connected_components
 from tillworks.operators.cooccurrence import BLOCK_ITEMS, top_partners
 from tillworks.operators.dedupe import first_per_key, last_per_key
-from tillworks.session import scoped_settings
 
 
 @pytest.fixture
-def many_tasks(spark):
+def many_tasks(settings):
     """Keeps Spark from merging the tiny partitions of a test, which would hide mistakes at their borders."""
-    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture

@@ -8,9 +8,8 @@ from tests import shop
 from tests.expected import assert_matches_statement, assert_same_rows
 from tillworks.errors import SourceError
 from tillworks.jobs import datasets, quality, reconciliation, revenue, services
-from tillworks.session import scoped_settings
 from tillworks.sources.schemas import CUSTOMERS, ORDERS, SOURCE_FILES
-from tillworks.sources.tables import read_orders, read_shop, read_table, scan_table
+from tillworks.sources.tables import LINE_BREAKS_SETTING, read_orders, read_shop, read_table, scan_table
 
 
 def write_text(folder, **files):
@@ -41,6 +40,21 @@ def test_csv_titles_are_matched_and_rows_numbered_as_they_come(spark, tmp_path):
     )
 
 
+def test_a_csv_file_without_line_breaks_is_split_and_still_numbered_in_order(spark, tmp_path, settings):
+    source = write_text(tmp_path, customers=["Customer_ID,City", *(f"C{number},Town" for number in range(1, 200))])
+    settings({LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "300"})
+
+    assert scan_table(spark, source, CUSTOMERS).rdd.getNumPartitions() > 1
+    numbered = read_table(spark, source, CUSTOMERS).select("customer_id", "file_row")
+    assert_same_rows(numbered.collect(), [(f"C{number}", number) for number in range(1, 200)])
+
+
+def test_a_table_folder_without_files_is_named(spark, tmp_path):
+    Path(tmp_path, "sales.parquet").mkdir()
+    with pytest.raises(SourceError, match="Cannot read shop_orders"):
+        read_orders(spark, str(tmp_path))
+
+
 def test_missing_tables_and_columns_are_named(spark, tmp_path):
     source = write_text(tmp_path, sales=["Order_ID,Customer_ID,Order_Date,Payment_Mode"])
     with pytest.raises(SourceError, match=r"total_amount.*shop_customers.*shop_products"):
@@ -53,12 +67,12 @@ def test_folders_of_a_source_are_searched_in_order(spark, tmp_path, odd_shop):
     assert not read_orders(spark, source).isEmpty()
 
 
-def test_raw_order_files_load_like_their_lines_even_when_split(spark, tmp_path, odd_shop):
+def test_raw_order_files_load_like_their_lines_even_when_split(spark, tmp_path, odd_shop, settings):
     folder = tmp_path / "order_csv"
     folder.mkdir()
     write_text(folder, **{name.removesuffix(".csv"): lines for name, lines in shop.ORDER_FILES.items()})
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        assert_matches_statement(datasets.ingest_order_csv(spark, str(tmp_path)), "ingest_order_csv", odd_shop)
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    assert_matches_statement(datasets.ingest_order_csv(spark, str(tmp_path)), "ingest_order_csv", odd_shop)
 
 
 def test_rollup_files_are_reconciled_whatever_the_case_of_their_titles(spark, tmp_path):

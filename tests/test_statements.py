@@ -2,23 +2,11 @@
 
 import pytest
 
-from tests import sweeps
 from tests.expected import STATEMENTS, assert_matches_statement
 from tillworks.cli import JOBS
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, small_shop, odd_shop, empty_shop):
-    sources = {"sample": small_shop, "odd": odd_shop, "empty": empty_shop}
-
-    def compare(tables, job):
-        assert_matches_statement(JOBS[job](spark, sources[tables]), job, sources[tables])
-
-    with sweeps.started(request, compare) as running:
-        yield running
-
-
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("shop", ["small", "odd", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(request, comparisons, tables, job):
-    comparisons[request.node.nodeid].result()
+def test_job_matches_its_statement(spark, shops, shop, job):
+    assert_matches_statement(JOBS[job](spark, shops[shop]), job, shops[shop])

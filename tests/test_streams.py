@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests import shop, sweeps
+from tests import shop
 from tests.expected import assert_matches_statement, assert_same_rows
 from tests.shop import deliver, record
 from tillworks import storage
@@ -50,29 +50,22 @@ def run_until_done(job, *arguments, **options):
     raise AssertionError("The job never got past its stops.")
 
 
-@pytest.fixture(scope="module")
-def interrupted_runs(request, spark, tmp_path_factory, stops):
-    def run(job):
-        folder, tables = tmp_path_factory.getbasetemp() / f"shuffled_{job}", shop.odd_tables()
-        arriving = {name: tables.pop(name) for name in ("sale_log", "charge_requests")}
-        arriving = {name: random.Random(3).sample(rows, len(rows)) for name, rows in arriving.items()}
-        source, output = shop.write_tables(folder, **tables), str(folder / "unreliable")
-        for part in (0, 1):
-            deliver(folder, **{name: rows[part::3] for name, rows in arriving.items()})
-        result, restarts = run_until_done(JOBS[job], spark, source, output, files_per_batch=1)
-        assert restarts > 0
-        assert_matches_statement(result, job, source)
-        deliver(folder, **{name: rows[2::3] for name, rows in arriving.items()})
-        assert_matches_statement(JOBS[job](spark, source, output), job, source)
-        assert_matches_statement(JOBS[job](spark, source, output), job, source)
-
-    with sweeps.started(request, run) as running:
-        yield running
-
-
 @pytest.mark.parametrize("job", STREAM_JOBS)
-def test_shuffled_files_stops_and_reruns_change_nothing(request, interrupted_runs, job):
-    interrupted_runs[request.node.nodeid].result()
+def test_shuffled_files_stops_and_reruns_change_nothing(spark, tmp_path, stops, job):
+    tables = shop.odd_tables()
+    arriving = {name: tables.pop(name) for name in ("sale_log", "charge_requests")}
+    arriving = {name: random.Random(3).sample(rows, len(rows)) for name, rows in arriving.items()}
+    source, output = shop.write_tables(tmp_path, **tables), str(tmp_path / "unreliable")
+    for part in (0, 1):
+        deliver(tmp_path, **{name: rows[part::3] for name, rows in arriving.items()})
+
+    result, restarts = run_until_done(JOBS[job], spark, source, output, files_per_batch=1)
+    assert restarts > 0
+    assert_matches_statement(result, job, source)
+
+    deliver(tmp_path, **{name: rows[2::3] for name, rows in arriving.items()})
+    assert_matches_statement(JOBS[job](spark, source, output), job, source)
+    assert_matches_statement(JOBS[job](spark, source, output), job, source)
 
 
 def sale(partition, offset, event_id, time="2024-01-01T10:00:00", customer_id="C1", total_amount=10.0):

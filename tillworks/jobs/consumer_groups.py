@@ -6,7 +6,7 @@ from tillworks.plans import offsets, progress, replay
 from tillworks.policy import HIGH_VALUE_THRESHOLD
 from tillworks.sinks.files import Outputs
 from tillworks.sources.event_log import EventLog
-from tillworks.sources.tables import read_group_offsets
+from tillworks.sources.group_offsets import read_group_offsets
 from tillworks.storage import materialize
 from tillworks.streaming import recovery
 from tillworks.streaming.groups import AUDIT, GROUP_NAMES, REVENUE, ShopGroups
@@ -28,7 +28,7 @@ def run_consumer_groups(
     `consumer_summary.json`. With `reset`, the groups start again from offset 0.
     """
     out, log = Outputs(spark, output), EventLog.open(spark, source)
-    groups = ShopGroups(log, out, read_group_offsets(spark, source), threshold, reset)
+    groups = ShopGroups(log, out, read_group_offsets(log, source), threshold, reset)
     groups.catch_up(files_per_batch)
     lag = groups.publish_positions()
     return out.report("consumer_summary", progress.run_summary(GROUP_NAMES, groups.samples(), lag))
@@ -49,10 +49,10 @@ def stream_progress_monitor(
     the groups run, their `progress` tables give a live view.
     """
     out, log = Outputs(spark, output), EventLog.open(spark, source)
-    groups = ShopGroups(log, out, read_group_offsets(spark, source), threshold)
+    groups = ShopGroups(log, out, read_group_offsets(log, source), threshold)
     groups.catch_up(files_per_batch)
-    starting_lag = offsets.lag_table(log.read(), groups.start_offsets(), GROUP_NAMES)
-    return out.report("consumer_progress", progress.timeline(groups.samples(), starting_lag, max_lag))
+    lag = groups.publish_positions()
+    return out.report("consumer_progress", progress.timeline(groups.samples(), lag, max_lag))
 
 
 def audit_crash_recovery(
@@ -63,7 +63,7 @@ def audit_crash_recovery(
     The drill has an audit store of its own, in `recovery_drill`. Writes `recovery_report.json`.
     """
     out, log = Outputs(spark, output), EventLog.open(spark, source)
-    start = offsets.group_start(read_group_offsets(spark, source), AUDIT)
+    start = offsets.group_start(read_group_offsets(log, source), AUDIT)
     entries = recovery.copy_with_restart(log, out.path("recovery_drill"), start, files_per_batch)
     return out.report("recovery_report", progress.recovery_account(log.read(), entries, AUDIT, start))
 
@@ -83,7 +83,8 @@ def incremental_revenue_refresh(spark: SparkSession, source: str, output: str |
 
     The rollup lies in `revenue_rollup`. The first run builds it as of the revenue group's offsets.
     """
-    rollup = StoredRollup(EventLog.open(spark, source), Outputs(spark, output).path("revenue_rollup"), REVENUE)
+    log = EventLog.open(spark, source)
+    rollup = StoredRollup(log, Outputs(spark, output).path("revenue_rollup"), REVENUE)
     if not rollup.exists():
-        rollup.build(offsets.group_start(read_group_offsets(spark, source), REVENUE))
+        rollup.build(offsets.group_start(read_group_offsets(log, source), REVENUE))
     return rollup.refresh()

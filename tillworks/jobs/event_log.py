@@ -11,9 +11,9 @@ from tillworks.policy import LOG_PARTITIONS
 from tillworks.session import run_together
 from tillworks.sinks.files import Outputs
 from tillworks.sources.event_log import EventLog
-from tillworks.sources.schemas import GROUP_OFFSETS
-from tillworks.sources.tables import read_orders, read_shop, read_table
-from tillworks.storage import materialize
+from tillworks.sources.group_offsets import read_group_offsets
+from tillworks.sources.tables import read_orders, read_shop
+from tillworks.storage import materialize, usage
 
 _PRODUCED_COLUMNS = (
     *POSITION,
@@ -37,8 +37,9 @@ def produce_sale_events(
     """
     out = Outputs(spark, output)
     produced = producer.enriched_events(*read_shop(spark, source), partitions)
-    EventLog.create(producer.as_records(produced), out.folder, file_format)
-    out.report("producer_summary", log_health.size_summary(produced))
+    log = EventLog.create(producer.as_records(produced), out.folder, file_format)
+    _, log_bytes = usage(spark, log.path)
+    out.report("producer_summary", log_health.size_summary(produced).withColumn("log_bytes", F.lit(log_bytes)))
     return produced.select(*_PRODUCED_COLUMNS)
 
 
@@ -94,8 +95,8 @@ def dedupe_log_events(spark: SparkSession, source: str) -> DataFrame:
 
 def read_log_from_offsets(spark: SparkSession, source: str, *, group: str = "backfill") -> DataFrame:
     """Read the records that a consumer group has yet to see, without moving its offsets."""
-    committed = offsets.group_start(read_table(spark, source, GROUP_OFFSETS), group)
-    return EventLog.open(spark, source).read().where(offsets.unread(committed))
+    log = EventLog.open(spark, source)
+    return log.read().where(offsets.unread(offsets.group_start(read_group_offsets(log, source), group)))
 
 
 def replay_from_cutoff(
@@ -119,8 +120,8 @@ def replay_from_cutoff(
 
 def consumer_lag(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Show how far each consumer group is behind in each partition. Writes `consumer_lag.csv`."""
-    lag = offsets.lag_table(EventLog.open(spark, source).read(), read_table(spark, source, GROUP_OFFSETS))
-    return Outputs(spark, output).csv("consumer_lag", lag)
+    log = EventLog.open(spark, source)
+    return Outputs(spark, output).csv("consumer_lag", offsets.lag_table(log.read(), read_group_offsets(log, source)))
 
 
 def log_partition_skew(spark: SparkSession, source: str, *, partitions: int = LOG_PARTITIONS) -> DataFrame:

@@ -11,8 +11,8 @@ from tillworks.session import run_together
 from tillworks.sinks.files import Outputs
 from tillworks.sources.deliveries import read_exports, read_rollup_files
 from tillworks.sources.event_log import EventLog
-from tillworks.sources.schemas import GROUP_OFFSETS
-from tillworks.sources.tables import empty_table, read_orders, read_shop
+from tillworks.sources.group_offsets import no_group_offsets
+from tillworks.sources.tables import read_orders, read_shop
 from tillworks.streaming.groups import ShopGroups
 
 
@@ -80,7 +80,7 @@ def event_flow_end_to_end(
     if log is None:
         produced = producer.enriched_events(producer.unique_orders(orders), customers, products, LOG_PARTITIONS)
         log = EventLog.create(producer.as_records(produced), out.folder, "parquet")
-    groups = ShopGroups(log, out, empty_table(spark, GROUP_OFFSETS), HIGH_VALUE_THRESHOLD)
+    groups = ShopGroups(log, out, no_group_offsets(log), HIGH_VALUE_THRESHOLD)
     groups.catch_up(files_per_batch)
     batch = reconciliation.batch_sums(orders, customers, products)
     checklist = reconciliation.pass_conditions(batch, groups.rollup.totals.read(), groups.publish_positions())

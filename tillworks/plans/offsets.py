@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import or_zero
 from tillworks.sources.literals import literal_rows
-from tillworks.sources.schemas import GROUP_OFFSETS
+from tillworks.sources.schemas import GROUP_POSITION
 
 Offsets = Mapping[int, int]
 
@@ -42,7 +42,7 @@ def group_start(group_offsets: DataFrame, group: str) -> Offsets:
 
 def offsets_table(spark: SparkSession, group: str, offsets: Offsets) -> DataFrame:
     """A group's offsets in the layout of the `group_offsets` table."""
-    return literal_rows(spark, [(group, *entry) for entry in offsets.items()], GROUP_OFFSETS.ddl)
+    return literal_rows(spark, [(group, *entry) for entry in offsets.items()], GROUP_POSITION)
 
 
 def from_offsets(start: Offsets) -> Column:

@@ -62,22 +62,23 @@ def run_summary(groups: Sequence[str], samples: DataFrame, lag: DataFrame) -> Da
     )
 
 
-def timeline(samples: DataFrame, starting_lag: DataFrame, max_lag: int) -> DataFrame:
+def timeline(samples: DataFrame, lag: DataFrame, max_lag: int) -> DataFrame:
     """Each group's throughput and lag after every batch, following a `sample_no` 0 for its start.
 
-    Lag is counted against the log as it is now. The `alarm` is `past_end` for a position beyond the
+    Lag is counted back from the present `lag` table. The `alarm` is `past_end` for a position beyond the
     log, `stalled` for a group that has records waiting and has never read any, and `lagging` for
     more than `max_lag` waiting records.
     """
-    starts = starting_lag.groupBy("consumer_group").agg(
-        F.sum("pending_records").alias("backlog"), F.bool_or(F.col("offset_lag") < 0).alias("past_end")
+    starts = lag.groupBy("consumer_group").agg(
+        F.sum("pending_records").alias("still_pending"), F.bool_or(F.col("offset_lag") < 0).alias("past_end")
     )
     batches = samples.groupBy("consumer_group", "batch_id", "sampled_at", "seconds").agg(
         F.sum("records_read").alias("records_read")
     )
     group = Window.partitionBy("consumer_group")
     so_far = group.orderBy(F.asc_nulls_first("batch_id"))
-    pending = F.max("backlog").over(group) - or_zero(F.sum("records_read").over(so_far))
+    read_later = or_zero(F.sum("records_read").over(group)) - or_zero(F.sum("records_read").over(so_far))
+    pending = F.max("still_pending").over(group) + read_later
     alarm = (
         F.when(F.bool_or("past_end").over(group), "past_end")
         .when((pending > 0) & (F.count("batch_id").over(group) == 0), "stalled")

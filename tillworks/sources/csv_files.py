@@ -12,9 +12,14 @@ CSV_DIALECT = {
 }
 
 # A null marker that no text holds keeps a quoted empty field ("") apart from a bare one (null).
-_READ_OPTIONS = {**CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
+_READ_OPTIONS = {**CSV_DIALECT, "nullValue": "\uffff"}
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
-    """Read files that share one header. Without `schema`, every column is text; none is inferred."""
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, enforceSchema=False)
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Read files that share one header. Without `schema`, every column is text; none is inferred.
+
+    If fields may hold `line_breaks`, each file is read by a single task.
+    """
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, multiLine=line_breaks, enforceSchema=False)

@@ -35,13 +35,14 @@ def _credentials() -> dict[str, str]:
 
 
 def read_database_table(spark: SparkSession, url: str, table: Table) -> DataFrame:
-    """Read a table as stored, over several connections if it has a row number or a date to split by."""
+    """Read a table as stored, over several connections if it has a row number, date or integer to split by."""
     if _CREDENTIALS_IN_URL.search(url):
         raise SourceError(f"Give credentials in {' and '.join(CREDENTIAL_VARIABLES.values())}, not in the URL.")
     properties = {**_credentials(), "fetchsize": _FETCH_ROWS}
     name, whole = _open(spark, url, table, properties)
-    splittable = [title for title, kind in whole.dtypes if title.lower() == FILE_ROW and kind in ("int", "bigint")]
-    splittable += [title for title, kind in whole.dtypes if kind == "date"]
+    numbers = [title for title, kind in whole.dtypes if kind in ("int", "bigint")]
+    dates = [title for title, kind in whole.dtypes if kind == "date"]
+    splittable = [title for title in numbers if title.lower() == FILE_ROW] + dates + numbers
     if not splittable:
         return whole
     lowest, highest = whole.agg(F.min(splittable[0]), F.max(splittable[0])).first()

@@ -133,8 +133,9 @@ SALE_LOG = Table(
 GROUP_OFFSETS = Table(
     name="group_offsets",
     required=["consumer_group", "log_partition", "committed_offset"],
-    columns={"consumer_group": "string", "log_partition": "int", "committed_offset": "bigint"},
+    columns={"consumer_group": "string", "log_partition": "int", "committed_offset": "bigint", "log_generation": "int"},
 )
+GROUP_POSITION = "consumer_group string, log_partition int, committed_offset bigint"
 
 ROLLUP = Table(
     name="customer_revenue",

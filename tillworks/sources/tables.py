@@ -15,10 +15,11 @@ from tillworks.errors import SourceError, first_line
 from tillworks.sources.conform import conform, has_file_rows, with_file_rows
 from tillworks.sources.csv_files import read_csv
 from tillworks.sources.database import is_database, read_database_table
-from tillworks.sources.literals import literal_rows
-from tillworks.sources.schemas import CUSTOMERS, FILE_ROW, GROUP_OFFSETS, ORDERS, PRODUCTS, Table
+from tillworks.sources.schemas import CUSTOMERS, FILE_ROW, ORDERS, PRODUCTS, Table
 from tillworks.sources.splits import spread
 
+# Set this to false if no field of the CSV sources holds a line break. Large files can then be split.
+LINE_BREAKS_SETTING = "spark.tillworks.csvLineBreaks"
 _FORMATS = ("parquet", "csv")
 
 
@@ -54,7 +55,9 @@ def _open(spark: SparkSession, source: str, table: Table) -> DataFrame:
         return read_database_table(spark, source, table)
     path = locate(spark, source, table)
     try:
-        return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+        if path.endswith(".csv"):
+            return read_csv(spark, path, line_breaks=spark.conf.get(LINE_BREAKS_SETTING, "true") == "true")
+        return spark.read.parquet(path)
     except AnalysisException as error:
         raise SourceError(f"Cannot read {table.name} from {path}: {first_line(error)}") from error
 
@@ -73,10 +76,6 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     return conform(raw, table)
 
 
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    return literal_rows(spark, [], table.ddl)
-
-
 def read_orders(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, ORDERS)
 
@@ -86,13 +85,6 @@ def spread_orders(orders: DataFrame, source: str) -> DataFrame:
     return orders if is_database(source) else spread(orders, locate(orders.sparkSession, source, ORDERS), FILE_ROW)
 
 
-def read_group_offsets(spark: SparkSession, source: str) -> DataFrame:
-    """Where the consumer groups stand. In a source without that table, none has committed yet."""
-    if not holds(spark, source, GROUP_OFFSETS):
-        return empty_table(spark, GROUP_OFFSETS)
-    return read_table(spark, source, GROUP_OFFSETS)
-
-
 def read_shop(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Orders, customers and products. One error names all of them that are missing."""
     tables, problems = [], []

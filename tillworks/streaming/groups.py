@@ -1,7 +1,6 @@
 """Consumer groups: named consumers that account for what they read and publish their offsets."""
 
 import time
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,7 @@ from tillworks.session import run_together
 from tillworks.sinks.batch_tables import BatchFolders
 from tillworks.sinks.files import Outputs
 from tillworks.sources.event_log import EventLog
+from tillworks.sources.group_offsets import stamped
 from tillworks.streaming.consumer import EventBatch, EventConsumer
 from tillworks.streaming.journals import AuditTrail, HighValueAlerts
 from tillworks.streaming.totals import CustomerRollup
@@ -82,18 +82,11 @@ class ShopGroups:
         self.rollup.totals.compact()
 
     def samples(self) -> DataFrame:
-        return _union([group.samples() for group in self.groups])
-
-    def start_offsets(self) -> DataFrame:
-        """Where these groups started, and where all others stand."""
-        own = [offsets_table(self.spark, group.name, group.start) for group in self.groups]
-        return _union([*own, self._other_groups])
+        return reduce(DataFrame.union, (group.samples() for group in self.groups))
 
     def publish_positions(self) -> DataFrame:
-        """Write `group_offsets.parquet` and `consumer_lag.csv`, and return the lag table."""
-        committed = self.out.parquet("group_offsets", progress.committed_offsets(self.start_offsets(), self.samples()))
-        return self.out.csv("consumer_lag", lag_table(self.log.read(), committed, GROUP_NAMES))
-
-
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+        """Write `group_offsets.parquet` and `consumer_lag.csv`, other groups included. Returns the lag table."""
+        own_starts = (offsets_table(self.spark, group.name, group.start) for group in self.groups)
+        positions = progress.committed_offsets(reduce(DataFrame.union, own_starts, self._other_groups), self.samples())
+        stored = self.out.parquet("group_offsets", stamped(positions, self.log))
+        return self.out.csv("consumer_lag", lag_table(self.log.read(), stored, GROUP_NAMES))
