@@ -10,6 +10,7 @@ from tests.shop import deliver
 from tillworks.errors import ValidationError
 from tillworks.jobs import datasets, revenue, services
 from tillworks.plans import order_files, rollups
+from tillworks.sinks.batch_tables import KeyedTable
 from tillworks.sinks.files import Versions
 from tillworks.sources.csv_files import read_csv
 from tillworks.sources.tables import read_orders
@@ -111,4 +112,5 @@ def test_merging_again_or_out_of_order_keeps_the_latest_amount(spark, tmp_path,
     monkeypatch.setattr(order_files, "merged_orders", lambda table, _: table.withColumn("order_id", outage))
     with pytest.raises(Exception, match="outage"):
         merge("c.csv", 9)
-    assert {row.total_amount for row in Versions(spark, f"{output}/merged_orders").latest("orders").collect()} == {7.0}
+    stored = KeyedTable(spark, f"{output}/merged_orders", ["order_id"]).read()
+    assert [row.total_amount for row in stored.collect()] == [7.0, 7.0]

@@ -9,6 +9,7 @@ from tillworks.errors import ValidationError
 from tillworks.operators.joins import lacking_key
 from tillworks.plans import order_files, quality, trends, working_dataset
 from tillworks.session import run_together
+from tillworks.sinks.batch_tables import KeyedTable
 from tillworks.sinks.files import Outputs, Versions
 from tillworks.sources.deliveries import read_order_lines
 from tillworks.sources.schemas import SOURCE_FILES, Table
@@ -112,12 +113,18 @@ def ingest_order_csv(spark: SparkSession, source: str, output: str | None = None
 def merge_csv_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge delivered order files into the order table: add new orders and correct known amounts.
 
-    Each run adds a version to `merged_orders`, with the whole table in `orders.parquet` and the
-    unusable lines in `quarantine.parquet`. The first run starts from the sales file, later ones from
-    the version before.
+    The table lies in `merged_orders`. The first run starts it from the sales file; later ones write
+    only the orders that the files name. Unusable lines go to `merge_quarantine.parquet`.
     """
-    table = Versions(spark, Outputs(spark, output).path("merged_orders"))
-    orders = table.latest("orders") if table.numbers() else order_files.unchanged_orders(read_orders(spark, source))
+    out = Outputs(spark, output)
+    table = KeyedTable(spark, out.path("merged_orders"), ["order_id"])
     changes = materialize(order_files.amount_changes(read_order_lines(spark, source)))
-    table.add(orders=order_files.merged_orders(orders, changes), quarantine=order_files.rejected(changes))
-    return table.latest("orders").select("order_id", "customer_id", "total_amount", "change_type", "change_file")
+    orders = table.read(matching=changes.select("order_id"))
+    if orders is None:
+        orders = order_files.unchanged_orders(read_orders(spark, source))
+    run_together(
+        spark,
+        partial(table.upsert, order_files.merged_orders(orders, changes), table.next_batch_id()),
+        partial(out.parquet, "merge_quarantine", order_files.rejected(changes)),
+    )
+    return table.compact().select("order_id", "customer_id", "total_amount", "change_type", "change_file")

@@ -26,7 +26,8 @@ def time_at_share(events: DataFrame, share: float) -> DataFrame:
     fraction = Fraction(str(share))
     place = F.expr(f"sum(count) OVER () * {fraction.numerator} div {fraction.denominator}")
     day = _holder_of_place(events.groupBy("event_day").count().withColumn("place", place), "event_day")
-    seconds = events.join(F.broadcast(day.limit(1)), "event_day").groupBy("event_time", "place").count()
+    on_that_day = events.withColumn("found", day.select(F.struct("*")).scalar()).where("event_day = found.event_day")
+    seconds = on_that_day.groupBy("event_time", "found.place").count()
     return _holder_of_place(seconds, "event_time").select("event_time")
 
 

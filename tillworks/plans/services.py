@@ -54,7 +54,8 @@ def revenue_reports(requests: DataFrame, orders: DataFrame) -> DataFrame:
     of_customer = F.struct(F.isnotnull("order_count"), "order_count", "revenue")
     report = "struct<customer_groups: bigint, total_records: bigint, aggregate_total: double>"
     answer = F.when(is_filled("customer_id"), of_customer.cast(report)).otherwise(of_shop.cast(report))
-    answered = lookup(requests, totals, "customer_id").withColumn("answer", answer)
+    # With no filter for null ids, the join and the shop's total share one pass over the orders.
+    answered = lookup(requests, totals, "customer_id", nulls_match=True).withColumn("answer", answer)
     return answered.select("request_id", "answer.*").fillna(0)
 
 

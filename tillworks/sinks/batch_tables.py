@@ -99,6 +99,10 @@ class CurrentTable(ABC):
         self._snapshots = BatchFolders(spark, f"{path}/snapshot")
         self._changes = BatchFolders(spark, f"{path}/changes")
 
+    def next_batch_id(self) -> int:
+        """For a writer that is not a stream and so has no batch ids of its own."""
+        return max(self._snapshots.batch_ids() + self._changes.batch_ids(), default=-1) + 1
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
         """The table now, or as batch `before` found it; None if no batch had been applied.
 

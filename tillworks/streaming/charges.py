@@ -26,7 +26,7 @@ def keep_ledger(requests: FileStream, folder: str) -> DataFrame:
 
     def book(updated: DataFrame, batch_id: int) -> None:
         keys = amounts.upsert(updated, batch_id).select("effective_key")
-        ledger.upsert(charges.ledger_entries(amounts.read(matching=keys)), batch_id)
+        ledger.upsert(charges.ledger_entries(amounts.read(matching=keys if batch_id > 0 else None)), batch_id)
 
     drain(charges.attempts_per_amount(requests.rows), requests.tasks, folder, book)
     return ledger.compact()

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.text import or_empty
 from tillworks.operators.joins import having_key, lookup
 from tillworks.plans.events import POSITION, first_deliveries, with_fields
 from tillworks.sinks.batch_tables import BatchFolders
@@ -37,7 +38,7 @@ def new_deliveries(records: DataFrame, fields: Sequence[str], wanted: Column) ->
         *POSITION,
         "event_id",
         *(F.when(wanted, F.col(name)).alias(name) for name in fields),
-        F.when(~F.col("readable"), F.col("payload")).alias("payload"),
+        F.when(~F.col("readable"), or_empty("payload")).alias("payload"),
         this_batch.alias("batch_time"),
     )
     lowest = first_deliveries(deliveries, displaces=F.min("batch_time") != F.max("batch_time"))
