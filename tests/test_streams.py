@@ -93,6 +93,12 @@ def test_only_a_lower_delivery_withdraws_an_alert(spark, tmp_path, output):
     assert [row.event_id for row in alerts.collect()] == ["b"]
 
 
+def test_another_threshold_starts_over_instead_of_mixing_rules(spark, tmp_path, output):
+    source = deliver(tmp_path, sale_log=[sale(0, 0, "a", total_amount=60.0), sale(0, 1, "b", total_amount=40.0)])
+    assert streams.stream_high_value_alerts(spark, source, output, threshold=50).count() == 1
+    assert streams.stream_high_value_alerts(spark, source, output, threshold=30).count() == 2
+
+
 def test_a_withdrawn_event_takes_back_a_promotion(spark, tmp_path, output):
     source = deliver(tmp_path, sale_log=[sale(1, offset, f"e{offset}") for offset in range(5)])
     assert_same_rows(streams.stream_vip_promotions(spark, source, output).collect(), [("C1", 1, 4, "e4", 50.0)])
@@ -118,7 +124,7 @@ def test_daily_close_diverts_events_after_the_grace_day(spark, tmp_path, output)
     days = streams.stream_daily_close(spark, source, output, files_per_batch=1)
 
     assert_same_rows(days.where("event_day = '2024-01-01'").collect(), [(date(2024, 1, 1), 2, 20.0, 1, 10.0)])
-    late = spark.read.parquet(f"{output}/consumers/daily_close/late_events/snapshot/batch=2")
+    late = spark.read.parquet(f"{output}/consumers/daily_close/grace_days=1/late_events/snapshot/batch=2")
     assert [row.event_id for row in late.collect()] == ["late"]
 
 
@@ -131,7 +137,7 @@ def test_a_long_run_compacts_its_tables_as_it_goes(spark, tmp_path, output, monk
     leaders = streams.stream_top_customers(spark, source, output, files_per_batch=1)
 
     assert_matches_statement(leaders, "stream_top_customers", source)
-    home = f"{output}/consumers/top_customers"
+    home = f"{output}/consumers/top_customers/count=25"
     assert storage.numbered_children(spark, f"{home}/totals/snapshot", "batch=") == [2, 4]
     assert storage.numbered_children(spark, f"{home}/leaders/snapshot", "batch=") == [4, 5]
 

@@ -25,13 +25,14 @@ def run_consumer_groups(
     """Resume the revenue, audit and alert groups from their offsets and summarize what each read.
 
     Their outputs lie in `groups`. Writes the new `group_offsets.parquet`, `consumer_lag.csv` and
-    `consumer_summary.json`. With `reset`, the groups start again from offset 0.
+    `consumer_summary.json`, which also has the throughput. With `reset`, the groups start again
+    from offset 0.
     """
     out, log = Outputs(spark, output), EventLog.open(spark, source)
     groups = ShopGroups(log, out, read_group_offsets(log, source), threshold, reset)
     groups.catch_up(files_per_batch)
-    lag = groups.publish_positions()
-    return out.report("consumer_summary", progress.run_summary(GROUP_NAMES, groups.samples(), lag))
+    summary = progress.run_summary(GROUP_NAMES, groups.samples(), groups.publish_positions())
+    return out.report("consumer_summary", summary).drop("records_per_second")
 
 
 def stream_progress_monitor(

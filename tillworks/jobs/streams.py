@@ -19,8 +19,10 @@ from tillworks.streaming import charges, customers, journals, orders, totals
 from tillworks.streaming.daily_close import DailyClose
 
 
-def _home(spark: SparkSession, output: str | None, consumer: str) -> str:
-    return Outputs(spark, output).path(f"consumers/{consumer}")
+def _home(spark: SparkSession, output: str | None, consumer: str, **parameters: float) -> str:
+    """A consumer's folder. Other `parameters` give another folder, so results under two rules never mix."""
+    variant = "".join(f"/{name}={value:.15g}" for name, value in parameters.items())
+    return Outputs(spark, output).path(f"consumers/{consumer}{variant}")
 
 
 def stream_customer_revenue(
@@ -53,9 +55,12 @@ def stream_high_value_alerts(
     threshold: float = policy.HIGH_VALUE_THRESHOLD,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append one alert to a CSV folder for each sale of at least `threshold`."""
-    consumer = journals.HighValueAlerts(EventLog.open(spark, source), _home(spark, output, "high_value"), threshold)
-    return consumer.catch_up(files_per_batch)
+    """Append one alert to a CSV folder for each sale of at least `threshold`.
+
+    In the rare case that an alerted delivery stops counting, its position is appended to `withdrawals`.
+    """
+    folder = _home(spark, output, "high_value", threshold=threshold)
+    return journals.HighValueAlerts(EventLog.open(spark, source), folder, threshold).catch_up(files_per_batch)
 
 
 def late_consumer_payment_analytics(
@@ -81,8 +86,8 @@ def stream_daily_revenue(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep revenue and sale counts per day, letting late events correct their day."""
-    consumer = totals.DailyTotals(EventLog.open(spark, source), _home(spark, output, "daily_revenue"), threshold)
-    return consumer.catch_up(files_per_batch)
+    folder = _home(spark, output, "daily_revenue", threshold=threshold)
+    return totals.DailyTotals(EventLog.open(spark, source), folder, threshold).catch_up(files_per_batch)
 
 
 def stream_daily_close(
@@ -94,15 +99,15 @@ def stream_daily_close(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Close each day's revenue after `grace_days`, and divert the events that come later."""
-    consumer = DailyClose(EventLog.open(spark, source), _home(spark, output, "daily_close"), grace_days)
-    return consumer.catch_up(files_per_batch)
+    folder = _home(spark, output, "daily_close", grace_days=grace_days)
+    return DailyClose(EventLog.open(spark, source), folder, grace_days).catch_up(files_per_batch)
 
 
 def stream_sliding_payment_revenue(
     spark: SparkSession, source: str, output: str | None = None, *, days: int = 7, files_per_batch: int | None = None
 ) -> DataFrame:
     """Track revenue per payment mechanism over windows of `days` days that move daily."""
-    folder = _home(spark, output, "sliding_payment_revenue")
+    folder = _home(spark, output, "sliding_payment_revenue", days=days)
     return totals.SlidingMechanismTotals(EventLog.open(spark, source), folder, days).catch_up(files_per_batch)
 
 
@@ -119,8 +124,8 @@ def stream_top_customers(
     spark: SparkSession, source: str, output: str | None = None, *, count: int = 25, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep a list of each month's customers with the most revenue."""
-    consumer = totals.TopCustomers(EventLog.open(spark, source), _home(spark, output, "top_customers"), count)
-    return consumer.catch_up(files_per_batch)
+    folder = _home(spark, output, "top_customers", count=count)
+    return totals.TopCustomers(EventLog.open(spark, source), folder, count).catch_up(files_per_batch)
 
 
 def stream_purchase_sessions(
@@ -132,7 +137,7 @@ def stream_purchase_sessions(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Group each customer's sales into bursts that end after `gap_minutes` of quiet."""
-    folder = _home(spark, output, "purchase_sessions")
+    folder = _home(spark, output, "purchase_sessions", gap_minutes=gap_minutes)
     return customers.PurchaseSessions(EventLog.open(spark, source), folder, gap_minutes).catch_up(files_per_batch)
 
 
@@ -140,7 +145,7 @@ def stream_vip_promotions(
     spark: SparkSession, source: str, output: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Spot the sale with which each customer earns the loyalty offer."""
-    folder = _home(spark, output, "vip_promotions")
+    folder = _home(spark, output, "vip_promotions", orders=policy.VIP_ORDERS)
     return customers.Promotions(EventLog.open(spark, source), folder, policy.VIP_ORDERS).catch_up(files_per_batch)
 
 
@@ -170,5 +175,5 @@ def stream_sale_charge_match(
 ) -> DataFrame:
     """Match card sales with the charge requests that follow them, to find sales that were never charged."""
     log, requests = EventLog.open(spark, source), stream_table(spark, source, CHARGE_REQUESTS, files_per_batch)
-    consumer = charges.ChargeMatches(log, _home(spark, output, "charge_matches"), requests, window_minutes)
-    return consumer.catch_up(files_per_batch)
+    folder = _home(spark, output, "charge_matches", window_minutes=window_minutes)
+    return charges.ChargeMatches(log, folder, requests, window_minutes).catch_up(files_per_batch)

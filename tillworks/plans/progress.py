@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import exact_total, or_zero, ratio
+from tillworks.operators.dedupe import summed_per_key
 from tillworks.plans.events import POSITION
 from tillworks.plans.offsets import Offsets, offsets_table, unread
 from tillworks.sources.literals import literal_rows
@@ -43,25 +44,36 @@ def committed_offsets(start_offsets: DataFrame, samples: DataFrame) -> DataFrame
 
 
 def run_summary(groups: Sequence[str], samples: DataFrame, lag: DataFrame) -> DataFrame:
-    """One row per group: what it read in this run, and what the `lag` table says it has left."""
+    """One row per group: what it read in this run and how fast, and what the `lag` table says it has left."""
+    counts = ["records_read", "unreadable", "processed", "revenue_seen"]
+    batches = _per_batch(samples.where("in_this_run"), counts)
     rows = (
         literal_rows(samples.sparkSession, [[group] for group in groups], "consumer_group string")
-        .unionByName(samples.where("in_this_run"), allowMissingColumns=True)
+        .unionByName(batches, allowMissingColumns=True)
         .unionByName(lag.where(F.col("consumer_group").isin(*groups)), allowMissingColumns=True)
     )
-    counts = ("records_read", "unreadable", "processed", "revenue_seen", "pending_records")
-    totals = rows.groupBy("consumer_group").agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
-    return totals.selectExpr(
-        "consumer_group",
-        "records_read",
-        "unreadable",
-        "records_read - unreadable - processed AS duplicates_skipped",
-        "processed",
-        "CAST(revenue_seen AS DOUBLE) AS revenue_seen",
-        "pending_records AS final_lag",
+    sums = (or_zero(F.sum(name)).alias(name) for name in (*counts, "seconds", "pending_records"))
+    return (
+        rows.groupBy("consumer_group")
+        .agg(*sums)
+        .selectExpr(
+            "consumer_group",
+            "records_read",
+            "unreadable",
+            "records_read - unreadable - processed AS duplicates_skipped",
+            "processed",
+            "CAST(revenue_seen AS DOUBLE) AS revenue_seen",
+            "pending_records AS final_lag",
+            "try_divide(records_read, seconds) AS records_per_second",
+        )
     )
 
 
+def _per_batch(samples: DataFrame, counts: Sequence[str]) -> DataFrame:
+    batch = ["consumer_group", "batch_id", "sampled_at", "seconds"]
+    return summed_per_key(samples.select(*batch, *counts), batch)
+
+
 def timeline(samples: DataFrame, lag: DataFrame, max_lag: int) -> DataFrame:
     """Each group's throughput and lag after every batch, following a `sample_no` 0 for its start.
 
@@ -72,9 +84,7 @@ def timeline(samples: DataFrame, lag: DataFrame, max_lag: int) -> DataFrame:
     starts = lag.groupBy("consumer_group").agg(
         F.sum("pending_records").alias("still_pending"), F.bool_or(F.col("offset_lag") < 0).alias("past_end")
     )
-    batches = samples.groupBy("consumer_group", "batch_id", "sampled_at", "seconds").agg(
-        F.sum("records_read").alias("records_read")
-    )
+    batches = _per_batch(samples, ["records_read"])
     group = Window.partitionBy("consumer_group")
     so_far = group.orderBy(F.asc_nulls_first("batch_id"))
     read_later = or_zero(F.sum("records_read").over(group)) - or_zero(F.sum("records_read").over(so_far))

@@ -5,6 +5,7 @@ files), several such folders separated by commas and searched in order, or a JDB
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks import storage
 from tillworks.errors import SourceError, first_line
+from tillworks.session import run_together
 from tillworks.sources.conform import conform, has_file_rows, with_file_rows
 from tillworks.sources.csv_files import read_csv
 from tillworks.sources.database import is_database, read_database_table
@@ -86,13 +88,16 @@ def spread_orders(orders: DataFrame, source: str) -> DataFrame:
 
 
 def read_shop(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Orders, customers and products. One error names all of them that are missing."""
-    tables, problems = [], []
-    for table in (ORDERS, CUSTOMERS, PRODUCTS):
+    """Orders, customers and products. One error names all of them that cannot be read."""
+
+    def attempt(table: Table) -> DataFrame | SourceError:
         try:
-            tables.append(read_table(spark, source, table))
+            return read_table(spark, source, table)
         except SourceError as error:
-            problems.append(str(error))
+            return error
+
+    outcomes = run_together(spark, *(partial(attempt, table) for table in (ORDERS, CUSTOMERS, PRODUCTS)))
+    problems = [str(outcome) for outcome in outcomes if isinstance(outcome, SourceError)]
     if problems:
         raise SourceError(" ".join(problems))
-    return tuple(tables)
+    return tuple(outcomes)

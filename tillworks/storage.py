@@ -47,9 +47,10 @@ def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     file_system, target = _resolve(spark, path)
     if not file_system.exists(target):
         return []
-    pattern = re.compile(re.escape(prefix) + r"(-?\d+)")
-    matches = (pattern.fullmatch(status.getPath().getName()) for status in file_system.listStatus(target))
-    return sorted(int(match[1]) for match in matches if match)
+    # The listing crosses from the JVM as one string; a stream's folder can have many thousand entries.
+    entries = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(target))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(entries)
+    return sorted(int(number) for number in re.findall(rf"/{re.escape(prefix)}(-?\d+)[,}}]", listing))
 
 
 def _move(spark: SparkSession, origin: str, destination: str) -> None:

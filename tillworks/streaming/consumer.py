@@ -61,7 +61,7 @@ class EventBatch:
 
     @cached_property
     def is_first(self) -> bool:
-        return self._deliveries.last_batch_id(before=self.id) is None
+        return not self._deliveries.holds(self.id - 1)
 
     @cached_property
     def added(self) -> DataFrame:
@@ -128,7 +128,10 @@ class EventConsumer(ABC):
         return F.lit(True)
 
     def alongside(self, records: DataFrame) -> DataFrame | None:
-        """A second stream to receive with each batch, outside the state; given the log's own."""
+        """A second stream, made from the log's `records` or not, whose rows come with each batch.
+
+        They bypass the state store. A column named like one of the events' must have its type.
+        """
         return None
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ REVENUE, AUDIT, ALERTS = GROUP_NAMES = ("revenue", "audit", "alerts")
 
 
 class ConsumerGroup:
-    """A consumer that is answerable for the records from `start` on.
+    """A consumer, with `total_amount` among its fields, that answers for the records from `start` on.
 
     On its first run the consumer still sees the records below `start`: it has to know their event
     ids to recognize a redelivery, and a rollup needs their totals.
@@ -67,7 +67,9 @@ class ShopGroups:
     def __init__(self, log: EventLog, out: Outputs, committed: DataFrame, threshold: float, reset: bool = False):
         self.spark, self.log, self.out = log.spark, log, out
         self._other_groups = committed.where(~F.col("consumer_group").isin(*GROUP_NAMES))
-        epoch = max(storage.numbered_children(self.spark, out.path("groups"), "epoch="), default=0) + reset
+        epoch = max(storage.numbered_children(self.spark, out.path("groups"), "epoch="), default=0)
+        if reset:
+            epoch += 1
         home = {name: out.path(f"groups/epoch={epoch}/{name}") for name in GROUP_NAMES}
         start = group_starts(committed, GROUP_NAMES) if epoch == 0 else {name: {} for name in GROUP_NAMES}
         self.rollup = CustomerRollup(log, home[REVENUE])
