@@ -13,8 +13,11 @@ from tests.shop import deliver, record
 from tillworks import storage
 from tillworks.cli import JOBS
 from tillworks.jobs import streams
+from tillworks.plans.events import event_sums
 from tillworks.sinks import batch_tables
 from tillworks.sources.csv_files import read_csv
+from tillworks.sources.event_log import EventLog
+from tillworks.streaming.totals import TotalsConsumer
 
 STREAM_JOBS = [name for name, job in JOBS.items() if job.__module__ == streams.__name__]
 
@@ -153,6 +156,21 @@ def test_a_large_table_is_not_rewritten_for_a_small_change(spark, tmp_path, outp
     assert storage.numbered_children(spark, f"{output}/consumers/current_orders/orders/snapshot", "batch=") == [0]
 
 
+def test_a_new_consumer_needs_only_its_fields_keys_and_sums(spark, tmp_path, output):
+    class RevenueByState(TotalsConsumer):
+        fields = ("state", "total_amount")
+        keys = ("state",)
+
+        def increments(self, changes):
+            return changes.groupBy("state").agg(*event_sums(changes.weight))
+
+    deliver(tmp_path, sale_log=[record(1, 0, event_id="a", state="North", total_amount=1.0)])
+    source = deliver(tmp_path, sale_log=[record(0, 0, event_id="a", state="South", total_amount=2.0)])
+
+    states = RevenueByState(EventLog.open(spark, source), output).catch_up(files_per_batch=1)
+    assert_same_rows(states.collect(), [("South", 1, 2.0)])
+
+
 def test_a_consumer_can_start_before_the_log_has_a_file(spark, tmp_path, output):
     Path(tmp_path, "sale_log.parquet").mkdir()
     assert streams.stream_daily_close(spark, str(tmp_path), output).isEmpty()

@@ -1,6 +1,6 @@
 """One row per key, whatever the order in which the rows arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ def summed_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*sums)
 
 
-def _pick(choose, df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Column]) -> DataFrame:
+def _pick(
+    choose: Callable[..., Column], df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Column]
+) -> DataFrame:
     values = [name for name in df.columns if name not in keys]
     grouped = df.groupBy(*keys).agg(
         choose(F.struct(*values), F.struct(*order)).alias("_row"),

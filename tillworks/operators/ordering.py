@@ -6,7 +6,7 @@ each block is scanned by itself, and only one summary row per block is scanned a
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
@@ -17,7 +17,7 @@ from tillworks.storage import materialize
 Order = Sequence[ColumnOrName]
 
 
-def _earlier_blocks(group: Sequence[str]):
+def _earlier_blocks(group: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 
 

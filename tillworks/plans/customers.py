@@ -4,7 +4,7 @@ Orders are totalled per customer and day or month before any window, so the larg
 no more rows into a window than the calendar has days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import exact_total, or_zero, with_doubles, without_nans
@@ -21,7 +21,7 @@ def _customer_days(sales: DataFrame) -> DataFrame:
     return days.withColumn("day_number", F.unix_date("order_date"))
 
 
-def _along_days():
+def _along_days() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("day_number")
 
 

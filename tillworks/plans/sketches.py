@@ -16,6 +16,8 @@ _DISTINCT_PRECISION = 14
 _QUANTILE_ACCURACY = 2_000
 # A key's count is off by at most about 3.5 / this of all records.
 _KEYS_TRACKED = 4_096
+# Every scan task sends its sketches to one merging task, so a huge input is scanned by fewer, longer tasks.
+_MOST_SCAN_TASKS = 16_384
 
 
 def _distinct_sketch(name: str) -> Column:
@@ -27,7 +29,9 @@ def hot_keys(log: DataFrame, share: float) -> DataFrame:
     """The keys with at least `share` of the records. None with under half that share is listed."""
     most_keys = int(2 / share)
     tracked = max(_KEYS_TRACKED, 10 * most_keys)
-    sketch = log.selectExpr(f"approx_top_k(msg_key, {most_keys}, {tracked}) AS top", "count(*) AS total_records")
+    sketch = log.coalesce(_MOST_SCAN_TASKS).selectExpr(
+        f"approx_top_k(msg_key, {most_keys}, {tracked}) AS top", "count(*) AS total_records"
+    )
     estimates = sketch.select(F.inline("top").alias("msg_key", "estimated_records"), "total_records")
     return estimates.where(F.col("estimated_records") >= F.col("total_records") * (0.75 * share))
 
@@ -42,7 +46,7 @@ def column_cardinality(df: DataFrame, table: Table) -> DataFrame:
         )
         for name in table.columns
     )
-    summary = without_nans(df).agg(F.array(*estimates).alias("columns"))
+    summary = without_nans(df).coalesce(_MOST_SCAN_TASKS).agg(F.array(*estimates).alias("columns"))
     return summary.select(F.lit(table.name).alias("table_name"), F.inline("columns"))
 
 
@@ -50,6 +54,7 @@ def active_customers(orders: DataFrame) -> DataFrame:
     """Distinct buyers per month and state. Totals (null) merge the cells' sketches."""
     cells = (
         customer_orders(orders)
+        .coalesce(_MOST_SCAN_TASKS)
         .groupBy("order_month", label("state").alias("state"))
         .agg(F.count("*").alias("order_count"), _distinct_sketch("customer_id").alias("buyers"))
     )
@@ -65,6 +70,7 @@ def amount_quantiles(orders: DataFrame, percentiles: Sequence[int]) -> DataFrame
     quantiles = F.percentile_approx("amount", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
     groups = (
         amounts.where("amount IS NOT NULL")
+        .coalesce(_MOST_SCAN_TASKS)
         .rollup("mechanism")
         .agg(F.count("*").alias("amount_count"), quantiles.alias("quantiles"))
     )

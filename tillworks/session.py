@@ -4,7 +4,9 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
+from py4j.java_gateway import JavaClass
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@cache
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class in the session's JVM, for the few things that PySpark has no call for."""
+    return getattr(spark._jvm, name)
+
+
 def task_count(spark: SparkSession, size: int, size_per_task: int) -> int:
     """How many tasks to give a step that adaptive execution cannot size: at least one per core."""
     return max(spark.sparkContext.defaultParallelism, size // size_per_task)

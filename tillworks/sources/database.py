@@ -8,9 +8,9 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.errors import SPARK_FAILURES, SourceError, first_line
+from tillworks.session import java_class
 from tillworks.sources.schemas import FILE_ROW, Table
 
 CREDENTIAL_VARIABLES = {"user": "TILLWORKS_DB_USER", "password": "TILLWORKS_DB_PASSWORD"}
@@ -45,7 +45,10 @@ def read_database_table(spark: SparkSession, url: str, table: Table) -> DataFram
     splittable = [title for title in numbers if title.lower() == FILE_ROW] + dates + numbers
     if not splittable:
         return whole
-    lowest, highest = whole.agg(F.min(splittable[0]), F.max(splittable[0])).first()
+    # The database finds the bounds; Spark would fetch the whole column over one connection for them.
+    column = java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(url).quoteIdentifier(splittable[0])
+    bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) bounds"
+    lowest, highest = spark.read.jdbc(url, bounds, properties=properties).first()
     if lowest is None:
         return whole
     return spark.read.options(

@@ -7,16 +7,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.errors import JobError
+from tillworks.session import java_class
 
 _RUN_FOLDER = f"tillworks-{uuid.uuid4().hex}"
 _made_in_this_run: set[str] = set()
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -48,8 +50,8 @@ def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     if not file_system.exists(target):
         return []
     # The listing crosses from the JVM as one string; a stream's folder can have many thousand entries.
-    entries = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(target))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(entries)
+    entries = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(target))
+    listing = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(entries)
     return sorted(int(number) for number in re.findall(rf"/{re.escape(prefix)}(-?\d+)[,}}]", listing))
 
 
