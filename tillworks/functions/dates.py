@@ -1,11 +1,14 @@
 """Strictly formatted days and times. Nothing here depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, as_column
 
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d"
+_SECONDS_BEFORE_1970 = (date(1970, 1, 1) - date.min).days * 86_400
 
 
 def parse_day(text: ColumnOrName) -> Column:
@@ -32,6 +35,6 @@ def month_of(moment: ColumnOrName) -> Column:
 
 def epoch_seconds(moment: ColumnOrName) -> Column:
     """Whole seconds on the wall clock from the start of 1970 to a zoneless timestamp."""
-    moment = as_column(moment)
-    days = F.unix_date(moment.cast("date")).cast("long")
-    return days * 86_400 + F.hour(moment) * 3_600 + F.minute(moment) * 60 + F.second(moment)
+    # Counted from the year 1, the interval is never negative, so the cast always rounds down.
+    elapsed = as_column(moment) - F.expr("TIMESTAMP_NTZ '0001-01-01'")
+    return elapsed.cast("long") - _SECONDS_BEFORE_1970

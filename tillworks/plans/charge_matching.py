@@ -46,10 +46,10 @@ def request_marks(requests: DataFrame, window_seconds: int) -> DataFrame:
     is_past_the_second = F.extract(F.lit("SECOND"), "received_at") % 1 != 0
     first = last + is_past_the_second.cast("int") - window_seconds
     reaches_slot_before = _slot(first, window_seconds) < _slot(last, window_seconds)
-    seconds = F.create_map(F.lit("up_to"), last, F.lit("onward"), F.when(reaches_slot_before, first))
-    marks = requests.where(is_filled("customer_id") & F.isnotnull("amount_cents")).select(
-        "request_id", "customer_id", "amount_cents", F.explode(seconds).alias("reach", "second")
+    seconds = requests.where(is_filled("customer_id") & F.isnotnull("amount_cents")).withColumns(
+        {"up_to": last, "onward": F.when(reaches_slot_before, first)}
     )
+    marks = seconds.unpivot(["request_id", "customer_id", "amount_cents"], ["up_to", "onward"], "reach", "second")
     return marks.where("second IS NOT NULL").select("*", _slot(F.col("second"), window_seconds))
 
 
@@ -62,15 +62,17 @@ def matches(sales: DataFrame, marks: DataFrame) -> DataFrame:
         F.min(up_to).alias("up_to_id"),
         F.count(onward).alias("onward_count"),
         F.min(onward).alias("onward_id"),
+        F.bool_or(F.isnull("reach")).alias("has_sale"),
     )
     slot = Window.partitionBy(*SLOT_KEY)
     later, earlier = slot.orderBy(F.desc("second")), slot.orderBy("second")
     found = seconds.select(
         *SLOT_KEY,
         "second",
+        "has_sale",
         (F.sum("up_to_count").over(later) + F.sum("onward_count").over(earlier)).alias("matching_requests"),
         F.least(F.min("up_to_id").over(later), F.min("onward_id").over(earlier)).alias("first_request_id"),
     )
-    return lookup(sales, found, [*SLOT_KEY, "second"]).select(
+    return lookup(sales, found.where("has_sale"), [*SLOT_KEY, "second"]).select(
         *POSITION, "order_id", or_zero("matching_requests").alias("matching_requests"), "first_request_id"
     )

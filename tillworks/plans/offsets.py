@@ -58,27 +58,41 @@ def unread(committed: Offsets) -> Column:
 
 
 def lag_table(log: DataFrame, group_offsets: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """How far each group is behind in each partition. `groups` are listed even if they have no offsets."""
+    """How far each group is behind in each partition, from one scan of the log's offsets.
+
+    `groups` are listed even if they have no offsets.
+    """
     names = group_offsets.agg(F.array_union(F.collect_set("consumer_group"), F.lit(list(groups)))).scalar()
-    logged = log.groupBy("log_partition").agg(
-        (F.max("log_offset") + 1).alias("end_offset"), F.count_if(F.col("log_offset") >= 0).alias("records")
+    positions = _partition_positions(log, group_offsets).withColumn("groups", names)
+    own = F.try_element_at("committed", F.col("consumer_group"))
+    return positions.withColumn("consumer_group", F.explode("groups")).select(
+        "consumer_group",
+        "log_partition",
+        "end_offset",
+        or_zero(own["offset"]).alias("committed_offset"),
+        (F.col("end_offset") - or_zero(own["offset"])).alias("offset_lag"),
+        F.coalesce(own["unread"], "records").alias("pending_records"),
     )
-    partitions = logged.join(group_offsets.select("log_partition").distinct(), "log_partition", "full")
-    positions = partitions.withColumn("groups", names).withColumn("consumer_group", F.explode("groups"))
-    key = ["consumer_group", "log_partition"]
-    pending = (
-        log.join(group_offsets, "log_partition")
-        .groupBy(*key)
-        .agg(F.count_if(F.col("log_offset") >= F.col("committed_offset")).alias("unread"))
+
+
+def _partition_positions(log: DataFrame, group_offsets: DataFrame) -> DataFrame:
+    """Per partition of either table: its end, its `records`, and a map of the groups that have `committed`."""
+    counted = (
+        log.join(group_offsets, "log_partition", "left")
+        .groupBy("log_partition", "consumer_group")
+        .agg(
+            F.expr("max(log_offset) + 1 AS end_offset"),
+            F.expr("count_if(log_offset >= 0) AS records"),
+            F.expr("count_if(log_offset >= committed_offset) AS unread"),
+        )
     )
+    entry = F.struct("consumer_group", F.struct(F.col("committed_offset").alias("offset"), "unread"))
     return (
-        positions.join(group_offsets, key, "left")
-        .join(pending, key, "left")
-        .select(
-            *key,
-            or_zero("end_offset").alias("end_offset"),
-            or_zero("committed_offset").alias("committed_offset"),
-            (or_zero("end_offset") - or_zero("committed_offset")).alias("offset_lag"),
-            or_zero(F.coalesce("unread", "records")).alias("pending_records"),
+        counted.join(group_offsets, ["log_partition", "consumer_group"], "full")
+        .groupBy("log_partition")
+        .agg(
+            or_zero(F.max("end_offset")).alias("end_offset"),
+            or_zero(F.max("records")).alias("records"),
+            F.map_from_entries(F.collect_list(F.when(F.isnotnull("consumer_group"), entry))).alias("committed"),
         )
     )

@@ -34,13 +34,12 @@ class StoredRollup:
 
     def refresh(self) -> DataFrame:
         """Add what has arrived since the stored offsets. Returns the rollup and how each row changed."""
-        records = self.log.read()
         committed = group_start(self.versions.latest("offsets"), self.group)
-        ends = end_offsets(records).collect()
-        reached = {partition: max(end, committed.get(partition, 0)) for partition, end in ends}
-        arrived = materialize(sale_events(self.log.spread(records.where(unread(committed))), ROLLUP_FIELDS))
+        backlog = self.log.read().where(unread(committed))
+        reached = {**committed, **dict(end_offsets(backlog).collect())}
+        arrived = materialize(sale_events(self.log.spread(backlog), ROLLUP_FIELDS))
         changes = _changes(arrived, self.versions.accumulated("events").select(*arrived.columns))
-        self._commit(changes, {**committed, **reached}, earlier=self.versions.latest("sums"))
+        self._commit(changes, reached, earlier=self.versions.latest("sums"))
         change = F.expr("CASE new_events WHEN 0 THEN 'unchanged' WHEN event_count THEN 'inserted' ELSE 'updated' END")
         return rollup_from_sums(self.versions.latest("sums"), "new_events", change.alias("change_type"))
 
