@@ -51,22 +51,26 @@ def test_groups_resume_store_their_offsets_and_reset(spark, tmp_path, output):
     assert records_read(reset=True) == [(6, 3, 0)] * 3
 
 
-def test_monitor_traces_lag_down_to_zero_and_raises_alarms(spark, tmp_path, output):
+def test_monitor_traces_the_lag_that_each_run_found_and_raises_alarms(spark, tmp_path, output):
     offsets = [position("audit", 0, 3), position("idle", 0, 1), position("lost", 0, 99)]
     deliver(tmp_path, sale_log=[sale(0, 0, "a"), sale(0, 1, "b")], group_offsets=offsets)
     source = deliver(tmp_path, sale_log=[sale(0, 2, "c"), sale(0, 3, "d")])
+    consumer_groups.run_consumer_groups(spark, source, output, files_per_batch=1)
+    deliver(tmp_path, sale_log=[sale(0, 4, "e")])
 
-    samples = consumer_groups.stream_progress_monitor(spark, source, output, max_lag=2, files_per_batch=1).collect()
+    samples = consumer_groups.stream_progress_monitor(spark, source, output, max_lag=2).collect()
 
     def trace(group):
         own = sorted((row for row in samples if row.consumer_group == group), key=lambda row: row.sample_no)
+        assert [row.sampled_at for row in own] == sorted(row.sampled_at for row in own)
         return [(row.records_read, row.pending_records, row.alarm) for row in own]
 
-    assert trace("revenue") == [(0, 4, "lagging"), (2, 2, None), (2, 0, None)]
-    assert trace("audit") == [(0, 1, None), (1, 0, None)]
-    assert trace("idle") == [(0, 3, "stalled")]
+    second_run_and_now = [(0, 1, None), (1, 0, None), (0, 0, None)]
+    assert trace("revenue") == [(0, 4, "lagging"), (2, 2, None), (2, 0, None), *second_run_and_now]
+    assert trace("audit") == [(0, 1, None), (1, 0, None), *second_run_and_now]
+    assert trace("idle") == [(0, 4, "stalled")]
     assert trace("lost") == [(0, 0, "past_end")]
-    assert all(row.records_per_second > 0 and row.sampled_at for row in samples if row.sample_no)
+    assert all(row.records_per_second > 0 for row in samples if row.records_read)
 
 
 def test_recovery_drill_loses_and_repeats_nothing_over_several_batches(spark, tmp_path, output):

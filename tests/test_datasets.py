@@ -71,6 +71,12 @@ def test_strict_mode_stops_before_writing_the_working_table(spark, odd_shop, out
     assert not Path(output, "working_dataset.parquet").exists()
 
 
+def test_strict_mode_passes_clean_files(spark, tmp_path):
+    ids = [{"order_id": "O1", "customer_id": "C1", "product_id": "P1"}]
+    source = deliver(tmp_path, shop_orders=ids, shop_customers=ids, shop_products=ids)
+    assert datasets.build_working_dataset(spark, source, strict=True).count() == 1
+
+
 def test_rewriting_a_month_leaves_the_others_untouched(spark, tmp_path, output):
     orders = [{"order_id": "O1", "order_date": "2024-01-05"}, {"order_id": "O2", "order_date": "2024-02-05"}]
     source = deliver(tmp_path, shop_orders=orders)

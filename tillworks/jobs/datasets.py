@@ -29,17 +29,20 @@ def build_working_dataset(
     """
     out = Outputs(spark, output)
     orders, customers, products = read_shop(spark, source)
-    rejected, repeated = run_together(
-        spark,
+    usable = working_dataset.usable_sales(spread_orders(orders, source), customers, products)
+    write_table = partial(out.parquet, "working_dataset", usable)
+    write_findings = (
         partial(out.parquet, "working_dataset_quarantine", working_dataset.rejected_sales(orders, customers, products)),
         partial(out.parquet, "repeated_ids", working_dataset.repeated_dimension_ids(customers, products)),
     )
-    if strict and not (rejected.isEmpty() and repeated.isEmpty()):
-        raise ValidationError(
-            f"{rejected.count()} orders cannot be used and {repeated.count()} ids are repeated; see {out.folder}."
-        )
-    usable = working_dataset.usable_sales(spread_orders(orders, source), customers, products)
-    stored = out.parquet("working_dataset", usable)
+    if strict:
+        rejected, repeated = run_together(spark, *write_findings)
+        if not (rejected.isEmpty() and repeated.isEmpty()):
+            found = f"{rejected.count()} orders cannot be used and {repeated.count()} ids are repeated"
+            raise ValidationError(f"{found}; see {out.folder}.")
+        stored = write_table()
+    else:
+        rejected, repeated, stored = run_together(spark, *write_findings, write_table)
     counts = working_dataset.rows_left(stored, rejected).withColumn("repeated_ids", repeated.agg(F.count("*")).scalar())
     out.report("working_dataset_report", counts)
     return stored

@@ -12,29 +12,20 @@ from tillworks.plans.offsets import Offsets, offsets_table, unread
 from tillworks.sources.literals import literal_rows
 
 
-def batch_sample(
-    records: DataFrame, changes: DataFrame, unreadable: DataFrame, group: str, batch_id: int, seconds: float
-) -> DataFrame:
+def batch_sample(records: DataFrame, changes: DataFrame, unreadable: DataFrame) -> DataFrame:
     """Per partition, how many `records` a batch held and what became of them."""
     rows = (
         changes.selectExpr("log_partition", "weight", "weight * total_amount AS amount")
         .unionByName(records.select(*POSITION), allowMissingColumns=True)
         .unionByName(unreadable.selectExpr("log_partition", "true AS is_unreadable"), allowMissingColumns=True)
     )
-    counts = rows.groupBy("log_partition").agg(
+    return rows.groupBy("log_partition").agg(
         F.count("log_offset").alias("records_read"),
         F.count("is_unreadable").alias("unreadable"),
         or_zero(F.sum("weight")).alias("processed"),
         exact_total("amount").alias("revenue_seen"),
         (F.max("log_offset") + 1).alias("committed_offset"),
     )
-    return counts.select(
-        F.lit(group).alias("consumer_group"),
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        F.localtimestamp().alias("sampled_at"),
-        F.lit(seconds).alias("seconds"),
-        "*",
-    )
 
 
 def committed_offsets(start_offsets: DataFrame, samples: DataFrame) -> DataFrame:
@@ -70,33 +61,40 @@ def run_summary(groups: Sequence[str], samples: DataFrame, lag: DataFrame) -> Da
 
 
 def _per_batch(samples: DataFrame, counts: Sequence[str]) -> DataFrame:
-    batch = ["consumer_group", "batch_id", "sampled_at", "seconds"]
+    batch = ["consumer_group", "run", "batch_id", "sampled_at", "seconds"]
     return summed_per_key(samples.select(*batch, *counts), batch)
 
 
 def timeline(samples: DataFrame, lag: DataFrame, max_lag: int) -> DataFrame:
-    """Each group's throughput and lag after every batch, following a `sample_no` 0 for its start.
+    """Each group's throughput and lag at the start of every run, after every batch, and now.
 
-    Lag is counted back from the present `lag` table. The `alarm` is `past_end` for a position beyond the
-    log, `stalled` for a group that has records waiting and has never read any, and `lagging` for
-    more than `max_lag` waiting records.
+    A run reads what was waiting when it began, so its lag is what it went on to read; the present
+    lag comes from the `lag` table. The `alarm` is `past_end` for a position beyond the log, `stalled`
+    for a group that has records waiting and has never read any, and `lagging` for more than
+    `max_lag` waiting records.
     """
-    starts = lag.groupBy("consumer_group").agg(
-        F.sum("pending_records").alias("still_pending"), F.bool_or(F.col("offset_lag") < 0).alias("past_end")
-    )
     batches = _per_batch(samples, ["records_read"])
-    group = Window.partitionBy("consumer_group")
-    so_far = group.orderBy(F.asc_nulls_first("batch_id"))
-    read_later = or_zero(F.sum("records_read").over(group)) - or_zero(F.sum("records_read").over(so_far))
-    pending = F.max("still_pending").over(group) + read_later
+    began_at = F.col("sampled_at") - F.make_dt_interval(secs="seconds")
+    starts = batches.groupBy("consumer_group", "run").agg(F.min(began_at).alias("sampled_at"))
+    present = lag.groupBy("consumer_group").agg(
+        F.localtimestamp().alias("sampled_at"),
+        F.sum("pending_records").alias("pending_now"),
+        F.bool_or(F.col("offset_lag") < 0).alias("past_end"),
+    )
+    rows = batches.unionByName(starts, allowMissingColumns=True).unionByName(present, allowMissingColumns=True)
+
+    in_time = Window.partitionBy("consumer_group").orderBy(F.asc_nulls_last("run"), F.asc_nulls_first("batch_id"))
+    rest_of_run = in_time.partitionBy("consumer_group", "run").rowsBetween(1, Window.unboundedFollowing)
+    sample_no = F.row_number().over(in_time) - 1
+    pending = or_zero(F.coalesce("pending_now", F.sum("records_read").over(rest_of_run)))
     alarm = (
-        F.when(F.bool_or("past_end").over(group), "past_end")
-        .when((pending > 0) & (F.count("batch_id").over(group) == 0), "stalled")
+        F.when(F.col("past_end"), "past_end")
+        .when((F.col("pending_now") > 0) & (sample_no == 0), "stalled")
         .when(pending > max_lag, "lagging")
     )
-    return starts.unionByName(batches, allowMissingColumns=True).select(
+    return rows.select(
         "consumer_group",
-        (F.row_number().over(so_far) - 1).alias("sample_no"),
+        sample_no.alias("sample_no"),
         "sampled_at",
         or_zero("records_read").alias("records_read"),
         ratio("records_read", "seconds").alias("records_per_second"),

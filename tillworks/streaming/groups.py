@@ -32,7 +32,8 @@ class ConsumerGroup:
     def __init__(self, name: str, consumer: EventConsumer, start: Offsets):
         self.name, self.consumer, self.start = name, consumer, start
         self._progress = BatchFolders(consumer.spark, f"{consumer.folder}/progress")
-        self._last_batch_before_run = self._progress.last_batch_id()
+        # A run goes by the id of its first batch.
+        self._run = max(self._progress.batch_ids(), default=-1) + 1
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
         """Run the consumer to the end of the log, noting the progress of every batch."""
@@ -41,9 +42,16 @@ class ConsumerGroup:
         def handle(batch: EventBatch) -> None:
             nonlocal busy_since
             self.consumer.apply(batch)
+            seconds, busy_since = time.monotonic() - busy_since, time.monotonic()
             parts = (rows.where(is_due) for rows in (batch.alongside, batch.changes, batch.unreadable))
-            sample = progress.batch_sample(*parts, self.name, batch.id, time.monotonic() - busy_since)
-            busy_since = time.monotonic()
+            sample = progress.batch_sample(*parts).select(
+                F.lit(self.name).alias("consumer_group"),
+                F.lit(self._run).alias("run"),
+                F.lit(batch.id).alias("batch_id"),
+                F.localtimestamp().alias("sampled_at"),
+                F.lit(seconds).alias("seconds"),
+                "*",
+            )
             self._progress.write(sample, batch.id)
 
         records = self.consumer.log.stream(files_per_batch)
@@ -52,9 +60,7 @@ class ConsumerGroup:
 
     def samples(self) -> DataFrame:
         """What each batch read from each partition, and whether that was `in_this_run`."""
-        earlier = self._last_batch_before_run
-        in_this_run = F.lit(True) if earlier is None else F.col("batch_id") > earlier
-        return self._progress.read().withColumn("in_this_run", in_this_run)
+        return self._progress.read().withColumn("in_this_run", F.col("run") == self._run)
 
 
 class ShopGroups:
