@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from tillworks.jobs import event_log
+from tillworks.operators.ordering import number_rows
 from tillworks.plans import baseline, events, rollups, working_dataset
 from tillworks.sources.event_log import EventLog
 from tillworks.sources.tables import read_shop
@@ -49,6 +50,13 @@ def test_joins_to_large_dimensions_split_their_hot_keys(spark, samples, capsys,
         assert plan.count("SortMergeJoin(skew=true)") == joins_of_orders and "Broadcast" not in plan
 
 
+def test_numbered_rows_are_not_shuffled_a_second_time(spark, samples, capsys, settings):
+    orders, _, _ = read_shop(spark, str(samples / "sf0.01"))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    plan = final_plan(number_rows(orders, ["order_status"], ["order_id"], "number"), capsys)
+    assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
+
+
 def test_start_offsets_reach_the_scan(spark, small_shop, capsys, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(event_log.read_log_from_offsets(spark, small_shop), capsys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import ValidationError
-from tillworks.operators.joins import lacking_key
+from tillworks.operators.joins import lacking_key, measured
 from tillworks.plans import order_files, quality, trends, working_dataset
 from tillworks.session import run_together
 from tillworks.sinks.batch_tables import KeyedTable
@@ -107,7 +107,7 @@ def ingest_order_csv(spark: SparkSession, source: str, output: str | None = None
 
     lines = read_order_lines(spark, source)
     if loads.numbers():
-        lines = lacking_key(lines, loaded_lines(), "file_name")
+        lines = lacking_key(lines, measured(loaded_lines().select("file_name").distinct()), "file_name")
     typed = materialize(order_files.typed_lines(lines))
     loads.add(orders=order_files.accepted(typed), quarantine=order_files.rejected(typed))
     return loaded_lines()

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import or_zero
 from tillworks.operators.cooccurrence import top_partners
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.operators.ordering import number_rows
 from tillworks.operators.ranking import top_per_group
-from tillworks.storage import materialize
 
 NEIGHBOURS = 10
 _MIN_SHARED_BUYERS = 2
@@ -28,11 +27,12 @@ _SCALE = 1_000_000
 
 def best_offers(bought: DataFrame, products: DataFrame, offers: int) -> DataFrame:
     """For each customer in `bought`, the `offers` best products that they have not bought."""
-    items = materialize(_by_popularity(bought, products))
+    items = measured(_by_popularity(bought, products))
     item_count = items.count()
     holdings = lookup(bought, items, "product_id").select(F.col("customer_id").alias("owner"), "item")
     partners = top_partners(holdings, bought.count(), item_count, NEIGHBOURS, _MIN_SHARED_BUYERS)
-    votes = _votes(lookup(holdings, _neighbours(lookup(partners, items, "item")), "item"), offers)
+    model = measured(_neighbours(lookup(partners, items, "item")))
+    votes = _votes(lookup(holdings, model, "item"), offers)
     score = F.sum("affinity") / _SCALE + _BESTSELLER_BONUS / (F.col("item") + 1)
     scored = votes.groupBy("owner", "item").agg(score.alias("score"), F.bool_or("owned").alias("owned"))
     candidates = scored.where(~F.col("owned") & (F.col("item") < item_count))

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.storage import materialize
+
 Keys = str | Sequence[str]
 
 
@@ -28,6 +30,15 @@ def lookup(rows: DataFrame, keyed: DataFrame, on: Keys, how: str = "left", nulls
     return rows.join(keyed.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Store a join's side that is likely far smaller than the table that it comes from.
+
+    Spark would take it to be about as large as that table, and have shuffled the other side by the
+    time it knew better. Of a stored table it knows the size before it plans the join.
+    """
+    return materialize(summary)
+
+
 def having_key(rows: DataFrame, other: DataFrame, on: Keys, nulls_match: bool = False) -> DataFrame:
     """The `rows` whose key occurs in `other`, however often."""
     return lookup(rows, other.select(on).distinct(), on, "left_semi", nulls_match)

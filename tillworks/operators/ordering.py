@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.numbers import or_zero
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.storage import materialize
 
 Order = Sequence[ColumnOrName]
@@ -38,7 +38,7 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Order, name: str) ->
     blocks = ranges.groupBy(*group, "_block").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
     rows_before = or_zero(F.sum("_rows").over(_earlier_blocks(group)))
     shifts = blocks.select(*group, "_block", (rows_before - F.col("_first")).alias("_shift"))
-    shifted = lookup(ranges, shifts, [*group, "_block"], nulls_match=True)
+    shifted = lookup(ranges, measured(shifts), [*group, "_block"], nulls_match=True)
     return shifted.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 

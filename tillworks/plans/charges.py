@@ -24,11 +24,17 @@ def idempotent_charges(requests: DataFrame) -> DataFrame:
     return unique.select("request_id", "effective_key", charge_id("effective_key").alias("charge_id"), "amount_cents")
 
 
-def attempts_per_amount(requests: DataFrame) -> DataFrame:
-    """Per key and amount, the earliest request and the number of `requests`. Works on a stream too."""
-    keyed = _with_effective_key(requests).select("effective_key", "amount_cents", *_ARRIVAL, "customer_id")
-    unique = keyed.dropDuplicates(["request_id"])
-    return first_per_key(unique, ["effective_key", "amount_cents"], _ARRIVAL, requests=F.count("*"))
+def attempts(requests: DataFrame) -> DataFrame:
+    """What the ledger needs of each request."""
+    return _with_effective_key(requests).select("effective_key", "amount_cents", *_ARRIVAL, "customer_id")
+
+
+def attempts_per_amount(new_attempts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per key and amount, the earliest request and the number of `requests`, continuing `earlier` such rows."""
+    counted = new_attempts.withColumn("requests", F.lit(1).cast("long"))
+    rows = counted if earlier is None else counted.unionByName(earlier)
+    merged = first_per_key(rows, ["effective_key", "amount_cents"], _ARRIVAL, total=F.sum("requests"))
+    return merged.drop("requests").withColumnRenamed("total", "requests")
 
 
 def ledger_entries(amounts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import is_filled
 from tillworks.operators.cooccurrence import top_partners
-from tillworks.operators.joins import having_key, lookup
+from tillworks.operators.joins import having_key, lookup, measured
 from tillworks.operators.ordering import number_rows
 from tillworks.storage import materialize
 
@@ -19,7 +19,7 @@ def purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
 def product_partners(bought: DataFrame, partners: int, min_shared_buyers: int) -> DataFrame:
     """Each product's partners with the most shared buyers, with confidence and lift."""
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    items = materialize(number_rows(buyers, [], ["product_id"], "item"))
+    items = measured(number_rows(buyers, [], ["product_id"], "item"))
     holdings = lookup(bought, items, "product_id").select(F.col("customer_id").alias("owner"), "item")
     best = top_partners(holdings, bought.count(), items.count(), partners, min_shared_buyers)
     named = lookup(lookup(best, items, "item"), items.toDF("partner_id", "partner_buyers", "partner"), "partner")

@@ -15,7 +15,7 @@ from tillworks.functions.dates import parse_day
 from tillworks.functions.numbers import exact_total, parse_currency, without_nans
 from tillworks.functions.text import first_filled, label
 from tillworks.operators.dedupe import first_per_key, last_per_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.operators.projection import with_costly_column
 from tillworks.plans.sales import first_listings
 from tillworks.sources.conform import BYTE_ORDER_MARK
@@ -58,7 +58,7 @@ def _read_lines(lines: DataFrame, columns: Mapping[str, Sequence[str]], required
         _has_all(required).alias("complete"),
         F.struct(*(_position(titles).alias(name) for name, titles in columns.items())).alias("places"),
     )
-    data = lookup(lines.where("line_text != ''"), layouts, "file_name", "inner").where("line_no != header_line")
+    data = lookup(lines, measured(layouts), "file_name", "inner").where("line_text != '' AND line_no != header_line")
     return with_costly_column(data, "fields", split_fields("line_text")).select(
         *lines.columns,
         "complete",

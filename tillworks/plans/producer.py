@@ -10,14 +10,13 @@ from tillworks.functions.identifiers import log_partition_of, sale_event_id
 from tillworks.functions.numbers import or_zero, without_nans
 from tillworks.functions.text import label, or_empty
 from tillworks.operators.dedupe import first_per_key
-from tillworks.operators.joins import lookup, suffix_clashes
+from tillworks.operators.joins import lookup, measured, suffix_clashes
 from tillworks.operators.ordering import number_rows, running_sum
 from tillworks.plans.events import POSITION, with_fields
 from tillworks.plans.offsets import end_offsets, offset_block
 from tillworks.plans.sales import first_listings
 from tillworks.policy import SALE_EVENT_TYPE
 from tillworks.sources.schemas import FILE_ROW
-from tillworks.storage import materialize
 
 _ENVELOPE = [*POSITION, "msg_key"]
 
@@ -71,11 +70,11 @@ def unique_orders(orders: DataFrame) -> DataFrame:
 
 def missing_events(orders: DataFrame, log: DataFrame, partitions: int) -> DataFrame:
     """Events for the orders that no readable record tells of, placed after each partition's end."""
-    # The ids are compared first and stored. If they are few, as usual, no wide row is shuffled to find them.
+    # The ids are compared first. If they are few, as usual, no wide row is shuffled to find them.
     logged = with_fields(log, ["order_id"]).select("order_id").distinct()
-    missing_ids = materialize(orders.select("order_id").distinct().join(logged, "order_id", "left_anti"))
+    missing_ids = measured(orders.select("order_id").distinct().join(logged, "order_id", "left_anti"))
     missing = unique_orders(lookup(orders, missing_ids, "order_id", "inner"))
-    events = lookup(_sequenced(missing, partitions, [FILE_ROW]), end_offsets(log), "log_partition")
+    events = lookup(_sequenced(missing, partitions, [FILE_ROW]), measured(end_offsets(log)), "log_partition")
     return events.withColumn("log_offset", F.col("log_offset") + or_zero("end_offset")).drop("end_offset")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import exact_total, nan_to_null, or_zero, whole_cents, without_nans
 from tillworks.functions.text import without_float_suffix
 from tillworks.operators.dedupe import first_per_key, summed_per_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.plans.events import POSITION, rollup_from_sums, rollup_sums, with_fields
 from tillworks.plans.quality import verdict
 from tillworks.plans.rollups import MEASURES
@@ -134,7 +134,7 @@ def key_membership(exports: DataFrame) -> DataFrame:
     )
     members = counts.select(*_EXPORT_KEY, presence.alias("presence"), "baseline_rows", "stream_rows")
     months = members.groupBy("export_month").agg(F.bool_and(F.col("presence") == "both").alias("key_sets_equal"))
-    return lookup(members, months, "export_month", nulls_match=True)
+    return lookup(members, measured(months), "export_month", nulls_match=True)
 
 
 def baseline_departures(exports: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.errors import SourceError
 from tillworks.functions.numbers import or_zero, parse_currency
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.sources.schemas import FILE_ROW, Table, titles_for
 from tillworks.storage import materialize
 
@@ -54,6 +54,6 @@ def with_file_rows(raw: DataFrame, split: Column) -> DataFrame:
     stored = materialize(raw.withColumns({"_split": split, "_place": F.monotonically_increasing_id()}))
     splits = stored.groupBy("_split").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
     rows_before = F.sum("_rows").over(Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
-    shifts = materialize(splits.select("_split", (or_zero(rows_before) + 1 - F.col("_first")).alias("_shift")))
+    shifts = measured(splits.select("_split", (or_zero(rows_before) + 1 - F.col("_first")).alias("_shift")))
     numbered = lookup(stored, shifts, "_split").withColumn(FILE_ROW, F.col("_place") + F.col("_shift"))
     return numbered.drop("_split", "_place", "_shift")

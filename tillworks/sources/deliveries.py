@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import SourceError
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.sources.conform import conform, with_file_rows
 from tillworks.sources.csv_files import read_csv
 from tillworks.sources.schemas import FILE_ROW, ORDER_CSV_LINES, REVENUE_EXPORTS, ROLLUP
@@ -30,7 +30,7 @@ def read_order_lines(spark: SparkSession, source: str) -> DataFrame:
     raw = spark.read.text(folder).select("value", "_metadata.file_name", "_metadata.file_block_start")
     lines = with_file_rows(raw, F.struct("file_name", "file_block_start"))
     first_rows = lines.groupBy("file_name").agg(F.min(FILE_ROW).alias("first_row"))
-    return lookup(lines, first_rows, "file_name").select(
+    return lookup(lines, measured(first_rows), "file_name").select(
         "file_name", (F.col(FILE_ROW) - F.col("first_row") + 1).alias("line_no"), F.col("value").alias("line_text")
     )
 

@@ -21,17 +21,25 @@ def keep_ledger(requests: FileStream, folder: str) -> DataFrame:
     the conflicts are known without going back to the requests.
     """
     spark = requests.rows.sparkSession
+    attempts = BatchFolders(spark, f"{folder}/attempts")
     amounts = KeyedTable(spark, f"{folder}/amounts", ["effective_key", "amount_cents"])
     ledger = KeyedTable(spark, f"{folder}/ledger", ["effective_key"])
 
-    def book(updated: DataFrame, batch_id: int) -> None:
-        keys = amounts.upsert(updated, batch_id).select("effective_key")
-        ledger.upsert(charges.ledger_entries(amounts.read(matching=keys if batch_id > 0 else None)), batch_id)
+    def book(rows: DataFrame, batch_id: int) -> None:
+        new = attempts.write(rows, batch_id)
+        counted = charges.attempts_per_amount(new, earlier=amounts.read(batch_id, new.select("effective_key")))
+        ledger.upsert(charges.ledger_entries(amounts.upsert(counted, batch_id)), batch_id)
 
-    drain(charges.attempts_per_amount(requests.rows), requests.tasks, folder, book)
+    drain(_each_row_once(charges.attempts(requests.rows)), requests.tasks, folder, book)
     return ledger.compact()
 
 
+def _each_row_once(stream: DataFrame) -> DataFrame:
+    """Like `dropDuplicates`, which on a stream would send all copies of a row to one task."""
+    copies = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return copies.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
+
+
 class ChargeMatches(EventConsumer):
     """Each card sale with the charge requests that followed it within `window_minutes`.
 

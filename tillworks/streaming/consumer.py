@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import or_empty
-from tillworks.operators.joins import having_key, lookup
+from tillworks.operators.joins import having_key, lacking_key, measured
 from tillworks.plans.events import POSITION, first_deliveries, with_fields
 from tillworks.sinks.batch_tables import BatchFolders
 from tillworks.sources.event_log import EventLog
@@ -49,32 +49,30 @@ def _as_events(deliveries: DataFrame) -> DataFrame:
     return deliveries.where("payload IS NULL").drop("payload", "displaces")
 
 
+def still_counting(events: DataFrame, withdrawn: DataFrame | None) -> DataFrame:
+    return events if withdrawn is None else lacking_key(events, withdrawn, POSITION)
+
+
 class EventBatch:
     """What one micro-batch changes about the events that count.
 
+    `added` holds the events that count from this batch on, and `withdrawn` the earlier deliveries
+    that stop counting; it is None if there are none, as usual, and then the history is not read.
     `alongside` holds the batch's rows of the consumer's second stream, if it has one.
     """
 
-    def __init__(self, batch_id: int, deliveries: BatchFolders, alongside: DataFrame | None = None):
+    def __init__(self, batch_id: int, deliveries: BatchFolders, withdrawals: BatchFolders, alongside: DataFrame | None):
         self.id, self.alongside = batch_id, alongside
-        self._deliveries, self._new = deliveries, deliveries.batch(batch_id)
-
-    @cached_property
-    def is_first(self) -> bool:
-        return not self._deliveries.holds(self.id - 1)
+        self._deliveries, self._withdrawals, self._new = deliveries, withdrawals, deliveries.batch(batch_id)
+        self.is_first = not deliveries.holds(batch_id - 1)
+        self.added = _as_events(self._new)
+        self.withdrawn = self._store_withdrawn()
 
-    @cached_property
-    def added(self) -> DataFrame:
-        """The events that count from this batch on."""
-        return _as_events(self._new)
-
-    @cached_property
-    def withdrawn(self) -> DataFrame | None:
-        """Earlier deliveries that stop counting. Usually None, and then the history is not read."""
-        displacing = self._new.where("displaces")
+    def _store_withdrawn(self) -> DataFrame | None:
+        displacing = self._new.where("displaces").select("event_id")
         if self.is_first or displacing.isEmpty():
             return None
-        return having_key(self.events_before, displacing, "event_id")
+        return self._withdrawals.write(having_key(self.events_before, measured(displacing), "event_id"), self.id)
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -89,18 +87,12 @@ class EventBatch:
     @property
     def events_before(self) -> DataFrame:
         """All events that counted before this batch, which must not be the first."""
-        return self._counted(before=self.id)
+        return still_counting(_as_events(self._deliveries.read(before=self.id)), self._withdrawals.read(before=self.id))
 
     @property
     def events_after(self) -> DataFrame:
         """All events that count once this batch is applied."""
-        return self.added if self.is_first else self._counted(before=self.id + 1)
-
-    def _counted(self, before: int) -> DataFrame:
-        deliveries, position = self._deliveries.read(before=before), F.struct(*POSITION)
-        winners = deliveries.where("displaces").groupBy("event_id").agg(F.min(position).alias("winner"))
-        standing = lookup(deliveries, winners, "event_id").where(F.coalesce("winner", position) == position)
-        return _as_events(standing.drop("winner"))
+        return self.added if self.is_first else still_counting(self.events_before, self.withdrawn).union(self.added)
 
 
 class EventConsumer(ABC):
@@ -114,6 +106,7 @@ class EventConsumer(ABC):
     def __init__(self, log: EventLog, folder: str):
         self.spark, self.log, self.folder = log.spark, log, log.within(folder)
         self._deliveries = BatchFolders(self.spark, f"{self.folder}/deliveries")
+        self.withdrawals = BatchFolders(self.spark, f"{self.folder}/withdrawals")
 
     @abstractmethod
     def apply(self, batch: EventBatch) -> None:
@@ -146,7 +139,7 @@ class EventConsumer(ABC):
 
         def handle_deliveries(rows: DataFrame, batch_id: int, others: DataFrame | None = None) -> None:
             self._deliveries.write(rows, batch_id)
-            handle(EventBatch(batch_id, self._deliveries, others))
+            handle(EventBatch(batch_id, self._deliveries, self.withdrawals, others))
 
         def handle_both(rows: DataFrame, batch_id: int) -> None:
             rows.persist()

@@ -1,17 +1,14 @@
 """Consumers that append one entry per event: the audit trail and the high-value alerts."""
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lacking_key
 from tillworks.plans.events import POSITION
 from tillworks.plans.offsets import Offsets, unread
 from tillworks.session import run_together
 from tillworks.sinks.batch_tables import BatchFolders, CsvBatchFolders
 from tillworks.sources.event_log import EventLog
-from tillworks.streaming.consumer import EventBatch, EventConsumer
+from tillworks.streaming.consumer import EventBatch, EventConsumer, still_counting
 
 _ALERT_SCHEMA = (
     "log_partition int, log_offset bigint, event_id string, "
@@ -22,8 +19,7 @@ _ALERT_SCHEMA = (
 class Journal(EventConsumer):
     """Appends to `entries`, from the offsets `start` on if it takes over from an earlier consumer.
 
-    An entry is never changed. If its delivery stops counting, its position is appended to
-    `withdrawals`.
+    An entry is never changed. If its delivery stops counting, that is appended to `withdrawals`.
     """
 
     entries: BatchFolders
@@ -31,20 +27,9 @@ class Journal(EventConsumer):
     def __init__(self, log: EventLog, folder: str, start: Offsets | None):
         super().__init__(log, folder)
         self.is_due = unread(start) if start else F.lit(True)
-        self.withdrawals = BatchFolders(self.spark, f"{self.folder}/withdrawals")
-
-    @abstractmethod
-    def append(self, batch: EventBatch) -> None:
-        """Write the entries of the batch's added events."""
-
-    def apply(self, batch: EventBatch) -> None:
-        self.append(batch)
-        if batch.withdrawn is not None:
-            self.withdrawals.write(batch.withdrawn.select(*POSITION), batch.id)
 
     def result(self) -> DataFrame:
-        entries, withdrawals = self.entries.read(), self.withdrawals.read()
-        return entries if withdrawals is None else lacking_key(entries, withdrawals, POSITION)
+        return still_counting(self.entries.read(), self.withdrawals.read())
 
 
 class AuditTrail(Journal):
@@ -62,7 +47,7 @@ class AuditTrail(Journal):
         # Payloads travel beside the state store, which would otherwise grow as large as the log.
         return records.where(self.is_due).select(*POSITION, "payload")
 
-    def append(self, batch: EventBatch) -> None:
+    def apply(self, batch: EventBatch) -> None:
         run_together(
             self.spark,
             lambda: self.entries.write(batch.added.drop(*self.fields).join(batch.alongside, POSITION), batch.id),
@@ -80,5 +65,5 @@ class HighValueAlerts(Journal):
         self.threshold = threshold
         self.entries = CsvBatchFolders(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
 
-    def append(self, batch: EventBatch) -> None:
+    def apply(self, batch: EventBatch) -> None:
         self.entries.write(batch.added.where(self.is_due & (F.col("total_amount") >= self.threshold)), batch.id)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.dedupe import first_per_key, summed_per_key
-from tillworks.operators.joins import having_key, lookup
+from tillworks.operators.joins import having_key, lookup, measured
 from tillworks.plans.events import POSITION, ROLLUP_FIELDS, rollup_from_sums, rollup_sums, sale_events
 from tillworks.plans.offsets import Offsets, end_offsets, group_start, offsets_table, unread
 from tillworks.session import run_together
@@ -62,6 +62,6 @@ def _changes(arrived: DataFrame, history: DataFrame) -> DataFrame:
     counted = first_per_key(having_key(history, arrived, "event_id"), ["event_id"], POSITION)
     rivals = counted.select("event_id", F.struct(*counted.columns, F.lit(-1).alias("weight")).alias("rival"))
     comes_first = F.struct(*POSITION) < F.struct(*(f"rival.{name}" for name in POSITION))
-    winners = lookup(arrived, rivals, "event_id").where(F.isnull("rival") | comes_first)
+    winners = lookup(arrived, measured(rivals), "event_id").where(F.isnull("rival") | comes_first)
     both = F.array(F.struct(*arrived.columns, F.lit(1).alias("weight")), "rival")
     return winners.select(F.inline(both)).where("weight IS NOT NULL")

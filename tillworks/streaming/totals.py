@@ -10,7 +10,7 @@ from tillworks.functions.dates import month_of
 from tillworks.functions.numbers import exact_total, with_doubles
 from tillworks.functions.text import label
 from tillworks.operators.dedupe import summed_per_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.operators.ranking import top_per_group
 from tillworks.plans.dashboard import by_revenue
 from tillworks.plans.events import (
@@ -164,8 +164,9 @@ class TopCustomers(TotalsConsumer):
         return keyed.groupBy(*self.keys).agg(*event_sums(F.col("weight")))
 
     def apply(self, batch: EventBatch) -> None:
-        months = self.totals.add(self.increments(batch.changes), batch.id).select("event_month")
-        totals = self.totals.read(matching=None if batch.is_first else months)
+        increments = self.totals.add(self.increments(batch.changes), batch.id)
+        months = None if batch.is_first else measured(increments.select("event_month").distinct())
+        totals = self.totals.read(matching=months)
         ranked = top_per_group(totals, ["event_month"], by_revenue("customer_id"), self.count, "revenue_rank")
         leaders = ranked.select(*self.leaders.keys, "customer_id", "event_count", "revenue")
         self.leaders.upsert(with_doubles(leaders), batch.id, delete=self.leaders.read(batch.id, months))
