@@ -28,14 +28,21 @@ class Texts(NamedTuple):
         offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def folded(cls, column: pa.Array | pa.ChunkedArray, kept_ascii: str) -> "Texts":
+        """Valid UTF-8 texts in lower case, with spaces for other ASCII characters and for typographic marks."""
+        data, offsets = cls.of(pc.utf8_lower(column))
+        table = bytes(byte if byte > 127 or chr(byte) in kept_ascii else 32 for byte in range(256))
+        data = np.frombuffer(bytearray(data).translate(table), np.uint8)
+        # U+0080 to U+00BF, and General Punctuation (U+2000 to U+207F).
+        signs, marks = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
+        data[signs[:, None] + np.arange(2)] = 32
+        data[marks[data[marks + 1] <= 0x81][:, None] + np.arange(3)] = 32
+        return cls(data, offsets)
+
     def to_arrow(self) -> pa.Array:
         return binary_array(self.data, self.offsets)
 
-    def keeping(self, ascii_characters: str) -> "Texts":
-        """The texts with a space in place of every other ASCII character."""
-        table = bytes(byte if byte > 127 or chr(byte) in ascii_characters else 32 for byte in range(256))
-        return Texts(np.frombuffer(self.data.tobytes().translate(table), np.uint8), self.offsets)
-
 
 class Words(NamedTuple):
     """Byte ranges of words. Those of text i are numbered from `offsets[i]` up to `offsets[i + 1]`."""

@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import SourceError
+from tillworks.llm.decontamination import find_leaks
+from tillworks.llm.language_id import LanguageIdentifier
+from tillworks.llm.language_model import score_documents
 from tillworks.llm.license_templates import BASE_PHRASES, TEMPLATES
 from tillworks.llm.licenses import scan_licenses
 from tillworks.llm.mixing import mix_sources, repetition_rates
+from tillworks.llm.neighbours import NeighbourIndex
+from tillworks.llm.secret_scan import SecretScanner
 from tillworks.llm.simhash import near_duplicate_groups
 from tillworks.llm.substring_dedup import remove_repeated_windows
 from tillworks.llm.suffix_dedup import remove_repeated_bytes
@@ -21,6 +26,30 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def secret_scanner(docs: DataFrame, source: str) -> SecretScanner:
+    """A scanner for `docs`, which also learns from the source's reviewed `secret_findings`, if it has any."""
+    spark = docs.sparkSession
+    reviewed = find(spark, source, ["secret_findings.parquet"])
+    return SecretScanner.for_corpus(docs, spark.read.parquet(reviewed) if reviewed else None)
+
+
+def _held_out(folds: int) -> Column:
+    """True for one in `folds` documents, by the CRC-32 of the id. A row without an id is never held out."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
+
+
+def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, source, "embeddings")
+    return NeighbourIndex.build(embeddings, k=5).search(embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """List each document that holds at least half of a benchmark item, in any order, with that item."""
+    leaks = find_leaks(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    return leaks.drop("text_hash")
+
+
 def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Remove the later occurrences of every 100-byte string, and report what each document keeps."""
     cleaned = remove_repeated_bytes(read_table(spark, source, "documents"), length=100)
@@ -28,6 +57,12 @@ def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", *digest)
 
 
+def secret_scan(spark: SparkSession, source: str) -> DataFrame:
+    """List where the documents hold keys, tokens and passwords."""
+    docs = read_table(spark, source, "documents")
+    return secret_scanner(docs, source).find(docs)
+
+
 def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Remove all occurrences of every repeated window of 35 words, and report what each document keeps."""
     cleaned = remove_repeated_windows(read_table(spark, source, "documents"), window=35)
@@ -64,3 +99,17 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
         labels("matches").alias("labels"),
         F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document with a language model that is trained on six sevenths of them."""
+    scores = score_documents(read_table(spark, source, "documents"), training=~_held_out(7))
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), *counts, "base_score", "score")
+
+
+def language_id(spark: SparkSession, source: str) -> DataFrame:
+    """Predict every document's language, learning from the labels of three quarters of them."""
+    docs = read_table(spark, source, "documents")
+    predicted = LanguageIdentifier.train(docs.where(~_held_out(4))).predict(docs)
+    return predicted.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score", "bits_per_byte")

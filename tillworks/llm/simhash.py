@@ -64,7 +64,7 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = 2, segment_bits: int
     full = (1 << segment_bits) - 1
     shifts = range(0, 64, segment_bits)
     # A cell is one integer that holds each segment's count in that segment's own bits.
-    counts = " | ".join(f"shiftleft(long(bit_count((fingerprint >>> {at}) & {full})), {at})" for at in shifts)
+    counts = " | ".join(f"shiftleft(bigint(bit_count((fingerprint >>> {at}) & {full})), {at})" for at in shifts)
     points = fingerprints.select("fingerprint").distinct().withColumn("cell", F.expr(counts))
     steps = [
         f"if((cell >>> {at}) & {full} = {edge}, NULL, "
