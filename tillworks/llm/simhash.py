@@ -61,14 +61,17 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = 2, segment_bits: int
     """
     if segment_bits not in (2, 4, 8, 16):
         raise ValueError("Segments are 2, 4, 8 or 16 bits wide.")
-    full = (1 << segment_bits) - 1
-    shifts = range(0, 64, segment_bits)
+    full, shifts = (1 << segment_bits) - 1, range(0, 64, segment_bits)
+
+    def segment(value: str, at: int) -> str:
+        return f"(shiftrightunsigned({value}, {at}) & {full})"
+
     # A cell is one integer that holds each segment's count in that segment's own bits.
-    counts = " | ".join(f"shiftleft(bigint(bit_count((fingerprint >>> {at}) & {full})), {at})" for at in shifts)
+    counts = " | ".join(f"shiftleft(bigint(bit_count({segment('fingerprint', at)})), {at})" for at in shifts)
     points = fingerprints.select("fingerprint").distinct().withColumn("cell", F.expr(counts))
     steps = [
-        f"if((cell >>> {at}) & {full} = {edge}, NULL, "
-        f"cell & ~shiftleft({full}L, {at}) | shiftleft(((cell >>> {at}) & {full}) + {step}, {at}))"
+        f"if({segment('cell', at)} = {edge}, NULL, "
+        f"cell & ~shiftleft({full}L, {at}) | shiftleft({segment('cell', at)} + {step}, {at}))"
         for at in shifts
         for step, edge in ((-1, 0), (1, segment_bits))
     ]
