@@ -81,12 +81,23 @@ def test_one_float_suffix_is_dropped_from_an_id(evaluate):
 def test_sums_are_exact_under_any_partitioning(spark, partitions):
     rng = random.Random(5)
     cents = [rng.randrange(-(10**11), 10**11) for _ in range(3000)]
-    values = [(amount / 100,) for amount in cents] + [(None,), (nan,), (inf,)]
+    values = [(amount / 100,) for amount in cents] + [(None,), (nan,)]
     amounts = spark.createDataFrame(values, "x double").repartition(partitions)
     total, count = amounts.agg(numbers.exact_sum("x"), numbers.value_count("x")).first()
     assert (total, count) == (Decimal(sum(cents)) / 100, len(cents))
 
 
+def test_a_huge_amount_is_added_or_refused_but_never_skipped(spark):
+    def totals(*values):
+        amounts = spark.createDataFrame([(value,) for value in values], "x double")
+        return tuple(amounts.agg(numbers.exact_sum("x"), numbers.value_count("x")).first())
+
+    assert totals(2e18, 10.0) == (2 * 10**18 + 10, 2)
+    for amount in (1e19, -inf):
+        with pytest.raises(Exception, match="Cannot add up the amount"):
+            totals(amount, 10.0)
+
+
 def test_csv_lines_split_as_pythons_reader_splits_them(evaluate):
     rng = random.Random(2)
     lines = ["".join(rng.choices('ab,," \\', k=rng.randrange(1, 12))) for _ in range(2000)]

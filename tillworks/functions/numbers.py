@@ -9,7 +9,7 @@ from tillworks.functions.columns import ColumnOrName, as_column
 
 EXACT = "decimal(26,6)"
 _MILLIONTH = Decimal("0.000001")
-_LARGEST_AMOUNT = 1e18
+_LARGEST_WHOLE = float(2**63)
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
@@ -35,10 +35,12 @@ def exact_sum(value: ColumnOrName) -> Column:
 
     Whole units and millionths are added as two integers. That runs at the speed of a
     floating-point sum (casting every row to decimal is over ten times slower) and gives the same
-    result under any partitioning. Null, NaN and infinite values are skipped.
+    result under any partitioning. Null and NaN are skipped. Nothing else is: a value or a sum beyond
+    the range of those integers, about 9e18, stops the job with an error.
     """
     value = as_column(value)
-    whole = F.when(F.abs(value) < _LARGEST_AMOUNT, F.rint(value))
+    refusal = F.raise_error(F.concat(F.lit("Cannot add up the amount "), value.cast("string"), F.lit(" exactly.")))
+    whole = F.when(F.abs(value) < _LARGEST_WHOLE, F.rint(value)).when(nan_to_null(value).isNotNull(), refusal)
     millionths = F.rint((value - whole) * 1e6)
     return (F.sum(whole.cast("long")) + F.sum(millionths.cast("long")) * F.lit(_MILLIONTH)).cast(EXACT)
 
@@ -50,7 +52,7 @@ def exact_total(value: ColumnOrName) -> Column:
 
 def value_count(value: ColumnOrName) -> Column:
     """Aggregate: how many values `exact_sum` adds up."""
-    return F.count_if(F.abs(value) < _LARGEST_AMOUNT)
+    return F.count(nan_to_null(value))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

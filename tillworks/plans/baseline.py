@@ -12,10 +12,10 @@ CUSTOMER_ACCOUNTS = """
         SELECT customer_id,
                count(*) AS all_orders,
                count(listed) AS txn_count,
-               sum(try_cast(total_amount AS DECIMAL(24, 6))) FILTER (WHERE listed) AS amount_sum,
-               count(listed) FILTER (WHERE abs(total_amount) < 1e18) AS amount_count,
+               sum(CAST(nanvl(total_amount, NULL) AS DECIMAL(28, 6))) FILTER (WHERE listed) AS amount_sum,
+               count(nanvl(total_amount, NULL)) FILTER (WHERE listed) AS amount_count,
                sum(quantity) FILTER (WHERE listed) AS quantity_total,
-               avg(rating) FILTER (WHERE listed AND abs(rating) < 1e18) AS rating_mean
+               avg(nanvl(rating, NULL)) FILTER (WHERE listed) AS rating_mean
         FROM {orders}
         LEFT JOIN catalogue ON product_id <=> listed_id
         GROUP BY customer_id
