@@ -1,7 +1,8 @@
 """A daily forecast from the recent weekly level and the shape of the week.
 
 The level is the median of the last few weeks, so that one festival week does not carry over. The
-share of each weekday and the value of an order are steadier, and are taken from a whole year.
+share of each weekday and the value of an order are steadier. They are taken from all history, in
+which a day's weight halves with every year of its age.
 """
 
 from datetime import date
@@ -14,25 +15,27 @@ from tillworks.plans.sales import dated_orders, order_totals
 from tillworks.storage import materialize
 
 LEVEL_WEEKS = 4
-SHAPE_WEEKS = 52
+HALF_LIFE_DAYS = 364
 
 
 def daily_forecast(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     """Forecast `days` days from the orders before `first_day`, beside what really happened."""
-    calendar = orders.sparkSession.range(-7 * SHAPE_WEEKS, days, numPartitions=1).toDF("day")
+    calendar = orders.sparkSession.range(-7 * LEVEL_WEEKS, days, numPartitions=1).toDF("day")
     day = F.datediff("order_date", F.lit(first_day)).alias("day")
     totals = dated_orders(orders).groupBy(day).agg(*order_totals())
-    series = materialize(calendar.join(totals, "day", "left").fillna(0).withColumn("weekday", F.pmod("day", 7)))
+    series = materialize(calendar.join(totals, "day", "full").fillna(0).withColumn("weekday", F.pmod("day", 7)))
 
     history = series.where("day < 0")
     weeks = history.groupBy(F.floor(F.col("day") / 7).alias("week")).agg(F.sum("order_count").alias("orders"))
     level = weeks.where(F.col("week") >= -LEVEL_WEEKS).agg(F.median("orders")).scalar()
+    weight = F.pow(F.lit(2.0), F.col("day") / HALF_LIFE_DAYS)
+    faded = history.withColumns({name: F.col(name) * weight for name in ("order_count", "revenue")})
     on_weekday = (F.sum(F.when(F.col("weekday") == weekday, F.col("order_count"))) for weekday in range(7))
-    shares = history.agg(F.array(*(ratio(count, F.sum("order_count")) for count in on_weekday))).scalar()
-    order_value = history.agg(F.greatest(ratio(F.sum("revenue"), F.sum("order_count")), F.lit(0))).scalar()
+    shares = faded.agg(F.array(*(ratio(count, F.sum("order_count")) for count in on_weekday))).scalar()
+    order_value = faded.agg(F.greatest(ratio(F.sum("revenue"), F.sum("order_count")), F.lit(0))).scalar()
 
     expected_orders = or_zero(level * F.get(shares, F.col("weekday").cast("int")))
-    return series.where("day >= 0").select(
+    return series.where(F.col("day").between(0, days - 1)).select(
         F.date_add(F.lit(first_day), F.col("day").cast("int")).alias("order_date"),
         F.col("order_count").alias("actual_orders"),
         F.col("revenue").cast("double").alias("actual_revenue"),

@@ -1,10 +1,11 @@
 """Which products to offer each customer, by an item-to-item neighbourhood model.
 
 A product's score for a customer is the sum of its affinities to the products that they have bought,
-plus a little for its popularity. The model gives each product `NEIGHBOURS` affinities; weaker ones
-are mostly chance and lower the hit rate. Every product of the catalogue has a score, and the best
-are found exactly: a product without any affinity can only win by popularity, so a customer with n
-purchases need not look further down the bestseller list than n places plus the number of offers.
+plus a little for its popularity. An affinity counts the buyers that two products share beyond what
+chance explains, so weak ones shrink to nothing and the model is as sparse as the evidence. Every
+product of the catalogue has a score, and the best are found exactly: a product without any affinity
+can only win by popularity, so a customer with n purchases need not look further down the bestseller
+list than n places plus the number of offers.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +17,8 @@ from tillworks.operators.joins import lookup, measured
 from tillworks.operators.ordering import number_rows
 from tillworks.operators.ranking import top_per_group
 
-NEIGHBOURS = 10
-_MIN_SHARED_BUYERS = 2
+# Chance explains the shared buyers expected of unrelated products, this many deviations more, and one.
+_CHANCE_DEVIATIONS = 2
 # Added to a product's buyers, so that a few coincidences among a few buyers count for little.
 _DAMPING_BUYERS = 10
 _BESTSELLER_BONUS = 0.001
@@ -30,8 +31,9 @@ def best_offers(bought: DataFrame, products: DataFrame, offers: int) -> DataFram
     items = measured(_by_popularity(bought, products))
     item_count = items.count()
     holdings = lookup(bought, items, "product_id").select(F.col("customer_id").alias("owner"), "item")
-    partners = top_partners(holdings, bought.count(), item_count, NEIGHBOURS, _MIN_SHARED_BUYERS)
-    model = measured(_neighbours(lookup(partners, items, "item")))
+    purchases, customers = bought.agg(F.count("*"), F.count_distinct("customer_id")).first()
+    partners = top_partners(holdings, purchases, item_count, partners=item_count, min_shared=2)
+    model = measured(_neighbours(partners, items, customers))
     votes = _votes(lookup(holdings, model, "item"), offers)
     score = F.sum("affinity") / _SCALE + _BESTSELLER_BONUS / (F.col("item") + 1)
     scored = votes.groupBy("owner", "item").agg(score.alias("score"), F.bool_or("owned").alias("owned"))
@@ -44,10 +46,13 @@ def _vote(item: Column, affinity: Column | int = 0, owned: bool = False) -> Colu
     return F.struct(item.alias("item"), F.lit(affinity).alias("affinity"), F.lit(owned).alias("owned"))
 
 
-def _neighbours(partners: DataFrame) -> DataFrame:
+def _neighbours(partners: DataFrame, items: DataFrame, customers: int) -> DataFrame:
     """The model: per item, its votes for its `neighbours`."""
-    affinity = F.expr(f"{_SCALE} * shared div (buyers + {_DAMPING_BUYERS})")
-    return partners.groupBy("item").agg(F.collect_list(_vote(F.col("partner"), affinity)).alias("neighbours"))
+    pairs = lookup(lookup(partners, items, "item"), items.selectExpr("item AS partner", "buyers AS others"), "partner")
+    expected = F.col("buyers") * (F.col("others") / customers)
+    surplus = F.col("shared") - expected - _CHANCE_DEVIATIONS * F.sqrt(expected) - 1
+    vote = _vote(F.col("partner"), F.floor(_SCALE * surplus / (F.col("buyers") + _DAMPING_BUYERS)))
+    return pairs.where(surplus > 0).groupBy("item").agg(F.collect_list(vote).alias("neighbours"))
 
 
 def _votes(holdings: DataFrame, offers: int) -> DataFrame:
