@@ -56,6 +56,15 @@ def test_top_rows_per_group(series, count):
     assert_same_rows(ranking.top_per_group(df, ["group"], ["place"], count, "rank").collect(), expected)
 
 
+def test_each_group_is_cut_at_its_own_limit(series):
+    df, groups = series
+    limited = df.withColumn("most", F.when(F.isnull("group"), 3).otherwise(1_500))
+    first = ranking.first_per_group(limited, ["group"], ["place"], "most", "index").drop("most")
+
+    kept = {group: rows[: 3 if group is None else 1_500] for group, rows in groups.items()}
+    assert_same_rows(first.collect(), [(group, *row, n) for group in kept for n, row in enumerate(kept[group])])
+
+
 def test_a_keys_row_is_taken_whole_even_where_it_holds_null(spark):
     df = spark.createDataFrame([("k", 2, "later"), ("k", 1, None), (None, 3, "x")], "key string, n int, value string")
     assert_same_rows(first_per_key(df, ["key"], ["n"]).collect(), [("k", 1, None), (None, 3, "x")])

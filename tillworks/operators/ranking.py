@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.ordering import Order, number_rows
 
-_MOST_ROWS_FROM_EACH_TASK = 50
 _HEATS = 512
 
 
@@ -17,19 +16,18 @@ def top_rows(df: DataFrame, order: Order, count: int, rank: str) -> DataFrame:
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
-    """Each group's first `count` rows in `order`, numbered from 1.
+    """Each group's first few rows in `order`, numbered from 1. Spark trims every group before the shuffle."""
+    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(rank) <= count)
 
-    Up to a threshold of Spark's, a rank filter trims every group before the shuffle. Beyond it a
-    window would receive whole groups, so the rows are numbered in ranges instead.
-    """
 
-    def best(rows: DataFrame, *keys: str) -> DataFrame:
-        ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        return ranked.where(F.col(rank) <= count)
+def first_per_group(df: DataFrame, group: Sequence[str], order: Order, limit: str, index: str) -> DataFrame:
+    """Each group's first rows in `order`, as many as its column `limit` says, numbered from 0.
 
-    if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return number_rows(df, group, order, rank).withColumn(rank, F.col(rank) + 1).where(F.col(rank) <= count)
-    if count > _MOST_ROWS_FROM_EACH_TASK:
-        # That many rows from every task would still swamp a hot group's reducer, so they meet in heats first.
-        df = best(df.withColumn("_heat", F.spark_partition_id() % _HEATS), *group, "_heat").drop("_heat", rank)
-    return best(df, *group)
+    Neither a group nor its limit need be small. A group is dealt into heats, which each keep no
+    more than the limit, and what is left is numbered range by range.
+    """
+    heat = Window.partitionBy(*group, "_heat").orderBy(*order)
+    heats = df.withColumn("_heat", F.spark_partition_id() % _HEATS).withColumn("_place", F.row_number().over(heat))
+    finalists = heats.where(F.col("_place") <= F.col(limit)).select(*df.columns)
+    return number_rows(finalists, group, order, index).where(F.col(index) < F.col(limit))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import first_filled, is_filled, or_empty
-from tillworks.operators.joins import having_key, lookup
-from tillworks.operators.ranking import top_per_group
+from tillworks.operators.joins import lookup, measured
+from tillworks.operators.ranking import first_per_group
 from tillworks.plans.sales import customer_tiers, first_listings, order_totals
 from tillworks.policy import DEFAULT_LISTING_ROWS
 from tillworks.sources.schemas import FILE_ROW
-from tillworks.storage import materialize
 
 CUSTOMER_RECORD = ("customer_name", "city", "state", "customer_tier")
 TRANSACTION_RECORD = (
@@ -69,7 +68,7 @@ def transaction_listings(requests: DataFrame, orders: DataFrame) -> DataFrame:
     limit = F.coalesce(F.nullif("row_limit", F.lit(0)), F.lit(DEFAULT_LISTING_ROWS))
     wanted = requests.select("request_id", or_empty("customer_id").alias("scope"), limit.alias("row_limit"))
     wanted = wanted.where("row_limit > 0")
-    ranked = materialize(_ranked_by_scope(orders, wanted))
+    ranked = _ranked_by_scope(orders, wanted)
     lengths = ranked.groupBy("scope").agg(F.count("*").alias("length"))
     pages = lookup(wanted, lengths, "scope", "inner").withColumn(
         "page", F.expr(f"explode(sequence(0L, (least(row_limit, length) - 1) div {_PAGE_ROWS}))")
@@ -80,15 +79,13 @@ def transaction_listings(requests: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _ranked_by_scope(orders: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The orders of each wanted scope with their `list_index`, as far as the longest listing reaches."""
-    longest = dict(wanted.groupBy(F.col("scope") == _WHOLE_SHOP).max("row_limit").collect())
+    """The orders of each wanted scope with their `list_index`, as far as its own longest listing reaches."""
+    limits = measured(wanted.groupBy("scope").agg(F.max("row_limit").alias("row_limit")))
     # `copy_no` lets identical rows be ranked in different tasks.
     rows = orders.select(*TRANSACTION_RECORD, FILE_ROW, F.monotonically_increasing_id().alias("copy_no"))
-
-    def first(scoped: DataFrame, count: int) -> DataFrame:
-        ranked = top_per_group(scoped, ["scope"], ["order_id", FILE_ROW, "copy_no"], count, "place")
-        return ranked.select("scope", (F.col("place") - 1).cast("long").alias("list_index"), *TRANSACTION_RECORD)
-
-    of_customers = having_key(rows.withColumn("scope", first_filled("customer_id")), wanted, "scope")
-    of_shop = rows.withColumn("scope", F.lit(_WHOLE_SHOP))
-    return first(of_customers, longest.get(False, 0)).union(first(of_shop, longest.get(True, 0)))
+    order = ["order_id", FILE_ROW, "copy_no"]
+    (shop_limit,) = limits.where(F.col("scope") == _WHOLE_SHOP).select("row_limit").first() or (0,)
+    of_shop = rows.orderBy(*order).limit(min(shop_limit, orders.count())).withColumn("scope", F.lit(_WHOLE_SHOP))
+    scoped = lookup(rows.withColumn("scope", first_filled("customer_id")).union(of_shop), limits, "scope", "inner")
+    ranked = first_per_group(scoped, ["scope"], order, "row_limit", "list_index")
+    return ranked.select("scope", "list_index", *TRANSACTION_RECORD)
