@@ -111,6 +111,15 @@ PAYLOADS = {
     '{"total_amount": "", "event_id": "a"}': (True, "a", None),
     '{"total_amount": 1e999, "event_id": "a"}': (True, "a", None),
     '{"Event_ID": "a", "corrupt": "x", "closed": false}': (True, None, None),
+    '{"total_amount": "12d", "event_id": "a"}': (True, "a", None),
+    '{"total_amount": "6000", "event_id": 7}': (True, "7", None),
+    '{"event_id": "\\"NaN\\"", "total_amount": 0.1}': (True, '"NaN"', 0.1),
+    '{"event_id": NaN, "total_amount": 3}': (True, None, 3.0),
+    '{"event_id": null, "total_amount": {}, "_seal": []}': (True, None, None),
+    '{"event_id":"e"}],"closed":true} junk': (False, None, None),
+    '{"event_id":"e"},{"_seal":0}]} junk': (False, None, None),
+    '{"event_id":"c","total_amount":5}],"x":[{"y":1}': (False, None, None),
+    '{"event_id":"c"}],"objects":[{"event_id":"d"}': (False, None, None),
     '{"event_id": "a", "total_amount": 1.5': (False, None, None),
     '{"event_id": "a", "note": "cut': (False, None, None),
     '{"event_id": "a", "note": {"x": 1}': (False, None, None),

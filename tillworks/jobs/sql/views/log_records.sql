@@ -11,9 +11,9 @@ SELECT * EXCLUDE (body),
        nullif(body ->> 'order_id', 'NaN') AS order_id,
        nullif(body ->> 'customer_id', 'NaN') AS customer_id,
        nullif(body ->> 'product_id', 'NaN') AS product_id,
-       nullif(try_cast(body ->> 'quantity' AS DOUBLE), 'NaN') AS quantity,
-       nullif(try_cast(body ->> 'total_amount' AS DOUBLE), 'NaN') AS total_amount,
-       nullif(try_cast(body ->> 'rating' AS DOUBLE), 'NaN') AS rating,
+       nullif(try_cast((body -> 'quantity')::VARCHAR AS DOUBLE), 'NaN') AS quantity,
+       nullif(try_cast((body -> 'total_amount')::VARCHAR AS DOUBLE), 'NaN') AS total_amount,
+       nullif(try_cast((body -> 'rating')::VARCHAR AS DOUBLE), 'NaN') AS rating,
        nullif(body ->> 'payment_method', 'NaN') AS payment_method,
        CASE WHEN readable THEN coalesce(nullif(payment_method, ''), nullif(body ->> 'mechanism', ''), 'Unknown') END
            AS mechanism,

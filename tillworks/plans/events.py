@@ -1,6 +1,6 @@
 """From log records to sale events. These functions work on batches and on streams alike."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,41 +20,55 @@ ROLLUP_FIELDS = ("customer_id", *NUMBER_FIELDS)
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 # How Spark renders a bare NaN token that is read as text.
 _BARE_NAN = '"NaN"'
+_SEAL = "string(xxhash64(payload))"
 
 
 def with_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `readable` and the named payload fields, which are all null for an unreadable payload.
 
-    A payload is readable if it is one whole JSON object. Spark also calls a record corrupt if a
-    number field holds something else, so the few that fail are parsed once more, as text, and lose
-    that field only.
+    A payload is readable if it is one whole JSON object, and a number field counts only if it holds
+    a finite JSON number. The typed parser gives up on any other value there, and cannot tell a bare
+    NaN from text that looks like its rendering. The few such payloads are parsed once more, as
+    variants, which keep the kind of each value.
     """
-    typed = ", ".join(f"{name}: {'double' if name in NUMBER_FIELDS else 'string'}" for name in fields)
-    as_text = ", ".join(f"{name}: string" for name in fields)
-    parsed = with_costly_column(records, "_typed", _parse_payload(typed))
-    whole = _sole_object("_typed")
-    if typed != as_text:
-        parsed = with_costly_column(parsed, "_text", F.when(F.isnotnull("_typed.corrupt"), _parse_payload(as_text)))
-        whole = F.coalesce(whole, _sole_object("_text").try_cast(f"struct<{typed}>"))
-    return parsed.withColumn("_object", whole).select(
-        *records.columns, F.isnotnull("_object").alias("readable"), *map(_field, fields)
-    )
+    kinds = {name: "double" if name in NUMBER_FIELDS else "string" for name in fields}
+    parsed = with_costly_column(records, "_typed", _parse_payload(kinds))
+    parsed, typed = with_costly_column(parsed, "_object", _sole_object("_typed")), F.col("_object")
+    looks_bare = F.lit(_BARE_NAN).isin([typed[name] for name in fields if name not in NUMBER_FIELDS])
+    again = F.when(F.isnotnull("_typed.corrupt") | looks_bare, _parse_payload(dict.fromkeys(fields, "variant")))
+    loose = _sole_object("_loose")
+    converted = F.struct(*(_from_variant(loose[name], kind).alias(name) for name, kind in kinds.items()))
+    whole = F.when(F.isnull("_loose"), typed).when(loose.isNotNull(), converted)
+    parsed = with_costly_column(with_costly_column(parsed, "_loose", again), "_object", whole)
+    return parsed.select(*records.columns, F.isnotnull("_object").alias("readable"), *map(_field, fields))
+
+
+def _parse_payload(kinds: Mapping[str, str]) -> Column:
+    """The payload between two seals in a wrapper, since `from_json` ignores whatever follows an object.
+
+    The seals hold the payload's own hash, so a payload cannot close or reopen the wrapper and pass.
+    """
+    seal = F.expr(_SEAL)
+    wrapped = F.concat(F.lit('{"sealed":{"'), seal, F.lit('":'), "payload", F.lit(',"/'), seal, F.lit('":null}}'))
+    layout = ", ".join(f"{name}: {kind}" for name, kind in kinds.items())
+    return F.from_json(wrapped, f"sealed map<string, struct<{layout}>>, corrupt string", _JSON_OPTIONS)
 
 
-def _parse_payload(layout: str) -> Column:
-    # `from_json` ignores whatever follows an object, so the payload goes into a wrapper that has to close too.
-    wrapped = F.concat(F.lit('{"objects":['), "payload", F.lit('],"closed":true}'))
-    return F.from_json(wrapped, f"objects array<struct<{layout}>>, closed boolean, corrupt string", _JSON_OPTIONS)
+def _sole_object(parsed: str) -> Column:
+    is_whole = f"{parsed}.corrupt IS NULL AND map_keys({parsed}.sealed) = array({_SEAL}, '/' || {_SEAL})"
+    return F.expr(f"IF({is_whole}, map_values({parsed}.sealed)[0], NULL)")
 
 
-def _sole_object(parsed: str) -> Column:
-    is_whole = f"{parsed}.closed AND {parsed}.corrupt IS NULL AND size({parsed}.objects) = 1"
-    return F.expr(f"IF({is_whole}, {parsed}.objects[0], NULL)")
+def _from_variant(value: Column, kind: str) -> Column:
+    held, converted = F.schema_of_variant(value), value.try_cast(kind)
+    if kind == "double":
+        return F.when(held.rlike("^(BIGINT|DECIMAL|DOUBLE)"), converted)
+    return F.when((held != "DOUBLE") | ~F.isnan(value.try_cast("double")), converted)
 
 
 def _field(name: str) -> Column:
     value = F.col(f"_object.{name}")
-    return (finite(value) if name in NUMBER_FIELDS else F.when(value != _BARE_NAN, value)).alias(name)
+    return (finite(value) if name in NUMBER_FIELDS else value).alias(name)
 
 
 def first_deliveries(records: DataFrame, **totals: Column) -> DataFrame:
