@@ -60,39 +60,34 @@ def unread(committed: Offsets) -> Column:
 def lag_table(log: DataFrame, group_offsets: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """How far each group is behind in each partition, from one scan of the log's offsets.
 
-    `groups` are listed even if they have no offsets.
+    Each record is counted once, in the stretch between two committed offsets where it lies, and only
+    those few counts meet the groups. `groups` are listed even if they have no offsets.
     """
-    names = group_offsets.agg(F.array_union(F.collect_set("consumer_group"), F.lit(list(groups)))).scalar()
-    positions = _partition_positions(log, group_offsets).withColumn("groups", names)
-    own = F.try_element_at("committed", F.col("consumer_group"))
-    return positions.withColumn("consumer_group", F.explode("groups")).select(
-        "consumer_group",
-        "log_partition",
-        "end_offset",
-        or_zero(own["offset"]).alias("committed_offset"),
-        (F.col("end_offset") - or_zero(own["offset"])).alias("offset_lag"),
-        F.coalesce(own["unread"], "records").alias("pending_records"),
-    )
-
-
-def _partition_positions(log: DataFrame, group_offsets: DataFrame) -> DataFrame:
-    """Per partition of either table: its end, its `records`, and a map of the groups that have `committed`."""
-    counted = (
-        log.join(group_offsets, "log_partition", "left")
-        .groupBy("log_partition", "consumer_group")
-        .agg(
-            F.expr("max(log_offset) + 1 AS end_offset"),
-            F.expr("count_if(log_offset >= 0) AS records"),
-            F.expr("count_if(log_offset >= committed_offset) AS unread"),
-        )
+    entry = F.struct("consumer_group", "committed_offset")
+    committed = group_offsets.groupBy("log_partition").agg(F.map_from_entries(F.collect_set(entry)).alias("committed"))
+    cuts = F.map_from_entries(F.collect_list(F.struct("log_partition", F.array_distinct(F.map_values("committed")))))
+    own_cuts = F.try_element_at(committed.agg(cuts).scalar(), F.col("log_partition"))
+    begins_at = or_zero(F.array_max(F.filter("cuts", lambda cut: cut <= F.col("log_offset")))).alias("begins_at")
+    stretches = (
+        log.withColumn("cuts", own_cuts)
+        .select("log_partition", "log_offset", begins_at)
+        .groupBy("log_partition", "begins_at")
+        .agg(F.count("*").alias("records"), F.max("log_offset").alias("last"))
+        .groupBy("log_partition")
+        .agg(F.collect_list(F.struct("begins_at", "records")).alias("stretches"), F.max("last").alias("last"))
     )
-    entry = F.struct("consumer_group", F.struct(F.col("committed_offset").alias("offset"), "unread"))
+    names = group_offsets.agg(F.array_union(F.collect_set("consumer_group"), F.lit(list(groups)))).scalar()
+    positions = stretches.join(committed, "log_partition", "full").withColumn("groups", names)
     return (
-        counted.join(group_offsets, ["log_partition", "consumer_group"], "full")
-        .groupBy("log_partition")
-        .agg(
-            or_zero(F.max("end_offset")).alias("end_offset"),
-            or_zero(F.max("records")).alias("records"),
-            F.map_from_entries(F.collect_list(F.when(F.isnotnull("consumer_group"), entry))).alias("committed"),
+        positions.withColumn("consumer_group", F.explode("groups"))
+        .withColumn("committed_offset", or_zero(F.try_element_at("committed", F.col("consumer_group"))))
+        .selectExpr(
+            "consumer_group",
+            "log_partition",
+            "coalesce(last + 1, 0) AS end_offset",
+            "committed_offset",
+            "end_offset - committed_offset AS offset_lag",
+            "coalesce(reduce(stretches, 0L, (n, it) -> n + if(it.begins_at < committed_offset, 0, it.records)), 0)"
+            " AS pending_records",
         )
     )
