@@ -1,5 +1,7 @@
 """Jobs read Parquet, CSV and databases alike, and say what is missing."""
 
+import csv
+import random
 from pathlib import Path
 
 import pytest
@@ -8,8 +10,9 @@ from tests import shop
 from tests.expected import assert_matches_statement, assert_same_rows
 from tillworks.errors import SourceError
 from tillworks.jobs import datasets, quality, reconciliation, revenue, services
+from tillworks.sources.database import Database
 from tillworks.sources.schemas import CUSTOMERS, ORDERS, SOURCE_FILES
-from tillworks.sources.tables import LINE_BREAKS_SETTING, read_orders, read_shop, read_table, scan_table
+from tillworks.sources.tables import read_orders, read_shop, read_table, scan_table
 
 
 def write_text(folder, **files):
@@ -40,13 +43,33 @@ def test_csv_titles_are_matched_and_rows_numbered_as_they_come(spark, tmp_path):
     )
 
 
-def test_a_csv_file_without_line_breaks_is_split_and_still_numbered_in_order(spark, tmp_path, settings):
-    source = write_text(tmp_path, customers=["Customer_ID,City", *(f"C{number},Town" for number in range(1, 200))])
-    settings({LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "300"})
+def test_csv_files_with_quoted_line_breaks_are_split_and_numbered_in_order(spark, tmp_path, settings):
+    rng, folder = random.Random(4), tmp_path / "customers.csv"
+    cities = ["".join(rng.choices('ab,"\n\r é', k=rng.choice([1, 2, 5, 9, 900]))) for _ in range(60)]
+    rows = [(f"C{number}", city) for number, city in enumerate(cities, 1)]
+    folder.mkdir()
+    for name, part, ending in (("a", rows[:25], "\n"), ("b", rows[25:], "\r\n")):
+        with open(folder / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator=ending).writerows([("Customer_ID", "City"), (), *part])
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+
+    assert spark.read.text(str(folder)).rdd.getNumPartitions() > 20
+    numbered = read_table(spark, str(tmp_path), CUSTOMERS).select("customer_id", "city", "file_row")
+    assert_same_rows(numbered.collect(), [(*row, number) for number, row in enumerate(rows, 1)])
+
 
-    assert scan_table(spark, source, CUSTOMERS).rdd.getNumPartitions() > 1
-    numbered = read_table(spark, source, CUSTOMERS).select("customer_id", "file_row")
-    assert_same_rows(numbered.collect(), [(f"C{number}", number) for number in range(1, 200)])
+def test_a_stray_quote_is_text_but_an_unclosed_field_is_refused(spark, tmp_path):
+    source = write_text(tmp_path, customers=["Customer_ID,City", 'C1,5" Town', "C2,Ville"], sales=["Order_ID", '"O1'])
+    assert_same_rows(read_table(spark, source, CUSTOMERS).select("city").collect(), [('5" Town',), ("Ville",)])
+    with pytest.raises(SourceError, match="never closed"):
+        read_orders(spark, source)
+
+
+def test_csv_files_of_one_table_must_share_their_header(spark, tmp_path):
+    Path(tmp_path, "customers.csv").mkdir()
+    write_text(tmp_path / "customers.csv", a=["Customer_ID,City", "C1,Town"], b=["City,Customer_ID", "Town,C2"])
+    with pytest.raises(Exception, match="share one header"):
+        read_table(spark, str(tmp_path), CUSTOMERS).collect()
 
 
 def test_a_table_folder_without_files_is_named(spark, tmp_path):
@@ -102,6 +125,10 @@ def database_url(spark, odd_shop):
         # Derby cannot store NaN.
         rows = read_table(spark, odd_shop, table).replace(float("nan"), None)
         rows.write.jdbc(f"{url};create=true", table.short_name)
+    # The last table, the orders, once more in a schema of its own. Derby cannot group by its default text type.
+    typed = {"createTableColumnTypes": "customer_id VARCHAR(20)"}
+    rows.where("customer_id IS NOT NULL").write.jdbc(url, "archive.sales", properties=typed)
+    rows.where("customer_id IS NULL").drop("customer_id").write.jdbc(url, "archive.sales", "append")
     return url
 
 
@@ -111,6 +138,21 @@ def test_the_service_rollup_reads_a_database_over_several_connections(spark, dat
     assert_matches_statement(rollup, "service_customer_revenue", odd_shop)
 
 
+def test_a_database_can_roll_up_its_own_sales(spark, database_url, odd_shop):
+    rollup = services.service_customer_revenue(spark, database_url, schema="archive", in_database=True)
+    assert_matches_statement(rollup, "service_customer_revenue", odd_shop)
+
+
+def test_schema_split_column_and_connections_are_the_callers_choice(spark, database_url):
+    orders = Database(spark, database_url, "archive", split_column="File_Row", connections=2).read(ORDERS)
+    assert orders.rdd.getNumPartitions() == 2 and orders.count() == len(shop.odd_tables()[ORDERS.name])
+    with pytest.raises(SourceError, match="no column absent"):
+        services.service_customer_revenue(spark, database_url, split_column="absent")
+
+    check = quality.database_count_check(spark, database_url, schema="archive").collect()
+    assert {row.table_name: row.row_count for row in check if row.row_count} == {ORDERS.name: orders.count()}
+
+
 def test_count_check_passes_on_the_expected_counts(spark, database_url):
     customers, products, orders = (len(shop.odd_tables()[table.name]) for table in SOURCE_FILES)
     check = quality.database_count_check(

@@ -13,7 +13,7 @@ from tillworks.sinks.batch_tables import KeyedTable
 from tillworks.sinks.files import Outputs, Versions
 from tillworks.sources.deliveries import read_order_lines
 from tillworks.sources.schemas import SOURCE_FILES, Table
-from tillworks.sources.tables import read_orders, read_shop, read_table, spread_orders
+from tillworks.sources.tables import read_orders, read_shop, read_table
 from tillworks.storage import materialize
 
 
@@ -29,7 +29,7 @@ def build_working_dataset(
     """
     out = Outputs(spark, output)
     orders, customers, products = read_shop(spark, source)
-    usable = working_dataset.usable_sales(spread_orders(orders, source), customers, products)
+    usable = working_dataset.usable_sales(orders, customers, products)
     write_table = partial(out.parquet, "working_dataset", usable)
     write_findings = (
         partial(out.parquet, "working_dataset_quarantine", working_dataset.rejected_sales(orders, customers, products)),

@@ -8,7 +8,7 @@ from tillworks.errors import SPARK_FAILURES, SourceError, first_line
 from tillworks.plans import profiling, quality, sketches
 from tillworks.session import run_together
 from tillworks.sinks.files import Outputs
-from tillworks.sources.database import without_credentials
+from tillworks.sources.database import Database, is_database, without_credentials
 from tillworks.sources.literals import literal_rows
 from tillworks.sources.schemas import CUSTOMERS, SOURCE_FILES, Table
 from tillworks.sources.tables import read_orders, read_shop, read_table, scan_table
@@ -65,15 +65,18 @@ def database_count_check(
     expected_customers: int = 40_000,
     expected_products: int = 2_000,
     expected_orders: int = 250_000,
+    schema: str | None = None,
 ) -> DataFrame:
     """Check that a database or folder holds the expected numbers of rows.
 
     The result is PASS, CHECK if a count differs, or FAIL if a table cannot be read. Writes
-    `count_check.json`, which also gives the error.
+    `count_check.json`, which also gives the error. A database counts the tables of `schema` itself.
     """
 
     def count(table: Table, expected: int) -> tuple:
         try:
+            if is_database(source):
+                return table.name, Database(spark, source, schema).count(table), expected, None
             return table.name, scan_table(spark, source, table).count(), expected, None
         except (SourceError, *SPARK_FAILURES) as error:
             return table.name, None, expected, without_credentials(first_line(error))

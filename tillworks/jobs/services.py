@@ -5,23 +5,38 @@ from pyspark.sql import functions as F
 
 from tillworks.plans import charges, rollups, services
 from tillworks.sinks.files import Outputs
+from tillworks.sources.conform import conform
+from tillworks.sources.database import Database, is_database
 from tillworks.sources.schemas import CHARGE_REQUESTS, CUSTOMERS, LISTING_REQUESTS, LOOKUP_REQUESTS, ORDERS
 from tillworks.sources.tables import read_orders, read_table, scan_table
 from tillworks.storage import materialize
 
 
 def service_customer_revenue(
-    spark: SparkSession, source: str, output: str | None = None, *, customer_id: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    customer_id: str | None = None,
+    schema: str | None = None,
+    in_database: bool = False,
+    split_column: str | None = None,
+    connections: int | None = None,
 ) -> DataFrame:
     """Roll up a database's or folder's sales as the service delivers them, with zeros for nulls.
 
     Writes `service_customer_revenue.csv`, ordered by customer. With `customer_id`, only that
-    customer's sales are read.
+    customer's sales are read. The other options are for a database: its sales lie in `schema`, and
+    are either rolled up `in_database` or fetched over `connections`, in ranges of `split_column`.
     """
-    orders = scan_table(spark, source, ORDERS)
-    if customer_id:
-        orders = orders.where(F.col("customer_id") == customer_id)
-    rollup = materialize(rollups.service_rollup(orders))
+    if not is_database(source):
+        rollup = rollups.service_rollup(scan_table(spark, source, ORDERS))
+    elif in_database:
+        rollup = Database(spark, source, schema).customer_rollup().fillna(0, rollups.MEASURES)
+    else:
+        stored = Database(spark, source, schema, split_column, connections).read(ORDERS)
+        rollup = rollups.service_rollup(conform(stored, ORDERS))
+    rollup = materialize(rollup.where(F.col("customer_id") == customer_id) if customer_id else rollup)
     Outputs(spark, output).csv("service_customer_revenue", rollup.orderBy("customer_id"))
     return rollup
 

@@ -1,8 +1,13 @@
 """The CSV dialect of the shop's files: a header, double quotes, and quotes doubled inside."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.errors import SourceError
+from tillworks.functions.numbers import or_zero
+from tillworks.operators.joins import lookup, measured
+
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -13,13 +18,78 @@ CSV_DIALECT = {
 
 # A null marker that no text holds keeps a quoted empty field ("") apart from a bare one (null).
 _READ_OPTIONS = {**CSV_DIALECT, "nullValue": "\uffff"}
+# A lone quote with text on both sides, as in `5" disk`, neither opens nor closes a field.
+_FIELD_QUOTE = r'''(?<![^,"])"|"(?![^,"\r])'''
 
 
-def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, line_breaks: bool = True
-) -> DataFrame:
-    """Read files that share one header. Without `schema`, every column is text; none is inferred.
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read files that share one header, one task for each. That suits files that Spark's tasks wrote.
 
-    If fields may hold `line_breaks`, each file is read by a single task.
+    Without `schema`, every column is text; none is inferred.
     """
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, multiLine=line_breaks, enforceSchema=False)
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, multiLine=True, enforceSchema=False)
+
+
+def read_large_csv(spark: SparkSession, path: str, row_number: str) -> DataFrame:
+    """Read files that share one header, in splits of any file, although quoted fields may hold line breaks.
+
+    A line begins a record if an even number of quotes came before it. A first, narrow pass counts the
+    quotes and records before each split. Every column is text, and `row_number` counts the records from
+    1 in the order of the files' names. Blank lines are skipped.
+    """
+    titles = read_csv(spark, path).columns
+    line = F.col("value")
+    odd = F.when(line.contains('"'), F.regexp_count(line, F.lit(_FIELD_QUOTE)) % 2).otherwise(0)
+    split = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    lines = spark.read.text(path, lineSep="\n").select(
+        line, split.alias("split"), F.monotonically_increasing_id().alias("place"), odd.alias("odd")
+    )
+    so_far = Window.partitionBy("split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("filled", ~line.isin("", "\r"))
+    lines = lines.withColumn("phase", (F.sum("odd").over(so_far) - F.col("odd")) % 2)
+
+    begins = F.col("phase") == F.col("first_phase")
+    number = F.col("records_before") + F.count_if(begins).over(so_far)
+    placed = lookup(lines, _split_starts(lines, path), "split").where(F.col("filled") | ~begins)
+    numbered = placed.select("*", number.alias("number"), (begins & (F.col("odd") == 0)).alias("is_whole"))
+    record = ["number", "header", "file_number"]
+    pieces = F.array_sort(F.collect_list(F.struct("split.start", "place", "value")))
+    joined = numbered.where("NOT is_whole").groupBy(*record).agg(F.array_join(pieces["value"], "\n"))
+    records = numbered.where("is_whole").select(*record, line).union(joined)
+
+    fields = _fields(len(titles))
+    other_header = F.raise_error(f"The files in {path} do not share one header.")
+    is_row = F.when(F.col("number") != F.col("header"), True).when(_spells(fields, titles), False).otherwise(other_header)
+    rows = records.where(is_row).select(fields.alias("fields"), F.col("number") - F.col("file_number"))
+    return rows.select("fields.*", rows[1]).toDF(*titles, row_number)
+
+
+def _split_starts(lines: DataFrame, path: str) -> DataFrame:
+    """Per split: whether it begins inside quotes, the records before it, and the numbers of its file and header."""
+    counts = lines.groupBy("split").agg(
+        F.sum("odd").alias("odd"), F.array(*(F.count_if(F.expr(f"filled AND phase = {n}")) for n in (0, 1))).alias("begun")
+    )
+    in_file, in_all = Window.partitionBy("split.file"), Window.orderBy("split")
+    records = F.get("begun", F.col("first_phase").cast("int"))
+    starts = measured(
+        counts.withColumn("first_phase", (F.sum("odd").over(in_file.orderBy("split")) - F.col("odd")) % 2)
+        .withColumn("records_before", or_zero(F.sum(records).over(in_all)) - records)
+        .withColumn("file_number", F.count_if(F.col("split.start") == 0).over(in_all))
+        .withColumn("header", F.min("records_before").over(in_file) + 1)
+        .withColumn("is_open", F.sum("odd").over(in_file) % 2 == 1)
+    )
+    if not starts.where("is_open").isEmpty():
+        raise SourceError(f"A quoted field in {path} is never closed.")
+    return starts.select("split", "first_phase", "records_before", "file_number", "header")
+
+
+def _fields(count: int) -> Column:
+    """The first `count` fields of the record in `value`, without the carriage return that may end it."""
+    record = F.expr("if(endswith(value, '\\r'), left(value, length(value) - 1), value)")
+    return F.from_csv(record, ", ".join(f"field_{n} string" for n in range(count)), _READ_OPTIONS)
+
+
+def _spells(fields: Column, titles: list[str]) -> Column:
+    """Whether a header has the `titles`. Spark adds a number to one that is blank or repeated."""
+    fits = (F.startswith(F.lit(title.lower()), F.lower(fields[f"field_{n}"])) for n, title in enumerate(titles))
+    return ~F.array_contains(F.array_compact(F.array(F.lit(True), *fits)), False)

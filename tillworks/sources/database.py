@@ -6,15 +6,16 @@ class path.
 
 import os
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.errors import SPARK_FAILURES, SourceError, first_line
 from tillworks.session import java_class
-from tillworks.sources.schemas import FILE_ROW, Table
+from tillworks.sources.schemas import FILE_ROW, ORDERS, Table, titles_for
 
 CREDENTIAL_VARIABLES = {"user": "TILLWORKS_DB_USER", "password": "TILLWORKS_DB_PASSWORD"}
-MAX_CONNECTIONS = 32
 _FETCH_ROWS = "10000"
 _CREDENTIALS_IN_URL = re.compile(r"[?&;:(,](user(name)?|password|pwd)=|//[^/]*@|:[^:/@]+/[^/@]+@", re.IGNORECASE)
 
@@ -34,36 +35,91 @@ def _credentials() -> dict[str, str]:
     return {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if os.environ.get(name)}
 
 
-def read_database_table(spark: SparkSession, url: str, table: Table) -> DataFrame:
-    """Read a table as stored, over several connections if it has a row number, date or integer to split by."""
-    if _CREDENTIALS_IN_URL.search(url):
-        raise SourceError(f"Give credentials in {' and '.join(CREDENTIAL_VARIABLES.values())}, not in the URL.")
-    properties = {**_credentials(), "fetchsize": _FETCH_ROWS}
-    name, whole = _open(spark, url, table, properties)
-    numbers = [title for title, kind in whole.dtypes if kind in ("int", "bigint")]
-    dates = [title for title, kind in whole.dtypes if kind == "date"]
-    splittable = [title for title in numbers if title.lower() == FILE_ROW] + dates + numbers
-    if not splittable:
-        return whole
-    # The database finds the bounds; Spark would fetch the whole column over one connection for them.
-    column = java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(url).quoteIdentifier(splittable[0])
-    bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) bounds"
-    lowest, highest = spark.read.jdbc(url, bounds, properties=properties).first()
-    if lowest is None:
-        return whole
-    return spark.read.options(
-        partitionColumn=splittable[0],
-        lowerBound=str(lowest),
-        upperBound=str(highest),
-        numPartitions=min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism),
-    ).jdbc(url, name, properties=properties)
-
-
-def _open(spark: SparkSession, url: str, table: Table, properties: dict[str, str]) -> tuple[str, DataFrame]:
-    reasons = []
-    for name in table.names:
-        try:
-            return name, spark.read.jdbc(url, name, properties=properties)
-        except SPARK_FAILURES as error:
-            reasons.append(first_line(error))
-    raise SourceError(without_credentials(f"Cannot read {table.name} from the database: {'; '.join(reasons)}"))
+@dataclass(frozen=True)
+class Database:
+    """The tables at a JDBC `url`, in `schema` or else in the user's default one.
+
+    A table is read over `connections`, by default one per core, in ranges of `split_column`. That is
+    by default its row number or first date. Without any such column, one connection reads all of it.
+    """
+
+    spark: SparkSession
+    url: str
+    schema: str | None = None
+    split_column: str | None = None
+    connections: int | None = None
+
+    def __post_init__(self) -> None:
+        if _CREDENTIALS_IN_URL.search(self.url):
+            raise SourceError(f"Give credentials in {' and '.join(CREDENTIAL_VARIABLES.values())}, not in the URL.")
+        if self.schema is not None and not re.fullmatch(r"\w+", self.schema):
+            raise SourceError("A schema's name consists of letters, digits and underscores.")
+
+    def read(self, table: Table) -> DataFrame:
+        """A table as stored."""
+        name, whole = self._open(table)
+        splittable = [title for title in whole.columns if title.lower() == (self.split_column or FILE_ROW).lower()]
+        if self.split_column and not splittable:
+            raise SourceError(f"{name} has no column {self.split_column} to split by.")
+        splittable += [title for title, kind in whole.dtypes if kind == "date"]
+        if not splittable:
+            return whole
+        # The database finds the bounds; Spark would fetch the whole column over one connection for them.
+        column = self._quoted(splittable[0])
+        lowest, highest = self._query(f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}").first()
+        if lowest is None:
+            return whole
+        return self.spark.read.options(
+            partitionColumn=splittable[0],
+            lowerBound=str(lowest),
+            upperBound=str(highest),
+            numPartitions=self.connections or self.spark.sparkContext.defaultParallelism,
+        ).jdbc(self.url, name, properties=_properties())
+
+    def count(self, table: Table) -> int:
+        """The number of a table's rows, as the database counts them."""
+        return int(self._query(f"SELECT COUNT(*) AS row_total FROM {self._open(table)[0]}").first()[0])
+
+    def customer_rollup(self) -> DataFrame:
+        """The five measures per customer, computed by the database, in its arithmetic, so that no sale is fetched."""
+        name, whole = self._open(ORDERS)
+        stored = {title.lower(): self._quoted(title) for title in whole.columns}
+
+        def column(wanted: str) -> str:
+            found = next((stored[title] for title in titles_for(wanted) if title in stored), None)
+            if found is None:
+                raise SourceError(f"{name} lacks the column {wanted}.")
+            return found
+
+        customer, amount, quantity, rating = map(column, ("customer_id", "total_amount", "quantity", "rating"))
+        measures = {
+            "customer_id": (customer, "string"),
+            "txn_count": ("COUNT(*)", "bigint"),
+            "revenue_total": (f"SUM({amount})", "double"),
+            "revenue_mean": (f"AVG({amount} * 1E0)", "double"),
+            "quantity_total": (f"SUM({quantity})", "bigint"),
+            "rating_mean": (f"AVG({rating} * 1E0)", "double"),
+        }
+        selected = ", ".join(f"{value} AS {title}" for title, (value, _) in measures.items())
+        rollup = self._query(f"SELECT {selected} FROM {name} GROUP BY {customer}").toDF(*measures)
+        return rollup.select(*(F.col(title).cast(kind) for title, (_, kind) in measures.items()))
+
+    def _quoted(self, title: str) -> str:
+        return java_class(self.spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(title)
+
+    def _query(self, statement: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=_properties())
+
+    def _open(self, table: Table) -> tuple[str, DataFrame]:
+        reasons = []
+        for name in table.names:
+            name = f"{self.schema}.{name}" if self.schema else name
+            try:
+                return name, self.spark.read.jdbc(self.url, name, properties=_properties())
+            except SPARK_FAILURES as error:
+                reasons.append(first_line(error))
+        raise SourceError(without_credentials(f"Cannot read {table.name} from the database: {'; '.join(reasons)}"))
+
+
+def _properties() -> dict[str, str]:
+    return {**_credentials(), "fetchsize": _FETCH_ROWS}

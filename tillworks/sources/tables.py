@@ -15,13 +15,10 @@ from tillworks import storage
 from tillworks.errors import SourceError, first_line
 from tillworks.session import run_together
 from tillworks.sources.conform import conform, has_file_rows, with_file_rows
-from tillworks.sources.csv_files import read_csv
-from tillworks.sources.database import is_database, read_database_table
+from tillworks.sources.csv_files import read_large_csv
+from tillworks.sources.database import Database, is_database
 from tillworks.sources.schemas import CUSTOMERS, FILE_ROW, ORDERS, PRODUCTS, Table
-from tillworks.sources.splits import spread
 
-# Set this to false if no field of the CSV sources holds a line break. Large files can then be split.
-LINE_BREAKS_SETTING = "spark.tillworks.csvLineBreaks"
 _FORMATS = ("parquet", "csv")
 
 
@@ -54,11 +51,12 @@ def locate(spark: SparkSession, source: str, table: Table, formats: Sequence[str
 
 def _open(spark: SparkSession, source: str, table: Table) -> DataFrame:
     if is_database(source):
-        return read_database_table(spark, source, table)
+        return Database(spark, source).read(table)
     path = locate(spark, source, table)
     try:
         if path.endswith(".csv"):
-            return read_csv(spark, path, line_breaks=spark.conf.get(LINE_BREAKS_SETTING, "true") == "true")
+            rows = read_large_csv(spark, path, "_row_number")
+            return rows if has_file_rows(rows) else rows.withColumnRenamed("_row_number", FILE_ROW)
         return spark.read.parquet(path)
     except AnalysisException as error:
         raise SourceError(f"Cannot read {table.name} from {path}: {first_line(error)}") from error
@@ -82,11 +80,6 @@ def read_orders(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, ORDERS)
 
 
-def spread_orders(orders: DataFrame, source: str) -> DataFrame:
-    """The `orders` read from a source, on all cores. A database is read that way already."""
-    return orders if is_database(source) else spread(orders, locate(orders.sparkSession, source, ORDERS), FILE_ROW)
-
-
 def read_shop(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Orders, customers and products. One error names all of them that cannot be read."""
 
