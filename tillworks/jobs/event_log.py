@@ -56,7 +56,7 @@ def append_new_sales(
     if log is None:
         known = EventLog.open(spark, source)
         log = EventLog.create(known.read(), out.folder, "parquet")
-    missing = producer.missing_events(read_orders(spark, source), known.read_to_parse(), partitions)
+    missing = producer.missing_events(read_orders(spark, source), known.read(), partitions)
     appended = log.append(producer.as_records(missing))
     return events.with_fields(appended, ["event_id", "order_id", "total_amount"]).drop("payload", "readable")
 
@@ -78,7 +78,7 @@ def parse_log_events(spark: SparkSession, source: str, output: str | None = None
 
     Writes `log_events.parquet` and `log_quarantine.parquet`. Returns a row for every record.
     """
-    out, log = Outputs(spark, output), EventLog.open(spark, source).read_to_parse()
+    out, log = Outputs(spark, output), EventLog.open(spark, source).read()
     typed, unreadable = run_together(
         spark,
         lambda: out.parquet("log_events", events.typed_records(log)),
@@ -90,7 +90,7 @@ def parse_log_events(spark: SparkSession, source: str, output: str | None = None
 def dedupe_log_events(spark: SparkSession, source: str) -> DataFrame:
     """List each sale event of the log once, by the delivery that counts, without running a stream."""
     fields = ["event_time", "order_id", "customer_id", "product_id", *events.NUMBER_FIELDS]
-    return events.sale_events(EventLog.open(spark, source).read_to_parse(), fields)
+    return events.sale_events(EventLog.open(spark, source).read(), fields)
 
 
 def read_log_from_offsets(spark: SparkSession, source: str, *, group: str = "backfill") -> DataFrame:
@@ -111,7 +111,7 @@ def replay_from_cutoff(
 
     Writes the start time and the counts as `partial_replay_report.json`.
     """
-    log = EventLog.open(spark, source).read_to_parse()
+    log = EventLog.open(spark, source).read()
     history = materialize(events.timed(events.sale_events(log, ["customer_id", "event_time", "total_amount"])))
     marked = replay.with_start(history, start_time, skipped_share)
     Outputs(spark, output).report("partial_replay_report", replay.summary(marked))
@@ -136,14 +136,14 @@ def approx_hot_keys(spark: SparkSession, source: str, *, share: float = 0.01) ->
 
 def log_integrity_check(spark: SparkSession, source: str, *, partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Check the log's promises: stable routing, unbroken offsets, and readable events with ids."""
-    return log_health.integrity(EventLog.open(spark, source).read_to_parse(), partitions)
+    return log_health.integrity(EventLog.open(spark, source).read(), partitions)
 
 
 def redelivered_events(spark: SparkSession, source: str) -> DataFrame:
     """List the events that reached the log more than once, and whether their copies differ."""
-    return log_health.redeliveries(EventLog.open(spark, source).read_to_parse())
+    return log_health.redeliveries(EventLog.open(spark, source).read())
 
 
 def late_event_report(spark: SparkSession, source: str) -> DataFrame:
     """Measure how far the log departs from time order, to choose how long streams wait for late events."""
-    return log_health.lateness(EventLog.open(spark, source).read_to_parse())
+    return log_health.lateness(EventLog.open(spark, source).read())

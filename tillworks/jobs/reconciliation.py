@@ -46,7 +46,7 @@ def export_differences(spark: SparkSession, source: str) -> DataFrame:
 
 def order_log_differences(spark: SparkSession, source: str) -> DataFrame:
     """Find the orders that only the sales file or only the log has, or whose amounts differ."""
-    return reconciliation.order_differences(read_orders(spark, source), EventLog.open(spark, source).read_to_parse())
+    return reconciliation.order_differences(read_orders(spark, source), EventLog.open(spark, source).read())
 
 
 def reconcile_batch_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def reconcile_batch_stream(spark: SparkSession, source: str, output: str | None
 
     Writes `batch_stream_reconciliation.json`.
     """
-    logged = events.sale_events(EventLog.open(spark, source).read_to_parse(), events.ROLLUP_FIELDS)
+    logged = events.sale_events(EventLog.open(spark, source).read(), events.ROLLUP_FIELDS)
     stream = logged.groupBy("customer_id").agg(*events.rollup_sums())
     report = reconciliation.batch_against_stream(reconciliation.batch_sums(*read_shop(spark, source)), stream)
     return Outputs(spark, output).report("batch_stream_reconciliation", report)

@@ -14,8 +14,6 @@ from tillworks.sources.schemas import PRODUCTS
 from tillworks.sources.tables import read_orders, read_shop, read_table
 from tillworks.storage import materialize
 
-_MOST_CUSTOMERS_PER_PARTITION = 5_000_000
-
 
 def customer_revenue(spark: SparkSession, source: str, output: str | None = None, *, partitions: int = 4) -> DataFrame:
     """Roll the sales of known customers and products up per customer, validate that, and store it.
@@ -23,7 +21,7 @@ def customer_revenue(spark: SparkSession, source: str, output: str | None = None
     The rollup is compared with one computed separately in plain SQL; `validation_report.json` has
     the outcome and the row counts around the joins. Only a rollup that passes is written, ordered
     by customer, as `customer_revenue.parquet` and `batch_customer_revenue.csv`. It is cut into
-    `partitions` ranges of customers, or more if those would be too large for a task.
+    `partitions` ranges of customers.
     """
     out, shop = Outputs(spark, output), read_shop(spark, source)
     rollup, accounts = run_together(
@@ -36,8 +34,7 @@ def customer_revenue(spark: SparkSession, source: str, output: str | None = None
     (report,) = out.report("validation_report", validation.withColumn("joins", joins)).collect()
     if report.result != "PASS":
         raise ValidationError(f"The rollup differs from its baseline: {report.asDict(recursive=True)}")
-    ranges = max(partitions, -(-report.batch_groups // _MOST_CUSTOMERS_PER_PARTITION))
-    ordered = rollup.repartitionByRange(ranges, "customer_id").sortWithinPartitions("customer_id")
+    ordered = rollup.repartitionByRange(partitions, "customer_id").sortWithinPartitions("customer_id")
     stored, _ = run_together(
         spark, lambda: out.parquet("customer_revenue", ordered), lambda: out.csv("batch_customer_revenue", ordered)
     )

@@ -5,19 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import nan_to_null, without_nans
+from tillworks.functions.numbers import nan_to_null, or_zero, without_nans
 from tillworks.functions.text import label
 from tillworks.plans.sales import customer_orders
 from tillworks.sources.schemas import Table
 
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+# A quantile's rank is off by less than 0.1%.
+_QUANTILE_SKETCH_SIZE = 4_096
 # A key's count is off by at most about 3.5 / this of all records.
 _KEYS_TRACKED = 4_096
-# Every scan task sends its sketches to one merging task, so a huge input is scanned by fewer, longer tasks.
-_MOST_SCAN_TASKS = 16_384
+# Sketches are merged in two levels, so that no task receives one from every task of the scan.
+_MERGE_GROUPS = 1_024
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def _distinct_sketch(name: str) -> Column:
@@ -29,8 +33,13 @@ def hot_keys(log: DataFrame, share: float) -> DataFrame:
     """The keys with at least `share` of the records. None with under half that share is listed."""
     most_keys = int(2 / share)
     tracked = max(_KEYS_TRACKED, 10 * most_keys)
-    sketch = log.coalesce(_MOST_SCAN_TASKS).selectExpr(
-        f"approx_top_k(msg_key, {most_keys}, {tracked}) AS top", "count(*) AS total_records"
+    groups = log.groupBy(_merge_group()).agg(
+        F.expr(f"approx_top_k_accumulate(msg_key, {tracked}) AS sketch"), F.count("*").alias("records")
+    )
+    # Grouping by a constant gives no row for an empty log, where there is no sketch to merge.
+    sketch = groups.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_keys}) AS top"),
+        F.sum("records").alias("total_records"),
     )
     estimates = sketch.select(F.inline("top").alias("msg_key", "estimated_records"), "total_records")
     return estimates.where(F.col("estimated_records") >= F.col("total_records") * (0.75 * share))
@@ -38,15 +47,17 @@ def hot_keys(log: DataFrame, share: float) -> DataFrame:
 
 def column_cardinality(df: DataFrame, table: Table) -> DataFrame:
     """Each column's exact number of values and estimated number of distinct ones."""
+    parts = (F.struct(F.count(name).alias("rows"), _distinct_sketch(name).alias("sketch")) for name in table.columns)
+    groups = without_nans(df).groupBy(_merge_group()).agg(*(part.alias(name) for part, name in zip(parts, table.columns)))
     estimates = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("filled_rows"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("estimated_distinct"),
+            or_zero(F.sum(f"{name}.rows")).alias("filled_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")).alias("estimated_distinct"),
         )
         for name in table.columns
     )
-    summary = without_nans(df).coalesce(_MOST_SCAN_TASKS).agg(F.array(*estimates).alias("columns"))
+    summary = groups.agg(F.array(*estimates).alias("columns"))
     return summary.select(F.lit(table.name).alias("table_name"), F.inline("columns"))
 
 
@@ -54,8 +65,7 @@ def active_customers(orders: DataFrame) -> DataFrame:
     """Distinct buyers per month and state. Totals (null) merge the cells' sketches."""
     cells = (
         customer_orders(orders)
-        .coalesce(_MOST_SCAN_TASKS)
-        .groupBy("order_month", label("state").alias("state"))
+        .groupBy("order_month", label("state").alias("state"), _merge_group())
         .agg(F.count("*").alias("order_count"), _distinct_sketch("customer_id").alias("buyers"))
     )
     return cells.cube("order_month", "state").agg(
@@ -67,12 +77,14 @@ def active_customers(orders: DataFrame) -> DataFrame:
 def amount_quantiles(orders: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Order amount percentiles per payment mechanism and over all of them (null)."""
     amounts = orders.select(label("payment_mode").alias("mechanism"), nan_to_null("total_amount").alias("amount"))
-    quantiles = F.percentile_approx("amount", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
+    parts = amounts.where("amount IS NOT NULL").groupBy("mechanism", _merge_group())
+    sketch = F.kll_sketch_agg_double("amount", _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit([percentile / 100 for percentile in percentiles]))
     groups = (
-        amounts.where("amount IS NOT NULL")
-        .coalesce(_MOST_SCAN_TASKS)
+        parts.agg(F.count("*").alias("amounts"), sketch.alias("sketch"))
         .rollup("mechanism")
-        .agg(F.count("*").alias("amount_count"), quantiles.alias("quantiles"))
+        .agg(F.sum("amounts").alias("amount_count"), quantiles.alias("quantiles"))
     )
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "quantiles")
     return groups.select("*", F.explode(by_percentile).alias("percentile", "estimated_amount")).select(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillworks import storage
 from tillworks.errors import JobError
-from tillworks.sources import splits
 from tillworks.sources.file_stream import FileStream, stream_files
 from tillworks.sources.schemas import SALE_LOG
 from tillworks.sources.tables import locate
@@ -90,18 +89,11 @@ class EventLog:
     def read(self) -> DataFrame:
         return self._as_records(self._scan())
 
-    def read_to_parse(self) -> DataFrame:
-        return self.spread(self.read())
-
     def stream(self, files_per_batch: int | None = None) -> FileStream:
         schema = _STORED_SCHEMAS[self.file_format]
         stored = stream_files(self.spark, self.path, self.file_format, schema, files_per_batch)
         return FileStream(self._as_records(stored.rows), stored.tasks)
 
-    def spread(self, records: DataFrame) -> DataFrame:
-        """This log's `records` on all cores, as they should be before their payloads are parsed."""
-        return splits.spread(records, self.path, "log_offset")
-
     def _scan(self) -> DataFrame:
         return self.spark.read.format(self.file_format).schema(_STORED_SCHEMAS[self.file_format]).load(self.path)
 

@@ -135,7 +135,7 @@ class EventConsumer(ABC):
 
     def consume(self, records: FileStream, alongside: DataFrame | None, handle: Callable[[EventBatch], None]) -> None:
         """Give `handle` every batch of the log's streamed `records` that it has not had."""
-        deliveries = new_deliveries(self.log.spread(records.rows), self.fields, self.wanted())
+        deliveries = new_deliveries(records.rows, self.fields, self.wanted())
 
         def handle_deliveries(rows: DataFrame, batch_id: int, others: DataFrame | None = None) -> None:
             self._deliveries.write(rows, batch_id)

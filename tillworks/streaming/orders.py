@@ -19,7 +19,7 @@ def keep_current_orders(log: EventLog, folder: str, files_per_batch: int | None
     reaches the table.
     """
     stream = log.stream(files_per_batch)
-    records = with_fields(log.spread(stream.rows), ["order_id", *_ORDER_FIELDS])
+    records = with_fields(stream.rows, ["order_id", *_ORDER_FIELDS])
     deliveries = records.where("order_id IS NOT NULL").select("order_id", *POSITION, *_ORDER_FIELDS)
     newest = last_per_key(deliveries, ["order_id"], ["log_offset", "log_partition"], deliveries=F.count("*"))
     folder = log.within(folder)

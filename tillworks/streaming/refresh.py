@@ -29,7 +29,7 @@ class StoredRollup:
 
     def build(self, committed: Offsets) -> None:
         """Store the first version: the rollup of the records below `committed`."""
-        events = sale_events(self.log.read_to_parse().where(~unread(committed)), ROLLUP_FIELDS)
+        events = sale_events(self.log.read().where(~unread(committed)), ROLLUP_FIELDS)
         self._commit(events.withColumn("weight", F.lit(1)), committed, earlier=None)
 
     def refresh(self) -> DataFrame:
@@ -37,7 +37,7 @@ class StoredRollup:
         committed = group_start(self.versions.latest("offsets"), self.group)
         backlog = self.log.read().where(unread(committed))
         reached = {**committed, **dict(end_offsets(backlog).collect())}
-        arrived = materialize(sale_events(self.log.spread(backlog), ROLLUP_FIELDS))
+        arrived = materialize(sale_events(backlog, ROLLUP_FIELDS))
         changes = _changes(arrived, self.versions.accumulated("events").select(*arrived.columns))
         self._commit(changes, reached, earlier=self.versions.latest("sums"))
         change = F.expr("CASE new_events WHEN 0 THEN 'unchanged' WHEN event_count THEN 'inserted' ELSE 'updated' END")
