@@ -19,7 +19,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _settings_lock = threading.RLock()
+_cleanup_lock = threading.Lock()
+# Per session, what the setting was when each open `without_shuffle_leftovers` block began.
+_cleanup_before: dict[SparkSession, list[str]] = {}
 
 
 def build_session(
@@ -58,6 +63,24 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                     spark.conf.set(name, value)
 
 
+@contextmanager
+def without_shuffle_leftovers(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection.
+
+    Blocks of several threads may overlap; the last one to end gives the caller's setting back.
+    """
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark].pop())
+            if not _cleanup_before[spark]:
+                del _cleanup_before[spark]
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at the same time, so that one fills the cores that another leaves idle.
 

@@ -11,7 +11,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.errors import JobError
-from tillworks.session import java_class
+from tillworks.session import java_class, without_shuffle_leftovers
 
 _RUN_FOLDER = f"tillworks-{uuid.uuid4().hex}"
 _made_in_this_run: set[str] = set()
@@ -112,7 +112,8 @@ def release_scratch(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a scratch table and read it back, which cuts its lineage."""
+    """Compute `df` once into a scratch table and read it back, which cuts its lineage and frees its shuffles."""
     path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    with without_shuffle_leftovers(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
