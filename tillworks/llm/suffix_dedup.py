@@ -18,7 +18,7 @@ again with longer anchors until they spread out. No step loses a repeat.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +31,7 @@ from tillworks.llm import arrays, bwt
 from tillworks.llm.arrays import Texts
 from tillworks.llm.expressions import doc_id, whole_text
 from tillworks.llm.shards import SHARD_BYTES, Keys, Shards
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import having_key, lacking_key, measured
 from tillworks.session import task_count
 from tillworks.storage import materialize
 
@@ -74,31 +74,32 @@ def remove_repeated_bytes(
     counted = shards.count(partial(_anchor_keys, length, width), bytes_per_key=width, minimum=2)
     shared_anchors = materialize(counted.select("shard", "keys"))
     pieces = shards.combine(shared_anchors, partial(_shared_pieces, length, width), _PIECES)
-    originals = _originals(pieces, length, width, crowd)
-    repeats = _repeats_among(originals.where("variants > 1"), length)
-    windows = (F.length("piece") - length + 1).alias("windows")
-    notes = [shared_anchors, originals.select("shard", "start", windows, F.lit(False).alias("repeats")), repeats]
-    all_notes = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), notes)
-    return shards.combine(all_notes, partial(_remove, length, width), _RESULT)
+    notes = shared_anchors.unionByName(_judged(pieces, length, width, crowd), allowMissingColumns=True)
+    return shards.combine(notes, partial(_remove, length, width), _RESULT)
 
 
-def _originals(pieces: DataFrame, length: int, width: int, crowd: int) -> DataFrame:
-    """Each different piece at its earliest place, with the number of `variants` that share its anchor."""
+def _judged(pieces: DataFrame, length: int, width: int, crowd: int) -> DataFrame:
+    """Runs of windows: each different piece at its earliest place, and the `repeats` within those."""
     earliest = pieces.groupBy("anchor", "piece").agg(F.min(F.struct(*_PLACE)).alias("place"))
     distinct = materialize(earliest.select("anchor", "piece", "place.*"))
-    variants = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1"))
-    originals = lookup(distinct, variants, "anchor").fillna({"variants": 1})
-    crowded = F.col("variants") > crowd
-    if width == length or variants.where(crowded).isEmpty():
-        return originals
+    contested = materialize(distinct.groupBy("anchor").count().where("count > 1"))
+    is_crowded = (F.col("count") > crowd) & F.lit(width < length)
+    crowded, roomy = measured(contested.where(is_crowded)), contested.where(~is_crowded)
+
+    run = [(F.length("piece") - length + 1).alias("windows"), F.lit(False).alias("repeats")]
+    originals = lacking_key(distinct, crowded, "anchor").select("shard", "start", *run)
+    merged_pieces = roomy.agg(F.sum("count")).first()[0] or 0
+    judged = originals.union(_repeats_among(having_key(distinct, roomy, "anchor"), merged_pieces, length))
+    if crowded.isEmpty():
+        return judged
     wider = length - (length - width) // 5
-    finer = originals.where(crowded).mapInArrow(partial(_cut_again, length, wider), _PIECES)
-    return originals.where(~crowded).unionByName(_originals(finer, length, wider, crowd))
+    finer = having_key(distinct, crowded, "anchor").mapInArrow(partial(_cut_again, length, wider), _PIECES)
+    return judged.union(_judged(finer, length, wider, crowd))
 
 
-def _repeats_among(pieces: DataFrame, length: int) -> DataFrame:
-    """The runs of windows of `pieces` that equal a window at an earlier place."""
-    sections = task_count(pieces.sparkSession, pieces.count(), _PIECES_PER_SECTION)
+def _repeats_among(pieces: DataFrame, count: int, length: int) -> DataFrame:
+    """The runs of windows, in `count` different `pieces`, that equal a window at an earlier place."""
+    sections = task_count(pieces.sparkSession, count, _PIECES_PER_SECTION)
     dealt = pieces.select(
         F.pmod(F.xxhash64("anchor"), F.lit(sections)).alias("section"),
         F.pmod(F.xxhash64(*_PLACE), F.lit(_SHARDS_PER_SECTION)).alias("part"),
@@ -109,7 +110,7 @@ def _repeats_among(pieces: DataFrame, length: int) -> DataFrame:
     runs = transforms.groupBy("section").applyInArrow(
         lambda section: _merge(section, length), "shard long, start long, windows long"
     )
-    return runs.withColumn("repeats", F.lit(True))
+    return materialize(runs).withColumn("repeats", F.lit(True))
 
 
 def _transform(pieces: pa.Table) -> pa.Table:
