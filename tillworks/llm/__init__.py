@@ -3,3 +3,10 @@
 The rest of the library does not depend on this package. Documents are DataFrames with a `doc_id`
 and a `text`; `tillworks.llm.jobs` applies each operator to the tables of a source folder.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that tasks run travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

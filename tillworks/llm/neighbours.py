@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
 from tillworks.llm.projection_forest import Forest
+from tillworks.llm.sharing import broadcast_model
 from tillworks.operators.joins import lookup, measured
 from tillworks.storage import materialize
 
@@ -69,7 +70,7 @@ class NeighbourIndex:
         sample = np.unique(_units(drawn["vector"], dimension), axis=0)
         forest = Forest.fit(sample, trees, leaf_size, seed)
         trials = np.random.default_rng(seed).permutation(len(sample))[:_TRIAL_QUERIES]
-        shared = spark.sparkContext.broadcast(forest)
+        shared = broadcast_model(spark, forest)
         filed = materialize(vectors.mapInArrow(partial(_file, shared), _FILED))
         return cls(shared, forest.probes_for(sample, trials, k, recall), filed)
 
@@ -81,7 +82,7 @@ class NeighbourIndex:
         """
         asked = _one_per_id(_usable(queries), self.forest.value.dimension)
         asked = materialize(asked.mapInArrow(partial(_probe, self.forest, self.probes), _FILED))
-        vectors, asked = (side.select("id", "vector", F.explode("leaves").alias("leaf")) for side in (self.vectors, asked))
+        vectors, asked = (side.withColumn("leaf", F.explode("leaves")) for side in (self.vectors, asked))
         blocks = F.ceil(F.count("*") / block_rows)
         grid = vectors.groupBy("leaf").agg(blocks.alias("vector_blocks"))
         grid = measured(grid.join(asked.groupBy("leaf").agg(blocks.alias("query_blocks")), "leaf"))
@@ -146,8 +147,9 @@ def _file(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _probe(shared: Broadcast, probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     forest = shared.value
     for batch in batches:
-        visited = (np.fromiter(islice(forest.search(unit), probes), np.int32) for unit in _units(batch["vector"], forest.dimension))
-        yield _with_leaves(batch, np.stack(list(visited)))
+        units = _units(batch["vector"], forest.dimension)
+        visited = [np.fromiter(islice(forest.search(unit), probes), np.int32) for unit in units]
+        yield _with_leaves(batch, np.stack(visited))
 
 
 def _rerank(block: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
