@@ -36,7 +36,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, source: str)
 def secret_scan(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep all rows, redact their secrets, and count the characters of the redacted texts anew."""
     redacted = secret_scanner(docs, source).redact(docs)
-    return redacted.withColumn("n_chars", F.when(F.contains("text", F.lit(MARK)), F.length("text")).otherwise(F.col("n_chars")))
+    n_chars = F.when(F.col("text").contains(MARK), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -74,6 +74,6 @@ def test_the_samples_planted_items_are_found(spark, small_shop):
     def plain(rows):
         return [(row[0], " ".join(re.findall(r"\w+", row[1].lower()))) for row in rows]
 
-    items = plain(corpus.sample_rows(small_shop, "benchmark"))
-    planted = {(doc, item) for doc, text in plain(corpus.sample_rows(small_shop)) for item, words in items if words in text}
+    docs, items = (plain(corpus.sample_rows(small_shop, name)) for name in ("documents", "benchmark"))
+    planted = {(doc, item) for doc, text in docs for item, words in items if words in text}
     assert planted and {row[:2] for row in jobs.benchmark_leaks(spark, small_shop).collect()} == planted

@@ -66,7 +66,8 @@ def test_the_model_beats_unigrams_on_the_samples_held_out_texts(spark, samples):
 def test_word_order_is_learned_alike_in_one_task_or_many(spark, tmp_path, monkeypatch):
     rng, cycle = random.Random(0), [f"w{number}" for number in range(50)] * 3
     rows = [(n, " ".join(cycle[start : start + 100])) for n, start in enumerate(rng.choices(range(50), k=300))]
-    docs = corpus.table(spark, tmp_path, [*rows, (-1, " ".join(cycle[:50])), (-2, " ".join(rng.sample(cycle[:50], 50)))])
+    rows += [(-1, " ".join(cycle[:50])), (-2, " ".join(rng.sample(cycle[:50], 50)))]
+    docs = corpus.table(spark, tmp_path, rows)
 
     def held_out(**options):
         return sorted(score_documents(docs, F.col("doc_id") >= 0, steps=3, **options).where("NOT training").collect())
@@ -77,7 +78,8 @@ def test_word_order_is_learned_alike_in_one_task_or_many(spark, tmp_path, monkey
 
     monkeypatch.setattr(language_model, "_TOKENS_PER_TASK", 3_000)
     monkeypatch.setattr(language_model, "_TALLIES_PER_TASK", 2)
-    assert [row.score for row in held_out(shard_bytes=9_000)] == pytest.approx([shuffled.score, ordered.score], rel=1e-4)
+    in_many_tasks = [row.score for row in held_out(shard_bytes=9_000)]
+    assert in_many_tasks == pytest.approx([shuffled.score, ordered.score], rel=1e-4)
 
 
 def test_without_training_rows_all_words_are_unknown(spark, tmp_path):

@@ -32,7 +32,8 @@ def test_counts_invert_the_poisson_distribution_at_any_rate(spark, tmp_path):
     mixed = mix_sources(docs, literal_rows(spark, rates.items(), "source string, rate double"), seed=7).collect()
 
     draws = docs.select("doc_id", "source", F.xxhash64(F.lit(7), "doc_id", "text")).collect()
-    counts = {n: poisson_quantile(rates[source], draw % 2**64 / 2**64) for n, source, draw in draws if rates.get(source)}
+    uniforms = [(n, rates[source], draw % 2**64 / 2**64) for n, source, draw in draws if rates.get(source)]
+    counts = {n: poisson_quantile(rate, uniform) for n, rate, uniform in uniforms}
     assert sorted((row.doc_id, row.copy) for row in mixed) == sorted((n, c) for n in counts for c in range(counts[n]))
 
 

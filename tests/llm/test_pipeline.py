@@ -10,7 +10,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     item = corpus.prose("item", 30)
     texts = {n: corpus.prose(n, 80) for n in range(40)}
     # The password is made up for the test.
-    texts |= {100: None, 101: "1234 ...", 102: texts[3], 103: f"{texts[4][:90]} {item}", 104: f"{texts[5][:99]} password=9f3b7c01d2e4a6"}
+    texts[104] = f"{texts[5][:99]} password=9f3b7c01d2e4a6"
+    texts |= {100: None, 101: "1234 ...", 102: texts[3], 103: f"{texts[4][:90]} {item}"}
     texts[None] = corpus.prose("long", 20_000)
     rows = [(n, text, "north", None if n == 7 else "web", len(text or "")) for n, text in texts.items()]
     source = corpus.write(tmp_path, "benchmark", [(0, item)])

@@ -95,7 +95,8 @@ def _telling_seeds(items: DataFrame, min_match: int, threshold: float) -> DataFr
 
     def telling(spreads: Column) -> Column:
         def level(word: Column) -> Column:
-            return F.array_max(F.slice(spreads, F.greatest(word - min_match + 1, F.lit(1)), F.least(word, F.lit(min_match))))
+            first_seed = F.greatest(word - min_match + 1, F.lit(1))
+            return F.array_max(F.slice(spreads, first_seed, word - first_seed + 1))
 
         words = F.size(spreads) + min_match - 1
         levels = F.sort_array(F.transform(F.sequence(F.lit(1), words), level), asc=False)
@@ -120,7 +121,8 @@ def _items(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for items in (batch[part] for batch in batches for part in arrays.slices(batch["text"], _BYTES_AT_ONCE)):
         words, offsets = _hashed_words(items["text"])
         seeds = _seed_lists(arrays.rolling_hashes(words, min_match), arrays.window_starts(offsets, min_match), offsets)
-        yield pa.record_batch({"item_id": items["item_id"], "item_words": arrays.binary_array(words, offsets), "seeds": seeds})
+        packed = arrays.binary_array(words, offsets)
+        yield pa.record_batch({"item_id": items["item_id"], "item_words": packed, "seeds": seeds})
 
 
 def _excerpts(min_match: int, bitmap: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,5 +155,6 @@ def _tile(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             tiles = greedy_tiles(item, doc, min_match)
             coverages.append(sum(tile.length for tile in tiles) / len(item))
             tile_lists.append([tile._replace(doc_word=int(positions[tile.doc_word])) for tile in tiles])
-        found = pairs.select(["doc_id", "text_hash", "item_id"]).append_column("coverage", pa.array(coverages, pa.float64()))
+        found = pairs.select(["doc_id", "text_hash", "item_id"])
+        found = found.append_column("coverage", pa.array(coverages, pa.float64()))
         yield found.append_column("tiles", pa.array(tile_lists, _TILES))

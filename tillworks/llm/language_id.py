@@ -57,7 +57,7 @@ class LanguageIdentifier:
         cuts = drawn.select("lang", F.explode(cut).alias("text")).where(_has_letter()).distinct()
         sample = _first(cuts, F.xxhash64("text"), passages)
         built = sample.groupBy("lang").applyInArrow(_build, "lang string, length long, edges binary").collect()
-        references = [(lang, length, np.frombuffer(edges, np.int32).reshape(-1, 3)) for lang, length, edges in sorted(built)]
+        references = [(row.lang, row.length, np.frombuffer(row.edges, np.int32)) for row in sorted(built)]
         return cls(labelled.sparkSession.sparkContext.broadcast(references))
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -99,7 +99,8 @@ def _has_letter() -> Column:
 
 def _first(rows: DataFrame, order: Column, count: int) -> DataFrame:
     """Each language's first rows. Spark keeps only that many per task before it shuffles them."""
-    return rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(order))).where(f"rank <= {count}")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _normalised(column: pa.Array | pa.ChunkedArray) -> Texts:
@@ -114,7 +115,8 @@ def _normalised(column: pa.Array | pa.ChunkedArray) -> Texts:
 
 def _build(sample: pa.Table) -> pa.Table:
     reference = _normalised(sample.sort_by("rank")["text"]).data.tobytes()
-    return pa.table({"lang": sample["lang"][:1], "length": [len(reference)], "edges": [build_edges(reference).tobytes()]})
+    edges = build_edges(reference).tobytes()
+    return pa.table({"lang": sample["lang"][:1], "length": [len(reference)], "edges": [edges]})
 
 
 def _lanes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +135,7 @@ def _predict(references: list[tuple[str, int, np.ndarray]], texts: pa.Array) ->
     bits = np.zeros((max(len(references), 1), len(texts)))
     for number, (_, length, edges) in enumerate(references):
         # One dense table at a time keeps a task's memory the same for any number of languages.
-        counter = PhraseCounter(edges)
+        counter = PhraseCounter(edges.reshape(-1, 3))
         phrases = np.concatenate([np.add.reduceat(counter.count(lanes), firsts) for lanes, firsts, _ in parts])
         # A phrase names a place in the reference or a byte. The end of the text cuts the last one short.
         bits[number] = (phrases - 1) * np.log2(length + 256)

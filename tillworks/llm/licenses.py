@@ -40,7 +40,8 @@ def scan_licenses(
     match = F.struct("first_word", "last_word", "label", "template", "score")
     found = spans.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     rows = votes.select("row", "doc_id", "n_words").distinct()
-    return rows.join(found, "row", "left").select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
+    matches = F.coalesce("matches", F.array()).alias("matches")
+    return rows.join(found, "row", "left").select("doc_id", "n_words", matches)
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], gram: int) -> DataFrame:

@@ -89,7 +89,9 @@ class SecretScanner:
         """Train with the corpus's own dictionary, on the starter findings and any `reviewed` ones."""
         dictionary = common_words(docs)
         findings = starter_findings(docs.sparkSession, dictionary)
-        return cls.train(findings if reviewed is None else findings.union(reviewed.select(findings.columns)), dictionary)
+        if reviewed is not None:
+            findings = findings.union(reviewed.select(findings.columns))
+        return cls.train(findings, dictionary)
 
     def find(self, docs: DataFrame, path: str = "source") -> DataFrame:
         """One row per secret: `doc_id`, its `start` (in characters, from 0), `length` and `score`.
@@ -111,21 +113,24 @@ class SecretScanner:
         )
         end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("document").orderBy("number"))
         placed = sized.distinct().withColumn("start", end - F.col("length"))
-        return placed.where(F.col("score") >= self.threshold).select("document.doc_id", "start", "length", "score", "sha256")
+        secrets = placed.where(F.col("score") >= self.threshold)
+        return secrets.select("document.doc_id", "start", "length", "score", "sha256")
 
     def redact(self, docs: DataFrame, path: str = "source") -> DataFrame:
         """All rows and columns of `docs`, with `MARK` in place of each secret in `text`. Null stays null."""
-        pieces = F.transform(
-            self._judged(),
-            lambda part: F.concat_ws("", part.gap, F.when(part.score >= self.threshold, MARK).otherwise(part.candidate)),
-        )
+
+        def piece(part: Column) -> Column:
+            return F.concat_ws("", part.gap, F.when(part.score >= self.threshold, MARK).otherwise(part.candidate))
+
+        pieces = F.transform(self._judged(), piece)
         text = F.when(F.col("row.text").isNotNull(), F.array_join(pieces, "")).alias("text")
         columns = [text if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]
         return with_row(docs, _parts(path)).select(columns)
 
     def _judged(self) -> Column:
         score = f"if(finding.candidate IS NULL, NULL, {self.score_sql})"
-        return F.expr(f"transform(parts, finding -> struct(finding.gap AS gap, finding.candidate AS candidate, {score} AS score))")
+        judged = f"struct(finding.gap AS gap, finding.candidate AS candidate, {score} AS score)"
+        return F.expr(f"transform(parts, finding -> {judged})")
 
     def _if_any_secret(self, judged: Column) -> Column:
         return let(judged, lambda parts: F.when(F.array_max(parts.score) >= self.threshold, parts))
