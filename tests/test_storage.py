@@ -10,6 +10,7 @@ import pytest
 from tillworks import storage
 from tillworks.errors import JobError
 from tillworks.sinks.files import Outputs
+from tillworks.sources.tables import find
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
@@ -41,6 +42,25 @@ def test_a_failed_write_leaves_the_earlier_output_in_place(spark, output):
     assert spark.read.parquet(out.path("numbers.parquet")).count() == 3
 
 
+@pytest.mark.parametrize("dies", [False, True])
+def test_a_stop_between_the_two_renames_leaves_the_earlier_output_readable(spark, output, monkeypatch, dies):
+    out, move = Outputs(spark, output), storage.move
+    out.parquet("numbers", spark.range(3))
+
+    def stop_halfway(session, origin, destination):
+        if destination == out.path("numbers.parquet") and (dies or "_draft" in origin):
+            raise OSError("made-up outage")
+        move(session, origin, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(storage, "move", stop_halfway)
+        out.parquet("numbers", spark.range(5))
+
+    found = find(spark, output, ["numbers.parquet"])
+    assert spark.read.parquet(found).count() == 3 and (dies or found == out.path("numbers.parquet"))
+    assert out.parquet("numbers", spark.range(7)).count() == 7 and not list(Path(output, "_replacing").iterdir())
+
+
 def test_csv_outputs_read_back_exactly(spark, output):
     rng, characters = random.Random(1), 'a",\n\r \t\\#\x00\ufeff\u2028'
     texts = [None, *("".join(rng.choices(characters, k=rng.randrange(5))) for _ in range(2000))]

@@ -27,7 +27,7 @@ def find(spark: SparkSession, source: str, entries: Sequence[str]) -> str | None
     if is_database(source):
         return None
     paths = (f"{folder.rstrip('/')}/{entry}" for folder in source.split(",") for entry in entries)
-    return next((path for path in paths if storage.exists(spark, path)), None)
+    return next(filter(None, (storage.current(spark, path) for path in paths)), None)
 
 
 def _entries(table: Table, formats: Sequence[str]) -> list[str]:
@@ -49,6 +49,10 @@ def locate(spark: SparkSession, source: str, table: Table, formats: Sequence[str
     return path
 
 
+def is_parquet(spark: SparkSession, source: str, table: Table) -> bool:
+    return not is_database(source) and locate(spark, source, table).endswith(".parquet")
+
+
 def _open(spark: SparkSession, source: str, table: Table) -> DataFrame:
     if is_database(source):
         return Database(spark, source).read(table)

@@ -55,11 +55,30 @@ def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(int(number) for number in re.findall(rf"/{re.escape(prefix)}(-?\d+)[,}}]", listing))
 
 
-def _move(spark: SparkSession, origin: str, destination: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+
+
+def move(spark: SparkSession, origin: str, destination: str) -> None:
+    """Rename a folder. If this run made it, it can be discarded under its new name."""
     file_system, target = _resolve(spark, destination)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(_resolve(spark, origin)[1], target):
         raise JobError(f"Cannot move {origin} to {destination}: is another job writing to the same folder?")
+    if origin in _made_in_this_run:
+        _made_in_this_run.remove(origin)
+        _made_in_this_run.add(destination)
+
+
+def _being_replaced(path: str) -> str:
+    parent, name = path.rsplit("/", 1)
+    return f"{parent}/_replacing/{name}"
+
+
+def current(spark: SparkSession, path: str) -> str | None:
+    """Where the last complete content of `path` is, even if a stop cut its replacement short; None without any."""
+    return next((place for place in (path, _being_replaced(path)) if exists(spark, place)), None)
 
 
 @contextmanager
@@ -67,16 +86,24 @@ def published(spark: SparkSession, path: str, replace: bool = False) -> Iterator
     """Create the folder `path` in one step: the block fills a hidden draft, which is then renamed.
 
     Readers never see a partial folder. With `replace`, an earlier `path` stays in place until the
-    draft is complete, and is then kept in the hidden folder `_superseded` beside it.
+    draft is complete. It is put back if the draft cannot take its place, and else kept in the hidden
+    folder `_superseded` beside it. Should the process die between the two renames, `current` finds it.
     """
     parent, name = path.rsplit("/", 1)
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    draft = f"{parent}/_draft-{stamp}"
+    draft, earlier = f"{parent}/_draft-{stamp}", _being_replaced(path)
     yield draft
     if replace and exists(spark, path):
-        _move(spark, path, f"{parent}/_superseded/{stamp}/{name}")
-    _move(spark, draft, path)
+        if exists(spark, earlier):
+            move(spark, earlier, f"{parent}/_superseded/before-{stamp}/{name}")
+        move(spark, path, earlier)
+    try:
+        move(spark, draft, path)
+    finally:
+        if replace and exists(spark, earlier):
+            move(spark, earlier, f"{parent}/_superseded/{stamp}/{name}" if exists(spark, path) else path)
     _made_in_this_run.add(path)
+    _made_in_this_run.update(f"{path}/part={part}" for part in numbered_children(spark, path, "part="))
 
 
 def discard(spark: SparkSession, path: str) -> None:
