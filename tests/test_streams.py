@@ -1,6 +1,7 @@
 """Streams give the same results under any batching, order of files, and stops."""
 
 import random
+import shutil
 import threading
 from datetime import date, datetime
 from pathlib import Path
@@ -12,7 +13,7 @@ from tests.expected import assert_matches_statement, assert_same_rows
 from tests.shop import deliver, record
 from tillworks import storage
 from tillworks.cli import JOBS
-from tillworks.jobs import streams
+from tillworks.jobs import consumer_groups, streams
 from tillworks.plans.events import event_sums
 from tillworks.sinks import batch_tables
 from tillworks.sources.csv_files import read_csv
@@ -87,6 +88,11 @@ def test_rollup_sets_unreadable_records_aside_and_exports_csv(spark, tmp_path, o
     assert exported.collect() == rollup.orderBy("customer_id").collect()
 
 
+def test_the_payment_ranking_is_exported_as_csv(spark, odd_shop, output):
+    ranking = streams.late_consumer_payment_analytics(spark, odd_shop, output)
+    assert read_csv(spark, f"{output}/payment_analytics.csv", ranking.schema).collect() == ranking.collect() != []
+
+
 def test_only_a_lower_delivery_withdraws_an_alert(spark, tmp_path, output):
     source = deliver(tmp_path, sale_log=[sale(1, 0, "a", total_amount=60.0), sale(1, 1, "b", total_amount=50.0)])
     assert streams.stream_high_value_alerts(spark, source, output, threshold=50).count() == 2
@@ -94,6 +100,35 @@ def test_only_a_lower_delivery_withdraws_an_alert(spark, tmp_path, output):
     deliver(tmp_path, sale_log=[sale(0, 0, "a", total_amount=1.0), sale(1, 2, "b", total_amount=1.0)])
     alerts = streams.stream_high_value_alerts(spark, source, output, threshold=50)
     assert [row.event_id for row in alerts.collect()] == ["b"]
+    home = f"{output}/consumers/high_value/threshold=50"
+    assert read_csv(spark, f"{home}/alerts").count() == 2
+    assert [row[:3] for row in read_csv(spark, f"{home}/withdrawals").collect()] == [("1", "0", "a")]
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_the_stored_alerts_and_audit_entries_do_not_depend_on_batch_size(spark, tmp_path, output, files_per_batch):
+    deliver(tmp_path, sale_log=[sale(1, 0, "a", total_amount=6000.0), sale(1, 1, "b", total_amount=9000.0)])
+    source = deliver(tmp_path, sale_log=[sale(0, 0, "a", total_amount=7000.0), sale(0, 1, "b", total_amount=1.0)])
+    for job in (streams.stream_high_value_alerts, streams.stream_audit_trail):
+        job(spark, source, output, files_per_batch=files_per_batch)
+
+    alerts = read_csv(spark, f"{output}/consumers/high_value/threshold=5000/alerts")
+    assert_same_rows(alerts.select("event_id", "total_amount").collect(), [("a", "7000.0")])
+    entries = spark.read.parquet(f"{output}/consumers/audit_trail/entries")
+    assert_same_rows(entries.select("event_id", "log_partition").collect(), [("a", 0), ("b", 0)])
+    assert not list(Path(output).rglob("withdrawals"))
+
+
+def test_a_withdrawal_leaves_the_category_that_its_event_entered(spark, tmp_path, output):
+    def toy_sale(partition, amount):
+        return record(partition, 0, event_id="a", event_time="2024-01-01T10:00:00", product_id="P", total_amount=amount)
+
+    source = deliver(tmp_path, sale_log=[toy_sale(1, 5.0)], shop_products=[], shop_customers=[])
+    streams.stream_category_revenue(spark, source, output)
+    deliver(tmp_path, sale_log=[toy_sale(0, 7.0)], shop_products=[{"product_id": "P", "category": "Toys"}])
+
+    cells = streams.stream_category_revenue(spark, source, output)
+    assert_same_rows(cells.select("category", "revenue").collect(), [("Toys", 7.0)])
 
 
 def test_another_threshold_starts_over_instead_of_mixing_rules(spark, tmp_path, output):
@@ -127,7 +162,7 @@ def test_daily_close_diverts_events_after_the_grace_day(spark, tmp_path, output)
     days = streams.stream_daily_close(spark, source, output, files_per_batch=1)
 
     assert_same_rows(days.where("event_day = '2024-01-01'").collect(), [(date(2024, 1, 1), 2, 20.0, 1, 10.0)])
-    late = spark.read.parquet(f"{output}/consumers/daily_close/grace_days=1/late_events/snapshot/batch=2")
+    late = spark.read.parquet(f"{output}/consumers/daily_close/grace_days=1/late_events")
     assert [row.event_id for row in late.collect()] == ["late"]
 
 
@@ -141,19 +176,77 @@ def test_a_long_run_compacts_its_tables_as_it_goes(spark, tmp_path, output, monk
 
     assert_matches_statement(leaders, "stream_top_customers", source)
     home = f"{output}/consumers/top_customers/count=25"
-    assert storage.numbered_children(spark, f"{home}/totals/snapshot", "batch=") == [2, 4]
-    assert storage.numbered_children(spark, f"{home}/leaders/snapshot", "batch=") == [4, 5]
-
-
-def test_a_large_table_is_not_rewritten_for_a_small_change(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(batch_tables, "SMALL_TABLE_BYTES", 0)
-    deliver(tmp_path, sale_log=[sale(0, offset, f"order {offset}") for offset in range(10_000)])
-    source = deliver(tmp_path, sale_log=[sale(0, 10_000, "order 7", total_amount=None)])
-
-    orders = streams.stream_order_upsert(spark, source, output, files_per_batch=1)
-
-    assert_matches_statement(orders, "stream_order_upsert", source)
-    assert storage.numbered_children(spark, f"{output}/consumers/current_orders/orders/snapshot", "batch=") == [0]
+    assert storage.numbered_children(spark, f"{home}/leaders/_folds", "batch=") == [0, 1, 3, 5]
+    assert not list(Path(home).glob("*/_superseded/*/*"))
+
+
+# Per job, the table that holds its result.
+RESULT_TABLES = {
+    streams.stream_order_upsert: "orders",
+    streams.stream_purchase_sessions: "sessions",
+    streams.stream_vip_promotions: "promotions",
+    streams.stream_charge_ledger: "ledger",
+    streams.stream_top_customers: "leaders",
+    streams.stream_sale_charge_match: "matches",
+    consumer_groups.incremental_revenue_refresh: "sums",
+}
+
+
+@pytest.mark.parametrize("job", RESULT_TABLES)
+def test_a_small_file_neither_reads_nor_rewrites_the_parts_that_it_does_not_touch(spark, tmp_path, job):
+    def add_sales(numbers):
+        log, charges = [], []
+        for n in numbers:
+            time, customer = datetime(2024, n % 12 + 1, 5), {"customer_id": f"C{n % 100}"}
+            paid = {"event_time": time.isoformat(), "total_amount": 1.0, "payment_method": "Debit Card"}
+            log.append(record(0, n, event_id=str(n), order_id=str(n), **paid, **customer))
+            charges.append({"request_id": n, "received_at": time, "amount_cents": 100, **customer})
+        return deliver(tmp_path, sale_log=log, charge_requests=charges)
+
+    def part_files(folder):
+        found = (file.relative_to(folder) for file in folder.rglob("part=*/*.parquet"))
+        return {file for file in found if "_superseded" not in file.parts}
+
+    position = {"consumer_group": "revenue", "log_partition": 0, "committed_offset": 600}
+    shop.write_tables(tmp_path, group_offsets=[position])
+    source, plain, blocked = add_sales(range(600)), tmp_path / "plain", tmp_path / "blocked"
+    job(spark, source, str(plain))
+    shutil.copytree(plain, blocked)
+    before, _ = part_files(plain), add_sales([600])
+
+    result = job(spark, source, str(plain))
+    assert_matches_statement(result, job.__name__, source)
+    (table,) = plain.rglob(RESULT_TABLES[job])
+    stored = spark.read.parquet(str(table))
+    shared = [name for name in result.columns if dict(stored.dtypes).get(name) == dict(result.dtypes)[name]]
+    assert_same_rows(stored.select(shared).collect(), result.select(shared).collect())
+    untouched = before & part_files(plain)
+    assert len(untouched) >= 0.8 * len(before)
+
+    # The same run succeeds on a copy in which those files are corrupted on purpose, all but their footers.
+    for file in untouched:
+        content = (blocked / file).read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        (blocked / file).write_bytes(content[:4] + bytes(len(content) - 4 - footer) + content[-footer:])
+        (blocked / file).with_name(f".{file.name}.crc").unlink()
+    job(spark, source, str(blocked))
+
+
+def test_a_swap_of_parts_that_a_stop_cut_short_is_completed(spark, tmp_path, output, monkeypatch):
+    source = deliver(tmp_path, sale_log=[sale(0, n, f"order {n}") for n in range(40)])
+    streams.stream_order_upsert(spark, source, output)
+    deliver(tmp_path, sale_log=[sale(0, 40 + n, f"order {n}", total_amount=2.0) for n in range(40)])
+    move = storage.move
+
+    def stop_before_one_part(session, origin, destination):
+        if destination.endswith("/orders/part=3"):
+            raise Stopped(destination)
+        move(session, origin, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "move", stop_before_one_part)
+        streams.stream_order_upsert(spark, source, output)
+    assert_matches_statement(streams.stream_order_upsert(spark, source, output), "stream_order_upsert", source)
 
 
 def test_a_new_consumer_needs_only_its_fields_keys_and_sums(spark, tmp_path, output):

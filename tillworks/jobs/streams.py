@@ -57,7 +57,7 @@ def stream_high_value_alerts(
 ) -> DataFrame:
     """Append one alert to a CSV folder for each sale of at least `threshold`.
 
-    In the rare case that an alerted delivery stops counting, that is appended to `withdrawals`.
+    In the rare case that a later run displaces an alert, it appends that to the CSV folder `withdrawals`.
     """
     folder = _home(spark, output, "high_value", threshold=threshold)
     return journals.HighValueAlerts(EventLog.open(spark, source), folder, threshold).catch_up(files_per_batch)

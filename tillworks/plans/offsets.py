@@ -12,6 +12,7 @@ from tillworks.sources.schemas import GROUP_POSITION
 Offsets = Mapping[int, int]
 
 _MOST_OFFSETS_PER_BLOCK = 2**17
+_OFFSETS_PER_PART = 2**22
 
 
 def offset_block(records: DataFrame, offset: str) -> Column:
@@ -28,6 +29,15 @@ def end_offsets(log: DataFrame) -> DataFrame:
     return log.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end_offset"))
 
 
+def lowest_offsets(records: DataFrame) -> Offsets:
+    return dict(records.groupBy("log_partition").min("log_offset").collect())
+
+
+def offset_part() -> Column:
+    """A table's part for a log position, such that newer records lie in newer parts."""
+    return F.expr(f"log_offset div {_OFFSETS_PER_PART}")
+
+
 def group_starts(group_offsets: DataFrame, groups: Sequence[str]) -> dict[str, Offsets]:
     """The named groups' committed offsets: one number per partition that each has committed."""
     starts = {group: {} for group in groups}
@@ -40,6 +50,13 @@ def group_start(group_offsets: DataFrame, group: str) -> Offsets:
     return group_starts(group_offsets, [group])[group]
 
 
+def safe_offsets(group_offsets: DataFrame) -> Offsets:
+    """The offsets below which every group has read everything. A group without a row stands at 0."""
+    groups = F.count_distinct("consumer_group")
+    lowest = group_offsets.groupBy("log_partition").agg(F.min("committed_offset"), groups.alias("groups"))
+    return dict(lowest.where(F.col("groups") == group_offsets.agg(groups).scalar()).drop("groups").collect())
+
+
 def offsets_table(spark: SparkSession, group: str, offsets: Offsets) -> DataFrame:
     """A group's offsets in the layout of the `group_offsets` table."""
     return literal_rows(spark, [(group, *entry) for entry in offsets.items()], GROUP_POSITION)

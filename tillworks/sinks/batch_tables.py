@@ -6,8 +6,9 @@ batch id and published in one step, so a repeat changes nothing.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,10 +18,9 @@ from tillworks.operators.joins import having_key, lacking_key
 from tillworks.sources.csv_files import CSV_DIALECT, read_csv
 
 COMPACT_EVERY = 8
-# A table larger than this is only rewritten once its changes are a fair share of it, or very many.
-SMALL_TABLE_BYTES = 256 * 2**20
-_WORTHWHILE_SHARE = 0.25
-_MOST_PENDING_BATCHES = 256
+# How many parts a new table gets if it is split by hash. It keeps that number for good.
+PARTS_SETTING = "spark.tillworks.tableParts"
+_DEFAULT_PARTS = "8"
 
 
 class BatchFolders:
@@ -59,8 +59,9 @@ class BatchFolders:
         batch_ids = self.batch_ids(after, before)
         return self._load([self._folder(n) for n in batch_ids]) if batch_ids else None
 
-    def size_in_bytes(self, batch_ids: Sequence[int]) -> int:
-        return sum(storage.usage(self.spark, self._folder(batch_id))[1] for batch_id in batch_ids)
+    def hand_over(self, batch_id: int, other: "BatchFolders") -> None:
+        """Make a batch the `other` table's, without rewriting it."""
+        storage.move(self.spark, self._folder(batch_id), other._folder(batch_id))
 
     def discard(self, before: int) -> None:
         """Remove superseded batches, as far as this run wrote them."""
@@ -87,66 +88,129 @@ class CsvBatchFolders(BatchFolders):
         return read_csv(self.spark, folders, self.schema)
 
 
+def month_part(day: Column) -> Column:
+    """A table's part for a date: its month, as yyyyMM."""
+    return F.year(day) * 100 + F.month(day)
+
+
 class CurrentTable(ABC):
-    """A table with one row per key, stored as a snapshot and the changes made since.
+    """A plain Parquet table with one row per key, split into folders `part=N`.
 
-    A micro-batch writes only its own changes. Every `COMPACT_EVERY` batches, and when a run ends,
-    they are folded into a new snapshot if that is worth rewriting the table for.
+    The part follows from the keys: it is `part`, or else a hash of the first key. A micro-batch only
+    writes its own changes, to the hidden `_changes`. Every `COMPACT_EVERY` batches, and when a run ends,
+    they are folded in: the parts that they touch are written to `_folds` in one step and then swapped
+    into place. Other parts are neither read nor written, and a swap that a stop cut short is completed
+    the next time that the table is used.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._snapshots = BatchFolders(spark, f"{path}/snapshot")
-        self._changes = BatchFolders(spark, f"{path}/changes")
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], part: Column | None = None):
+        self.spark, self.path, self.keys, self._given_part = spark, path, list(keys), part
+        self._changes = BatchFolders(spark, f"{path}/_changes")
+        self._schema: StructType | None = None
 
     def next_batch_id(self) -> int:
         """For a writer that is not a stream and so has no batch ids of its own."""
-        return max(self._snapshots.batch_ids() + self._changes.batch_ids(), default=-1) + 1
+        return max(self._folds() + self._changes.batch_ids(), default=-1) + 1
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
-        """The table now, or as batch `before` found it; None if no batch had been applied.
+        """The table now, or as the latest batch, `before`, found it; None if no batch had been applied.
 
-        `matching` has some of the key columns and keeps only the rows with its values.
+        `matching` has some of the key columns, those of the part among them, and keeps only the rows
+        with its values. Only their parts are read.
         """
-        snapshot_id = self._snapshots.last_batch_id(before)
-        if snapshot_id is None:
+        folds = self._folds()
+        if not folds or (before is not None and folds[0] >= before):
             return None
+        self._swap_in(folds[-1])
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else having_key(rows, matching, matching.columns, nulls_match=True)
 
-        snapshot, changes = wanted(self._snapshots.batch(snapshot_id)), self._changes.read(snapshot_id, before)
-        return snapshot if changes is None else self._merge(snapshot, wanted(changes))
+        stored = wanted(self._stored(None if matching is None else self._parts_of(matching)))
+        changes = self._changes.read(folds[-1], before)
+        return stored if changes is None else self._merge(stored, wanted(changes))
 
     def compact(self) -> DataFrame:
-        """Fold pending changes into a snapshot, a plain Parquet table, if that pays. Returns the table."""
-        snapshot_id = self._snapshots.last_batch_id()
-        pending = self._changes.batch_ids(after=snapshot_id)
-        if pending and self._is_worth_rewriting(snapshot_id, pending):
-            self._snapshots.write(self.read(), pending[-1])
-            # The snapshot just superseded stays: a repeat of the last batch starts from it.
-            self._snapshots.discard(before=snapshot_id)
-            self._changes.discard(before=snapshot_id + 1)
+        """Fold all changes in, so that any Parquet reader sees the current rows. Returns the table."""
+        self._fold()
         return self.read()
 
-    def _is_worth_rewriting(self, snapshot_id: int, pending: Sequence[int]) -> bool:
-        size = self._snapshots.size_in_bytes([snapshot_id])
-        if size <= SMALL_TABLE_BYTES or len(pending) >= _MOST_PENDING_BATCHES:
-            return True
-        return self._changes.size_in_bytes(pending) >= _WORTHWHILE_SHARE * size
+    @abstractmethod
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The `stored` rows after the changes."""
 
     def _is_first(self, batch_id: int) -> bool:
-        return self._snapshots.last_batch_id(before=batch_id) is None
+        return min(self._folds(), default=batch_id) >= batch_id
+
+    def _create(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        self._schema = rows.schema
+        if not self._folds():
+            with storage.published(self.spark, self.path) as draft:
+                self._write(rows, draft)
+                for marker in (f"batch={batch_id}", f"parts={self._hash_parts}"):
+                    storage.make_folder(self.spark, f"{draft}/_folds/{marker}")
+        return self._stored()
 
     def _record(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id <= self._folds()[-1]:
+            return changes
         stored = self._changes.write(changes, batch_id)
         if batch_id % COMPACT_EVERY == 0:
-            self.compact()
+            # This batch stays out of the fold, as a repeat of it has to see the table without it.
+            self._fold(before=batch_id)
         return stored
 
-    @abstractmethod
-    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows of the table after the changes."""
+    def _folds(self) -> list[int]:
+        """The batches as of which the stored parts were current, the latest last."""
+        return storage.numbered_children(self.spark, f"{self.path}/_folds", "batch=")
+
+    def _fold(self, before: int | None = None) -> None:
+        folded = self._folds()[-1]
+        self._swap_in(folded)
+        if pending := self._changes.batch_ids(folded, before):
+            changes = self._changes.read(folded, before)
+            parts = self._parts_of(changes)
+            with storage.published(self.spark, f"{self.path}/_folds/batch={pending[-1]}") as draft:
+                storage.make_folder(self.spark, draft)
+                if parts:
+                    self._write(self._merge(self._stored(parts), changes), draft, parts)
+            self._swap_in(pending[-1])
+            self._changes.discard(before=pending[-1] + 1)
+
+    def _swap_in(self, batch_id: int) -> None:
+        fold = f"{self.path}/_folds/batch={batch_id}"
+        for part in storage.numbered_children(self.spark, fold, "part="):
+            current, superseded = f"{self.path}/part={part}", f"{self.path}/_superseded/batch={batch_id}/part={part}"
+            if storage.exists(self.spark, current):
+                storage.move(self.spark, current, superseded)
+            storage.move(self.spark, f"{fold}/part={part}", current)
+            storage.discard(self.spark, superseded)
+
+    def _write(self, rows: DataFrame, folder: str, parts: Sequence[int] = (0,)) -> None:
+        """Write `rows` by part. Each of `parts` gets a folder, and some file holds the columns, even without rows."""
+        rows.withColumn("part", self._part()).hint("rebalance", "part").write.parquet(folder, "append", "part")
+        written = storage.numbered_children(self.spark, folder, "part=")
+        if not written:
+            rows.limit(0).write.parquet(f"{folder}/part={parts[0]}")
+        for part in set(parts) - set(written):
+            storage.make_folder(self.spark, f"{folder}/part={part}")
+
+    def _stored(self, parts: Sequence[int] | None = None) -> DataFrame:
+        rows = self.spark.read.load(self.path, "parquet", self._schema)
+        return (rows if parts is None else rows.where(F.col("part").isin(parts))).drop("part")
+
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        return [part for (part,) in rows.select(self._part()).distinct().collect()]
+
+    def _part(self) -> Column:
+        if self._given_part is None:
+            return F.pmod(F.xxhash64(self.keys[0]), F.lit(self._hash_parts))
+        return self._given_part
+
+    @cached_property
+    def _hash_parts(self) -> int:
+        chosen = storage.numbered_children(self.spark, f"{self.path}/_folds", "parts=")
+        return chosen[0] if chosen else int(self.spark.conf.get(PARTS_SETTING, _DEFAULT_PARTS))
 
 
 class TotalsTable(CurrentTable):
@@ -154,12 +218,10 @@ class TotalsTable(CurrentTable):
 
     def add(self, increments: DataFrame, batch_id: int) -> DataFrame:
         """Add one row of increments, which may be negative, per key. Returns them as stored."""
-        if self._is_first(batch_id):
-            return self._snapshots.write(increments, batch_id)
-        return self._record(increments, batch_id)
+        return self._create(increments, batch_id) if self._is_first(batch_id) else self._record(increments, batch_id)
 
-    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        return summed_per_key(snapshot.unionByName(changes), self.keys).where("event_count != 0")
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return summed_per_key(stored.unionByName(changes), self.keys).where("event_count != 0")
 
 
 class KeyedTable(CurrentTable):
@@ -168,7 +230,7 @@ class KeyedTable(CurrentTable):
     def upsert(self, rows: DataFrame, batch_id: int, delete: DataFrame | None = None) -> DataFrame:
         """Remove the keys of `delete`, then insert or replace `rows`, one per key. Returns them as stored."""
         if self._is_first(batch_id):
-            return self._snapshots.write(rows, batch_id)
+            return self._create(rows, batch_id)
         changes = rows.withColumn("_present", F.lit(True))
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(False).alias("_present"))
@@ -176,7 +238,7 @@ class KeyedTable(CurrentTable):
         stored = self._record(changes.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
         return stored.where("_present").select(*rows.columns)
 
-    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         latest = last_per_key(changes, self.keys, ["_batch", "_present"])
-        untouched = lacking_key(snapshot, changes, self.keys, nulls_match=True)
-        return untouched.unionByName(latest.where("_present").select(*snapshot.columns))
+        untouched = lacking_key(stored, changes, self.keys, nulls_match=True)
+        return untouched.unionByName(latest.where("_present").select(*stored.columns))

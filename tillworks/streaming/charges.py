@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import having_key
 from tillworks.plans import charges
 from tillworks.plans.charge_matching import SLOT_KEY, card_sales, is_card_sale, matches, request_marks
 from tillworks.plans.events import POSITION
-from tillworks.sinks.batch_tables import BatchFolders, KeyedTable
+from tillworks.plans.offsets import offset_part
+from tillworks.session import run_together
+from tillworks.sinks.batch_tables import BatchFolders, KeyedTable, month_part
 from tillworks.sources.event_log import EventLog
 from tillworks.sources.file_stream import FileStream
 from tillworks.streaming.consumer import EventBatch, EventConsumer
@@ -31,6 +32,7 @@ def keep_ledger(requests: FileStream, folder: str) -> DataFrame:
         ledger.upsert(charges.ledger_entries(amounts.upsert(counted, batch_id)), batch_id)
 
     drain(_each_row_once(charges.attempts(requests.rows)), requests.tasks, folder, book)
+    amounts.compact()
     return ledger.compact()
 
 
@@ -44,8 +46,8 @@ class ChargeMatches(EventConsumer):
     """Each card sale with the charge requests that followed it within `window_minutes`.
 
     Spark's stream-to-stream join would drop what comes after its watermark and emit every matching
-    pair. Instead both streams are stored, and a batch counts the matches again for its own sales
-    and for the earlier ones that its requests can reach.
+    pair. Instead both streams are stored by month, and a batch counts the matches again for its own
+    sales and for the earlier ones that its requests can reach. It reads only the months of those.
     """
 
     fields = ("event_time", "order_id", "customer_id", "payment_method", "total_amount")
@@ -53,8 +55,10 @@ class ChargeMatches(EventConsumer):
     def __init__(self, log: EventLog, folder: str, requests: FileStream, window_minutes: int):
         super().__init__(log, folder)
         self.requests, self.window_seconds = requests, window_minutes * 60
-        self.marks = BatchFolders(self.spark, f"{self.folder}/request_marks")
-        self.matches = KeyedTable(self.spark, f"{self.folder}/matches", POSITION)
+        month = month_part(F.date_from_unix_date(F.floor(F.col("slot") * self.window_seconds / 86_400)))
+        self.sales = KeyedTable(self.spark, f"{self.folder}/card_sales", ["slot", *POSITION], month)
+        self.marks = KeyedTable(self.spark, f"{self.folder}/request_marks", ["slot", "request_id", "reach"], month)
+        self.matches = KeyedTable(self.spark, f"{self.folder}/matches", POSITION, offset_part())
 
     def wanted(self) -> Column:
         return is_card_sale()
@@ -63,15 +67,13 @@ class ChargeMatches(EventConsumer):
         return request_marks(self.requests.rows, self.window_seconds)
 
     def apply(self, batch: EventBatch) -> None:
-        sales, marks = card_sales(batch.added, self.window_seconds), self.marks.write(batch.alongside, batch.id)
+        withdrawn = None if batch.withdrawn is None else card_sales(batch.withdrawn, self.window_seconds)
+        sales = self.sales.upsert(card_sales(batch.added, self.window_seconds), batch.id, delete=withdrawn)
+        marks = self.marks.upsert(batch.alongside.distinct(), batch.id)
         if not batch.is_first:
-            # This bound reaches the scans, which skip the stored batches from before it.
-            first_slot = sales.select("slot").union(marks.select("slot")).agg(F.min("slot")).first()[0]
-            first_day = F.date_from_unix_date(F.floor(F.lit(first_slot).cast("long") * self.window_seconds / 86_400))
-            recent = batch.events_after.where(F.col("event_time") >= first_day.cast("string"))
-            sales = sales.union(having_key(card_sales(recent, self.window_seconds), marks, SLOT_KEY)).distinct()
-            marks = having_key(self.marks.read().where(F.col("slot") >= first_slot), sales, SLOT_KEY)
+            sales = sales.union(self.sales.read(matching=marks.select(*SLOT_KEY))).distinct()
+            marks = self.marks.read(matching=sales.select(*SLOT_KEY))
         self.matches.upsert(matches(sales, marks), batch.id, delete=batch.withdrawn)
 
     def result(self) -> DataFrame:
-        return self.matches.compact()
+        return run_together(self.spark, self.matches.compact, self.sales.compact, self.marks.compact)[0]

@@ -26,27 +26,28 @@ from tillworks.sources.file_stream import FileStream
 from tillworks.streaming.runner import drain
 
 
-def new_deliveries(records: DataFrame, fields: Sequence[str], wanted: Column) -> DataFrame:
-    """The stream of records that are the lowest delivery of their event so far.
+def new_deliveries(records: DataFrame, fields: Sequence[str], wanted: Column, share: Column) -> DataFrame:
+    """The stream of the records in `share` that are the lowest delivery of their event so far.
 
-    `displaces` marks one whose event had come in an earlier batch too. Unreadable records pass
-    through with their raw `payload`. Events that are not `wanted` have null `fields`.
+    `displaces` marks one whose event had come in an earlier batch too, at `first_seen`. Unreadable
+    records pass through with their raw `payload`. Events that are not `wanted` have null `fields`.
     """
     # Within a micro-batch the current time is a constant, and a repeated batch gets the same one.
-    this_batch = F.current_timestamp()
-    deliveries = with_fields(records, ["event_id", *fields]).select(
+    this_batch = F.unix_micros(F.current_timestamp())
+    parsed = with_fields(records, ["event_id", *fields]).where(share)
+    deliveries = parsed.select(
         *POSITION,
         "event_id",
         *(F.when(wanted, F.col(name)).alias(name) for name in fields),
         F.when(~F.col("readable"), or_empty("payload")).alias("payload"),
         this_batch.alias("batch_time"),
     )
-    lowest = first_deliveries(deliveries, displaces=F.min("batch_time") != F.max("batch_time"))
-    return lowest.where(F.col("batch_time") == this_batch).drop("batch_time")
+    lowest = first_deliveries(deliveries, first_seen=F.min("batch_time")).where(F.col("batch_time") == this_batch)
+    return lowest.withColumn("displaces", F.col("first_seen") != F.col("batch_time")).drop("batch_time")
 
 
 def _as_events(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where("payload IS NULL").drop("payload", "displaces")
+    return deliveries.where("payload IS NULL").drop("payload", "first_seen", "displaces")
 
 
 def still_counting(events: DataFrame, withdrawn: DataFrame | None) -> DataFrame:
@@ -69,10 +70,23 @@ class EventBatch:
         self.withdrawn = self._store_withdrawn()
 
     def _store_withdrawn(self) -> DataFrame | None:
-        displacing = self._new.where("displaces").select("event_id")
-        if self.is_first or displacing.isEmpty():
+        displacing = self._new.where("displaces")
+        seen = [] if self.is_first else [time for (time,) in displacing.select("first_seen").distinct().collect()]
+        if not seen:
             return None
-        return self._withdrawals.write(having_key(self.events_before, measured(displacing), "event_id"), self.id)
+        # This filter reaches the scan, which skips the stored batches that never saw these events.
+        earlier = self._counting(self._deliveries.read(before=self.id).where(F.col("first_seen").isin(seen)))
+        displaced = having_key(earlier, measured(displacing.select("event_id")), "event_id")
+        return self._withdrawals.write(displaced, self.id)
+
+    def _counting(self, earlier_deliveries: DataFrame) -> DataFrame:
+        return still_counting(_as_events(earlier_deliveries), self._withdrawals.read(before=self.id))
+
+    def changes_since(self, batch_id: int) -> DataFrame:
+        """The `changes`, without the withdrawals of events that counted before batch `batch_id` already."""
+        if self.withdrawn is None:
+            return self.changes
+        return having_key(self.changes, self._deliveries.read(after=batch_id - 1, before=self.id + 1), POSITION)
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -87,7 +101,7 @@ class EventBatch:
     @property
     def events_before(self) -> DataFrame:
         """All events that counted before this batch, which must not be the first."""
-        return still_counting(_as_events(self._deliveries.read(before=self.id)), self._withdrawals.read(before=self.id))
+        return self._counting(self._deliveries.read(before=self.id))
 
     @property
     def events_after(self) -> DataFrame:
@@ -106,7 +120,7 @@ class EventConsumer(ABC):
     def __init__(self, log: EventLog, folder: str):
         self.spark, self.log, self.folder = log.spark, log, log.within(folder)
         self._deliveries = BatchFolders(self.spark, f"{self.folder}/deliveries")
-        self.withdrawals = BatchFolders(self.spark, f"{self.folder}/withdrawals")
+        self.displaced = BatchFolders(self.spark, f"{self.folder}/displaced")
 
     @abstractmethod
     def apply(self, batch: EventBatch) -> None:
@@ -114,12 +128,16 @@ class EventConsumer(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The stored result."""
+        """Finish a run: bring the stored result into its public form, and return it."""
 
     def wanted(self) -> Column:
         """The events whose fields are needed. Of the others, the state keeps only id and position."""
         return F.lit(True)
 
+    def share(self) -> Column:
+        """The records that this consumer answers for. It must take all deliveries of an event or none."""
+        return F.lit(True)
+
     def alongside(self, records: DataFrame) -> DataFrame | None:
         """A second stream, made from the log's `records` or not, whose rows come with each batch.
 
@@ -135,11 +153,11 @@ class EventConsumer(ABC):
 
     def consume(self, records: FileStream, alongside: DataFrame | None, handle: Callable[[EventBatch], None]) -> None:
         """Give `handle` every batch of the log's streamed `records` that it has not had."""
-        deliveries = new_deliveries(records.rows, self.fields, self.wanted())
+        deliveries = new_deliveries(records.rows, self.fields, self.wanted(), self.share())
 
         def handle_deliveries(rows: DataFrame, batch_id: int, others: DataFrame | None = None) -> None:
             self._deliveries.write(rows, batch_id)
-            handle(EventBatch(batch_id, self._deliveries, self.withdrawals, others))
+            handle(EventBatch(batch_id, self._deliveries, self.displaced, others))
 
         def handle_both(rows: DataFrame, batch_id: int) -> None:
             rows.persist()

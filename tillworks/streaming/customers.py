@@ -110,4 +110,5 @@ class Promotions(CustomerSummaries):
         self.promotions.upsert(rows, batch.id, delete=batch.withdrawn)
 
     def result(self) -> DataFrame:
+        self.summaries.compact()
         return self.promotions.compact()

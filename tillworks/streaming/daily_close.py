@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import exact_total, with_doubles
 from tillworks.operators.joins import lookup
 from tillworks.plans.events import POSITION, timed
-from tillworks.plans.offsets import from_offsets
+from tillworks.plans.offsets import from_offsets, lowest_offsets, offset_part
 from tillworks.session import run_together
-from tillworks.sinks.batch_tables import BatchFolders, KeyedTable, TotalsTable
+from tillworks.sinks.batch_tables import BatchFolders, KeyedTable, TotalsTable, month_part
 from tillworks.sources.event_log import EventLog
 from tillworks.streaming.consumer import EventBatch, EventConsumer
 
@@ -33,8 +33,8 @@ class DailyClose(EventConsumer):
         super().__init__(log, folder)
         self.grace_days = grace_days
         self.openings = BatchFolders(self.spark, f"{self.folder}/openings")
-        self.totals = TotalsTable(self.spark, f"{self.folder}/totals", ["event_day"])
-        self.late_events = KeyedTable(self.spark, f"{self.folder}/late_events", POSITION)
+        self.totals = TotalsTable(self.spark, f"{self.folder}/totals", ["event_day"], month_part(F.col("event_day")))
+        self.late_events = KeyedTable(self.spark, f"{self.folder}/late_events", POSITION, offset_part())
 
     def apply(self, batch: EventBatch) -> None:
         if batch.is_first:
@@ -43,7 +43,7 @@ class DailyClose(EventConsumer):
             return
         # Everything from the batch's lowest offsets on is judged anew. Where files arrive in the
         # order of their offsets, that is just the batch itself.
-        affected = from_offsets(dict(batch.changes.groupBy("log_partition").min("log_offset").collect()))
+        affected = from_offsets(lowest_offsets(batch.changes))
         before, after = timed(batch.events_before.where(affected)), timed(batch.events_after.where(affected))
         earlier = self.openings.latest(before=batch.id)
         candidates = earlier.where(~affected).unionByName(after.select(*earlier.columns))

@@ -1,14 +1,19 @@
 """Consumers that append one entry per event: the audit trail and the high-value alerts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import having_key
 from tillworks.plans.events import POSITION
 from tillworks.plans.offsets import Offsets, unread
 from tillworks.session import run_together
 from tillworks.sinks.batch_tables import BatchFolders, CsvBatchFolders
 from tillworks.sources.event_log import EventLog
 from tillworks.streaming.consumer import EventBatch, EventConsumer, still_counting
+from tillworks.streaming.runner import BEFORE_FIRST_BATCH
 
 _ALERT_SCHEMA = (
     "log_partition int, log_offset bigint, event_id string, "
@@ -19,18 +24,44 @@ _ALERT_SCHEMA = (
 class Journal(EventConsumer):
     """Appends to `entries`, from the offsets `start` on if it takes over from an earlier consumer.
 
-    An entry is never changed. If its delivery stops counting, that is appended to `withdrawals`.
+    A run's entries are staged, and appended when it ends, without those that it displaced itself. So
+    what is stored does not depend on batch sizes. An entry is never changed: if a later run finds a
+    lower delivery, it appends a copy of the displaced entry to `withdrawals`.
     """
 
-    entries: BatchFolders
-
-    def __init__(self, log: EventLog, folder: str, start: Offsets | None):
+    def __init__(
+        self, log: EventLog, folder: str, start: Offsets | None, name: str, table: Callable[..., BatchFolders]
+    ):
         super().__init__(log, folder)
         self.is_due = unread(start) if start else F.lit(True)
+        self.entries, self.withdrawals, self._staged = (
+            table(self.spark, f"{self.folder}/{each}") for each in (name, "withdrawals", "_staged")
+        )
+
+    def take_over(self, earlier: "Journal") -> None:
+        """Begin with those entries of an `earlier` journal that this one will not write again."""
+        if earlier.entries.batch_ids() or earlier._staged.batch_ids():
+            self.entries.write(earlier.result().where(~self.is_due), BEFORE_FIRST_BATCH)
 
     def result(self) -> DataFrame:
+        self._append_withdrawals()
+        for batch_id in self._staged.batch_ids(after=self.entries.last_batch_id()):
+            displaced_later = self.displaced.read(after=batch_id)
+            if displaced_later is None:
+                self._staged.hand_over(batch_id, self.entries)
+            else:
+                self.entries.write(still_counting(self._staged.batch(batch_id), displaced_later), batch_id)
+        self._staged.discard(before=self.entries.last_batch_id() + 1)
         return still_counting(self.entries.read(), self.withdrawals.read())
 
+    def _append_withdrawals(self) -> None:
+        appended, entries = self.entries.last_batch_id(), self.entries.read()
+        if entries is None:
+            return
+        settled = max([appended, *self.withdrawals.batch_ids()])
+        if (displaced := self.displaced.read(after=settled)) is not None:
+            self.withdrawals.write(having_key(entries, displaced, POSITION), self.displaced.last_batch_id())
+
 
 class AuditTrail(Journal):
     """Every event with its raw payload. Unreadable records are set aside in `quarantine`."""
@@ -39,8 +70,7 @@ class AuditTrail(Journal):
     fields = ("total_amount",)
 
     def __init__(self, log: EventLog, folder: str, start: Offsets | None = None):
-        super().__init__(log, folder, start)
-        self.entries = BatchFolders(self.spark, f"{self.folder}/entries")
+        super().__init__(log, folder, start, "entries", BatchFolders)
         self.quarantine = BatchFolders(self.spark, f"{self.folder}/quarantine")
 
     def alongside(self, records: DataFrame) -> DataFrame:
@@ -50,7 +80,7 @@ class AuditTrail(Journal):
     def apply(self, batch: EventBatch) -> None:
         run_together(
             self.spark,
-            lambda: self.entries.write(batch.added.drop(*self.fields).join(batch.alongside, POSITION), batch.id),
+            lambda: self._staged.write(batch.added.drop(*self.fields).join(batch.alongside, POSITION), batch.id),
             lambda: self.quarantine.write(batch.unreadable.where(self.is_due), batch.id),
         )
 
@@ -61,9 +91,8 @@ class HighValueAlerts(Journal):
     fields = ("order_id", "customer_id", "total_amount", "event_time")
 
     def __init__(self, log: EventLog, folder: str, threshold: float, start: Offsets | None = None):
-        super().__init__(log, folder, start)
+        super().__init__(log, folder, start, "alerts", partial(CsvBatchFolders, schema=_ALERT_SCHEMA))
         self.threshold = threshold
-        self.entries = CsvBatchFolders(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
 
     def apply(self, batch: EventBatch) -> None:
-        self.entries.write(batch.added.where(self.is_due & (F.col("total_amount") >= self.threshold)), batch.id)
+        self._staged.write(batch.added.where(self.is_due & (F.col("total_amount") >= self.threshold)), batch.id)

@@ -3,26 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.dedupe import first_per_key, summed_per_key
-from tillworks.operators.joins import having_key, lookup, measured
+from tillworks.operators.joins import lookup, measured
 from tillworks.plans.events import POSITION, ROLLUP_FIELDS, rollup_from_sums, rollup_sums, sale_events
 from tillworks.plans.offsets import Offsets, end_offsets, group_start, offsets_table, unread
 from tillworks.session import run_together
+from tillworks.sinks.batch_tables import KeyedTable, TotalsTable
 from tillworks.sinks.files import Versions
 from tillworks.sources.event_log import EventLog
 from tillworks.storage import materialize
 
 
 class StoredRollup:
-    """Per-customer sums as of a group's offsets.
+    """Per-customer `sums` as of a group's offsets, and by id the `events` that they count.
 
-    Each version holds the sums, the offsets that they reach, and the events that it counted. They
-    appear together or not at all, so a stop at any point counts nothing twice.
+    A refresh first commits a version with its changes and the offsets that they reach; they appear
+    together or not at all. The two tables then take that version in, once, touching only the parts
+    that it names. So a stop at any point counts nothing twice.
     """
 
     def __init__(self, log: EventLog, folder: str, group: str):
-        self.log, self.group = log, group
-        self.versions = Versions(log.spark, log.within(folder))
+        self.log, self.group, folder = log, group, log.within(folder)
+        self.versions = Versions(log.spark, folder)
+        self.sums = TotalsTable(log.spark, f"{folder}/sums", ["customer_id"])
+        self.events = KeyedTable(log.spark, f"{folder}/events", ["event_id"])
 
     def exists(self) -> bool:
         return bool(self.versions.numbers())
@@ -30,36 +33,41 @@ class StoredRollup:
     def build(self, committed: Offsets) -> None:
         """Store the first version: the rollup of the records below `committed`."""
         events = sale_events(self.log.read().where(~unread(committed)), ROLLUP_FIELDS)
-        self._commit(events.withColumn("weight", F.lit(1)), committed, earlier=None)
+        self._commit(events.withColumn("weight", F.lit(1)), committed)
 
     def refresh(self) -> DataFrame:
         """Add what has arrived since the stored offsets. Returns the rollup and how each row changed."""
+        self._apply_latest()
         committed = group_start(self.versions.latest("offsets"), self.group)
         backlog = self.log.read().where(unread(committed))
-        reached = {**committed, **dict(end_offsets(backlog).collect())}
         arrived = materialize(sale_events(backlog, ROLLUP_FIELDS))
-        changes = _changes(arrived, self.versions.accumulated("events").select(*arrived.columns))
-        self._commit(changes, reached, earlier=self.versions.latest("sums"))
+        counted = self.events.read(matching=arrived.select("event_id"))
+        self._commit(_changes(arrived, counted), {**committed, **dict(end_offsets(backlog).collect())})
+        added = self.versions.latest("changes").where("weight = 1").groupBy("customer_id").count()
+        sums = lookup(self.sums.read(), added.toDF("customer_id", "new_events"), "customer_id", nulls_match=True)
         change = F.expr("CASE new_events WHEN 0 THEN 'unchanged' WHEN event_count THEN 'inserted' ELSE 'updated' END")
-        return rollup_from_sums(self.versions.latest("sums"), "new_events", change.alias("change_type"))
-
-    def _commit(self, changes: DataFrame, offsets: Offsets, earlier: DataFrame | None) -> None:
-        with self.versions.commit() as version:
-            changes, _ = run_together(
-                self.log.spark,
-                lambda: version.parquet("events", changes),
-                lambda: version.parquet("offsets", offsets_table(self.log.spark, self.group, offsets)),
-            )
-            new_events = F.count_if(F.col("weight") == 1).alias("new_events")
-            sums = changes.groupBy("customer_id").agg(*rollup_sums(F.col("weight")), new_events)
-            if earlier is not None:
-                sums = summed_per_key(sums.unionByName(earlier.withColumn("new_events", F.lit(0))), ["customer_id"])
-            version.parquet("sums", sums.where("event_count != 0"))
-
-
-def _changes(arrived: DataFrame, history: DataFrame) -> DataFrame:
+        return rollup_from_sums(sums.fillna(0, ["new_events"]), "new_events", change.alias("change_type"))
+
+    def _commit(self, changes: DataFrame, offsets: Offsets) -> None:
+        self.versions.add(changes=changes, offsets=offsets_table(self.log.spark, self.group, offsets))
+        self._apply_latest()
+
+    def _apply_latest(self) -> None:
+        version, changes = self.versions.numbers()[-1], self.versions.latest("changes")
+
+        def add_sums() -> None:
+            self.sums.add(changes.groupBy("customer_id").agg(*rollup_sums(F.col("weight"))), version)
+            self.sums.compact()
+
+        def note_events() -> None:
+            self.events.upsert(changes.where("weight = 1 AND event_id IS NOT NULL").drop("weight"), version)
+            self.events.compact()
+
+        run_together(self.log.spark, add_sums, note_events)
+
+
+def _changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
     """The arrived events that count, with `weight` 1, and the counted ones that they displace, with -1."""
-    counted = first_per_key(having_key(history, arrived, "event_id"), ["event_id"], POSITION)
     rivals = counted.select("event_id", F.struct(*counted.columns, F.lit(-1).alias("weight")).alias("rival"))
     comes_first = F.struct(*POSITION) < F.struct(*(f"rival.{name}" for name in POSITION))
     winners = lookup(arrived, measured(rivals), "event_id").where(F.isnull("rival") | comes_first)

@@ -10,11 +10,12 @@ from tillworks.functions.dates import month_of
 from tillworks.functions.numbers import exact_total, with_doubles
 from tillworks.functions.text import label
 from tillworks.operators.dedupe import summed_per_key
-from tillworks.operators.joins import lookup, measured
+from tillworks.operators.joins import having_key, lookup, measured
 from tillworks.operators.ranking import top_per_group
 from tillworks.plans.dashboard import by_revenue
 from tillworks.plans.events import (
     MECHANISM_FIELDS,
+    POSITION,
     ROLLUP_FIELDS,
     event_sums,
     rollup_from_sums,
@@ -22,21 +23,24 @@ from tillworks.plans.events import (
     timed,
     with_mechanism,
 )
+from tillworks.plans.offsets import from_offsets, lowest_offsets
 from tillworks.plans.sales import customer_tiers, with_category
 from tillworks.session import run_together
-from tillworks.sinks.batch_tables import BatchFolders, KeyedTable, TotalsTable
+from tillworks.sinks.batch_tables import BatchFolders, KeyedTable, TotalsTable, month_part
 from tillworks.sources.event_log import EventLog
 from tillworks.streaming.consumer import EventBatch, EventConsumer
 
 
 class TotalsConsumer(EventConsumer):
-    """Keeps `totals`, with one row of sums per value of `keys`."""
+    """Keeps `totals`, with one row of sums per value of `keys`. With `by_month`, the first, a date, splits it."""
 
     keys: Sequence[str]
+    by_month = False
 
     def __init__(self, log: EventLog, folder: str):
         super().__init__(log, folder)
-        self.totals = TotalsTable(self.spark, f"{self.folder}/totals", self.keys)
+        self.part = month_part(F.col(self.keys[0])) if self.by_month else None
+        self.totals = TotalsTable(self.spark, f"{self.folder}/totals", self.keys, self.part)
 
     @abstractmethod
     def increments(self, changes: DataFrame) -> DataFrame:
@@ -94,6 +98,7 @@ class DailyTotals(TotalsConsumer):
 
     fields = ("event_time", "total_amount", "quantity")
     keys = ("event_day",)
+    by_month = True
 
     def __init__(self, log: EventLog, folder: str, threshold: float):
         super().__init__(log, folder)
@@ -114,6 +119,7 @@ class SlidingMechanismTotals(TotalsConsumer):
 
     fields = ("event_time", *MECHANISM_FIELDS, "total_amount")
     keys = ("window_start", "mechanism")
+    by_month = True
 
     def __init__(self, log: EventLog, folder: str, days: int):
         super().__init__(log, folder)
@@ -130,19 +136,32 @@ class SlidingMechanismTotals(TotalsConsumer):
 
 
 class CategoryTotals(TotalsConsumer):
-    """Monthly totals per product category and customer tier, as those stand when an event is read."""
+    """Monthly totals per product category and customer tier, as those stand when an event is read.
+
+    Each event's cell is kept in `bookings`, so that a withdrawal leaves the cell that it entered.
+    """
 
     fields = ("event_time", "customer_id", "product_id", "total_amount")
     keys = ("event_month", "category", "customer_tier")
+    by_month = True
 
     def __init__(self, log: EventLog, folder: str, customers: DataFrame, products: DataFrame):
         super().__init__(log, folder)
         self.tiers, self.products = customer_tiers(customers), products
+        self.bookings = BatchFolders(self.spark, f"{self.folder}/bookings")
 
     def increments(self, changes: DataFrame) -> DataFrame:
-        enriched = lookup(with_category(timed(changes), self.products), self.tiers, "customer_id")
+        return changes.groupBy(*self.keys).agg(*event_sums(F.col("weight")))
+
+    def apply(self, batch: EventBatch) -> None:
+        enriched = lookup(with_category(timed(batch.added), self.products), self.tiers, "customer_id")
         keyed = enriched.withColumns({"event_month": month_of("event_day"), "customer_tier": label("tier")})
-        return keyed.groupBy(*self.keys).agg(*event_sums(F.col("weight")))
+        booked = self.bookings.write(keyed.select(*POSITION, *self.keys, "total_amount"), batch.id)
+        changes = booked.withColumn("weight", F.lit(1))
+        if batch.withdrawn is not None:
+            earlier = self.bookings.read(before=batch.id).where(from_offsets(lowest_offsets(batch.withdrawn)))
+            changes = changes.union(having_key(earlier, batch.withdrawn, POSITION).withColumn("weight", F.lit(-1)))
+        self.totals.add(self.increments(changes), batch.id)
 
 
 class TopCustomers(TotalsConsumer):
@@ -153,11 +172,12 @@ class TopCustomers(TotalsConsumer):
 
     fields = ("event_time", "customer_id", "total_amount")
     keys = ("event_month", "customer_id")
+    by_month = True
 
     def __init__(self, log: EventLog, folder: str, count: int):
         super().__init__(log, folder)
         self.count = count
-        self.leaders = KeyedTable(self.spark, f"{self.folder}/leaders", ["event_month", "revenue_rank"])
+        self.leaders = KeyedTable(self.spark, f"{self.folder}/leaders", ["event_month", "revenue_rank"], self.part)
 
     def increments(self, changes: DataFrame) -> DataFrame:
         keyed = timed(changes).withColumns({"event_month": month_of("event_day"), "customer_id": label("customer_id")})
@@ -172,4 +192,5 @@ class TopCustomers(TotalsConsumer):
         self.leaders.upsert(with_doubles(leaders), batch.id, delete=self.leaders.read(batch.id, months))
 
     def result(self) -> DataFrame:
+        self.totals.compact()
         return self.leaders.compact()
