@@ -1,14 +1,20 @@
 """Groups resume, reset, recover and report independently of each other."""
 
+import shutil
+import time
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.expected import assert_matches_statement, assert_same_rows
-from tests.shop import deliver, odd_tables, record
+from tests.shop import deliver, odd_tables, record, write_tables
+from tillworks.errors import SourceError, ValidationError
 from tillworks.jobs import consumer_groups, event_log, reconciliation
+from tillworks.sinks.batch_tables import TotalsTable
 from tillworks.sinks.files import Outputs
 from tillworks.sources.csv_files import read_csv
+from tillworks.streaming.totals import CustomerRollup
 
 
 def sale(partition, offset, event_id, total_amount=6000.0):
@@ -35,7 +41,7 @@ def test_groups_resume_store_their_offsets_and_reset(spark, tmp_path, output):
     )
     assert contents(folder) == before
     home = f"{output}/groups/epoch=0"
-    assert spark.read.parquet(f"{home}/revenue/totals/snapshot").first().event_count == 2
+    assert spark.read.parquet(f"{home}/revenue/totals").first().event_count == 2
     assert spark.read.parquet(f"{home}/audit/entries").count() == 2
     assert [row.event_id for row in read_csv(spark, f"{home}/alerts/alerts").collect()] == ["b"]
     stored = spark.read.parquet(f"{output}/group_offsets.parquet").where("consumer_group = 'audit'")
@@ -51,26 +57,123 @@ def test_groups_resume_store_their_offsets_and_reset(spark, tmp_path, output):
     assert records_read(reset=True) == [(6, 3, 0)] * 3
 
 
-def test_monitor_traces_the_lag_that_each_run_found_and_raises_alarms(spark, tmp_path, output):
-    offsets = [position("audit", 0, 3), position("idle", 0, 1), position("lost", 0, 99)]
-    deliver(tmp_path, sale_log=[sale(0, 0, "a"), sale(0, 1, "b")], group_offsets=offsets)
-    source = deliver(tmp_path, sale_log=[sale(0, 2, "c"), sale(0, 3, "d")])
-    consumer_groups.run_consumer_groups(spark, source, output, files_per_batch=1)
-    deliver(tmp_path, sale_log=[sale(0, 4, "e")])
-
-    samples = consumer_groups.stream_progress_monitor(spark, source, output, max_lag=2).collect()
-
-    def trace(group):
-        own = sorted((row for row in samples if row.consumer_group == group), key=lambda row: row.sample_no)
-        assert [row.sampled_at for row in own] == sorted(row.sampled_at for row in own)
-        return [(row.records_read, row.pending_records, row.alarm) for row in own]
-
-    second_run_and_now = [(0, 1, None), (1, 0, None), (0, 0, None)]
-    assert trace("revenue") == [(0, 4, "lagging"), (2, 2, None), (2, 0, None), *second_run_and_now]
-    assert trace("audit") == [(0, 1, None), (1, 0, None), *second_run_and_now]
-    assert trace("idle") == [(0, 4, "stalled")]
-    assert trace("lost") == [(0, 0, "past_end")]
-    assert all(row.records_per_second > 0 for row in samples if row.records_read)
+def test_a_lower_copy_in_a_later_run_is_processed_not_skipped(spark, tmp_path, output):
+    source = deliver(tmp_path, sale_log=[sale(1, 0, "a")])
+    consumer_groups.run_consumer_groups(spark, source, output)
+    deliver(tmp_path, sale_log=[sale(0, 0, "a", 10.0), sale(1, 1, "b", 500.0)])
+    deliver(tmp_path, sale_log=[sale(0, 1, "b", 1.0)])
+
+    summary = consumer_groups.run_consumer_groups(spark, source, output, files_per_batch=1)
+
+    assert_same_rows(summary.drop("consumer_group").collect(), [(3, 0, 1, 2, 11.0, 0)] * 3)
+
+
+def trace(samples, group):
+    own = samples.where(samples.consumer_group == group).orderBy("sample_no").collect()
+    return [(row.pending_records, row.alarm) for row in own]
+
+
+def test_monitor_tells_groups_that_advance_from_those_that_stall(spark, tmp_path, output):
+    def publish(moving):
+        stands = {"audit": 3, "idle": 2, "lost": 99, "moving": moving}
+        offsets = [position(group, 0, offset) for group, offset in stands.items()]
+        return write_tables(tmp_path, group_offsets=offsets)
+
+    deliver(tmp_path, sale_log=[sale(0, offset, str(offset)) for offset in range(4)])
+    consumer_groups.stream_progress_monitor(spark, publish(2), output, max_lag=2, interval_seconds=600)
+    samples = consumer_groups.stream_progress_monitor(spark, publish(3), output, max_lag=2, interval_seconds=600)
+
+    assert trace(samples, "revenue") == [(4, "lagging"), (0, None), (0, None), (0, None)]
+    assert trace(samples, "audit")[:2] == [(1, None), (0, None)]
+    assert trace(samples, "idle") == [(2, None), (2, "stalled")]
+    assert trace(samples, "moving") == [(2, None), (1, None)]
+    assert trace(samples, "lost") == [(0, "past_end")] * 2
+    assert samples.where("offsets_per_second > 0").count() == 4
+
+
+def test_a_group_that_hangs_and_then_fails_leaves_its_lag_and_alarms(spark, tmp_path, output, monkeypatch):
+    deliver(tmp_path, sale_log=[sale(0, 0, "a")])
+    source = deliver(tmp_path, sale_log=[sale(0, 1, "b"), sale(0, 2, "c")])
+    apply = CustomerRollup.apply
+
+    def live():
+        return trace(spark.read.parquet(f"{output}/lag_samples"), "revenue")
+
+    def hang_until_noticed(rollup, batch):
+        if batch.id == 0:
+            return apply(rollup, batch)
+        deadline = time.monotonic() + 120
+        while (2, "stalled") not in live() and time.monotonic() < deadline:
+            time.sleep(1)
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr(CustomerRollup, "apply", hang_until_noticed)
+    with pytest.raises(OSError, match="outage"):
+        consumer_groups.stream_progress_monitor(spark, source, output, interval_seconds=0.5, files_per_batch=1)
+    assert (2, "stalled") in live() and live()[-1] == (2, "failed")
+
+
+@pytest.mark.parametrize(
+    "group, target, again",
+    [
+        ("revenue", {"to_time": datetime(2025, 1, 2)}, 3),
+        ("audit", {"to_offsets": [2]}, 2),
+        ("alerts", {"reset": True}, 4),
+    ],
+)
+def test_a_rewound_group_reads_again_and_counts_nothing_twice(spark, tmp_path, output, group, target, again):
+    times = [f"2025-01-0{day}T00:00:00" for day in (1, 3, 1, 2)]
+    log = [record(0, n, event_id=str(n), event_time=time, total_amount=6000.0) for n, time in enumerate(times)]
+    source = deliver(tmp_path / "source", sale_log=log)
+    consumer_groups.run_consumer_groups(spark, source, output)
+    outputs = contents(f"{output}/groups/epoch=0")
+
+    def moves():
+        positions = consumer_groups.rewind_consumer_group(spark, source, output, group=group, **target)
+        return positions.where("offset_after != offset_before").collect()
+
+    assert_same_rows(moves(), [(group, 0, 4, 4 - again, again, again, 6000.0 * again)])
+    assert moves() == [] and contents(f"{output}/groups/epoch=0") == outputs
+    summary = consumer_groups.run_consumer_groups(spark, source, output).where("records_read > 0")
+    assert_same_rows(summary.select("consumer_group", "processed").collect(), [(group, again)])
+    stored = {
+        "revenue": lambda home: spark.read.parquet(f"{home}/totals").first().event_count,
+        "audit": lambda home: spark.read.parquet(f"{home}/entries").count(),
+        "alerts": lambda home: read_csv(spark, f"{home}/alerts").count(),
+    }
+    assert stored[group](f"{output}/groups/epoch=1/{group}") == 4
+
+
+def test_a_damaged_rollup_is_found_survives_a_stop_and_is_mended(spark, tmp_path, output, monkeypatch):
+    def repair(**options):
+        return consumer_groups.repair_stored_rollup(spark, source, output, **options)
+
+    source = deliver(tmp_path, sale_log=[sale(0, 0, "a", 1.0), sale(0, 1, "b", 3.0)])
+    with pytest.raises(SourceError, match="no stored rollup"):
+        repair()
+    consumer_groups.run_consumer_groups(spark, source, output)
+    (file,) = Path(output, "groups/epoch=0/revenue/totals").glob("part=*/*.parquet")
+    shutil.copy(file, file.with_name("restored-twice.parquet"))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CustomerRollup, "result", lambda rollup: 1 / 0)
+        repair()
+    with pytest.raises(ValidationError, match="differs from the log"):
+        repair(check_only=True)
+    assert ("C1", "txn_count", 4.0, 2.0, "updated") in map(tuple, repair().collect())
+    report = spark.read.json(f"{output}/rollup_check.json").first()
+    assert (report.max_revenue_total_diff, report.result) == (4.0, "FAIL")
+
+    deliver(tmp_path, sale_log=[sale(0, 2, "a"), sale(0, 3, "c", 5.0)])
+    summary = consumer_groups.run_consumer_groups(spark, source, output)
+    assert_same_rows(summary.drop("consumer_group").collect(), [(2, 0, 1, 1, 5.0, 0)] * 3)
+    assert repair(check_only=True).isEmpty()
+
+
+def test_replay_reports_its_verdict(spark, tmp_path, output):
+    deliver(tmp_path, sale_log=[sale(1, n, str(n)) for n in range(9)])
+    consumer_groups.replay_full_history(spark, deliver(tmp_path, sale_log=[sale(0, 0, "3"), sale(0, 1, None)]), output)
+    assert spark.read.json(f"{output}/replay_report.json").first() == (10, 1, "PASS")
 
 
 def test_recovery_drill_loses_and_repeats_nothing_over_several_batches(spark, tmp_path, output):
@@ -78,9 +181,10 @@ def test_recovery_drill_loses_and_repeats_nothing_over_several_batches(spark, tm
     deliver(tmp_path, sale_log=tables["sale_log"][:250], group_offsets=tables["group_offsets"])
     source = deliver(tmp_path, sale_log=tables["sale_log"][250:])
 
-    report = consumer_groups.audit_crash_recovery(spark, source, output, files_per_batch=1)
+    report = consumer_groups.audit_crash_recovery(spark, source, output, stop_after=260, files_per_batch=1)
 
     assert_matches_statement(report, "audit_crash_recovery", source)
+    assert spark.read.json(f"{output}/recovery_report.json").first().recovery_seconds > 0
     entries = spark.read.parquet(f"{output}/recovery_drill/entries").drop("batch")
     assert_same_rows(entries.collect(), [tuple(row.values()) for row in tables["sale_log"]])
 
@@ -97,16 +201,22 @@ def test_refresh_survives_a_stop_and_counts_nothing_twice(spark, tmp_path, outpu
     deliver(tmp_path, sale_log=[sale(1, 2, "a", 100.0), sale(0, 0, "b", 20.0), sale(1, 3, None, 4.0)])
     write = Outputs.parquet
 
-    def fail_on_sums(out, name, df):
-        if name == "sums":
+    def fail_on_offsets(out, name, df):
+        if name == "offsets":
             raise OSError("made-up outage")
         return write(out, name, df)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
-        patch.setattr(Outputs, "parquet", fail_on_sums)
+        patch.setattr(Outputs, "parquet", fail_on_offsets)
         refresh()
     assert refresh() == (3, 25.0, 2, "updated")
 
+    deliver(tmp_path, sale_log=[sale(1, 4, "c", 5.0)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(TotalsTable, "_fold", lambda table, before=None: 1 / (table.next_batch_id() - 5))
+        refresh()
+    assert refresh() == (4, 30.0, 0, "unchanged")
+
 
 def test_event_flow_holds_on_clean_sales_when_run_again_or_resumed(spark, tmp_path, output):
     orders = [

@@ -1,15 +1,22 @@
-"""Running consumer groups, watching them, and proving that they recover and replay."""
+"""Running consumer groups, watching, rewinding and repairing them, and proving that they recover and replay."""
+
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.plans import offsets, progress, replay
+from tillworks.errors import SourceError, ValidationError
+from tillworks.plans import events, offsets, progress, reconciliation, replay, rewind
 from tillworks.policy import HIGH_VALUE_THRESHOLD
 from tillworks.sinks.files import Outputs
 from tillworks.sources.event_log import EventLog
-from tillworks.sources.group_offsets import read_group_offsets
+from tillworks.sources.group_offsets import read_group_offsets, stamped
 from tillworks.storage import materialize
 from tillworks.streaming import recovery
 from tillworks.streaming.groups import AUDIT, GROUP_NAMES, REVENUE, ShopGroups
+from tillworks.streaming.monitor import LagMonitor
 from tillworks.streaming.refresh import StoredRollup
 
 
@@ -29,7 +36,9 @@ def run_consumer_groups(
     from offset 0.
     """
     out, log = Outputs(spark, output), EventLog.open(spark, source)
-    groups = ShopGroups(log, out, read_group_offsets(log, source), threshold, reset)
+    groups = ShopGroups(log, out, read_group_offsets(log, source), threshold)
+    for name in GROUP_NAMES if reset else ():
+        groups.restart(name, {})
     groups.catch_up(files_per_batch)
     summary = progress.run_summary(GROUP_NAMES, groups.samples(), groups.publish_positions())
     return out.report("consumer_summary", summary).drop("records_per_second")
@@ -41,32 +50,104 @@ def stream_progress_monitor(
     output: str | None = None,
     *,
     max_lag: int = 1_000,
+    interval_seconds: float = 60,
     threshold: float = HIGH_VALUE_THRESHOLD,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Run the consumer groups and trace each one's throughput and lag batch by batch, with alarms.
+    """Run the consumer groups, and sample each one's lag and throughput meanwhile, with alarms.
 
-    Groups that other systems run are shown where they stand. Writes `consumer_progress.json`; while
-    the groups run, their `progress` tables give a live view.
+    Samples appear in `lag_samples` as they are taken, also if a group hangs or fails, and cover the
+    groups that other systems run. A group with waiting records that does not move from one sample to
+    the next is `stalled`, so choose `interval_seconds` above the time of a micro-batch. Writes all
+    samples so far as `consumer_progress.json`.
     """
     out, log = Outputs(spark, output), EventLog.open(spark, source)
-    groups = ShopGroups(log, out, read_group_offsets(log, source), threshold)
-    groups.catch_up(files_per_batch)
-    lag = groups.publish_positions()
-    return out.report("consumer_progress", progress.timeline(groups.samples(), lag, max_lag))
+    committed = partial(read_group_offsets, log, source)
+    monitor = LagMonitor(ShopGroups(log, out, committed(), threshold), committed, max_lag)
+    monitor.watch(interval_seconds, files_per_batch)
+    return out.report("consumer_progress", monitor.samples.read())
+
+
+def rewind_consumer_group(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    group: str = REVENUE,
+    to_time: datetime = datetime(2025, 1, 1),
+    to_offsets: Sequence[int] = (),
+    reset: bool = False,
+) -> DataFrame:
+    """Rewind one consumer group so that it processes events again, and leave the others where they are.
+
+    In each partition it goes back to the first record from `to_time` on, or to `to_offsets` (one for each
+    partition from 0), or with `reset` to offset 0; it never moves forward. Positions are those of the
+    output folder if groups have run there, else the source's. Writes the new `group_offsets.parquet`, and
+    returns every group's position before and after, with the events and revenue that are undone.
+    """
+    out, log = Outputs(spark, output), EventLog.open(spark, source)
+    groups = ShopGroups(log, out, read_group_offsets(log, f"{out.folder},{source}"))
+    before = materialize(groups.positions())
+    records = materialize(rewind.readable_records(log.read()))
+    committed = offsets.group_start(before, group)
+    if reset:
+        targets = dict.fromkeys(committed, 0)
+    else:
+        targets = dict(enumerate(to_offsets)) or offsets.lowest_offsets(rewind.since(records, to_time))
+    start = {partition: min(offset, targets.get(partition, offset)) for partition, offset in committed.items()}
+    if group in GROUP_NAMES and start != committed:
+        groups.restart(group, start)
+    moved = before.where(F.col("consumer_group") != group).union(offsets.offsets_table(spark, group, start))
+    after = out.parquet("group_offsets", stamped(moved, log))
+    undone = rewind.undone(records, group, start, committed)
+    return materialize(rewind.account(offsets.lag_table(log.read(), after, [group]), before, undone))
+
+
+def repair_stored_rollup(
+    spark: SparkSession, source: str, output: str | None = None, *, check_only: bool = False
+) -> DataFrame:
+    """Check the revenue group's stored rollup against the log in all five measures, list the damage and mend it.
+
+    The group must have run on the output folder. Writes the damage as `rollup_damage.parquet`, and the
+    largest differences with a verdict as `rollup_check.json`. To mend the rollup, the group consumes the
+    whole log into a new folder, which takes over with its offsets once it is complete. With `check_only`,
+    the group stays as it is and damage is an error.
+    """
+    out, log = Outputs(spark, output), EventLog.open(spark, source)
+    groups = ShopGroups(log, out, read_group_offsets(log, source))
+    stored = groups.rollup.totals.read()
+    if stored is None:
+        raise SourceError(f"There is no stored rollup at {groups.rollup.totals.path}; run the consumer groups first.")
+    records = log.read()
+    true = events.sale_events(records, events.ROLLUP_FIELDS).groupBy("customer_id").agg(*events.rollup_sums())
+    damage = out.parquet("rollup_damage", reconciliation.rollup_damage(stored, true))
+    if out.report("rollup_check", reconciliation.damage_summary(damage)).first().result != "PASS":
+        if check_only:
+            raise ValidationError(f"The stored rollup differs from the log; see {out.path('rollup_damage.parquet')}.")
+        groups.restart(REVENUE, dict(offsets.end_offsets(records).collect()), rebuild=True)
+        groups.publish_positions()
+    return damage
 
 
 def audit_crash_recovery(
-    spark: SparkSession, source: str, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    stop_after: int = 0,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stop an audit consumer between writing and committing, restart it, and account for every record.
 
-    The drill has an audit store of its own, in `recovery_drill`. Writes `recovery_report.json`.
+    It stops in the batch with which it has written `stop_after` records. The drill has an audit store of
+    its own, in `recovery_drill`. Writes `recovery_report.json`, which also has the time to recover.
     """
     out, log = Outputs(spark, output), EventLog.open(spark, source)
     start = offsets.group_start(read_group_offsets(log, source), AUDIT)
-    entries = recovery.copy_with_restart(log, out.path("recovery_drill"), start, files_per_batch)
-    return out.report("recovery_report", progress.recovery_account(log.read(), entries, AUDIT, start))
+    entries, seconds = recovery.copy_with_restart(log, out.path("recovery_drill"), start, stop_after, files_per_batch)
+    account = progress.recovery_account(log.read(), entries, AUDIT, start)
+    report = out.report("recovery_report", account.withColumn("recovery_seconds", F.lit(seconds)))
+    return report.select(*account.columns)
 
 
 def replay_full_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

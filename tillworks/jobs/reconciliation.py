@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import revenue, services, streams
 from tillworks.plans import events, producer, reconciliation
-from tillworks.policy import HIGH_VALUE_THRESHOLD, LOG_PARTITIONS
+from tillworks.policy import LOG_PARTITIONS
 from tillworks.session import run_together
 from tillworks.sinks.files import Outputs
 from tillworks.sources.deliveries import read_exports, read_rollup_files
@@ -80,7 +80,7 @@ def event_flow_end_to_end(
     if log is None:
         produced = producer.enriched_events(producer.unique_orders(orders), customers, products, LOG_PARTITIONS)
         log = EventLog.create(producer.as_records(produced), out.folder, "parquet")
-    groups = ShopGroups(log, out, no_group_offsets(log), HIGH_VALUE_THRESHOLD)
+    groups = ShopGroups(log, out, no_group_offsets(log))
     groups.catch_up(files_per_batch)
     batch = reconciliation.batch_sums(orders, customers, products)
     checklist = reconciliation.pass_conditions(batch, groups.rollup.totals.read(), groups.publish_positions())

@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import exact_total, or_zero, ratio
+from tillworks.functions.numbers import EXACT, exact_total, or_zero, ratio
 from tillworks.operators.dedupe import summed_per_key
 from tillworks.plans.events import POSITION
 from tillworks.plans.offsets import Offsets, offsets_table, unread
 from tillworks.sources.literals import literal_rows
 
+BATCH_SAMPLE = (
+    "consumer_group string, run int, batch_id int, sampled_at timestamp_ntz, seconds double, log_partition int, "
+    f"records_read bigint, unreadable bigint, processed bigint, revenue_seen {EXACT}, committed_offset bigint"
+)
+
 
 def batch_sample(records: DataFrame, changes: DataFrame, unreadable: DataFrame) -> DataFrame:
     """Per partition, how many `records` a batch held and what became of them."""
@@ -65,40 +70,32 @@ def _per_batch(samples: DataFrame, counts: Sequence[str]) -> DataFrame:
     return summed_per_key(samples.select(*batch, *counts), batch)
 
 
-def timeline(samples: DataFrame, lag: DataFrame, max_lag: int) -> DataFrame:
-    """Each group's throughput and lag at the start of every run, after every batch, and now.
+def lag_sample(lag: DataFrame, earlier: DataFrame, max_lag: int, failed: Sequence[str]) -> DataFrame:
+    """One row per group of the `lag` table, to follow its latest of the `earlier` samples.
 
-    A run reads what was waiting when it began, so its lag is what it went on to read; the present
-    lag comes from the `lag` table. The `alarm` is `past_end` for a position beyond the log, `stalled`
-    for a group that has records waiting and has never read any, and `lagging` for more than
-    `max_lag` waiting records.
+    Offsets are summed over the partitions, and throughput is their advance since that sample. The `alarm`
+    is the first that applies: `failed`, `past_end` for a position beyond the log, `stalled` if records were
+    waiting then and the group has not moved since, and `lagging` for more than `max_lag` waiting records.
     """
-    batches = _per_batch(samples, ["records_read"])
-    began_at = F.col("sampled_at") - F.make_dt_interval(secs="seconds")
-    starts = batches.groupBy("consumer_group", "run").agg(F.min(began_at).alias("sampled_at"))
-    present = lag.groupBy("consumer_group").agg(
-        F.localtimestamp().alias("sampled_at"),
-        F.sum("pending_records").alias("pending_now"),
-        F.bool_or(F.col("offset_lag") < 0).alias("past_end"),
-    )
-    rows = batches.unionByName(starts, allowMissingColumns=True).unionByName(present, allowMissingColumns=True)
-
-    in_time = Window.partitionBy("consumer_group").orderBy(F.asc_nulls_last("run"), F.asc_nulls_first("batch_id"))
-    rest_of_run = in_time.partitionBy("consumer_group", "run").rowsBetween(1, Window.unboundedFollowing)
-    sample_no = F.row_number().over(in_time) - 1
-    pending = or_zero(F.coalesce("pending_now", F.sum("records_read").over(rest_of_run)))
+    totals = (F.sum(name).alias(name) for name in ("end_offset", "committed_offset", "pending_records"))
+    now = lag.groupBy("consumer_group").agg(*totals, F.bool_or(F.col("offset_lag") < 0).alias("past_end"))
+    latest = earlier.groupBy("consumer_group").agg(F.max_by(F.struct("*"), "sample_no").alias("last"))
+    sampled_at, advance = F.localtimestamp(), F.col("committed_offset") - F.col("last.committed_offset")
+    seconds = F.timestamp_diff("MICROSECOND", F.col("last.sampled_at"), sampled_at) / 1e6
     alarm = (
-        F.when(F.col("past_end"), "past_end")
-        .when((F.col("pending_now") > 0) & (sample_no == 0), "stalled")
-        .when(pending > max_lag, "lagging")
+        F.when(F.col("consumer_group").isin(list(failed)), "failed")
+        .when(F.col("past_end"), "past_end")
+        .when((F.col("last.pending_records") > 0) & (advance == 0), "stalled")
+        .when(F.col("pending_records") > max_lag, "lagging")
     )
-    return rows.select(
+    return now.join(latest, "consumer_group", "left").select(
         "consumer_group",
-        sample_no.alias("sample_no"),
-        "sampled_at",
-        or_zero("records_read").alias("records_read"),
-        ratio("records_read", "seconds").alias("records_per_second"),
-        pending.alias("pending_records"),
+        or_zero(F.col("last.sample_no") + 1).alias("sample_no"),
+        sampled_at.alias("sampled_at"),
+        "end_offset",
+        "committed_offset",
+        "pending_records",
+        ratio(F.greatest(advance, F.lit(0)), seconds).alias("offsets_per_second"),
         alarm.alias("alarm"),
     )
 

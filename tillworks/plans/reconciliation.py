@@ -4,7 +4,7 @@ Rollups are stacked and grouped by customer instead of being joined, so customer
 are never lost and a repeated customer never multiplies rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -31,6 +31,30 @@ def stacked(**rollups: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def staged(**tables: DataFrame) -> DataFrame:
+    """Several tables as one, told apart by `stage`."""
+    labelled = (rows.select(F.lit(name).alias("stage"), "*") for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def control_totals(order_rows: Mapping[str, DataFrame], rollups: Mapping[str, DataFrame]) -> DataFrame:
+    """For each stage's table, of orders or of their rollup: its rows, and the orders that they stand for."""
+
+    def totals(rows: DataFrame, orders: Column | str, revenue: str, quantity: str) -> DataFrame:
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            or_zero(F.sum(orders)).alias("order_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            exact_total(revenue).cast("double").alias("revenue"),
+            or_zero(F.sum(quantity)).alias("quantity_total"),
+        )
+
+    return staged(
+        **{stage: totals(rows, F.lit(1), "total_amount", "quantity") for stage, rows in order_rows.items()},
+        **{stage: totals(rows, "txn_count", "revenue_total", "quantity_total") for stage, rows in rollups.items()},
+    )
+
+
 def _side_by_side(rollups: DataFrame, keys: Sequence[str], systems: Sequence[str]) -> DataFrame:
     """Per key, one struct for each system: its number of `rows` and the sums of their measures."""
 
@@ -206,6 +230,32 @@ def batch_against_stream(batch: DataFrame, stream: DataFrame) -> DataFrame:
     return report.withColumn("result", verdict(passed))
 
 
+def rollup_damage(stored: DataFrame, true: DataFrame) -> DataFrame:
+    """Each customer and measure in which `stored` per-customer sums depart from the `true` ones."""
+
+    def rollup(sums: DataFrame) -> DataFrame:
+        return rollup_from_sums(sums.withColumn("revenue", whole_cents("revenue")))
+
+    def measure(name: str) -> Column:
+        values = (F.col(f"{side}.{name}").cast("double").alias(side) for side in ("stored_value", "true_value"))
+        return F.struct(F.lit(name).alias("measure"), *values)
+
+    sides = {"stored_value": rollup(stored), "true_value": rollup(true)}
+    change = "CASE 0 WHEN stored_value.rows THEN 'inserted' WHEN true_value.rows THEN 'deleted' ELSE 'updated' END"
+    measures = _side_by_side(stacked(**sides), ["customer_id"], list(sides)).select(
+        "customer_id", F.explode(F.array(*map(measure, MEASURES))).alias("pair"), F.expr(change).alias("change_type")
+    )
+    return measures.select("customer_id", "pair.*", "change_type").where(_disagree(*map(F.col, sides)))
+
+
+def damage_summary(damage: DataFrame) -> DataFrame:
+    """One row: the number of damaged values, the largest difference per measure with null as 0, and a verdict."""
+    difference = F.abs(or_zero("stored_value") - or_zero("true_value"))
+    differences = {name: F.when(F.col("measure") == name, difference) for name in MEASURES}
+    largest = (or_zero(F.max(own)).alias(f"max_{name}_diff") for name, own in differences.items())
+    return damage.agg(F.count("*").alias("damaged_values"), *largest, verdict(F.count("*") == 0).alias("result"))
+
+
 def pass_conditions(batch: DataFrame, stream: DataFrame, lag: DataFrame) -> DataFrame:
     """The checklist that an event flow must meet, from two tables of per-customer sums and the lag table."""
     rollups = stacked(batch=rollup_from_sums(batch), stream=rollup_from_sums(stream))

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from tillworks import storage
 from tillworks.plans import progress
 from tillworks.plans.events import POSITION
-from tillworks.plans.offsets import Offsets, group_starts, lag_table, offsets_table, unread
+from tillworks.plans.offsets import Offsets, group_start, group_starts, lag_table, offsets_table, unread
+from tillworks.policy import HIGH_VALUE_THRESHOLD
 from tillworks.session import run_together
 from tillworks.sinks.batch_tables import BatchFolders
 from tillworks.sinks.files import Outputs
 from tillworks.sources.event_log import EventLog
 from tillworks.sources.group_offsets import stamped
+from tillworks.sources.literals import literal_rows
 from tillworks.streaming.consumer import EventBatch, EventConsumer
-from tillworks.streaming.journals import AuditTrail, HighValueAlerts
+from tillworks.streaming.journals import AuditTrail, HighValueAlerts, Journal
 from tillworks.streaming.totals import CustomerRollup
 
 REVENUE, AUDIT, ALERTS = GROUP_NAMES = ("revenue", "audit", "alerts")
@@ -43,7 +45,7 @@ class ConsumerGroup:
             nonlocal busy_since
             self.consumer.apply(batch)
             seconds, busy_since = time.monotonic() - busy_since, time.monotonic()
-            parts = (rows.where(is_due) for rows in (batch.alongside, batch.changes, batch.unreadable))
+            parts = (rows.where(is_due) for rows in (batch.alongside, batch.changes_since(self._run), batch.unreadable))
             sample = progress.batch_sample(*parts).select(
                 F.lit(self.name).alias("consumer_group"),
                 F.lit(self._run).alias("run"),
@@ -57,44 +59,80 @@ class ConsumerGroup:
         records = self.consumer.log.stream(files_per_batch)
         positions = self.consumer.alongside(records.rows) or records.rows.where(is_due).select(*POSITION)
         self.consumer.consume(records, positions, handle)
+        self.consumer.result()
 
     def samples(self) -> DataFrame:
-        """What each batch read from each partition, and whether that was `in_this_run`."""
-        return self._progress.read().withColumn("in_this_run", F.col("run") == self._run)
+        """What each batch so far read from each partition, and whether that was `in_this_run`."""
+        stored = self._progress.read() or literal_rows(self.consumer.spark, [], progress.BATCH_SAMPLE)
+        return stored.withColumn("in_this_run", F.col("run") == self._run)
 
 
 class ShopGroups:
     """The shop's three groups over one log: the revenue rollup, the audit trail and the alerts.
 
-    At first they take over from the positions in `committed`. A reset begins a new `epoch` folder,
-    in which they start at offset 0 with empty outputs.
+    At first they take over from the positions in `committed`, in the folder `epoch=0`. To start again
+    from other offsets, a group moves on to a new epoch. That takes effect in one step, when its `start`
+    table is stored; until then the group's earlier folder stays in force, and it is never changed after.
     """
 
-    def __init__(self, log: EventLog, out: Outputs, committed: DataFrame, threshold: float, reset: bool = False):
-        self.spark, self.log, self.out = log.spark, log, out
+    def __init__(self, log: EventLog, out: Outputs, committed: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD):
+        self.spark, self.log, self.out, self.threshold = log.spark, log, out, threshold
         self._other_groups = committed.where(~F.col("consumer_group").isin(*GROUP_NAMES))
-        epoch = max(storage.numbered_children(self.spark, out.path("groups"), "epoch="), default=0)
-        if reset:
-            epoch += 1
-        home = {name: out.path(f"groups/epoch={epoch}/{name}") for name in GROUP_NAMES}
-        start = group_starts(committed, GROUP_NAMES) if epoch == 0 else {name: {} for name in GROUP_NAMES}
-        self.rollup = CustomerRollup(log, home[REVENUE])
-        self.audit = AuditTrail(log, home[AUDIT], start[AUDIT])
-        self.alerts = HighValueAlerts(log, home[ALERTS], threshold, start[ALERTS])
-        consumers = zip(GROUP_NAMES, (self.rollup, self.audit, self.alerts))
-        self.groups = [ConsumerGroup(name, consumer, start[name]) for name, consumer in consumers]
+        self.groups = {name: self._resumed(name, start) for name, start in group_starts(committed, GROUP_NAMES).items()}
+
+    @property
+    def rollup(self) -> CustomerRollup:
+        return self.groups[REVENUE].consumer
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
         """Run all groups at once, each as a query of its own. One that fails does not stop the others."""
-        run_together(self.spark, *(partial(group.catch_up, files_per_batch) for group in self.groups))
-        self.rollup.totals.compact()
+        run_together(self.spark, *(partial(group.catch_up, files_per_batch) for group in self.groups.values()))
+
+    def restart(self, name: str, start: Offsets, rebuild: bool = False) -> None:
+        """Let one group answer for the records from `start` on again, without counting any twice.
+
+        A journal keeps its entries from below `start`; a rollup is built anew by the group's next run. With
+        `rebuild` that run happens here, before the group's earlier output is given up.
+        """
+        epoch = max(self._epochs(), default=0) + 1
+        group = self._group(name, epoch, start)
+        if isinstance(group.consumer, Journal):
+            group.consumer.take_over(self.groups[name].consumer)
+        if rebuild:
+            group.catch_up()
+        Outputs(self.spark, group.consumer.folder).parquet("start", offsets_table(self.spark, name, start))
+        self.groups[name] = group
 
     def samples(self) -> DataFrame:
-        return reduce(DataFrame.union, (group.samples() for group in self.groups))
+        return reduce(DataFrame.unionByName, (group.samples() for group in self.groups.values()))
+
+    def positions(self) -> DataFrame:
+        """Where each group stands now, other groups included."""
+        own_starts = (offsets_table(self.spark, name, group.start) for name, group in self.groups.items())
+        return progress.committed_offsets(reduce(DataFrame.union, own_starts, self._other_groups), self.samples())
 
     def publish_positions(self) -> DataFrame:
-        """Write `group_offsets.parquet` and `consumer_lag.csv`, other groups included. Returns the lag table."""
-        own_starts = (offsets_table(self.spark, group.name, group.start) for group in self.groups)
-        positions = progress.committed_offsets(reduce(DataFrame.union, own_starts, self._other_groups), self.samples())
-        stored = self.out.parquet("group_offsets", stamped(positions, self.log))
+        """Write `group_offsets.parquet` and `consumer_lag.csv`. Returns the lag table."""
+        stored = self.out.parquet("group_offsets", stamped(self.positions(), self.log))
         return self.out.csv("consumer_lag", lag_table(self.log.read(), stored, GROUP_NAMES))
+
+    def _epochs(self) -> list[int]:
+        return storage.numbered_children(self.spark, self.out.path("groups"), "epoch=")
+
+    def _home(self, name: str, epoch: int) -> str:
+        return self.out.path(f"groups/epoch={epoch}/{name}")
+
+    def _resumed(self, name: str, committed: Offsets) -> ConsumerGroup:
+        for epoch in reversed(self._epochs()):
+            start = f"{self.log.within(self._home(name, epoch))}/start.parquet"
+            if storage.exists(self.spark, start):
+                return self._group(name, epoch, group_start(self.spark.read.parquet(start), name))
+        return self._group(name, 0, committed)
+
+    def _group(self, name: str, epoch: int, start: Offsets) -> ConsumerGroup:
+        consumers = {
+            REVENUE: CustomerRollup,
+            AUDIT: partial(AuditTrail, start=start),
+            ALERTS: partial(HighValueAlerts, threshold=self.threshold, start=start),
+        }
+        return ConsumerGroup(name, consumers[name](self.log, self._home(name, epoch)), start)

@@ -1,11 +1,15 @@
 """Drills that show a consumer to be safe to stop and safe to rewind."""
 
+import time
 from contextlib import suppress
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import storage
+from tillworks.functions.numbers import with_doubles
+from tillworks.operators.dedupe import summed_per_key
 from tillworks.plans.offsets import Offsets, unread
 from tillworks.session import run_together
 from tillworks.sinks.batch_tables import BatchFolders
@@ -14,45 +18,67 @@ from tillworks.sources.file_stream import batch_bytes
 from tillworks.streaming.runner import BEFORE_FIRST_BATCH, drain
 from tillworks.streaming.totals import CustomerTotals
 
-_FILE_AND_MARKER = 2
+_SHARES = 2
 
 
 class _PlannedStop(Exception):
     """Ends a stream between writing a batch and committing it."""
 
 
-def copy_with_restart(log: EventLog, folder: str, start: Offsets, files_per_batch: int | None = None) -> DataFrame:
-    """Copy every record into an audit store, stopping once at the worst moment. Returns the store.
+def copy_with_restart(
+    log: EventLog, folder: str, start: Offsets, stop_after: int = 0, files_per_batch: int | None = None
+) -> tuple[DataFrame, float]:
+    """Copy every record into an audit store, stopping once at the worst moment.
 
-    The store begins with the records below `start`. The consumer is stopped when it has written
-    its first batch but not committed it, and is then restarted from its checkpoint.
+    The store begins with the records below `start`. The consumer is stopped when it has written, but not
+    committed, the batch with which it reaches `stop_after` records, and is then restarted from its
+    checkpoint. Returns the store, and the seconds from that restart to the end of the log.
     """
     folder = log.within(folder)
     store = BatchFolders(log.spark, f"{folder}/entries")
     stream = log.stream(files_per_batch)
-    backlog = stream.rows.where(unread(start))
+    backlog, written = stream.rows.where(unread(start)), 0
 
     def write_and_stop(records: DataFrame, batch_id: int) -> None:
-        store.write(records, batch_id)
-        raise _PlannedStop("The recovery drill stops the consumer here on purpose.")
+        nonlocal written
+        written += store.write(records, batch_id).count()
+        if written >= stop_after:
+            raise _PlannedStop("The recovery drill stops the consumer here on purpose.")
 
     store.write(log.read().where(~unread(start)), BEFORE_FIRST_BATCH)
     with suppress(_PlannedStop):
         drain(backlog, stream.tasks, folder, write_and_stop)
+    restarted = time.monotonic()
     drain(backlog, stream.tasks, folder, store.write)
-    return store.read()
+    return store.read(), time.monotonic() - restarted
+
+
+class _ShareTotals(CustomerTotals):
+    """The totals of one share of the events. All deliveries of an event fall into the same share."""
+
+    def __init__(self, log: EventLog, number: int):
+        super().__init__(log, storage.scratch_folder(log.spark, "replay"))
+        self.number = number
+
+    def share(self) -> Column:
+        event = F.coalesce("event_id", F.col("log_offset").cast("string"))
+        return F.pmod(F.xxhash64(event), F.lit(_SHARES)) == self.number
 
 
 def replay_twice(log: EventLog) -> DataFrame:
     """Per-customer totals from a replay of the whole log, and whether a second replay gave the same.
 
-    Each replay has a fresh folder, and the second reads batches of half the size.
+    Both read the log itself, into fresh folders. The second cuts it differently, however few files it
+    has: into batches of half as many files, and each of those into shares of the events.
     """
-
-    def replay(source: EventLog, files_per_batch: int | None = None) -> DataFrame:
-        return CustomerTotals(source, storage.scratch_folder(log.spark, "replay")).catch_up(files_per_batch)
-
-    first, second = run_together(log.spark, lambda: replay(log), lambda: replay(*_in_smaller_batches(log)))
+    files, size = storage.usage(log.spark, log.path)
+    fewer_files = max(1, files // (2 * (size // batch_bytes(log.spark, size) + 1)))
+    first, *shares = run_together(
+        log.spark,
+        CustomerTotals(log, storage.scratch_folder(log.spark, "replay")).catch_up,
+        *(partial(_share_sums, log, number, fewer_files) for number in range(_SHARES)),
+    )
+    second = with_doubles(summed_per_key(reduce(DataFrame.union, shares), ["customer_id"]))
     second = second.toDF("second_id", "second_count", "second_revenue")
     return first.join(second, F.expr("customer_id <=> second_id"), "full").selectExpr(
         "coalesce(customer_id, second_id) AS customer_id",
@@ -62,14 +88,7 @@ def replay_twice(log: EventLog) -> DataFrame:
     )
 
 
-def _in_smaller_batches(log: EventLog) -> tuple[EventLog, int]:
-    """The log and the number of its files that make about half of a default batch.
-
-    A batch is never less than a file, so a log of one file is replayed from a copy split by partition.
-    """
-    files, size = storage.usage(log.spark, log.path)
-    if files <= _FILE_AND_MARKER:
-        log = EventLog.create(log.read(), storage.scratch_folder(log.spark, "log"), "parquet")
-        files, size = storage.usage(log.spark, log.path)
-    default_batches = size // batch_bytes(log.spark, size) + 1
-    return log, max(1, files // (2 * default_batches))
+def _share_sums(log: EventLog, number: int, files_per_batch: int) -> DataFrame:
+    consumer = _ShareTotals(log, number)
+    consumer.catch_up(files_per_batch)
+    return consumer.totals.read()
