@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.expected import assert_same_rows
-from tests.shop import record, write_tables
+from tests.expected import assert_matches_statement, assert_same_rows
+from tests.shop import deliver, record, write_tables
 from tillworks.errors import JobError
-from tillworks.jobs import event_log, streams
-from tillworks.plans import events, producer
+from tillworks.jobs import consumer_groups, event_log, streams
+from tillworks.plans import events, offsets, producer
 from tillworks.sources.event_log import EventLog
 from tillworks.sources.schemas import ORDERS
 from tillworks.sources.tables import read_orders
@@ -46,6 +46,7 @@ def test_a_produced_log_reads_back_as_the_returned_events(spark, produced):
     assert_same_rows(stored.collect(), returned.collect())
     summary = spark.read.json(f"{folder}/producer_summary.json").first()
     assert summary.event_count == sum(part.events for part in summary.partitions) == returned.count()
+    assert summary.elapsed_seconds > 0
 
 
 def test_a_produced_log_can_be_streamed(spark, odd_shop, produced):
@@ -80,6 +81,28 @@ def test_repartitioning_stores_every_payload_at_its_new_place(spark, odd_shop, o
     assert all(new[move.new_partition, move.new_offset] == old[move.old_partition, move.old_offset] for move in moves)
 
 
+def test_archiving_survives_a_stop_moves_each_record_once_and_keeps_the_history(spark, tmp_path, output, monkeypatch):
+    def add(numbers, committed):
+        log = [record(0, n, event_id=str(n), event_time=f"2024-0{n % 2 + 1}-01T00:00:00") for n in numbers]
+        position = {"consumer_group": "only", "log_partition": 0, "committed_offset": committed}
+        return write_tables(Path(deliver(tmp_path, sale_log=log)), group_offsets=[position])
+
+    def archived(source):
+        assert_matches_statement(event_log.archive_consumed_log(spark, source, output), "archive_consumed_log", source)
+        return sorted(folder.name for folder in Path(output, "tiered_log").glob("version=*"))
+
+    assert archived(add(range(6), 3)) == archived(str(tmp_path)) == ["version=0"]
+    source = add(range(6, 9), 7)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(offsets, "end_offsets", lambda log: 1 / 0)
+        archived(source)
+    assert archived(source) == ["version=0", "version=1"]
+
+    assert Path(output, "tiered_log/version=1/archive.parquet/event_month=2024-02").exists()
+    assert_same_rows(*(EventLog.open(spark, folder).read().collect() for folder in (output, source)))
+    assert_matches_statement(consumer_groups.replay_full_history(spark, output), "replay_full_history", source)
+
+
 def test_another_systems_log_is_never_written_to(spark, tmp_path):
     source = write_tables(tmp_path, sale_log=[record(0, 0, event_id="a")])
     log = EventLog.open(spark, source)

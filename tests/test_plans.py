@@ -2,12 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tillworks.jobs import event_log
 from tillworks.operators.ordering import number_rows
-from tillworks.plans import baseline, events, rollups, working_dataset
+from tillworks.plans import baseline, events, offsets, producer, rollups, services, working_dataset
 from tillworks.sources.event_log import EventLog
+from tillworks.sources.group_offsets import read_group_offsets
+from tillworks.sources.literals import literal_rows
 from tillworks.sources.tables import read_shop
 
 # A cluster in miniature: no dimension is small enough to broadcast, and a few kilobytes are a hot partition.
@@ -70,3 +73,38 @@ def test_a_payload_is_parsed_once_and_never_shuffled(spark, small_shop, capsys):
     second_tries = len(re.findall(r"THEN from_json", plan))
     assert plan.count("from_json") - second_tries == 1 and plan.count("Exchange") == 1
     assert "payload" not in plan.partition("partial_")[0]
+
+
+def test_the_producer_shuffles_its_wide_rows_once_and_stores_no_copy(spark, small_shop, capsys):
+    produced = producer.enriched_events(*read_shop(spark, small_shop), 4)
+    plan = final_plan(produced, capsys)
+
+    assert all(small_shop in file for file in produced.inputFiles())
+    assert plan.partition("BroadcastHashJoin")[0].count("Exchange") == 1 and "SortMergeJoin" not in plan
+
+
+def test_copies_of_one_order_are_numbered_without_gaps_in_several_ranges(spark, samples, settings):
+    orders, customers, products = read_shop(spark, str(samples / "sf0.01"))
+    copies = orders.where("file_row = 7").limit(1).withColumn("copy", F.expr("explode(sequence(1, 9000))")).drop("copy")
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    produced = producer.enriched_events(orders.union(copies), customers, products, 1)
+
+    assert sorted(offset for (offset,) in produced.select("log_offset").collect()) == list(range(orders.count() + 9000))
+    ranges = (pq.read_metadata(file.removeprefix("file://")).num_rows for file in produced.inputFiles())
+    assert max(ranges) < 2_000
+
+
+def test_the_lag_table_never_joins_the_log(spark, small_shop, capsys):
+    log = EventLog.open(spark, small_shop)
+    plan = final_plan(offsets.lag_table(log.read(), read_group_offsets(log, small_shop)), capsys)
+    assert "Join" not in plan.partition("partial_count")[2]
+
+
+def test_a_listing_stores_no_more_rows_than_its_limit_asks_for(spark, samples):
+    orders, _, _ = read_shop(spark, str(samples / "sf0.01"))
+    for limit in (1_000, 1_001):
+        request = literal_rows(spark, [(1, None, limit)], "request_id bigint, customer_id string, row_limit bigint")
+        listing = services.transaction_listings(request, orders)
+        stored = (pq.read_metadata(file.removeprefix("file://")).num_rows for file in listing.inputFiles())
+        assert listing.count() == limit and sum(stored) < limit + 10

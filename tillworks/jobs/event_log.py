@@ -1,23 +1,24 @@
 """Batch jobs that write, read and examine the sale log."""
 
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import measured
 from tillworks.plans import events, log_health, offsets, producer, replay, sketches
 from tillworks.plans.events import POSITION
 from tillworks.policy import LOG_PARTITIONS
 from tillworks.session import run_together
-from tillworks.sinks.files import Outputs
-from tillworks.sources.event_log import EventLog
+from tillworks.sinks.files import Outputs, Versions
+from tillworks.sources.event_log import TIERED_LOG, EventLog, TieredLog
 from tillworks.sources.group_offsets import read_group_offsets
 from tillworks.sources.tables import read_orders, read_shop
 from tillworks.storage import materialize, usage
 
-_PRODUCED_COLUMNS = (
-    *POSITION,
-    *("msg_key", "event_id", "event_type", "event_time", "order_id", "customer_id", "mechanism"),
+_PRODUCED_FIELDS = (
+    *("event_id", "event_type", "event_time", "order_id", "customer_id", "mechanism"),
     *("total_amount", "quantity", "rating", "state_customer", "city_customer", "category", "brand"),
 )
 
@@ -32,15 +33,17 @@ def produce_sale_events(
 ) -> DataFrame:
     """Turn the sales file into enriched, keyed, time-ordered events in a fresh log.
 
-    Writes `sale_log.json` (or `.parquet`), which replaces an earlier log, and the counts per
-    partition as `producer_summary.json`. Use `append_new_sales` to extend a log instead.
+    Writes `sale_log.json` (or `.parquet`), which replaces an earlier log, and the counts per partition
+    and the time taken as `producer_summary.json`. Returns the events as the log holds them. Use
+    `append_new_sales` to extend a log instead.
     """
-    out = Outputs(spark, output)
-    produced = producer.enriched_events(*read_shop(spark, source), partitions)
+    out, started = Outputs(spark, output), time.monotonic()
+    orders, customers, products = read_shop(spark, source)
+    produced = producer.enriched_events(orders, customers, products, partitions)
     log = EventLog.create(producer.as_records(produced), out.folder, file_format)
-    _, log_bytes = usage(spark, log.path)
-    out.report("producer_summary", log_health.size_summary(produced).withColumn("log_bytes", F.lit(log_bytes)))
-    return produced.select(*_PRODUCED_COLUMNS)
+    facts = {"log_bytes": F.lit(usage(spark, log.path)[1]), "elapsed_seconds": F.lit(time.monotonic() - started)}
+    out.report("producer_summary", log_health.size_summary(producer.routed(orders, partitions)).withColumns(facts))
+    return events.with_fields(log.read(), _PRODUCED_FIELDS).drop("payload", "readable")
 
 
 def append_new_sales(
@@ -73,17 +76,46 @@ def repartition_log(spark: SparkSession, source: str, output: str | None = None,
     )
 
 
+def archive_consumed_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Move the records that every consumer group has read from a stored copy of the log to an archive.
+
+    The copy lies in `tiered_log`, and takes in what the source's log has gained since the last run. As a
+    source, the output folder still gives the whole history. No group's offsets change. Returns what the
+    archive and the live part hold, per partition and month.
+    """
+    log = EventLog.open(spark, source)
+    store = Versions(spark, log.within(Outputs(spark, output).path(TIERED_LOG)))
+    safe = offsets.safe_offsets(read_group_offsets(log, source))
+    live, is_due = log.read(), True
+    if store.numbers():
+        arrived = live.where(offsets.unread(dict(store.latest("ends").collect())))
+        live = store.latest("live").drop("event_month").union(arrived)
+        is_due = not (arrived.isEmpty() and live.where(~offsets.unread(safe)).isEmpty())
+    if is_due:
+        with store.commit() as version:
+            dated = log_health.with_event_month(live)
+            consumed = dated.where(~offsets.unread(safe)).hint("rebalance", "event_month")
+            archived, kept = run_together(
+                spark,
+                lambda: version.parquet("archive", consumed, split_by="event_month"),
+                lambda: version.parquet("live", dated.where(offsets.unread(safe))),
+            )
+            ends = offsets.end_offsets(archived.unionByName(kept))
+            ends = ends.union(store.latest("ends")) if store.numbers() else ends
+            version.parquet("ends", ends.groupBy("log_partition").agg(F.max("end_offset").alias("end_offset")))
+    return log_health.inventory(**TieredLog.at(spark, store.folder).tiers())
+
+
 def parse_log_events(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn raw log records into typed rows, and set the unreadable ones aside.
 
     Writes `log_events.parquet` and `log_quarantine.parquet`. Returns a row for every record.
     """
     out, log = Outputs(spark, output), EventLog.open(spark, source).read()
-    typed, unreadable = run_together(
-        spark,
-        lambda: out.parquet("log_events", events.typed_records(log)),
-        lambda: out.parquet("log_quarantine", events.unreadable_records(log)),
-    )
+    typed = out.parquet("log_events", events.typed_records(log))
+    # What is left over is found by position, so no payload is parsed a second time.
+    left_over = measured(log.select(*POSITION).join(typed, POSITION, "left_anti"))
+    unreadable = out.parquet("log_quarantine", log.join(left_over, POSITION, "left_semi"))
     return typed.unionByName(unreadable.select(*POSITION, F.lit(False).alias("readable")), allowMissingColumns=True)
 
 

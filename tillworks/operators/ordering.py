@@ -4,10 +4,13 @@ A plain window sends a whole group to a single task. Here a group is cut into co
 each block is scanned by itself, and only one summary row per block is scanned across the group.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.numbers import or_zero
@@ -16,6 +19,10 @@ from tillworks.storage import materialize
 
 Order = Sequence[ColumnOrName]
 
+_SAMPLES_PER_RANGE = 50
+# Only a key with very many copies makes a range this many times as large as the mean.
+_HOT_RANGE = 8
+
 
 def _earlier_blocks(group: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -42,6 +49,39 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Order, name: str) ->
     return shifted.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def number_wide_rows(df: DataFrame, keys: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Like `number_rows`, for rows that are costly to compute or store: `df` is computed and shuffled just once.
+
+    `keys` is a cheaper frame with the same rows in the columns `group`, which has few values and no null,
+    and `order`, which is ascending. The bounds of the ranges and their sizes come from it alone. Bounds
+    cannot part rows that are equal in all these columns; if such copies swamp a range, `number_rows` does.
+    """
+    key, ranges = F.struct(group, *order), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed, total = keys.select(key.alias("key")), keys.count()
+    drawn = keyed.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(total, 1)), seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_RANGE == 0)
+    (listed,) = drawn.agg(F.to_json(F.slice(spaced, 1, ranges - 1))).first()
+    bounds = F.from_json(F.lit(listed), ArrayType(keyed.schema[0].dataType))
+
+    def halve(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    block = F.reduce(F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))]), F.lit(0), halve)
+    sizes = sorted(keys.select(block.alias("_block"), group).groupBy("_block", group).count().collect())
+    if any(rows > _HOT_RANGE * max(total / ranges, _SAMPLES_PER_RANGE) for _, _, rows in sizes):
+        copies = df.withColumn("_copy", F.monotonically_increasing_id())
+        return number_rows(copies, [group], [*order, "_copy"], name).drop("_copy")
+    shifts, so_far = [{} for _ in range(ranges)], Counter()
+    for number, value, rows in sizes:
+        shifts[number][value] = so_far[value]
+        so_far[value] += rows
+    of_block = F.from_json(F.lit(json.dumps(shifts)), "array<map<string,bigint>>")[F.col("_block")]
+    shift = of_block[F.col(group).cast("string")]
+    place = F.row_number().over(Window.partitionBy("_block", group).orderBy(*order))
+    blocked = df.withColumn("_block", block).repartitionById(ranges, "_block")
+    return blocked.select(*df.columns, (shift + place - 1).alias(name))
+
+
 def running_sum(
     df: DataFrame, group: Sequence[str], order: Order, value: ColumnOrName, name: str, block: Column | None = None
 ) -> DataFrame:

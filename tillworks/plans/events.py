@@ -83,10 +83,6 @@ def sale_events(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     return first_deliveries(readable.select(*POSITION, "event_id", *fields))
 
 
-def unreadable_records(log: DataFrame) -> DataFrame:
-    return with_fields(log, ["event_id"]).where("NOT readable").select(*log.columns)
-
-
 def timed(events: DataFrame) -> DataFrame:
     """The events with a real `event_time`, which is typed, and the `event_day` it falls on."""
     typed = with_costly_column(events, "event_time", parse_time("event_time")).where("event_time IS NOT NULL")

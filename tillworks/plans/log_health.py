@@ -1,10 +1,12 @@
 """What is in a log and how far it keeps its promises."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import listed
-from tillworks.functions.dates import epoch_seconds
+from tillworks.functions.dates import epoch_seconds, parse_time
 from tillworks.functions.identifiers import fingerprint, log_partition_of
 from tillworks.functions.numbers import EXACT, exact_total, or_zero, ratio
 from tillworks.operators.ordering import running_max
@@ -104,3 +106,20 @@ def lateness(log: DataFrame) -> DataFrame:
     return reached.groupBy("log_partition", band.alias("band")).agg(
         F.count("*").alias("event_count"), F.max(behind).alias("max_lateness_seconds")
     )
+
+
+def with_event_month(log: DataFrame) -> DataFrame:
+    """Add each record's `event_month` as yyyy-MM, or `unknown` if it is unreadable or has no real time."""
+    month = F.when(parse_time("event_time").isNotNull(), F.substring("event_time", 1, 7)).otherwise("unknown")
+    return with_fields(log, ["event_time"]).select(*log.columns, month.alias("event_month"))
+
+
+def inventory(**stores: DataFrame) -> DataFrame:
+    """What each named store of records holds, per partition and `event_month`."""
+    records = reduce(DataFrame.unionByName, (rows.withColumn("store", F.lit(name)) for name, rows in stores.items()))
+    return records.groupBy("store", "log_partition", "event_month").agg(
+        F.count("*").alias("record_count"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+        F.sum(F.octet_length("payload")).alias("payload_bytes"),
+    )

@@ -1,7 +1,5 @@
 """Sales as log records, and records moved between logs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +9,43 @@ from tillworks.functions.numbers import or_zero, without_nans
 from tillworks.functions.text import label, or_empty
 from tillworks.operators.dedupe import first_per_key
 from tillworks.operators.joins import lookup, measured, suffix_clashes
-from tillworks.operators.ordering import number_rows, running_sum
+from tillworks.operators.ordering import number_wide_rows, running_sum
 from tillworks.plans.events import POSITION, with_fields
 from tillworks.plans.offsets import end_offsets, offset_block
 from tillworks.plans.sales import first_listings
 from tillworks.policy import SALE_EVENT_TYPE
 from tillworks.sources.schemas import FILE_ROW
+from tillworks.storage import materialize
 
 _ENVELOPE = [*POSITION, "msg_key"]
+# The day of an order without a real date, which comes after all others.
+_UNDATED = 2**31 - 1
 
 
 def enriched_events(orders: DataFrame, customers: DataFrame, products: DataFrame, partitions: int) -> DataFrame:
     """One event per order, with the customer's state and city and the product's category and brand."""
     places = first_listings(customers, "customer_id", "state", "city")
     ranges = first_listings(products, "product_id", "category", "brand")
-    # Numbering the rows as they are read lets identical ones be sequenced in different tasks.
-    sales = orders.withColumn("copy_no", F.monotonically_increasing_id())
-    sales = lookup(sales, suffix_clashes(places, sales, "customer_id", "_customer"), "customer_id")
+    sales = lookup(orders, suffix_clashes(places, orders, "customer_id", "_customer"), "customer_id")
     sales = lookup(sales, suffix_clashes(ranges, sales, "product_id", "_product"), "product_id")
-    return _sequenced(sales, partitions, tie_breaks=[FILE_ROW, "copy_no"])
+    return _sequenced(sales, orders, partitions)
+
 
+def routed(sales: DataFrame, partitions: int) -> DataFrame:
+    """Add the `log_partition` that each sale's customer belongs to."""
+    return sales.withColumn("log_partition", log_partition_of(or_empty("customer_id"), partitions))
 
-def _sequenced(sales: DataFrame, partitions: int, tie_breaks: Sequence[str]) -> DataFrame:
+
+def _sequenced(sales: DataFrame, orders: DataFrame, partitions: int) -> DataFrame:
     """One event per sale, keyed by customer and numbered within its partition in order of time.
 
-    A log partition is far too large for one task, so offsets are assigned range by range.
+    A log partition is far too large for one task, so offsets are assigned range by range. The ranges
+    are measured on the bare `orders`, and the wide `sales` made from those are shuffled only once.
     """
-    routed = sales.withColumns(
-        {"log_partition": log_partition_of(or_empty("customer_id"), partitions), "day": parse_day("order_date")}
-    )
-    order = [F.asc_nulls_last("day"), "order_id", *tie_breaks]
-    numbered = without_nans(number_rows(routed, ["log_partition"], order, "log_offset"))
-    midnight = F.when(F.isnotnull("day"), "T00:00:00").otherwise("")
+    day = F.coalesce(F.unix_date(parse_day("order_date")), F.lit(_UNDATED))
+    rows, keys = (routed(each, partitions).withColumn("day", day) for each in (sales, orders))
+    numbered = without_nans(number_wide_rows(rows, keys, "log_partition", ["day", "order_id", FILE_ROW], "log_offset"))
+    midnight = F.when(F.col("day") != _UNDATED, "T00:00:00").otherwise("")
     return numbered.withColumns(
         {
             "msg_key": or_empty("customer_id"),
@@ -54,7 +57,7 @@ def _sequenced(sales: DataFrame, partitions: int, tie_breaks: Sequence[str]) ->
             "total_amount": or_zero("total_amount"),
             "quantity": or_zero("quantity").cast("double"),
         }
-    ).drop("day", *tie_breaks)
+    ).drop("day", FILE_ROW)
 
 
 def as_records(events: DataFrame) -> DataFrame:
@@ -73,8 +76,8 @@ def missing_events(orders: DataFrame, log: DataFrame, partitions: int) -> DataFr
     # The ids are compared first. If they are few, as usual, no wide row is shuffled to find them.
     logged = with_fields(log, ["order_id"]).select("order_id").distinct()
     missing_ids = measured(orders.select("order_id").distinct().join(logged, "order_id", "left_anti"))
-    missing = unique_orders(lookup(orders, missing_ids, "order_id", "inner"))
-    events = lookup(_sequenced(missing, partitions, [FILE_ROW]), measured(end_offsets(log)), "log_partition")
+    missing = materialize(unique_orders(lookup(orders, missing_ids, "order_id", "inner")))
+    events = lookup(_sequenced(missing, missing, partitions), measured(end_offsets(log)), "log_partition")
     return events.withColumn("log_offset", F.col("log_offset") + or_zero("end_offset")).drop("end_offset")
 
 

@@ -59,16 +59,16 @@ def read_large_csv(spark: SparkSession, path: str, row_number: str) -> DataFrame
 
     fields = _fields(len(titles))
     other_header = F.raise_error(f"The files in {path} do not share one header.")
-    is_row = F.when(F.col("number") != F.col("header"), True).when(_spells(fields, titles), False).otherwise(other_header)
+    after_header = F.col("number") != F.col("header")
+    is_row = F.when(after_header, True).when(_spells(fields, titles), False).otherwise(other_header)
     rows = records.where(is_row).select(fields.alias("fields"), F.col("number") - F.col("file_number"))
     return rows.select("fields.*", rows[1]).toDF(*titles, row_number)
 
 
 def _split_starts(lines: DataFrame, path: str) -> DataFrame:
     """Per split: whether it begins inside quotes, the records before it, and the numbers of its file and header."""
-    counts = lines.groupBy("split").agg(
-        F.sum("odd").alias("odd"), F.array(*(F.count_if(F.expr(f"filled AND phase = {n}")) for n in (0, 1))).alias("begun")
-    )
+    begun = F.array(*(F.expr(f"count_if(filled AND phase = {phase})") for phase in (0, 1)))
+    counts = lines.groupBy("split").agg(F.sum("odd").alias("odd"), begun.alias("begun"))
     in_file, in_all = Window.partitionBy("split.file"), Window.orderBy("split")
     records = F.get("begun", F.col("first_phase").cast("int"))
     starts = measured(

@@ -6,19 +6,22 @@ A log written by another system is a Parquet table, `sale_log.parquet`. A log wr
     generation=G/segment=S/log_partition=P/part-*
 
 Every append publishes one segment in a single step. A reset starts the next generation, and only
-the latest generation is the log.
+the latest generation is the log. A log whose consumed records were archived is a `TieredLog`.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import storage
-from tillworks.errors import JobError
+from tillworks.errors import JobError, SourceError
 from tillworks.sources.file_stream import FileStream, stream_files
 from tillworks.sources.schemas import SALE_LOG
-from tillworks.sources.tables import locate
+from tillworks.sources.tables import find, locate
+
+TIERED_LOG = "tiered_log"
 
 _STORED_SCHEMAS = {
     "parquet": "log_offset bigint, msg_key string, payload string, segment int, log_partition int",
@@ -37,6 +40,9 @@ class EventLog:
 
     @classmethod
     def open(cls, spark: SparkSession, source: str) -> "EventLog":
+        first = find(spark, source, [*(f"{SALE_LOG.name}.{extension}" for extension in _STORED_SCHEMAS), TIERED_LOG])
+        if first and first.endswith(TIERED_LOG):
+            return TieredLog.at(spark, cls._latest(spark, first).path)
         return cls._latest(spark, locate(spark, source, SALE_LOG, list(_STORED_SCHEMAS)))
 
     @classmethod
@@ -109,3 +115,45 @@ class EventLog:
         envelope = F.to_json(F.struct(F.col("log_offset").alias("offset"), F.col("msg_key").alias("key")))
         line = F.concat(F.rtrim(envelope, F.lit("}")), F.lit(',"value":'), "payload", F.lit("}"))
         ordered.select("log_partition", line).write.partitionBy("log_partition").text(path)
+
+
+@dataclass(frozen=True)
+class TieredLog(EventLog):
+    """A log in two tiers, which reads as its whole history.
+
+    Each `version=N` folder adds to the `archive.parquet`, split by `event_month`, and has the whole
+    `live.parquet` of its time. A version appears in one step, so every record is in just one tier.
+    Records change files between versions, and so a consumer starts afresh on each.
+    """
+
+    version: int
+    file_format = "parquet"
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "TieredLog":
+        versions = storage.numbered_children(spark, folder, "version=")
+        if not versions:
+            raise SourceError(f"{folder} holds no complete version of the log.")
+        return cls(spark, folder, None, versions[-1])
+
+    @property
+    def path(self) -> str:
+        return self.root
+
+    def within(self, folder: str) -> str:
+        return f"{folder}/version={self.version}"
+
+    def tiers(self) -> dict[str, DataFrame]:
+        """The records of the `archive` and of the `live` tier, with their `event_month`."""
+        columns = [*SALE_LOG.columns, "event_month"]
+        archives = (f"{self.root}/version={number}/archive.parquet" for number in range(self.version + 1))
+        archived = (self.spark.read.schema(f"{SALE_LOG.ddl}, event_month string").parquet(path) for path in archives)
+        live = self.spark.read.parquet(f"{self.within(self.root)}/live.parquet")
+        return {"archive": reduce(DataFrame.union, archived).select(columns), "live": live.select(columns)}
+
+    def read(self) -> DataFrame:
+        return reduce(DataFrame.union, self.tiers().values()).drop("event_month")
+
+    def stream(self, files_per_batch: int | None = None) -> FileStream:
+        files = f"/{{*/archive.parquet/*,version={self.version}/live.parquet}}/part-*"
+        return stream_files(self.spark, self.root, self.file_format, SALE_LOG.ddl, files_per_batch, files)

@@ -33,9 +33,9 @@ def batch_bytes(spark: SparkSession, source_bytes: int) -> int:
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int | None = None, only: str = ""
 ) -> FileStream:
-    """Stream a folder or a single file, oldest files first."""
+    """Stream a folder or a single file, oldest files first. `only` is a pattern for some of a folder's files."""
     _, size = storage.usage(spark, path)
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
@@ -45,7 +45,7 @@ def stream_files(
     if storage.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return FileStream(reader.load(path), _tasks(spark, size))
+    return FileStream(reader.load(path + only), _tasks(spark, size))
 
 
 def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> FileStream:
