@@ -87,6 +87,8 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample shop at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,5 +1,6 @@
 """Stored tables are complete, safe to rebuild, and never left half written."""
 
+from math import inf, nan
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.expected import assert_matches_statement, assert_same_rows
 from tests.shop import deliver
 from tillworks.errors import ValidationError
-from tillworks.jobs import datasets, revenue, services
+from tillworks.jobs import batch_flow, datasets, quality, revenue, services
 from tillworks.plans import order_files, rollups
 from tillworks.sinks.batch_tables import KeyedTable
 from tillworks.sinks.files import Versions
@@ -120,3 +121,50 @@ def test_merging_again_or_out_of_order_keeps_the_latest_amount(spark, tmp_path,
         merge("c.csv", 9)
     stored = KeyedTable(spark, f"{output}/merged_orders", ["order_id"]).read()
     assert [row.total_amount for row in stored.collect()] == [7.0, 7.0]
+
+
+def test_amounts_are_audited_in_the_order_of_their_findings(spark, tmp_path, output):
+    sound = {"quantity": 2, "unit_price": 5.0, "order_value": 10.0, "shipping_cost": 3.0, "coupon_discount": 1.0}
+    faults = [{}, {"total_amount": 12.004}, {"total_amount": inf, "quantity": None}, {"shipping_cost": nan}]
+    faults += [{"order_value": 9.0, "total_amount": 1.0}, *[{"total_amount": -12.0, "file_row": 9}] * 2]
+    rows = [{"order_id": "O", **sound, "total_amount": 12.0, **fault} for fault in faults]
+    source = deliver(tmp_path, shop_orders=rows)
+
+    findings = quality.audit_order_amounts(spark, source, output).drop("order_id")
+
+    expected = [(3, "no_amount", None, None, 1), (4, "not_checkable", 12.0, None, 1)]
+    expected += [(5, "value_differs", 1.0, 12.0, 1), (9, "total_differs", -12.0, 12.0, 2)]
+    assert_same_rows(findings.collect(), expected)
+    orders = read_orders(spark, source)
+    assert_same_rows(spark.read.parquet(f"{output}/audited_orders.parquet").collect(), orders.head(2))
+    quarantine = spark.read.parquet(f"{output}/amount_quarantine.parquet")
+    assert quarantine.count() == 5 and {*orders.columns, "finding"} <= set(quarantine.columns)
+
+
+def test_the_batch_flow_runs_on_csv_files_and_leaves_every_report(spark, odd_shop, output):
+    datasets.export_source_files(spark, odd_shop, output)
+
+    totals = batch_flow.batch_flow_end_to_end(spark, f"{output}/export", output)
+
+    assert_matches_statement(totals, "batch_flow_end_to_end", odd_shop)
+    assert "shop_orders" in "".join(file.read_text() for file in Path(output, "source_profile.json").glob("part-*"))
+    assert spark.read.json(f"{output}/partition_strategy.json").first().chosen_key == "customer_id"
+    assert [row.result for row in spark.read.json(f"{output}/flow_validation.json").collect()] == ["PASS"] * 3
+    assert read_csv(spark, f"{output}/partition_sizes.csv").count() == 2 + 4 + 8
+    assert len(list(Path(output, "rollups/parallel_2.parquet").glob("part-*"))) == 2
+
+
+def test_the_batch_flow_stops_on_a_rollup_that_differs(spark, odd_shop, monkeypatch):
+    rollup = rollups.rollup
+    monkeypatch.setattr(rollups, "rollup", lambda sales: rollup(sales).withColumn("rating_mean", F.lit(9.0)))
+    with pytest.raises(ValidationError, match="parallel_3"):
+        batch_flow.batch_flow_end_to_end(spark, odd_shop, partition_counts=[3])
+
+
+def test_a_merge_stores_the_table_plainly_and_quarantines_unusable_lines(spark, tmp_path, output):
+    lines = order_file("a.csv", "O1,C1,2024-01-01,7,UPI", "O2,C1,2024-01-01,abc,UPI")
+    datasets.merge_csv_orders(spark, deliver(tmp_path, shop_orders=[{"order_id": "O1"}], order_csv_lines=lines), output)
+
+    assert [row.total_amount for row in spark.read.parquet(f"{output}/merged_orders").collect()] == [7.0]
+    quarantine = spark.read.parquet(f"{output}/merge_quarantine.parquet")
+    assert [row.line_text for row in quarantine.collect()] == ["O2,C1,2024-01-01,abc,UPI"]

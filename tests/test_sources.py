@@ -50,7 +50,8 @@ def test_csv_files_with_quoted_line_breaks_are_split_and_numbered_in_order(spark
     folder.mkdir()
     for name, part, ending in (("a", rows[:25], "\n"), ("b", rows[25:], "\r\n")):
         with open(folder / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
-            csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator=ending).writerows([("Customer_ID", "City"), (), *part])
+            writer = csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator=ending)
+            writer.writerows([("Customer_ID", "City"), (), *part])
     settings({"spark.sql.files.maxPartitionBytes": "300"})
 
     assert spark.read.text(str(folder)).rdd.getNumPartitions() > 20
@@ -116,6 +117,10 @@ def test_comparing_models_needs_their_stored_outputs(spark, odd_shop, output):
     with pytest.raises(SourceError, match="batch_customer_revenue.csv"):
         reconciliation.three_model_revenue_run(spark, odd_shop, output, compare_only=True)
 
+    reconciliation.three_model_revenue_run(spark, odd_shop, output)
+    report = spark.read.json(f"{output}/three_model_report.json")
+    assert sorted(row.system for row in report.collect()) == ["batch", "service", "stream"]
+
 
 @pytest.fixture(scope="module")
 def database_url(spark, odd_shop):

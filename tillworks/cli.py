@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks import storage
 from tillworks.errors import JobError, ValidationError
 from tillworks.jobs import (
+    batch_flow,
     consumer_groups,
     customers,
     datasets,
@@ -33,6 +34,7 @@ _MODULES = (
     quality,
     datasets,
     revenue,
+    batch_flow,
     customers,
     partitioning,
     event_log,

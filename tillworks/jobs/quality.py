@@ -57,6 +57,22 @@ def customer_master_drift(spark: SparkSession, source: str) -> DataFrame:
     return quality.master_drift(read_orders(spark, source), read_table(spark, source, CUSTOMERS))
 
 
+def audit_order_amounts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Recompute each order's amount, and quarantine the sales whose figure is off or cannot be checked.
+
+    The amount should be quantity times price, plus shipping, minus the coupon. Writes the passing rows
+    unchanged as `audited_orders.parquet`, and the others with their finding as `amount_quarantine.parquet`.
+    """
+    out, orders = Outputs(spark, output), read_orders(spark, source)
+    audited = quality.audited_amounts(orders)
+    _, quarantined = run_together(
+        spark,
+        partial(out.parquet, "audited_orders", audited.where("finding IS NULL").select(*orders.columns)),
+        partial(out.parquet, "amount_quarantine", audited.where("finding IS NOT NULL")),
+    )
+    return quality.amount_findings(quarantined)
+
+
 def database_count_check(
     spark: SparkSession,
     source: str,

@@ -20,13 +20,13 @@ def _views_used(query: str, views: dict[str, str]) -> list[str]:
     return list(dict.fromkeys(used for name in direct for used in (*_views_used(views[name], views), name)))
 
 
-def statements() -> dict[str, str]:
-    """A self-contained statement for every job whose result can be stated exactly."""
-    folder = resources.files(__name__)
-    views = _read_all(folder / "views")
+def with_views(query: str) -> str:
+    """`query` made self-contained, with the definitions of the views that it uses."""
+    views = _read_all(resources.files(__name__) / "views")
+    definitions = ",\n".join(f"{name} AS (\n{views[name]})" for name in _views_used(query, views))
+    return f"WITH {definitions}\nSELECT * FROM (\n{query})" if definitions else query
 
-    def with_views(query: str) -> str:
-        definitions = ",\n".join(f"{name} AS (\n{views[name]})" for name in _views_used(query, views))
-        return f"WITH {definitions}\nSELECT * FROM (\n{query})" if definitions else query
 
-    return {name: with_views(query) for name, query in _read_all(folder).items()}
+def statements() -> dict[str, str]:
+    """A self-contained statement for every job whose result can be stated exactly."""
+    return {name: with_views(query) for name, query in _read_all(resources.files(__name__)).items()}

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import parse_day
 from tillworks.functions.identifiers import fingerprint
-from tillworks.functions.numbers import exact_total, nan_to_null, or_zero, whole_cents, without_nans
+from tillworks.functions.numbers import exact_total, finite, nan_to_null, or_zero, whole_cents, without_nans
 from tillworks.functions.text import folded
 from tillworks.operators.joins import lacking_key, lookup
 from tillworks.plans.sales import first_listings, order_totals
+from tillworks.policy import AMOUNT_TOLERANCE
 from tillworks.sources.schemas import CUSTOMERS, FILE_ROW, ORDERS, PRODUCTS, Table
 
 
@@ -142,3 +143,23 @@ def copy_check(original: DataFrame, copy: DataFrame, table: Table) -> DataFrame:
         "coalesce(sum(copy), 0) AS copied_rows",
         "count_if(source != copy) = 0 AS identical",
     )
+
+
+def audited_amounts(orders: DataFrame) -> DataFrame:
+    """Add the `expected_amount` that each order's own figures give, and its first `finding`, null if it passes."""
+    total, order_value = finite("total_amount"), finite("order_value")
+    goods = F.col("quantity") * finite("unit_price")
+    expected = goods + finite("shipping_cost") - finite("coupon_discount")
+    finding = (
+        F.when(total.isNull(), "no_amount")
+        .when(expected.isNull() | order_value.isNull(), "not_checkable")
+        .when(F.abs(order_value - goods) > AMOUNT_TOLERANCE, "value_differs")
+        .when(F.abs(total - expected) > AMOUNT_TOLERANCE, "total_differs")
+    )
+    return orders.withColumns({"finding": finding, "expected_amount": expected})
+
+
+def amount_findings(audited: DataFrame) -> DataFrame:
+    """One row per `file_row` of the `audited_amounts`, with the number of its copies."""
+    described = ("order_id", "finding", finite("total_amount").alias("total_amount"), "expected_amount")
+    return audited.groupBy(FILE_ROW, *described).agg(F.count("*").alias("copies"))

@@ -48,7 +48,7 @@ def hot_keys(log: DataFrame, share: float) -> DataFrame:
 def column_cardinality(df: DataFrame, table: Table) -> DataFrame:
     """Each column's exact number of values and estimated number of distinct ones."""
     parts = (F.struct(F.count(name).alias("rows"), _distinct_sketch(name).alias("sketch")) for name in table.columns)
-    groups = without_nans(df).groupBy(_merge_group()).agg(*(part.alias(name) for part, name in zip(parts, table.columns)))
+    groups = without_nans(df).groupBy(_merge_group()).agg(*parts).toDF("merge_group", *table.columns)
     estimates = (
         F.struct(
             F.lit(name).alias("column_name"),

@@ -29,6 +29,9 @@ RETENTION_ACTION = "Retention offer to encourage another purchase"
 ABSOLUTE_TOLERANCE = 1e-6
 RELATIVE_TOLERANCE = 1e-12
 
+# An order's amount may be off from its own figures by this much rounding.
+AMOUNT_TOLERANCE = 0.005
+
 # Fewer sales than this are too few to analyse.
 MINIMUM_SALES = 50_000
 
