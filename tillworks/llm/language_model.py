@@ -22,13 +22,15 @@ from tillworks.llm.arrays import Texts, Words
 from tillworks.llm.expressions import doc_id, whole_text
 from tillworks.llm.maxent import SYMBOLS, MaxEnt
 from tillworks.llm.shards import SHARD_BYTES, Keys, Shards
+from tillworks.llm.sharing import broadcast_model
+from tillworks.session import without_shuffle_leftovers
 from tillworks.storage import materialize
 
 _ENDINGS = 256
 _FREQUENT = SYMBOLS - _ENDINGS
 _END_OF_TEXT = 0
 _BYTES_PER_DISTINCT_WORD = 30
-_TOKENS_PER_TASK = 3_000_000
+_TOKENS_PER_TASK = 1_500_000
 _TALLIES_PER_TASK = 32
 _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -67,7 +69,7 @@ def score_documents(
     shards = Shards.of(rows, shard_bytes)
     counts = materialize(shards.count(_training_keys, _BYTES_PER_DISTINCT_WORD, minimum=1))
     model = _trained(_unigram_model(counts, hash_bits), rows.where("training").select("text"), steps)
-    scores = shards.combine(counts, partial(_score, docs.sparkSession.sparkContext.broadcast(model)), _SCORES)
+    scores = shards.combine(counts, partial(_score, broadcast_model(docs.sparkSession, model)), _SCORES)
     return scores.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
@@ -90,7 +92,7 @@ def _unigram_model(counts: DataFrame, hash_bits: int) -> _Model:
 def _trained(model: _Model, texts: DataFrame, steps: int) -> _Model:
     curvature = 0.0
     for step in range(steps):
-        shared = texts.sparkSession.sparkContext.broadcast(model)
+        shared = broadcast_model(texts.sparkSession, model)
         tasks = model.tokens // steps // _TOKENS_PER_TASK or 1
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
         tallies = share.coalesce(tasks).mapInArrow(partial(_tally, shared), "tally binary")
@@ -98,7 +100,9 @@ def _trained(model: _Model, texts: DataFrame, steps: int) -> _Model:
             tasks = -(-tasks // _TALLIES_PER_TASK)
             tallies = tallies.repartition(tasks).mapInArrow(_add_tallies, "tally binary")
         total = model.maxent.empty_tally()
-        for row in tallies.toArrow()["tally"]:
+        with without_shuffle_leftovers(texts.sparkSession):
+            summed = tallies.toArrow()
+        for row in summed["tally"]:
             total += np.frombuffer(row.as_buffer(), np.float32).reshape(total.shape)
         maxent, curvature = model.maxent.updated(total, curvature)
         model = replace(model, maxent=maxent)

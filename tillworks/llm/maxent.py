@@ -56,7 +56,9 @@ class MaxEnt:
         observed, expected = counts = self.empty_tally()
         for _, rows, chosen, odds, totals in self._softmaxes(symbols, offsets):
             np.add.at(observed.ravel(), (chosen * len(self.weights) + rows).ravel(), np.float32(1))
-            for sums, probabilities in zip(expected, np.ascontiguousarray(odds.T) / totals):
+            # A fresh array, because `add.at` is ten times slower on the dtype of one that was broadcast.
+            by_choice = np.divide(odds.T, totals, out=np.empty(odds.T.shape, np.float32))
+            for sums, probabilities in zip(expected, by_choice):
                 for feature_rows in rows:
                     np.add.at(sums, feature_rows, probabilities)
         return counts
