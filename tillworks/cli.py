@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,10 +81,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillworks", description="Sales and event analytics for an online shop.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("source", help="input folder, several separated by commas, or a JDBC URL")
@@ -108,13 +108,13 @@ def run(spark: SparkSession, job: Job, source: str, output: str | None, **option
         raise ValidationError(f"{job.__name__} found rows where {FAILURE_CONDITIONS[job]}.")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Returns the exit status: 1 if the job could not go on or its check failed, else 0."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name = options.pop("job")
     spark = build_session(f"tillworks {name}")
     try:
-        run(spark, JOBS[name], **options)
+        run(spark, jobs[name], **options)
     except JobError as error:
         print(f"tillworks: {error}", file=sys.stderr)
         return 1
