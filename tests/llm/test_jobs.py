@@ -27,7 +27,7 @@ LISTINGS = (jobs.nearest_neighbours, jobs.benchmark_leaks, jobs.secret_scan)
 
 
 @pytest.mark.parametrize("null_rows", [0, 2])
-@pytest.mark.parametrize("job", COLUMNS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_tables_without_values(spark, tmp_path, job, null_rows):
     for name in corpus.SCHEMAS:
         corpus.write(tmp_path, name, [()] * null_rows)

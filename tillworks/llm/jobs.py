@@ -113,3 +113,17 @@ def language_id(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents")
     predicted = LanguageIdentifier.train(docs.where(~_held_out(4))).predict(docs)
     return predicted.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+JOBS = (
+    nearest_neighbours,
+    benchmark_leaks,
+    suffix_array_dedup,
+    secret_scan,
+    substring_dedup,
+    source_mix,
+    simhash_near_dedup,
+    license_scan,
+    language_model_scores,
+    language_id,
+)
