@@ -61,12 +61,14 @@ class _Draws:
         return {"candidate": candidate, "before": before, "after": f" {after}", "path": path, "is_secret": is_secret}
 
     def _secrets(self) -> Iterator[tuple[str, str]]:
-        for lead in ("", self._assigning(self._words)):
+        for lead in ("", self._assigning(self._words), self._identifying()):
             prefix, (alphabet, length) = self._one(*ISSUED_KEYS.items())
             yield lead, prefix + self._text(alphabet, length, length)
-        yield "", self._one("AKIA", "ASIA") + self._text(self._one(_BASE32, string.ascii_uppercase), 16, 16)
+            # The shortest keys may hold no digit, and then look most like words.
+            yield lead, self._one("AKIA", "ASIA") + self._text(self._one(_BASE32, string.ascii_uppercase), 16, 16)
         yield self._one("", "Bearer "), self._text(_BASE62 + "+/", 32, 64)
-        yield self._assigning(_CREDENTIALS), self._text(self._one(_HEX, _HEX.upper(), string.digits + "e"), 12, 64)
+        yield self._assigning(_CREDENTIALS), self._text(self._one(_HEX, _HEX.upper()), 12, 64)
+        yield self._assigning(_CREDENTIALS), self._text(self._one(_HEX[:11], _HEX[8:]), 12, 24)
         yield self._assigning(_CREDENTIALS), self._text(_BASE62 + self._one("", "!#%&*"), 8, 40)
         yield self._assigning(_CREDENTIALS), self._joined("", 1, 2).title() + self._text(string.digits + "!", 2, 5)
 
@@ -78,7 +80,7 @@ class _Draws:
         yield "", self._joined(self._one("_", "-", "/"), 4, 6) + self._text(string.digits, 0, 4)
         yield self._one("", self._assigning(self._words)), self._text(string.digits + self._one("", "-"), 16, 24)
         yield self._assigning(self._words), self._joined(self._one("", ".", "/"), 2, 4)
-        yield self._one(self._assigning(_IDENTIFIERS), f"{self._one(*_IDENTIFIERS)} "), self._text(_HEX, 16, 64)
+        yield self._identifying(), self._text(_HEX, 16, 64)
         yield self._one("", self._assigning(_IDENTIFIERS)), "-".join(self._text(_HEX, n, n) for n in (8, 4, 4, 4, 12))
         placeholder = self._one("", "_", "-").join(self._random.sample(PLACEHOLDER_WORDS, self._one(2, 3)))
         yield self._assigning(_CREDENTIALS), self._one(placeholder, placeholder.upper())
@@ -98,3 +100,6 @@ class _Draws:
 
     def _assigning(self, names: Sequence[str]) -> str:
         return self._one(*names) + self._one(*_ASSIGNMENTS)
+
+    def _identifying(self) -> str:
+        return self._one(self._assigning(_IDENTIFIERS), f"{self._one(*_IDENTIFIERS)} ")
