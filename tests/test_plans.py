@@ -70,7 +70,7 @@ def test_a_payload_is_parsed_once_and_never_shuffled(spark, small_shop, capsys):
     timed = events.timed(events.sale_events(EventLog.open(spark, small_shop).read(), ["event_time"]))
     plan = final_plan(timed, capsys)
 
-    second_tries = len(re.findall(r"THEN from_json", plan))
+    second_tries = plan.count("THEN transform(array(from_json")
     assert plan.count("from_json") - second_tries == 1 and plan.count("Exchange") == 1
     assert "payload" not in plan.partition("partial_")[0]
 

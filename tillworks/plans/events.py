@@ -20,43 +20,48 @@ ROLLUP_FIELDS = ("customer_id", *NUMBER_FIELDS)
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 # How Spark renders a bare NaN token that is read as text.
 _BARE_NAN = '"NaN"'
-_SEAL = "string(xxhash64(payload))"
+_IS_FLAT = """startswith(payload, '{') AND endswith(payload, '}')
+    AND NOT contains(string(substr(binary(payload), 1, octet_length(payload) - 1)), '}')"""
 
 
 def with_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `readable` and the named payload fields, which are all null for an unreadable payload.
 
     A payload is readable if it is one whole JSON object, and a number field counts only if it holds
-    a finite JSON number. The typed parser gives up on any other value there, and cannot tell a bare
-    NaN from text that looks like its rendering. The few such payloads are parsed once more, as
-    variants, which keep the kind of each value.
+    a finite JSON number. `from_json` ignores whatever follows an object, so it settles only payloads
+    whose one closing brace is their last character, and whose fields have the expected kinds. The
+    few others are parsed strictly.
     """
     kinds = {name: "double" if name in NUMBER_FIELDS else "string" for name in fields}
-    parsed = with_costly_column(records, "_typed", _parse_payload(kinds))
-    parsed, typed = with_costly_column(parsed, "_object", _sole_object("_typed")), F.col("_object")
-    looks_bare = F.lit(_BARE_NAN).isin([typed[name] for name in fields if name not in NUMBER_FIELDS])
-    again = F.when(F.isnotnull("_typed.corrupt") | looks_bare, _parse_payload(dict.fromkeys(fields, "variant")))
-    loose = _sole_object("_loose")
-    converted = F.struct(*(_from_variant(loose[name], kind).alias(name) for name, kind in kinds.items()))
-    whole = F.when(F.isnull("_loose"), typed).when(loose.isNotNull(), converted)
-    parsed = with_costly_column(with_costly_column(parsed, "_loose", again), "_object", whole)
+    layout = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+    quick = F.when(F.expr(_IS_FLAT), F.from_json("payload", f"{layout}, corrupt string", _JSON_OPTIONS))
+    looks_bare = F.lit(_BARE_NAN).isin([F.col(f"_quick.{name}") for name in fields if name not in NUMBER_FIELDS])
+    in_doubt = F.isnull("_quick") | F.isnotnull("_quick.corrupt") | looks_bare
+    parsed = with_costly_column(records, "_quick", quick)
+    whole = F.when(in_doubt, _strictly_parsed(kinds)).otherwise(F.col("_quick"))
+    parsed = with_costly_column(parsed, "_object", whole)
     return parsed.select(*records.columns, F.isnotnull("_object").alias("readable"), *map(_field, fields))
 
 
-def _parse_payload(kinds: Mapping[str, str]) -> Column:
-    """The payload between two seals in a wrapper, since `from_json` ignores whatever follows an object.
+def _strictly_parsed(kinds: Mapping[str, str]) -> Column:
+    """The payload's fields, or null unless it is exactly one object.
 
-    The seals hold the payload's own hash, so a payload cannot close or reopen the wrapper and pass.
+    It is parsed in a list between two seals that hold its own hash, so it cannot close or reopen that list
+    and pass. Its values are read as variants, which tell numbers, text and a bare NaN apart.
     """
-    seal = F.expr(_SEAL)
-    wrapped = F.concat(F.lit('{"sealed":{"'), seal, F.lit('":'), "payload", F.lit(',"/'), seal, F.lit('":null}}'))
-    layout = ", ".join(f"{name}: {kind}" for name, kind in kinds.items())
-    return F.from_json(wrapped, f"sealed map<string, struct<{layout}>>, corrupt string", _JSON_OPTIONS)
+    digest = F.xxhash64("payload").cast("string")
+    seal = F.concat(F.lit('{"_seal":'), digest, F.lit("}"))
+    wrapped = F.concat(F.lit('{"objects":['), seal, F.lit(","), "payload", F.lit(","), seal, F.lit("]}"))
+    layout = ", ".join(f"{name}: variant" for name in kinds)
 
+    def unsealed(parsed: Column) -> Column:
+        before, fields, after = (F.get(parsed["objects"], place) for place in range(3))
+        is_whole = parsed["corrupt"].isNull() & (before["_seal"] == digest) & (after["_seal"] == digest)
+        values = (_from_variant(fields[name], kind).alias(name) for name, kind in kinds.items())
+        return F.when(is_whole & fields.isNotNull(), F.struct(*values, parsed["corrupt"].alias("corrupt")))
 
-def _sole_object(parsed: str) -> Column:
-    is_whole = f"{parsed}.corrupt IS NULL AND map_keys({parsed}.sealed) = array({_SEAL}, '/' || {_SEAL})"
-    return F.expr(f"IF({is_whole}, map_values({parsed}.sealed)[0], NULL)")
+    schema = f"objects array<struct<{layout}, _seal: string>>, corrupt string"
+    return F.transform(F.array(F.from_json(wrapped, schema, _JSON_OPTIONS)), unsealed)[0]
 
 
 def _from_variant(value: Column, kind: str) -> Column:
@@ -123,6 +128,11 @@ def rollup_sums(weight: Column | int = 1) -> list[Column]:
     ]
 
 
+def customer_sums(log: DataFrame) -> DataFrame:
+    """The `rollup_sums` of all the log's events, per customer."""
+    return sale_events(log, ROLLUP_FIELDS).groupBy("customer_id").agg(*rollup_sums())
+
+
 def rollup_from_sums(sums: DataFrame, *extra: ColumnOrName) -> DataFrame:
     """The per-customer rollup of events: missing amounts count as 0, missing ratings not at all."""
     return sums.select(
