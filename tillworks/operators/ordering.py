@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.numbers import or_zero
 from tillworks.operators.joins import lookup, measured
+from tillworks.operators.projection import with_costly_column
 from tillworks.storage import materialize
 
 Order = Sequence[ColumnOrName]
@@ -57,17 +58,21 @@ def number_wide_rows(df: DataFrame, keys: DataFrame, group: str, order: Sequence
     cannot part rows that are equal in all these columns; if such copies swamp a range, `number_rows` does.
     """
     key, ranges = F.struct(group, *order), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed, total = keys.select(key.alias("key")), keys.count()
-    drawn = keyed.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(total, 1)), seed=0)
+    total = keys.count()
+    drawn = keys.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(total, 1)), seed=0).select(key.alias("key"))
     spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_RANGE == 0)
     (listed,) = drawn.agg(F.to_json(F.slice(spaced, 1, ranges - 1))).first()
-    bounds = F.from_json(F.lit(listed), ArrayType(keyed.schema[0].dataType))
+    bounds = F.from_json(F.lit(listed), ArrayType(drawn.schema[0].dataType))
 
-    def halve(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+    def with_block(rows: DataFrame) -> DataFrame:
+        """Count the bounds up to each row's key, by binary search."""
+        rows, passed = with_costly_column(rows, "_key", key).withColumn("_block", F.lit(0)), F.col("_block")
+        for step in (1 << bit for bit in reversed(range((ranges - 1).bit_length()))):
+            passes = F.get(bounds, passed + (step - 1)) <= F.col("_key")
+            rows = rows.withColumn("_block", F.when(passes, passed + step).otherwise(passed))
+        return rows
 
-    block = F.reduce(F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))]), F.lit(0), halve)
-    sizes = sorted(keys.select(block.alias("_block"), group).groupBy("_block", group).count().collect())
+    sizes = sorted(with_block(keys).groupBy("_block", group).count().collect())
     if any(rows > _HOT_RANGE * max(total / ranges, _SAMPLES_PER_RANGE) for _, _, rows in sizes):
         copies = df.withColumn("_copy", F.monotonically_increasing_id())
         return number_rows(copies, [group], [*order, "_copy"], name).drop("_copy")
@@ -78,7 +83,7 @@ def number_wide_rows(df: DataFrame, keys: DataFrame, group: str, order: Sequence
     of_block = F.from_json(F.lit(json.dumps(shifts)), "array<map<string,bigint>>")[F.col("_block")]
     shift = of_block[F.col(group).cast("string")]
     place = F.row_number().over(Window.partitionBy("_block", group).orderBy(*order))
-    blocked = df.withColumn("_block", block).repartitionById(ranges, "_block")
+    blocked = with_block(df).repartitionById(ranges, "_block")
     return blocked.select(*df.columns, (shift + place - 1).alias(name))
 
 

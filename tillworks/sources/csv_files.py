@@ -19,7 +19,7 @@ CSV_DIALECT = {
 # A null marker that no text holds keeps a quoted empty field ("") apart from a bare one (null).
 _READ_OPTIONS = {**CSV_DIALECT, "nullValue": "\uffff"}
 # A lone quote with text on both sides, as in `5" disk`, neither opens nor closes a field.
-_FIELD_QUOTE = r'''(?<![^,"])"|"(?![^,"\r])'''
+_FIELD_QUOTE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
