@@ -230,6 +230,14 @@ def test_event_flow_holds_on_clean_sales_when_run_again_or_resumed(spark, tmp_pa
         assert [row.held for row in checklist.collect()] == [True] * 4
     assert spark.read.parquet(f"{output}/groups/epoch=0/audit/generation=1/entries").count() == 9
 
+    def verdict_on_store():
+        return reconciliation.reconcile_batch_stream(spark, f"{output},{source}", output, stored=True).first().result
+
+    assert verdict_on_store() == "PASS"
+    file = next(Path(output, "groups/epoch=0/revenue/generation=1/totals").glob("part=*/*.parquet"))
+    shutil.copy(file, file.with_name("restored-twice.parquet"))
+    assert verdict_on_store() == "FAIL"
+
     assert event_log.read_log_from_offsets(spark, output, group="audit").isEmpty()
     event_log.produce_sale_events(spark, source, output, file_format="parquet")
     assert event_log.read_log_from_offsets(spark, output, group="audit").count() == 9

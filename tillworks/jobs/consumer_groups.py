@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.errors import SourceError, ValidationError
+from tillworks.errors import ValidationError
 from tillworks.plans import events, offsets, progress, reconciliation, replay, rewind
 from tillworks.policy import HIGH_VALUE_THRESHOLD
 from tillworks.sinks.files import Outputs
@@ -115,12 +115,8 @@ def repair_stored_rollup(
     """
     out, log = Outputs(spark, output), EventLog.open(spark, source)
     groups = ShopGroups(log, out, read_group_offsets(log, source))
-    stored = groups.rollup.totals.read()
-    if stored is None:
-        raise SourceError(f"There is no stored rollup at {groups.rollup.totals.path}; run the consumer groups first.")
-    records = log.read()
-    true = events.sale_events(records, events.ROLLUP_FIELDS).groupBy("customer_id").agg(*events.rollup_sums())
-    damage = out.parquet("rollup_damage", reconciliation.rollup_damage(stored, true))
+    stored, records = groups.stored_sums(), log.read()
+    damage = out.parquet("rollup_damage", reconciliation.rollup_damage(stored, events.customer_sums(records)))
     if out.report("rollup_check", reconciliation.damage_summary(damage)).first().result != "PASS":
         if check_only:
             raise ValidationError(f"The stored rollup differs from the log; see {out.path('rollup_damage.parquet')}.")

@@ -49,15 +49,18 @@ def order_log_differences(spark: SparkSession, source: str) -> DataFrame:
     return reconciliation.order_differences(read_orders(spark, source), EventLog.open(spark, source).read())
 
 
-def reconcile_batch_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def reconcile_batch_stream(
+    spark: SparkSession, source: str, output: str | None = None, *, stored: bool = False
+) -> DataFrame:
     """Reconcile the rollup of the log's events with that of the sales file, in all five measures.
 
-    Writes `batch_stream_reconciliation.json`.
+    The first is computed from the log, or with `stored` taken from the revenue group's store in the
+    output folder, so that damage there shows too. Writes `batch_stream_reconciliation.json`.
     """
-    logged = events.sale_events(EventLog.open(spark, source).read(), events.ROLLUP_FIELDS)
-    stream = logged.groupBy("customer_id").agg(*events.rollup_sums())
+    out, log = Outputs(spark, output), EventLog.open(spark, source)
+    stream = ShopGroups(log, out, no_group_offsets(log)).stored_sums() if stored else events.customer_sums(log.read())
     report = reconciliation.batch_against_stream(reconciliation.batch_sums(*read_shop(spark, source)), stream)
-    return Outputs(spark, output).report("batch_stream_reconciliation", report)
+    return out.report("batch_stream_reconciliation", report)
 
 
 def event_flow_end_to_end(

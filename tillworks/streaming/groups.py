@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import storage
+from tillworks.errors import SourceError
 from tillworks.plans import progress
 from tillworks.plans.events import POSITION
 from tillworks.plans.offsets import Offsets, group_start, group_starts, lag_table, offsets_table, unread
@@ -84,6 +85,12 @@ class ShopGroups:
     def rollup(self) -> CustomerRollup:
         return self.groups[REVENUE].consumer
 
+    def stored_sums(self) -> DataFrame:
+        """The per-customer sums in the revenue group's store, or an error if it has none."""
+        if (sums := self.rollup.totals.read()) is None:
+            raise SourceError(f"There is no stored rollup at {self.rollup.totals.path}; run the consumer groups first.")
+        return sums
+
     def catch_up(self, files_per_batch: int | None = None) -> None:
         """Run all groups at once, each as a query of its own. One that fails does not stop the others."""
         run_together(self.spark, *(partial(group.catch_up, files_per_batch) for group in self.groups.values()))
