@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import exact_sum, or_zero, ratio, value_count
 from tillworks.operators.dedupe import summed_per_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, measured
 from tillworks.operators.ranking import top_rows
 from tillworks.plans.sales import buyer_count, first_listings, matched_totals
 from tillworks.sources.schemas import FILE_ROW
@@ -67,9 +67,9 @@ def salted_rollup(orders: DataFrame, shares: int) -> DataFrame:
 
     Fewer than `shares` customers can be that large, which bounds the broadcast.
     """
-    piece_rows = max(1, -(-orders.count() // shares))
+    sizes = measured(orders.groupBy("customer_id").agg(F.count("*").alias("txn_count")))
+    piece_rows = max(1, -(-sizes.agg(or_zero(F.sum("txn_count"))).first()[0] // shares))
     pieces = F.expr(f"(txn_count + {piece_rows - 1}) div {piece_rows}").alias("pieces")
-    sizes = orders.groupBy("customer_id").agg(F.count("*").alias("txn_count"))
     oversized = sizes.select("customer_id", pieces).where("pieces > 1")
     salted = lookup(orders, F.broadcast(oversized), "customer_id", nulls_match=True).withColumn(
         "piece", or_zero(F.pmod(F.xxhash64(FILE_ROW), "pieces"))

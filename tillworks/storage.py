@@ -61,13 +61,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, origin: str, destination: str) -> None:
-    """Rename a folder. If this run made it, it can be discarded under its new name."""
+    """Rename a folder. If this run made it, or the folder around it, it can be discarded under its new name."""
     file_system, target = _resolve(spark, destination)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(_resolve(spark, origin)[1], target):
         raise JobError(f"Cannot move {origin} to {destination}: is another job writing to the same folder?")
-    if origin in _made_in_this_run:
-        _made_in_this_run.remove(origin)
+    if not _made_in_this_run.isdisjoint((origin, origin.rsplit("/", 1)[0])):
+        _made_in_this_run.discard(origin)
         _made_in_this_run.add(destination)
 
 
@@ -103,7 +103,6 @@ def published(spark: SparkSession, path: str, replace: bool = False) -> Iterator
         if replace and exists(spark, earlier):
             move(spark, earlier, f"{parent}/_superseded/{stamp}/{name}" if exists(spark, path) else path)
     _made_in_this_run.add(path)
-    _made_in_this_run.update(f"{path}/part={part}" for part in numbered_children(spark, path, "part="))
 
 
 def discard(spark: SparkSession, path: str) -> None:
