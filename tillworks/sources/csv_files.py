@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.errors import SourceError
 from tillworks.functions.numbers import or_zero
-from tillworks.operators.joins import lookup, measured
+from tillworks.operators.joins import measured
 
 CSV_DIALECT = {
     "header": "true",
@@ -50,7 +50,7 @@ def read_large_csv(spark: SparkSession, path: str, row_number: str) -> DataFrame
 
     begins = F.col("phase") == F.col("first_phase")
     number = F.col("records_before") + F.count_if(begins).over(so_far)
-    placed = lookup(lines, _split_starts(lines, path), "split").where(F.col("filled") | ~begins)
+    placed = lines.join(_split_starts(lines, path), "split", "left").where(F.col("filled") | ~begins)
     numbered = placed.select("*", number.alias("number"), (begins & (F.col("odd") == 0)).alias("is_whole"))
     record = ["number", "header", "file_number"]
     pieces = F.array_sort(F.collect_list(F.struct("split.start", "place", "value")))
