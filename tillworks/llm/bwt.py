@@ -13,6 +13,10 @@ from tillworks.llm.arrays import Texts, changes, offsets_of
 
 SYMBOL = np.uint16
 
+_ROW_BITS = 27
+_ROW_MASK = (1 << _ROW_BITS) - 1
+_NO_MOVE = 511 << 2 * _ROW_BITS
+
 
 def transform(strings: Texts) -> np.ndarray:
     """The symbol before each suffix of the `strings`, with the suffixes sorted by prefix doubling."""
@@ -20,15 +24,19 @@ def transform(strings: Texts) -> np.ndarray:
     count = len(strings.offsets) - 1
     ranks = symbols.astype(np.int64) + count
     ranks[symbols == 0] = np.arange(count)
-    reach = 1
-    while True:
-        pairs = (ranks << 32) | np.roll(ranks, -reach)
-        suffixes = np.argsort(pairs)
-        distinct = changes(pairs[suffixes])
-        if distinct.all():
-            return symbols[suffixes - 1]
-        ranks[suffixes] = np.cumsum(distinct)
-        reach *= 2
+    suffixes, slots, reach = np.arange(len(ranks)), np.arange(len(ranks)), 1
+    while len(slots):
+        tied = suffixes[slots]
+        pairs = (ranks[tied] << 32) | ranks.take(tied + reach, mode="clip")
+        order = np.argsort(pairs)
+        suffixes[slots], opens = tied[order], changes(pairs[order])
+        ranks[tied[order]] = np.maximum.accumulate(slots * opens)
+        slots, reach = slots[~_alone(opens)], 2 * reach
+    return symbols[suffixes - 1]
+
+
+def _alone(opens_block: np.ndarray) -> np.ndarray:
+    return opens_block & np.append(opens_block[1:], True)
 
 
 class Transforms:
@@ -36,6 +44,8 @@ class Transforms:
 
     def __init__(self, transforms: Sequence[np.ndarray]) -> None:
         self._symbols = np.concatenate(transforms)
+        if len(self._symbols) > _ROW_MASK:
+            raise ValueError(f"At most {_ROW_MASK} symbols can be merged at once.")
         # The last-to-first mapping: the row of the suffix that is one symbol longer.
         self._longer = np.empty(len(self._symbols), np.int64)
         ends = []
@@ -62,22 +72,25 @@ class Transforms:
         splits its blocks of equal prefixes. Rows that are alone in a block take no further part.
         """
         dealt = np.argsort(self._symbols, kind="stable")
-        interleave, first_symbols = self._longer[dealt], self._symbols[dealt]
+        rows, first_symbols = self._longer[dealt], self._symbols[dealt]
         opens_block = changes(first_symbols) | (first_symbols == 0)
-        common = np.where(opens_block, 0, depth)
-        unsettled = np.ones(len(interleave), bool)
-        slots, rows = np.arange(len(interleave)), interleave.copy()
+        slots, interleave, common = np.arange(len(rows)), np.empty_like(rows), np.where(opens_block, 0, depth)
+        # One integer per row holds its symbol, room for its block, and the row that it moves to.
+        moves = (self._symbols.astype(np.int64) << 2 * _ROW_BITS) | self._longer
+        shorter = np.empty_like(rows)
+        shorter[self._longer] = slots
         for known in range(1, depth):
-            alone = opens_block & np.append(opens_block[1:], True)
+            alone = _alone(opens_block)
             if alone.all():
                 break
-            unsettled[rows[alone]] = False
-            longer = self._longer[rows]
-            moving = np.flatnonzero(unsettled[longer])
-            moving = moving[np.argsort(self._symbols[rows[moving]], kind="stable")]
-            splits = changes(np.cumsum(opens_block, dtype=np.int32)[moving])
-            slots, opens_block, rows = slots[~alone], opens_block[~alone], longer[moving]
-            interleave[slots] = rows
-            common[slots[splits & ~opens_block]] = known
+            settled, tied = np.flatnonzero(alone), np.flatnonzero(~alone)
+            interleave[slots[settled]], moves[shorter[rows[settled]]] = rows[settled], _NO_MOVE
+            dealt = moves.take(rows)
+            dealt |= np.cumsum(opens_block.astype(np.int64)) << _ROW_BITS
+            dealt.sort()
+            slots, opens_block = slots.take(tied), opens_block.take(tied)
+            rows, splits = dealt[: len(slots)] & _ROW_MASK, changes(dealt[: len(slots)] >> _ROW_BITS)
+            common[slots.compress(splits > opens_block)] = known
             opens_block |= splits
+        interleave[slots] = rows
         return interleave, common
