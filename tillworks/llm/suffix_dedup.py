@@ -7,7 +7,7 @@ work is therefore divided by content first, so that each merge is small and need
    Consecutive windows with one anchor form a *piece*. Anchors are counted over the corpus; a piece
    whose anchor stands nowhere else cannot repeat anything.
 2. Identical pieces are indexed once, at their earliest place, as in prefix-free parsing. That
-   collapses groups of copies of any size before the shuffle.
+   collapses groups of copies of any size before any text is shuffled.
 3. Pieces that share an anchor with different ones are dealt into sections by anchor. Each shard of a
    section is suffix-sorted into a transform by itself.
 4. A section's transforms are merged by interleave refinement, which yields the common prefixes.
@@ -17,7 +17,6 @@ Where too many different pieces share one anchor, such as those around a common
 again with longer anchors until they spread out. No step loses a repeat.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -28,19 +27,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays, bwt
-from tillworks.llm.arrays import Texts
+from tillworks.llm.arrays import Texts, Words
 from tillworks.llm.expressions import doc_id, whole_text
 from tillworks.llm.shards import SHARD_BYTES, Keys, Shards
 from tillworks.operators.joins import having_key, lacking_key, measured
 from tillworks.session import task_count
 from tillworks.storage import materialize
 
-_PIECES_PER_SECTION = 2_000
+# A section of this many pieces is merged within the processor's cache.
+_PIECES_PER_SECTION = 1_000
 _SHARDS_PER_SECTION = 4
 _WINDOWS_AT_ONCE = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
 _PLACE = ("doc_id", "shard", "start")
-_PIECES = "anchor long, piece binary, doc_id long, shard long, start long"
+_PIECES = "anchor long, digest long, windows long, doc_id long, shard long, start long"
 _TRANSFORMS = "section long, symbols binary, doc_id array<long>, shard array<long>, end array<long>"
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
 
@@ -74,27 +74,27 @@ def remove_repeated_bytes(
     counted = shards.count(partial(_anchor_keys, length, width), bytes_per_key=width, minimum=2)
     shared_anchors = materialize(counted.select("shard", "keys"))
     pieces = shards.combine(shared_anchors, partial(_shared_pieces, length, width), _PIECES)
-    notes = shared_anchors.unionByName(_judged(pieces, length, width, crowd), allowMissingColumns=True)
+    notes = shared_anchors.unionByName(_judged(shards, pieces, length, width, crowd), allowMissingColumns=True)
     return shards.combine(notes, partial(_remove, length, width), _RESULT)
 
 
-def _judged(pieces: DataFrame, length: int, width: int, crowd: int) -> DataFrame:
+def _judged(shards: Shards, pieces: DataFrame, length: int, width: int, crowd: int) -> DataFrame:
     """Runs of windows: each different piece at its earliest place, and the `repeats` within those."""
-    earliest = pieces.groupBy("anchor", "piece").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    distinct = materialize(earliest.select("anchor", "piece", "place.*"))
+    earliest = pieces.groupBy("anchor", "digest", "windows").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    distinct = materialize(earliest.select("anchor", "digest", "windows", "place.*"))
     contested = materialize(distinct.groupBy("anchor").count().where("count > 1"))
     is_crowded = (F.col("count") > crowd) & F.lit(width < length)
     crowded, roomy = measured(contested.where(is_crowded)), contested.where(~is_crowded)
 
-    run = [(F.length("piece") - length + 1).alias("windows"), F.lit(False).alias("repeats")]
-    originals = lacking_key(distinct, crowded, "anchor").select("shard", "start", *run)
-    merged_pieces = roomy.agg(F.sum("count")).first()[0] or 0
-    judged = originals.union(_repeats_among(having_key(distinct, roomy, "anchor"), merged_pieces, length))
+    originals = lacking_key(distinct, crowded, "anchor").select("shard", "start", "windows")
+    indexed = shards.combine(having_key(distinct, roomy, "anchor"), partial(_fetch, length), f"{_PIECES}, piece binary")
+    repeats = _repeats_among(indexed, roomy.agg(F.sum("count")).first()[0] or 0, length)
+    judged = originals.withColumn("repeats", F.lit(False)).union(repeats)
     if crowded.isEmpty():
         return judged
     wider = length - (length - width) // 5
-    finer = having_key(distinct, crowded, "anchor").mapInArrow(partial(_cut_again, length, wider), _PIECES)
-    return judged.union(_judged(finer, length, wider, crowd))
+    finer = shards.combine(having_key(distinct, crowded, "anchor"), partial(_cut_again, length, wider), _PIECES)
+    return judged.union(_judged(shards, finer, length, wider, crowd))
 
 
 def _repeats_among(pieces: DataFrame, count: int, length: int) -> DataFrame:
@@ -180,9 +180,20 @@ def _with_shared_anchor(pieces: _Pieces, shared: pa.Table) -> _Pieces:
 
 
 def _piece_columns(texts: Texts, pieces: _Pieces, length: int) -> dict:
-    data, ends = texts.data.tobytes(), pieces.starts + pieces.windows + length - 1
-    contents = (data[start:end] for start, end in zip(pieces.starts.tolist(), ends.tolist()))
-    return {"anchor": pieces.anchors.view(np.int64), "piece": pa.array(contents, pa.binary(), size=len(ends))}
+    """Pieces travel without their bytes. Those with one anchor are told apart by a 64-bit digest."""
+    contents = Words(pieces.starts, pieces.starts + pieces.windows + length - 1, texts.offsets)
+    digests = arrays.word_hashes(texts, contents)
+    return {"anchor": pieces.anchors.view(np.int64), "digest": digests.view(np.int64), "windows": pieces.windows}
+
+
+def _contents(length: int, docs: pa.Table, pieces: pa.Table) -> Texts:
+    sizes = pieces["windows"].to_numpy() + length - 1
+    data = Texts.of(docs["text"]).data[arrays.ranges(pieces["start"].to_numpy(), sizes)]
+    return Texts(data, arrays.offsets_of(sizes))
+
+
+def _fetch(length: int, _shard: int, docs: pa.Table, pieces: pa.Table) -> pa.Table:
+    return pieces.append_column("piece", _contents(length, docs, pieces).to_arrow())
 
 
 def _shared_pieces(length: int, width: int, shard: int, docs: pa.Table, shared: pa.Table) -> pa.Table:
@@ -205,14 +216,13 @@ def _periodic(texts: Texts, pieces: _Pieces, length: int) -> np.ndarray:
     return alike
 
 
-def _cut_again(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = Texts.of(batch["piece"])
-        pieces = _cut(texts, length, width)
-        owners = np.searchsorted(texts.offsets, pieces.starts, side="right") - 1
-        place = {name: batch[name].to_numpy()[owners] for name in _PLACE}
-        place["start"] += pieces.starts - texts.offsets[owners]
-        yield pa.record_batch(_piece_columns(texts, pieces, length) | place)
+def _cut_again(length: int, width: int, _shard: int, docs: pa.Table, crowded: pa.Table) -> pa.Table:
+    texts = _contents(length, docs, crowded)
+    pieces = _cut(texts, length, width)
+    owners = np.searchsorted(texts.offsets, pieces.starts, side="right") - 1
+    place = {name: crowded[name].to_numpy()[owners] for name in _PLACE}
+    place["start"] += pieces.starts - texts.offsets[owners]
+    return pa.table(_piece_columns(texts, pieces, length) | place)
 
 
 def _remove(length: int, width: int, _shard: int, docs: pa.Table, notes: pa.Table) -> pa.Table:
