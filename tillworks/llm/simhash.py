@@ -123,6 +123,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     whole row, so one of repeated rows stays.
     """
     keepers = _grouped(docs, shingle, max_distance, segment_bits).groupBy("root").agg(F.min("key").alias("key"))
+    # As text the key has one type on both sides, so window and join share a single shuffle of the documents.
+    rows, keepers = (side.withColumn("key", F.col("key").cast("string")) for side in (with_row(docs, _key()), keepers))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    once = with_row(docs, _key()).withColumn("copy", copy).where("copy = 1")
-    return once.join(keepers, "key", "left_semi").select("row.*")
+    return rows.withColumn("copy", copy).where("copy = 1").join(keepers, "key", "left_semi").select("row.*")
