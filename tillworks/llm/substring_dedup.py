@@ -11,6 +11,7 @@ from tillworks.llm import arrays
 from tillworks.llm.arrays import Texts, Words
 from tillworks.llm.expressions import doc_id, whole_text
 from tillworks.llm.shards import SHARD_BYTES, Keys, Shards
+from tillworks.storage import materialize
 
 _BYTES_PER_WORD = 6
 _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start:long,end:long>>, text string"
@@ -32,7 +33,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, shard_bytes: int
         raise ValueError("A window holds at least one word.")
     shards = Shards.of(docs.select(doc_id(), whole_text().alias("text")), shard_bytes)
     repeated = shards.count(partial(_window_keys, window), _BYTES_PER_WORD, minimum=2)
-    return shards.combine(repeated.select("shard", "keys"), partial(_remove, window), _RESULT)
+    return shards.combine(materialize(repeated.select("shard", "keys")), partial(_remove, window), _RESULT)
 
 
 def _window_keys(window: int, docs: pa.Table) -> Keys:
