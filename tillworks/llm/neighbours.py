@@ -90,7 +90,9 @@ class NeighbourIndex:
         vectors, asked = _in_cells(vectors, grid, "vector", "query"), _in_cells(asked, grid, "query", "vector")
         found = vectors.groupBy(*cell).cogroup(asked.groupBy(*cell))
         found = found.applyInArrow(lambda block, visitors: _rerank(block, visitors, k), _FOUND)
-        best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k).alias("found")
+        # A pair is found at most once in each tree.
+        shortlist = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k * len(self.forest.value.cuts))
+        best = F.slice(F.array_distinct(shortlist), 1, k).alias("found")
         nearest = found.groupBy("query_id", "vector_block").agg(best).groupBy("query_id").agg(best)
         return nearest.select("query_id", F.posexplode("found")).select(
             "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (0 - F.col("col.distance")).alias("score")
