@@ -53,7 +53,7 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, tm
     texts = {
         **dict.fromkeys([None, "", "12 !? —"], "und"),
         corpus.prose("new", 12, "south").upper(): "south",
-        corpus.prose("new", 1, "east"): "east",
+        f"{corpus.prose('new', 1, 'east')} lamiquero@sadocipa.invalid": "east",
         f"{corpus.prose('start', 2_000, 'south')} {corpus.prose('rest', 20_000)}": "north",
     }
     rows = [(None if n % 2 else n, text, "a wrong label") for n, text in enumerate(texts)] * 2

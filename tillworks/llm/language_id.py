@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from tillworks.errors import JobError
 from tillworks.llm import arrays
-from tillworks.llm.arrays import Texts
+from tillworks.llm.arrays import Texts, Words
 from tillworks.llm.expressions import doc_id, whole_text, with_row
 from tillworks.llm.suffix_automaton import PADDING, PhraseCounter, build_edges
 from tillworks.operators.joins import lookup, measured
 
 UNDETERMINED = "und"
 
-_MAX_LANGUAGES = 256
 _PASSAGE_CHARACTERS = 256
 _LANE_BYTES = 256
 _BYTES_AT_ONCE = 2 << 20
@@ -39,23 +38,24 @@ class LanguageIdentifier:
     references: Broadcast
 
     @classmethod
-    def train(cls, labelled: DataFrame, passages: int = 256) -> "LanguageIdentifier":
+    def train(cls, labelled: DataFrame, passages: int = 512, total_passages: int = 8_192) -> "LanguageIdentifier":
         """Learn from `text` and `lang`, skipping rows without a language or a letter.
 
         A language's reference is a sample of at most `passages` distinct passages of 256 characters,
-        chosen by hash, so copies weigh no more than one text. With at most 256 languages, that bounds
-        what is collected and broadcast.
+        chosen by hash, so copies weigh no more than one text. Many languages share `total_passages`
+        evenly, which bounds what is collected and broadcast.
         """
         rows = labelled.select(F.col("lang").cast("string"), _valid_text().alias("text"))
         rows = rows.where(F.col("lang").isNotNull() & _has_letter()).withColumn("draw", F.xxhash64("text"))
-        draws = _first(rows.select("lang", "draw").distinct(), F.col("draw"), passages)
-        limits = measured(draws.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-        if limits.count() > _MAX_LANGUAGES:
-            raise JobError(f"The labelled documents name more than {_MAX_LANGUAGES} languages.")
-        drawn = lookup(rows, limits, "lang", "inner").where("draw <= last_draw")
+        sizes = measured(rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+        passages = min(passages, total_passages // max(sizes.count(), 1))
+        if passages < 1:
+            raise JobError(f"The labelled documents name more than {total_passages} languages.")
+        drawn = lookup(rows, sizes, "lang", "inner").where(F.pmod("draw", "texts") < passages)
         cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}"), 0)
         cuts = drawn.select("lang", F.explode(cut).alias("text")).where(_has_letter()).distinct()
-        sample = _first(cuts, F.xxhash64("text"), passages)
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+        sample = cuts.withColumn("rank", rank).where(F.col("rank") <= passages)
         built = sample.groupBy("lang").applyInArrow(_build, "lang string, length long, edges binary").collect()
         references = [(row.lang, row.length, np.frombuffer(row.edges, np.int32)) for row in sorted(built)]
         return cls(labelled.sparkSession.sparkContext.broadcast(references))
@@ -63,11 +63,13 @@ class LanguageIdentifier:
     def predict(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, `lang_pred`, its `score` and the text's `bits_per_byte` in it.
 
-        Whole texts are parsed, without case, digits and punctuation; phrases also end after every 256
-        bytes, so that those stretches can be parsed side by side. The score, from 0 to 1, is the winner's
-        share of the likelihoods, and a tie goes to the first name. A null text, one without a letter, and
-        any text if no language was learned, is `und` with score 0 and no bits. A prediction depends on
-        the text alone: ids may be null, rows may repeat, other columns are ignored, and no rows give none.
+        Whole texts are parsed, without case, punctuation, numbers and addresses. Phrases also end after
+        every 256 bytes, so that those stretches can be parsed side by side. The score, from 0 to 1, is the
+        winner's share of the likelihoods, and a tie goes to the first name.
+
+        A null text, one without a letter, and any text if no language was learned, is `und` with score 0
+        and no bits. A prediction depends on the text alone: ids may be null, rows may repeat, other
+        columns are ignored, and no rows give none.
         """
         return docs.select(doc_id(), self._prediction()).select("doc_id", "prediction.*")
 
@@ -97,15 +99,14 @@ def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
-def _first(rows: DataFrame, order: Column, count: int) -> DataFrame:
-    """Each language's first rows. Spark keeps only that many per task before it shuffles them."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
 def _normalised(column: pa.Array | pa.ChunkedArray) -> Texts:
-    """Lower-case words, each with one space before and after it."""
-    data, offsets = Texts.folded(column, string.ascii_lowercase)
+    """Lower-case words, each with one space before and after it. Addresses and keys belong to no language."""
+    raw = Texts.of(column)
+    words, signs = Words.of(raw), np.flatnonzero((raw.data - np.uint8(ord("0")) < 10) | (raw.data == ord("@")))
+    coded = np.unique(np.searchsorted(words.starts, signs, side="right") - 1)
+    inside, blanked = arrays.ranges(words.starts[coded], words.ends[coded] - words.starts[coded]), raw.data.copy()
+    blanked[inside[blanked[inside] < 128]] = 32
+    data, offsets = Texts.folded(Texts(blanked, raw.offsets).to_arrow().view(pa.string()), string.ascii_lowercase)
     data = np.insert(data, np.repeat(offsets, 2)[1:-1], 32)
     offsets = offsets + 2 * np.arange(len(offsets))
     surplus = (data == 32) & ~arrays.changes(data)
