@@ -53,7 +53,7 @@ class NeighbourIndex:
     ) -> "NeighbourIndex":
         """Index every usable row of `vec_id` and `embedding`.
 
-        At most `sample_rows` vectors, chosen by hash, reach the driver; they bound the broadcast trees.
+        At most `sample_rows` vectors, chosen by hash, are collected; they bound the broadcast trees.
         A leaf gets about `leaf_size` of them. Searches visit as many leaves as it takes to find `recall`
         of the `k` nearest by brute force within that sample, where neighbours are harder to find.
 
