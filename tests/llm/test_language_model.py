@@ -45,7 +45,7 @@ def test_the_tally_is_the_gradient_of_the_likelihood():
 
     up, down = (MaxEnt(model.priors, model.weights + sign * direction).log_probabilities(*text) for sign in (1, -1))
 
-    assert (up - down).sum() / 2 == pytest.approx(((observed - expected).T * direction).sum(), rel=0.01)
+    assert (up - down).sum() / 2 == pytest.approx(((observed - expected) * direction).sum(), rel=0.01)
 
 
 def test_odd_rows_match_brute_force_counts(spark, tmp_path):

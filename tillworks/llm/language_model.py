@@ -3,7 +3,7 @@
 The probability of a word is that of its symbol in context, by `maxent`, times the word's share of
 that symbol. A frequent word is a symbol by itself, and the others share one with words of the same
 ending. Shares come from exact counts of all words, which stay in Spark however many there are. Only
-the table of weights, whose size is fixed, passes through the driver.
+the table of weights, whose size is fixed, is collected and broadcast.
 """
 
 from collections.abc import Iterator
@@ -23,13 +23,13 @@ from tillworks.llm.expressions import doc_id, whole_text
 from tillworks.llm.maxent import SYMBOLS, MaxEnt
 from tillworks.llm.shards import SHARD_BYTES, Keys, Shards
 from tillworks.llm.sharing import broadcast_model
-from tillworks.session import without_shuffle_leftovers
 from tillworks.storage import materialize
 
 _ENDINGS = 256
 _FREQUENT = SYMBOLS - _ENDINGS
 _END_OF_TEXT = 0
 _BYTES_PER_DISTINCT_WORD = 30
+_BYTES_AT_ONCE = 1 << 19
 _TOKENS_PER_TASK = 1_500_000
 _TALLIES_PER_TASK = 32
 _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
@@ -69,7 +69,7 @@ def score_documents(
     shards = Shards.of(rows, shard_bytes)
     counts = materialize(shards.count(_training_keys, _BYTES_PER_DISTINCT_WORD, minimum=1))
     model = _trained(_unigram_model(counts, hash_bits), rows.where("training").select("text"), steps)
-    scores = shards.combine(counts, partial(_score, broadcast_model(docs.sparkSession, model)), _SCORES)
+    scores = shards.combine(counts.drop("firsts"), partial(_score, broadcast_model(docs.sparkSession, model)), _SCORES)
     return scores.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
@@ -100,9 +100,7 @@ def _trained(model: _Model, texts: DataFrame, steps: int) -> _Model:
             tasks = -(-tasks // _TALLIES_PER_TASK)
             tallies = tallies.repartition(tasks).mapInArrow(_add_tallies, "tally binary")
         total = model.maxent.empty_tally()
-        with without_shuffle_leftovers(texts.sparkSession):
-            summed = tallies.toArrow()
-        for row in summed["tally"]:
+        for row in materialize(tallies).toArrow()["tally"]:
             total += np.frombuffer(row.as_buffer(), np.float32).reshape(total.shape)
         maxent, curvature = model.maxent.updated(total, curvature)
         model = replace(model, maxent=maxent)
@@ -131,22 +129,20 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": keys, "count": totals})
 
 
-def _sum_as_row(tallies: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if (total := next(tallies, None)) is not None:
-        total = total.copy()
-        for tally in tallies:
-            total += tally
-        yield pa.record_batch({"tally": [total.tobytes()]})
-
-
 def _tally(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = shared.value
-    parts = (_tokens(batch["text"][part]) for batch in batches for part in arrays.slices(batch["text"], SHARD_BYTES))
-    return _sum_as_row(model.maxent.tally(model.symbols(keys), offsets) for keys, offsets in parts)
+    counts = model.maxent.empty_tally()
+    for batch in batches:
+        for part in arrays.slices(batch["text"], _BYTES_AT_ONCE):
+            keys, offsets = _tokens(batch["text"][part])
+            model.maxent.tally(model.symbols(keys), offsets, counts)
+    yield pa.record_batch({"tally": [counts.tobytes()]})
 
 
 def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _sum_as_row(np.frombuffer(row.as_buffer(), np.float32) for batch in batches for row in batch["tally"])
+    tallies = (np.frombuffer(row.as_buffer(), np.float32) for batch in batches for row in batch["tally"])
+    if (first := next(tallies, None)) is not None:
+        yield pa.record_batch({"tally": [sum(tallies, first).tobytes()]})
 
 
 def _score(shared: Broadcast, _shard: int, docs: pa.Table, known: pa.Table) -> pa.Table:

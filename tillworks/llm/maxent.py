@@ -19,7 +19,7 @@ SYMBOLS = WIDTH * WIDTH
 # How far back the symbols of each feature lie: the bigram, the trigram, and two that skip words.
 _FEATURES = ((1,), (1, 2), (2,), (3,))
 _HISTORY = max(map(max, _FEATURES))
-_BATCH = 8_192
+_BATCH = 2_048
 # A weight moves as if it had been seen this many more times without surprise.
 _SHRINKAGE = 8.0
 # The features all push the same logits, so each takes only a part of the step that it would take alone.
@@ -50,17 +50,18 @@ class MaxEnt:
 
     def empty_tally(self) -> np.ndarray:
         """Room for each weight's observed and expected count. Their difference is the likelihood's gradient."""
-        return np.zeros((2, WIDTH, len(self.weights)), np.float32)
+        return np.zeros((2, *self.weights.shape), np.float32)
 
-    def tally(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        observed, expected = counts = self.empty_tally()
+    def tally(self, symbols: np.ndarray, offsets: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+        """Add the counts of some texts to `counts`, or to an empty tally."""
+        observed, expected = counts = self.empty_tally() if counts is None else counts
+        # Seen as complex numbers, two floats are added in one step, and this addition is most of the training.
+        expected_pairs, columns = expected.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         for _, rows, chosen, odds, totals in self._softmaxes(symbols, offsets):
-            np.add.at(observed.ravel(), (chosen * len(self.weights) + rows).ravel(), np.float32(1))
-            # A fresh array, because `add.at` is ten times slower on the dtype of one that was broadcast.
-            by_choice = np.divide(odds.T, totals, out=np.empty(odds.T.shape, np.float32))
-            for sums, probabilities in zip(expected, by_choice):
-                for feature_rows in rows:
-                    np.add.at(sums, feature_rows, probabilities)
+            np.add.at(observed.ravel(), (WIDTH * rows + chosen).ravel(), np.float32(1))
+            probabilities = (odds / totals[:, None]).view(np.complex64).ravel()
+            for starts in WIDTH // 2 * rows:
+                np.add.at(expected_pairs, (starts[:, None] + columns).ravel(), probabilities)
         return counts
 
     def updated(self, tally: np.ndarray, curvature: np.ndarray | float) -> tuple["MaxEnt", np.ndarray]:
@@ -68,7 +69,7 @@ class MaxEnt:
         observed, expected = tally
         curvature = (curvature + observed + expected) / 2
         step = _RATE * (observed - expected) / (curvature + _SHRINKAGE)
-        return replace(self, weights=(self.weights + step.T).astype(np.float32, order="C")), curvature
+        return replace(self, weights=self.weights + step), curvature
 
     def _softmaxes(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Per batch and level: the batch, its features' rows, the right choices, all odds and their sums."""
