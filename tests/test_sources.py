@@ -10,6 +10,7 @@ from tests import shop
 from tests.expected import assert_matches_statement, assert_same_rows
 from tillworks.errors import SourceError
 from tillworks.jobs import datasets, quality, reconciliation, revenue, services
+from tillworks.sources.csv_files import read_large_csv
 from tillworks.sources.database import Database
 from tillworks.sources.schemas import CUSTOMERS, ORDERS, SOURCE_FILES
 from tillworks.sources.tables import read_orders, read_shop, read_table, scan_table
@@ -59,6 +60,55 @@ def test_csv_files_with_quoted_line_breaks_are_split_and_numbered_in_order(spark
     assert_same_rows(numbered.collect(), [(*row, number) for number, row in enumerate(rows, 1)])
 
 
+def write_reviews(folder, files):
+    """Made-up reviews, many of several lines, in files of different sizes. Returns them with their numbers."""
+    choose, rows = random.Random(7), []
+    for name in range(files):
+        texts = ["".join(choose.choices(["good", ",", '"', "\n", "\n\n"], k=3)) for _ in range(choose.randint(1, 60))]
+        part = [(f"O{name}-{place}", choose.choice([text, "plain"])) for place, text in enumerate(texts)]
+        with open(folder / f"{name:02}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator="\n").writerows([("order_id", "review"), *part])
+        rows += part
+    return [(*row, number) for number, row in enumerate(rows, 1)]
+
+
+@pytest.mark.parametrize(
+    "execution",
+    [
+        {},
+        {"spark.sql.autoBroadcastJoinThreshold": "-1"},
+        {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"},
+    ],
+    ids=["default", "shuffled", "interpreted"],
+)
+def test_csv_records_keep_their_numbers_when_a_task_reads_several_splits(spark, tmp_path, settings, execution):
+    expected = write_reviews(tmp_path, files=12)
+    settings({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0", **execution})
+    assert_same_rows(read_large_csv(spark, str(tmp_path), "number").collect(), expected)
+
+
+def test_an_open_csv_source_survives_a_change_in_the_number_of_cores(spark, tmp_path, settings):
+    expected = write_reviews(tmp_path, files=3)
+    settings({"spark.sql.files.openCostInBytes": "0"})
+    rows = read_large_csv(spark, str(tmp_path), "number")
+    settings({"spark.sql.leafNodeDefaultParallelism": str(spark.sparkContext.defaultParallelism + 5)})
+    assert_same_rows(rows.collect(), expected)
+
+
+def test_an_open_csv_source_refuses_other_splits_than_it_counted(spark, tmp_path, settings):
+    write_reviews(tmp_path, files=3)
+    rows = read_large_csv(spark, str(tmp_path), "number")
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    with pytest.raises(Exception, match="open it again"):
+        rows.collect()
+
+
+def test_csv_records_read_alike_with_and_without_quotes(spark, tmp_path):
+    write_text(tmp_path, table=["a,b,c", "1,, x ", '"1",, x ', "2", '"2"', "3,y,z,surplus", '"3",y,z,surplus', '4,"",'])
+    rows = read_large_csv(spark, f"{tmp_path}/table.csv", "number").drop("number")
+    assert_same_rows(rows.collect(), 2 * [("1", None, " x "), ("2", None, None), ("3", "y", "z")] + [("4", "", None)])
+
+
 def test_a_stray_quote_is_text_but_an_unclosed_field_is_refused(spark, tmp_path):
     source = write_text(tmp_path, customers=["Customer_ID,City", 'C1,5" Town', "C2,Ville"], sales=["Order_ID", '"O1'])
     assert_same_rows(read_table(spark, source, CUSTOMERS).select("city").collect(), [('5" Town',), ("Ville",)])

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tillworks.errors import SourceError
 from tillworks.functions.numbers import or_zero
 from tillworks.operators.joins import measured
+from tillworks.operators.projection import with_costly_column
 
 CSV_DIALECT = {
     "header": "true",
@@ -20,6 +21,8 @@ CSV_DIALECT = {
 _READ_OPTIONS = {**CSV_DIALECT, "nullValue": "\uffff"}
 # A lone quote with text on both sides, as in `5" disk`, neither opens nor closes a field.
 _FIELD_QUOTE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
+_PHASES = (0, 1)
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
@@ -33,63 +36,102 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
 def read_large_csv(spark: SparkSession, path: str, row_number: str) -> DataFrame:
     """Read files that share one header, in splits of any file, although quoted fields may hold line breaks.
 
-    A line begins a record if an even number of quotes came before it. A first, narrow pass counts the
-    quotes and records before each split. Every column is text, and `row_number` counts the records from
-    1 in the order of the files' names. Blank lines are skipped.
+    A line begins a record if an even number of quotes came before it. A first pass counts the quotes and
+    records before each split, so only the records of several lines are shuffled. Every column is text,
+    and `row_number` counts the records from 1 in the order of the files' names. Blank lines are skipped.
+
+    Both passes must see the same splits, whose size follows the number of cores unless the session sets
+    `spark.sql.files.minPartitionNum`. If it does not, that is set to the present number.
     """
-    titles = read_csv(spark, path).columns
-    line = F.col("value")
-    odd = F.when(line.contains('"'), F.regexp_count(line, F.lit(_FIELD_QUOTE)) % 2).otherwise(0)
-    split = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    lines = spark.read.text(path, lineSep="\n").select(
-        line, split.alias("split"), F.monotonically_increasing_id().alias("place"), odd.alias("odd")
-    )
-    so_far = Window.partitionBy("split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("filled", ~line.isin("", "\r"))
-    lines = lines.withColumn("phase", (F.sum("odd").over(so_far) - F.col("odd")) % 2)
-
-    begins = F.col("phase") == F.col("first_phase")
-    number = F.col("records_before") + F.count_if(begins).over(so_far)
-    placed = lines.join(_split_starts(lines, path), "split", "left").where(F.col("filled") | ~begins)
-    numbered = placed.select("*", number.alias("number"), (begins & (F.col("odd") == 0)).alias("is_whole"))
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    titles, lines = read_csv(spark, path).columns, _counted_lines(spark, path)
+    other_splits = F.raise_error(f"The settings that split {path} changed after it was opened; open it again.")
+    first_phase = F.coalesce("first_phase", other_splits)
+    begins = F.col("phase") == first_phase
+    number = F.col("shift") + F.get("begun_before", first_phase) + begins.cast("long")
+    placed = lines.join(_split_starts(lines, path), "split", "left").where(~begins | F.col("filled"))
+    numbered = placed.select("*", number.alias("number"), (begins & ~F.col("odd")).alias("is_whole"))
     record = ["number", "header", "file_number"]
     pieces = F.array_sort(F.collect_list(F.struct("split.start", "place", "value")))
     joined = numbered.where("NOT is_whole").groupBy(*record).agg(F.array_join(pieces["value"], "\n"))
-    records = numbered.where("is_whole").select(*record, line).union(joined)
+    records = numbered.where("is_whole").select(*record, "value").union(joined)
 
-    fields = _fields(len(titles))
+    parsed = with_costly_column(records, "parsed", _parsed(len(titles)))
+    fields = [f"coalesce(parsed.quoted.field_{n}, nullif(get(parsed.bare, {n}), ''))" for n in range(len(titles))]
     other_header = F.raise_error(f"The files in {path} do not share one header.")
     after_header = F.col("number") != F.col("header")
     is_row = F.when(after_header, True).when(_spells(fields, titles), False).otherwise(other_header)
-    rows = records.where(is_row).select(fields.alias("fields"), F.col("number") - F.col("file_number"))
-    return rows.select("fields.*", rows[1]).toDF(*titles, row_number)
+    return parsed.where(is_row).selectExpr(*fields, "number - file_number").toDF(*titles, row_number)
+
+
+def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with what came before it in its task.
+
+    A line is `odd` if it has an odd number of quotes, and its `phase` is the parity of the `odd_before` it.
+    `begun_before` counts the earlier lines of either phase that are not blank.
+    """
+    line, file = F.col("value"), F.col("_metadata")
+    block = [file.file_path.alias("file"), file.file_block_start.alias("start"), file.file_block_length.alias("size")]
+    lines = spark.read.text(path, lineSep="\n").select(
+        line,
+        F.struct(*block, F.spark_partition_id().alias("task")).alias("split"),
+        _counter().alias("place"),
+        (line.contains('"') & (F.regexp_count(line, F.lit(_FIELD_QUOTE)) % 2 == 1)).alias("odd"),
+        (~line.isin("", "\r")).alias("filled"),
+    )
+    lines = lines.withColumn("odd_before", _count_before(F.col("odd")))
+    lines = lines.withColumn("phase", F.col("odd_before") % 2)
+    begun = (_count_before(F.col("filled") & (F.col("phase") == phase)) for phase in _PHASES)
+    return lines.withColumn("begun_before", F.array(*begun))
+
+
+def _counter() -> Column:
+    """Counts from 0 in each task, by one whenever it is evaluated."""
+    return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+
+
+def _count_before(flag: Column) -> Column:
+    """How many earlier lines of the task have `flag`. Unlike a window, a counter in each branch needs no shuffle."""
+    return F.when(flag, _counter()).otherwise(F.col("place") - _counter())
 
 
 def _split_starts(lines: DataFrame, path: str) -> DataFrame:
-    """Per split: whether it begins inside quotes, the records before it, and the numbers of its file and header."""
-    begun = F.array(*(F.expr(f"count_if(filled AND phase = {phase})") for phase in (0, 1)))
-    counts = lines.groupBy("split").agg(F.sum("odd").alias("odd"), begun.alias("begun"))
+    """Per split: the phase of lines that begin a record, the `shift` to their numbers, and its file and header."""
+    counts = lines.groupBy("split").agg(
+        F.count_if("odd").alias("odd"),
+        F.min("odd_before").alias("odd_before"),
+        F.array(*(F.expr(f"count_if(filled AND phase = {phase})") for phase in _PHASES)).alias("begun"),
+        F.array(*(F.min(F.get("begun_before", phase)) for phase in _PHASES)).alias("begun_before"),
+    )
     in_file, in_all = Window.partitionBy("split.file"), Window.orderBy("split")
-    records = F.get("begun", F.col("first_phase").cast("int"))
+    odd_in_file = F.sum("odd").over(in_file.orderBy("split")) - F.col("odd")
+    records, records_in_task = (F.get(name, F.col("first_phase")) for name in ("begun", "begun_before"))
     starts = measured(
-        counts.withColumn("first_phase", (F.sum("odd").over(in_file.orderBy("split")) - F.col("odd")) % 2)
+        counts.withColumn("first_phase", ((odd_in_file + F.col("odd_before")) % 2).cast("int"))
         .withColumn("records_before", or_zero(F.sum(records).over(in_all)) - records)
+        .withColumn("shift", F.col("records_before") - records_in_task)
         .withColumn("file_number", F.count_if(F.col("split.start") == 0).over(in_all))
         .withColumn("header", F.min("records_before").over(in_file) + 1)
         .withColumn("is_open", F.sum("odd").over(in_file) % 2 == 1)
     )
     if not starts.where("is_open").isEmpty():
         raise SourceError(f"A quoted field in {path} is never closed.")
-    return starts.select("split", "first_phase", "records_before", "file_number", "header")
+    return starts.select("split", "first_phase", "shift", "file_number", "header")
 
 
-def _fields(count: int) -> Column:
-    """The first `count` fields of the record in `value`, without the carriage return that may end it."""
+def _parsed(count: int) -> Column:
+    """The record in `value`, without the carriage return that may end it.
+
+    One that holds quotes has its first `count` fields in `quoted`. Any other is just cut at its commas, as `bare`.
+    """
     record = F.expr("if(endswith(value, '\\r'), left(value, length(value) - 1), value)")
-    return F.from_csv(record, ", ".join(f"field_{n} string" for n in range(count)), _READ_OPTIONS)
+    quoted = F.from_csv(record, ", ".join(f"field_{n} string" for n in range(count)), _READ_OPTIONS)
+    has_quotes = F.col("value").contains('"')
+    return F.struct(F.when(has_quotes, quoted).alias("quoted"), F.when(~has_quotes, F.split(record, ",")).alias("bare"))
 
 
-def _spells(fields: Column, titles: list[str]) -> Column:
-    """Whether a header has the `titles`. Spark adds a number to one that is blank or repeated."""
-    fits = (F.startswith(F.lit(title.lower()), F.lower(fields[f"field_{n}"])) for n, title in enumerate(titles))
-    return ~F.array_contains(F.array_compact(F.array(F.lit(True), *fits)), False)
+def _spells(fields: list[str], titles: list[str]) -> Column:
+    """Whether a header's `fields` are the `titles`. Spark adds a number to one that is blank or repeated."""
+    fits = (F.startswith(F.lit(title.lower()), F.expr(f"lower({field})")) for field, title in zip(fields, titles))
+    return F.array_min(F.array(F.lit(True), *fits))
