@@ -14,6 +14,7 @@ from tests.llm import corpus
 from tillworks.llm import jobs, language_model
 from tillworks.llm.language_model import score_documents
 from tillworks.llm.maxent import SYMBOLS, MaxEnt
+from tillworks.llm.word_tree import WordTree
 
 
 def brute_force(rows):
@@ -86,3 +87,35 @@ def test_without_training_rows_all_words_are_unknown(spark, tmp_path):
     (row,) = score_documents(corpus.table(spark, tmp_path, [(1, "a b")]), F.lit(None), steps=1).collect()
     assert (row.training, row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (False, 3, 0, 0, 0)
     assert -math.inf < row.score < 0
+
+
+def test_pairs_of_uncommon_words_with_one_ending_are_learned(spark, tmp_path):
+    rng, common = random.Random(0), [f"w{number}" for number in range(SYMBOLS)]
+    pairs = [f"first{number}th second{number}th" for number in range(60)]
+    swapped = [f"first{number}th second{(number + 7) % 60}th" for number in range(60)]
+    phrases = 2 * common + pairs
+    rows = [(n, " ".join(rng.sample(phrases, len(phrases)))) for n in range(90)]
+    docs = corpus.table(spark, tmp_path, [*rows, (-1, " ".join(pairs)), (-2, " ".join(swapped))])
+
+    unseen, seen = sorted(score_documents(docs, F.col("doc_id") >= 0, steps=3).where("NOT training").collect())
+
+    assert seen.base_score == pytest.approx(unseen.base_score)
+    assert seen.score - unseen.score > len(pairs) * math.log10(2)
+
+
+def test_each_word_of_a_large_vocabulary_has_its_own_share_of_one():
+    symbols, counts, sizes = np.array([[0, 900, 1], [800, 500, 2], [800, 3, 70], [800, 1, 40_000], [801, 0, 1]]).T
+    tree, masses = WordTree.of(symbols, counts, sizes), np.repeat(counts + 1, sizes)
+    untrained = MaxEnt.unigram(tree.symbol_masses(), hash_bits=6)
+    text_symbols, words = tree.paths(np.array([[77, number] for number in range(len(masses))]).ravel())
+
+    def next_word(model):
+        return np.exp(model.log_probabilities(text_symbols, 2 * np.arange(len(masses) + 1), words)[1::2])
+
+    assert np.allclose(next_word(untrained), masses / masses.sum(), rtol=1e-4, atol=0)
+    assert next_word(MaxEnt(untrained.priors, random_model().weights)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_the_weights_grow_with_the_tokens_as_far_as_memory_is_given():
+    sizes = [(0, 1 << 30), (4_000_000, 1 << 30), (10**12, 1 << 30)]
+    assert [language_model._hash_bits(*size) for size in sizes] == [16, 19, 23]

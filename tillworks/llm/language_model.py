@@ -1,63 +1,71 @@
 """Score documents with a hashed maximum-entropy language model that is trained on the corpus itself.
 
-The probability of a word is that of its symbol in context, by `maxent`, times the word's share of
-that symbol. A frequent word is a symbol by itself, and the others share one with words of the same
-ending. Shares come from exact counts of all words, which stay in Spark however many there are. Only
-the table of weights, whose size is fixed, is collected and broadcast.
+The probability of a word is that of its path through a tree of softmaxes, each of which depends on the
+words before it, by `maxent`. The path begins with a symbol: a frequent word is one by itself, and the
+others share one with words of the same ending and go on through the `word_tree` to a leaf of their own.
+The vocabulary stays in Spark however large it is. Only the weights and the number of words with each
+count are collected and broadcast.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
 from tillworks.llm.arrays import Texts, Words
 from tillworks.llm.expressions import doc_id, whole_text
-from tillworks.llm.maxent import SYMBOLS, MaxEnt
+from tillworks.llm.maxent import SYMBOLS, WIDTH, MaxEnt
 from tillworks.llm.shards import SHARD_BYTES, Keys, Shards
 from tillworks.llm.sharing import broadcast_model
+from tillworks.llm.word_tree import WordTree
+from tillworks.session import task_count, without_shuffle_leftovers
 from tillworks.storage import materialize
 
 _ENDINGS = 256
 _FREQUENT = SYMBOLS - _ENDINGS
 _END_OF_TEXT = 0
 _BYTES_PER_DISTINCT_WORD = 30
-_BYTES_AT_ONCE = 1 << 19
+_WEIGHTS_PER_TOKEN = 4
+_FEWEST_HASH_BITS = 16
 _TOKENS_PER_TASK = 1_500_000
 _TALLIES_PER_TASK = 32
-_SCORES = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
+_ROWS_PER_BLOCK = 1 << 10
+_TEXTS = "doc_id long, training boolean, n_tokens long, n_known long, base_score double"
+_TALLIES = "task long, block long, tally binary"
 
 
 @dataclass(frozen=True)
-class _Model:
-    """The keys of the `frequent` words, and for each symbol the sum of its words' counts, each plus one."""
+class _Vocabulary:
+    """The keys of the `frequent` words, the tree of all words, and how many `tokens` and `distinct` words it counts."""
 
     frequent: np.ndarray
-    masses: np.ndarray
+    tree: WordTree
     tokens: int
     distinct: int
-    maxent: MaxEnt
-
-    def symbols(self, keys: np.ndarray) -> np.ndarray:
-        ranks = arrays.index_in(keys, self.frequent)
-        return np.where(ranks >= 0, ranks, _FREQUENT + (keys % _ENDINGS).view(np.int64))
 
 
 def score_documents(
-    docs: DataFrame, training: Column, steps: int = 6, hash_bits: int = 16, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    training: Column,
+    steps: int = 6,
+    hash_bits: int | None = None,
+    shard_bytes: int = SHARD_BYTES,
+    weight_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Learn from all rows for which `training` is true, and give every row its log10 probability.
 
     Tokens are the runs between ASCII white space, with A to Z lower-cased, and one end of text. Training
     makes one pass in `steps` gradient updates of 2^`hash_bits` rows of weights. Each update sums the
-    gradient of its share of the texts over the cluster, so partitioning changes only rounding.
+    gradient of its share of the texts over the cluster, so partitioning changes only rounding. By default
+    the rows grow with the training tokens until they fill `weight_bytes`, of which a task needs three
+    times. Beyond that, more n-grams share each weight.
 
     Returns one row per input row: `doc_id`, `training` (null counts as false), `n_tokens`, `n_known`
     (those seen in training), `train_tokens`, `base_score` (by add-one unigrams, as a yardstick) and the
@@ -66,48 +74,77 @@ def score_documents(
     columns are ignored, and no rows give no rows.
     """
     rows = docs.select(doc_id(), whole_text().alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    shards = Shards.of(rows, shard_bytes)
-    counts = materialize(shards.count(_training_keys, _BYTES_PER_DISTINCT_WORD, minimum=1))
-    model = _trained(_unigram_model(counts, hash_bits), rows.where("training").select("text"), steps)
-    scores = shards.combine(counts.drop("firsts"), partial(_score, broadcast_model(docs.sparkSession, model)), _SCORES)
-    return scores.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
-
-
-def _unigram_model(counts: DataFrame, hash_bits: int) -> _Model:
-    vocabulary = materialize(counts.mapInArrow(_vocabulary, "key long, count long"))
-    frequent = vocabulary.orderBy(F.desc("count"), "key").limit(_FREQUENT).collect()
-    endings = vocabulary.groupBy(F.pmod("key", F.lit(_ENDINGS))).agg(F.sum("count"), F.count("*")).collect()
-    # Each ending keeps one count for the words that training did not see.
-    masses = np.concatenate([np.zeros(_FREQUENT), np.ones(_ENDINGS)])
-    for ending, tokens, words in endings:
-        masses[_FREQUENT + ending] += tokens + words
-    for rank, (key, count) in enumerate(frequent):
-        masses[rank] = count + 1
-        masses[_FREQUENT + key % _ENDINGS] -= count + 1
-    keys = np.array([key for key, _ in frequent], np.int64).view(np.uint64)
-    tokens, distinct = sum(row[1] for row in endings), sum(row[2] for row in endings)
-    return _Model(keys, masses, tokens, distinct, MaxEnt.unigram(masses, hash_bits))
-
-
-def _trained(model: _Model, texts: DataFrame, steps: int) -> _Model:
-    curvature = 0.0
+    step = F.when(F.col("training"), F.pmod(F.xxhash64("text"), F.lit(max(steps, 1)))).otherwise(-1)
+    shards = Shards.of(rows.withColumn("step", step), shard_bytes)
+    vocabulary, entries = _counted(shards)
+    shared = broadcast_model(docs.sparkSession, vocabulary)
+    schema = f"step long, texts array<struct<{_TEXTS}>>, numbers binary"
+    numbered = shards.look_up(_training_keys, _BYTES_PER_DISTINCT_WORD, entries, partial(_number, shared), schema)
+    numbered = materialize(numbered)
+    if hash_bits is None:
+        hash_bits = _hash_bits(vocabulary.tokens, weight_bytes)
+    untrained = MaxEnt.unigram(vocabulary.tree.symbol_masses(), hash_bits)
+    model = broadcast_model(docs.sparkSession, _trained(untrained, shared, numbered, vocabulary.tokens, steps))
+    scores = numbered.mapInArrow(partial(_score, shared, model), f"{_TEXTS}, score double")
+    return scores.withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))
+
+
+def _hash_bits(tokens: int, weight_bytes: int) -> int:
+    wanted = max((_WEIGHTS_PER_TOKEN * tokens // WIDTH).bit_length(), _FEWEST_HASH_BITS)
+    return min(wanted, (weight_bytes // (WIDTH * np.float32().nbytes)).bit_length() - 1)
+
+
+def _counted(shards: Shards) -> tuple[_Vocabulary, DataFrame]:
+    """The vocabulary, and each word's `key`, `count` and `place` among the words of the same symbol and count."""
+    words = materialize(shards.totals(_training_keys, _BYTES_PER_DISTINCT_WORD))
+    frequent = [row.key for row in words.orderBy(F.desc("count"), "key").limit(_FREQUENT).collect()]
+    frequent = np.array(frequent, np.int64).view(np.uint64)
+    words = words.mapInArrow(partial(_with_symbols, frequent), "key long, count long, symbol long")
+    runs = words.groupBy("symbol", "count").agg(F.count("*").alias("size")).toArrow()
+    symbols, counts, sizes = (column.to_numpy() for column in runs.columns)
+    # Each ending has one more word, with count 0, for those that training did not see.
+    unseen = np.arange(_FREQUENT, SYMBOLS), np.zeros(_ENDINGS, np.int64), np.ones(_ENDINGS, np.int64)
+    tree = WordTree.of(*map(np.append, (symbols, counts, sizes), unseen))
+    return _Vocabulary(frequent, tree, int(counts @ sizes), int(sizes.sum())), materialize(_placed(words))
+
+
+def _placed(words: DataFrame) -> DataFrame:
+    """Number the words of each symbol and count by key, in slices, since very many words are seen just once."""
+    sliced = words.withColumn("slice", F.shiftright("key", 58))
+    group = ["symbol", "count", "slice"]
+    earlier = F.sum("size").over(Window.partitionBy("symbol", "count").orderBy("slice")) - F.col("size")
+    slices = sliced.groupBy(group).agg(F.count("*").alias("size")).withColumn("earlier", earlier)
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy(group).orderBy("key")) - 1
+    return sliced.join(slices, group).select("key", "count", place.alias("place"))
+
+
+def _trained(model: MaxEnt, vocabulary: Broadcast, numbered: DataFrame, tokens: int, steps: int) -> MaxEnt:
+    spark, curvature = numbered.sparkSession, np.zeros_like(model.weights)
     for step in range(steps):
-        shared = broadcast_model(texts.sparkSession, model)
-        tasks = model.tokens // steps // _TOKENS_PER_TASK or 1
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        tallies = share.coalesce(tasks).mapInArrow(partial(_tally, shared), "tally binary")
-        while tasks > 1:
-            tasks = -(-tasks // _TALLIES_PER_TASK)
-            tallies = tallies.repartition(tasks).mapInArrow(_add_tallies, "tally binary")
-        total = model.maxent.empty_tally()
-        for row in materialize(tallies).toArrow()["tally"]:
-            total += np.frombuffer(row.as_buffer(), np.float32).reshape(total.shape)
-        maxent, curvature = model.maxent.updated(total, curvature)
-        model = replace(model, maxent=maxent)
+        shared = broadcast_model(spark, model)
+        # Each task sends a whole tally, so beyond one task per core it takes as many tokens as there are weights.
+        tasks = min(tokens // steps // _TOKENS_PER_TASK or 1, task_count(spark, tokens // steps, model.weights.size))
+        with without_shuffle_leftovers(spark):
+            share = numbered.where(F.col("step") == step).repartition(tasks)
+            tallies = share.mapInArrow(partial(_tally, vocabulary, shared), _TALLIES)
+            while tasks > 1:
+                tasks = -(-tasks // _TALLIES_PER_TASK)
+                groups = tallies.withColumn("task", F.col("task") % tasks).groupBy("task", "block")
+                tallies = groups.applyInArrow(_add_tallies, _TALLIES)
+            _update(model, curvature, tallies.toArrow())
         shared.destroy()
     return model
 
 
+def _update(model: MaxEnt, curvature: np.ndarray, tallies: pa.Table) -> None:
+    """Take a gradient step in place and block by block, which needs no second table of weights."""
+    for block, packed in zip(tallies["block"].to_pylist(), tallies["tally"]):
+        rows = slice(block, block + _ROWS_PER_BLOCK)
+        tally = np.frombuffer(packed.as_buffer(), np.float32).reshape(2, -1, WIDTH)
+        part, curvature[rows] = MaxEnt(model.priors, model.weights[rows]).updated(tally, curvature[rows])
+        model.weights[rows] = part.weights
+
+
 def _tokens(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all tokens, and where each text's begin. A key's lowest byte stands for the word's ending."""
     texts = Texts.of(pc.ascii_lower(column))
@@ -122,47 +159,67 @@ def _training_keys(docs: pa.Table) -> Keys:
     return Keys(keys, np.repeat(docs["training"].to_numpy(), np.diff(offsets)), keys)
 
 
-def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        once = arrays.unpacked(batch["firsts"], bool)
-        keys, totals = (arrays.unpacked(batch[name], np.int64)[once] for name in ("keys", "totals"))
-        yield pa.record_batch({"key": keys, "count": totals})
+def _symbols(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    ranks = arrays.index_in(keys, frequent)
+    return np.where(ranks >= 0, ranks, _FREQUENT + (keys % _ENDINGS).view(np.int64))
 
 
-def _tally(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    model = shared.value
-    counts = model.maxent.empty_tally()
+def _with_symbols(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in arrays.slices(batch["text"], _BYTES_AT_ONCE):
-            keys, offsets = _tokens(batch["text"][part])
-            model.maxent.tally(model.symbols(keys), offsets, counts)
-    yield pa.record_batch({"tally": [counts.tobytes()]})
-
+        yield batch.append_column("symbol", pa.array(_symbols(frequent, batch["key"].to_numpy().view(np.uint64))))
 
-def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tallies = (np.frombuffer(row.as_buffer(), np.float32) for batch in batches for row in batch["tally"])
-    if (first := next(tallies, None)) is not None:
-        yield pa.record_batch({"tally": [sum(tallies, first).tobytes()]})
 
-
-def _score(shared: Broadcast, _shard: int, docs: pa.Table, known: pa.Table) -> pa.Table:
-    model = shared.value
+def _number(shared: Broadcast, docs: pa.Table, entries_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    """One row per step: its texts with their unigram scores, and the numbers of their words, compressed."""
+    vocabulary = shared.value
     keys, offsets = _tokens(docs["text"])
-    totals = np.append(arrays.unpacked(known["totals"], np.int64), 0)
-    counts = totals[arrays.index_in(keys, arrays.unpacked(known["keys"], np.uint64))]
-    symbols, log_counts = model.symbols(keys), np.log10(counts + 1)
-    in_context = model.maxent.log_probabilities(symbols, offsets) / np.log(10)
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, offsets[:-1])
-
-    return pa.table(
+    counts, places = entries_of(keys).T
+    numbers = vocabulary.tree.first_numbers(_symbols(vocabulary.frequent, keys), counts) + places
+    unigrams = np.log10(counts + 1) - np.log10(vocabulary.tokens + vocabulary.distinct + 1)
+    texts = pa.table(
         {
             "doc_id": docs["doc_id"],
             "training": docs["training"],
             "n_tokens": np.diff(offsets),
-            "n_known": per_text(np.sign(counts)),
-            "base_score": per_text(log_counts - np.log10(model.tokens + model.distinct + 1)),
-            "score": per_text(in_context + log_counts - np.log10(model.masses[symbols])),
+            "n_known": np.add.reduceat(np.sign(counts), offsets[:-1]),
+            "base_score": np.add.reduceat(unigrams, offsets[:-1]),
         }
     )
+    by_text = docs["step"].to_numpy()
+    by_token = np.repeat(by_text, np.diff(offsets))
+    steps, sizes = np.unique(by_text, return_counts=True)
+    ordered = texts.take(np.argsort(by_text, kind="stable")).to_struct_array().combine_chunks()
+    packed = [pa.compress(numbers[by_token == step].tobytes(), "zstd", asbytes=True) for step in steps]
+    return pa.table({"step": steps, "texts": arrays.list_array(ordered, arrays.offsets_of(sizes)), "numbers": packed})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """For each numbered row: its texts, the numbers of their words, and where each text's begin."""
+    for batch in batches:
+        for listed, packed in zip(batch["texts"], batch["numbers"]):
+            texts = pa.RecordBatch.from_struct_array(listed.values)
+            offsets = arrays.offsets_of(texts["n_tokens"].to_numpy())
+            numbers = pa.decompress(packed.as_buffer(), int(offsets[-1]) * np.int64().nbytes, "zstd")
+            yield texts, np.frombuffer(numbers, np.int64), offsets
+
+
+def _tally(vocabulary: Broadcast, model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts, task = model.value.empty_tally(), TaskContext.get().partitionId()
+    for _, numbers, offsets in _unpacked(batches):
+        symbols, words = vocabulary.value.tree.paths(numbers)
+        model.value.tally(symbols, offsets, words, counts)
+    for block in range(0, len(model.value.weights), _ROWS_PER_BLOCK):
+        tally = counts[:, block : block + _ROWS_PER_BLOCK]
+        yield pa.record_batch({"task": [task], "block": [block], "tally": [tally.tobytes()]})
+
+
+def _add_tallies(blocks: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(row.as_buffer(), np.float32) for row in blocks["tally"])
+    return blocks.select(["task", "block"])[:1].append_column("tally", pa.array([total.tobytes()]))
+
+
+def _score(vocabulary: Broadcast, model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts, numbers, offsets in _unpacked(batches):
+        symbols, words = vocabulary.value.tree.paths(numbers)
+        logs = model.value.log_probabilities(symbols, offsets, words) / np.log(10)
+        yield texts.append_column("score", pa.array(np.add.reduceat(logs, offsets[:-1])))

@@ -3,11 +3,13 @@
 Classes follow Goodman, "Classes for fast maximum entropy training" (2001), and hashed n-gram weights
 Mikolov et al., "Strategies for training large scale neural network language models" (2011). A symbol
 is `class * WIDTH + slot`. Each feature of its context hashes to one row of weights for the class,
-and together with the class to one more row for the slot.
+and together with the class to one more row for the slot. Where several words share a symbol, further
+softmax levels of the same kind choose among them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,14 +18,36 @@ from tillworks.llm.arrays import GOLDEN, MIX_1, mix
 WIDTH = 32
 SYMBOLS = WIDTH * WIDTH
 
-# How far back the symbols of each feature lie: the bigram, the trigram, and two that skip words.
-_FEATURES = ((1,), (1, 2), (2,), (3,))
-_HISTORY = max(map(max, _FEATURES))
+# How far back the words of each feature lie: the bigram, the trigram, and two that skip words.
+_WORD_FEATURES = ((1,), (1, 2), (2,), (3,))
+# The same for symbols, which still tell something after a rare or unknown word.
+_SYMBOL_FEATURES = ((1,),)
+_HISTORY = max(map(max, _WORD_FEATURES + _SYMBOL_FEATURES))
 _BATCH = 2_048
 # A weight moves as if it had been seen this many more times without surprise.
 _SHRINKAGE = 8.0
 # The features all push the same logits, so each takes only a part of the step that it would take alone.
-_RATE = 1.5 / len(_FEATURES)
+_RATE = 1.5 / len(_WORD_FEATURES)
+
+
+class Level(NamedTuple):
+    """One softmax for each token at `places`: the node that it stands at, and the branch that is `chosen` there.
+
+    `nodes` index the log `priors` of the branches, and the `names`, which are the same in all texts.
+    """
+
+    places: np.ndarray
+    nodes: np.ndarray
+    chosen: np.ndarray
+    priors: np.ndarray
+    names: np.ndarray
+
+
+class WordPaths(NamedTuple):
+    """A key for each token's word, and the levels that lead from the symbols to the single words."""
+
+    keys: np.ndarray
+    levels: Sequence[Level]
 
 
 @dataclass(frozen=True)
@@ -41,27 +65,31 @@ class MaxEnt:
         priors = np.log(shares / shares.sum(axis=1, keepdims=True))
         return cls(priors.astype(np.float32), np.zeros((1 << hash_bits, WIDTH), np.float32))
 
-    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability, after those before it in its own text."""
+    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray, words: WordPaths | None = None) -> np.ndarray:
+        """The natural logarithm of each token's probability, after those before it in its own text.
+
+        Without `words`, each symbol is a word.
+        """
         logs = np.zeros(len(symbols))
-        for batch, _, chosen, odds, totals in self._softmaxes(symbols, offsets):
-            logs[batch] += np.log(odds[np.arange(len(chosen)), chosen] / totals, dtype=np.float64)
+        for places, _, chosen, odds, totals in self._softmaxes(symbols, offsets, words):
+            logs[places] += np.log(odds[np.arange(len(chosen)), chosen] / totals, dtype=np.float64)
         return logs
 
     def empty_tally(self) -> np.ndarray:
         """Room for each weight's observed and expected count. Their difference is the likelihood's gradient."""
         return np.zeros((2, *self.weights.shape), np.float32)
 
-    def tally(self, symbols: np.ndarray, offsets: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    def tally(
+        self, symbols: np.ndarray, offsets: np.ndarray, words: WordPaths | None = None, counts: np.ndarray | None = None
+    ) -> np.ndarray:
         """Add the counts of some texts to `counts`, or to an empty tally."""
         observed, expected = counts = self.empty_tally() if counts is None else counts
-        # Seen as complex numbers, two floats are added in one step, and this addition is most of the training.
-        expected_pairs, columns = expected.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for _, rows, chosen, odds, totals in self._softmaxes(symbols, offsets):
+        owners = np.empty(len(self.weights), np.int16)
+        for _, rows, chosen, odds, totals in self._softmaxes(symbols, offsets, words):
             np.add.at(observed.ravel(), (WIDTH * rows + chosen).ravel(), np.float32(1))
-            probabilities = (odds / totals[:, None]).view(np.complex64).ravel()
-            for starts in WIDTH // 2 * rows:
-                np.add.at(expected_pairs, (starts[:, None] + columns).ravel(), probabilities)
+            odds /= totals[:, None]
+            for feature_rows in rows:
+                _add_rows(expected, feature_rows, odds, owners)
         return counts
 
     def updated(self, tally: np.ndarray, curvature: np.ndarray | float) -> tuple["MaxEnt", np.ndarray]:
@@ -71,25 +99,50 @@ class MaxEnt:
         step = _RATE * (observed - expected) / (curvature + _SHRINKAGE)
         return replace(self, weights=self.weights + step), curvature
 
-    def _softmaxes(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per batch and level: the batch, its features' rows, the right choices, all odds and their sums."""
-        padded = np.insert(symbols.astype(np.uint64), np.repeat(offsets[:-1], _HISTORY), SYMBOLS)
-        places = np.flatnonzero(padded != SYMBOLS)
+    def _softmaxes(self, symbols: np.ndarray, offsets: np.ndarray, words: WordPaths | None) -> Iterator[tuple]:
+        """Per level and batch: the tokens' places, their features' rows, the right choices, all odds and their sums."""
+        keys, lower_levels = words or (symbols, ())
+        contexts = _contexts(keys, symbols, offsets)
+        classes, slots = np.divmod(symbols, WIDTH)
+        everywhere, top_names = np.arange(len(symbols)), np.arange(WIDTH + 1)
+        by_class = Level(everywhere, np.full_like(classes, WIDTH), classes, self.priors, top_names)
+        by_slot = Level(everywhere, classes, slots, self.priors, top_names)
         shift, ones = 65 - len(self.weights).bit_length(), np.ones(WIDTH, np.float32)
-        for first in range(0, len(symbols), _BATCH):
-            batch = slice(first, first + _BATCH)
-            classes, slots = np.divmod(symbols[batch], WIDTH)
-            contexts = np.zeros((len(_FEATURES), len(classes)), np.uint64)
-            for number, distances in enumerate(_FEATURES):
-                contexts[number] = number + 1
-                for distance in distances:
-                    contexts[number] = (contexts[number] << 16) | padded[places[batch] - distance]
-            contexts = mix(contexts)
-            for given, chosen in ((np.full_like(classes, WIDTH), classes), (classes, slots)):
-                salted = contexts + given.astype(np.uint64) * np.uint64(MIX_1)
-                rows = (salted * np.uint64(GOLDEN) >> shift).view(np.int64)
-                logits = self.priors.take(given, axis=0)
+        for level in (by_class, by_slot, *lower_levels):
+            salts = level.names.astype(np.uint64) * np.uint64(MIX_1)
+            for first in range(0, len(level.places), _BATCH):
+                batch = slice(first, first + _BATCH)
+                places, nodes = level.places[batch], level.nodes[batch]
+                rows = ((contexts.take(places, axis=1) + salts[nodes]) * np.uint64(GOLDEN) >> shift).view(np.int64)
+                logits = level.priors.take(nodes, axis=0)
                 for feature_rows in rows:
                     logits += self.weights.take(feature_rows, axis=0)
                 odds = np.exp(logits, out=logits)
-                yield batch, rows, chosen, odds, np.einsum("rc,c->r", odds, ones)
+                yield places, rows, level.chosen[batch], odds, np.einsum("rc,c->r", odds, ones)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, owners: np.ndarray) -> None:
+    """`np.add.at` for whole rows, which is most of the training. `owners` is room for one index per row of `table`."""
+    owners[rows] = order = np.arange(len(rows), dtype=owners.dtype)
+    repeats = np.flatnonzero(owners.take(rows) != order)
+    sums = table.take(rows, axis=0)
+    sums += values
+    # As with `owners`, the last of equal rows is stored. The others follow as complex numbers, two floats at a time.
+    whole_row = f"V{table.strides[0]}"
+    table.view(whole_row).put(rows, sums.view(whole_row))
+    cells = WIDTH // 2 * rows[repeats, None] + np.arange(WIDTH // 2)
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), values.take(repeats, axis=0).view(np.complex64).ravel())
+
+
+def _contexts(keys: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each feature and token, a 64-bit hash of the words or symbols that the feature looks back at."""
+    contexts = []
+    for tokens, features in ((keys, _WORD_FEATURES), (symbols, _SYMBOL_FEATURES)):
+        padded = np.insert(tokens.astype(np.uint64) + np.uint64(1), np.repeat(offsets[:-1], _HISTORY), 0)
+        places = np.flatnonzero(padded)
+        for distances in features:
+            context = mix(np.array([len(contexts) + 1], np.uint64))
+            for distance in distances:
+                context = mix(context + padded[places - distance])
+            contexts.append(context)
+    return np.array(contexts)

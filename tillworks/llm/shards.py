@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import Texts, binary_array, changes, slices, unpacked
+from tillworks.llm.arrays import Texts, binary_array, changes, index_in, slices, unpacked
 from tillworks.session import task_count
 from tillworks.storage import materialize
 
@@ -57,14 +57,16 @@ class Shards:
         Returns rows of `shard` and the packed `keys` (uint64), `totals` (int64) and `firsts` (bool,
         true in just one of the shards that hold a key). `bytes_per_key` sizes the buckets.
         """
-        buckets = task_count(self.table.sparkSession, self.text_bytes // bytes_per_key, _KEYS_PER_BUCKET)
-        blocks = self.table.mapInArrow(
-            partial(_deal, keys_of, buckets), "bucket long, shard long, keys binary, counts binary"
-        )
+        _, blocks = self._blocks(keys_of, bytes_per_key)
         return blocks.groupBy("bucket").applyInArrow(
             lambda bucket: _total(bucket, minimum), "shard long, keys binary, totals binary, firsts binary"
         )
 
+    def totals(self, keys_of: Callable[[pa.Table], Keys], bytes_per_key: int) -> DataFrame:
+        """One row of `key` and `count` for each key whose total over all shards is positive."""
+        _, blocks = self._blocks(keys_of, bytes_per_key)
+        return blocks.groupBy("bucket").applyInArrow(_listed, "key long, count long")
+
     def combine(self, notes: DataFrame, apply: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call `apply` with each shard's number, its rows, and the `notes` that name it in their `shard`."""
 
@@ -73,6 +75,35 @@ class Shards:
 
         return self.table.groupBy("shard").cogroup(notes.groupBy("shard")).applyInArrow(on_shard, schema)
 
+    def look_up(
+        self,
+        keys_of: Callable[[pa.Table], Keys],
+        bytes_per_key: int,
+        entries: DataFrame,
+        apply: Callable[[pa.Table, Callable[[np.ndarray], np.ndarray]], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call `apply` with each shard's rows, and a function from all of the shard's keys to a row of values each.
+
+        `entries` have a `key`, which is its own route, and then its values, all of type long. A key
+        without an entry gets zeros. Answers travel without their keys, in the order of the questions.
+        """
+        buckets, blocks = self._blocks(keys_of, bytes_per_key)
+        listed = entries.withColumn("bucket", F.shiftrightunsigned("key", 16) % buckets)
+        asked = blocks.drop("counts").groupBy("bucket").cogroup(listed.groupBy("bucket"))
+        answers = asked.applyInArrow(_answer, "shard long, bucket long, values binary")
+
+        def on_shard(_shard: int, rows: pa.Table, its_answers: pa.Table) -> pa.Table:
+            return apply(rows, partial(_answered, its_answers, buckets))
+
+        return self.combine(answers, on_shard, schema)
+
+    def _blocks(self, keys_of: Callable[[pa.Table], Keys], bytes_per_key: int) -> tuple[int, DataFrame]:
+        buckets = task_count(self.table.sparkSession, self.text_bytes // bytes_per_key, _KEYS_PER_BUCKET)
+        return buckets, self.table.mapInArrow(
+            partial(_deal, keys_of, buckets), "bucket long, shard long, keys binary, counts binary"
+        )
+
 
 def _pack(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -126,3 +157,29 @@ def _total(blocks: pa.Table, minimum: int) -> pa.Table:
     columns = {"keys": keys, "totals": totals, "firsts": firsts}
     answers = {name: binary_array(values[wanted], cuts) for name, values in columns.items()}
     return pa.table({"shard": blocks["shard"], **answers}).filter(np.diff(cuts) > 0)
+
+
+def _listed(blocks: pa.Table) -> pa.Table:
+    answers = _total(blocks, minimum=1)
+    once = unpacked(answers["firsts"], bool)
+    keys, totals = (unpacked(answers[name], np.int64)[once] for name in ("keys", "totals"))
+    return pa.table({"key": keys, "count": totals})
+
+
+def _answer(blocks: pa.Table, entries: pa.Table) -> pa.Table:
+    """Answer each of one bucket's blocks with the values of its keys."""
+    packed = Texts.of(blocks["keys"])
+    found = index_in(packed.data.view(np.int64), entries["key"].to_numpy())
+    columns = [np.append(column.to_numpy(), 0)[found] for column in entries.drop_columns(["key", "bucket"]).columns]
+    values = binary_array(np.column_stack(columns).ravel(), packed.offsets // 8 * len(columns))
+    return blocks.select(["shard", "bucket"]).append_column("values", values)
+
+
+def _answered(answers: pa.Table, buckets: int, keys: np.ndarray) -> np.ndarray:
+    """The values of all of a shard's keys, which were asked for in order of bucket and key."""
+    encoded = pa.array(keys).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    as_asked = unpacked(answers.sort_by("bucket")["values"], np.int64).reshape(len(distinct), -1)
+    values = np.empty_like(as_asked)
+    values[np.lexsort((distinct, (distinct >> 16) % buckets))] = as_asked
+    return values.take(encoded.indices.to_numpy(), axis=0)
