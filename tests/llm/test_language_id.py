@@ -76,3 +76,22 @@ def test_unknown_scripts_and_texts_without_letters_are_dropped(spark, tmp_path,
     untrained = LanguageIdentifier.train(docs)
     assert {row.lang_pred for row in untrained.predict(docs).collect()} == {"und"}
     assert_same_rows(untrained.drop_unidentified(docs).select("doc_id", "text").collect(), [*known, unknown])
+
+
+def test_an_unlearned_language_in_the_same_script_goes_and_learned_ones_stay(spark, samples):
+    docs = jobs.read_table(spark, str(samples / "sf0.01"), "documents")
+    learned, unlearned = docs.where("lang != 'de'"), docs.where("lang = 'de'")
+
+    identifier = LanguageIdentifier.train(learned)
+
+    assert identifier.drop_unidentified(learned).count() == learned.count()
+    assert identifier.drop_unidentified(unlearned).count() < 0.05 * unlearned.count()
+
+
+def test_texts_of_codes_alone_are_undetermined_and_dropped(spark, tmp_path, identifier):
+    # The codes and the address are made up for the test.
+    codes = ["9f3b7c01d2e4a6 04dbeb7b91ab", "bWFkZSB1cCB0ZXh0IDE=", "someone@host.invalid \U0001f600"]
+    docs = corpus.table(spark, tmp_path, enumerate(codes))
+
+    assert {row[1:] for row in identifier.predict(docs).collect()} == {("und", 0, None)}
+    assert identifier.drop_unidentified(docs).isEmpty()

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,12 +29,19 @@ UNDETERMINED = "und"
 _PASSAGE_CHARACTERS = 256
 _LANE_BYTES = 256
 _BYTES_AT_ONCE = 2 << 20
-_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+_PREDICTION = "lang_pred string, score double, bits_per_byte double, described boolean"
+_BITS_PER_BYTE = 8.0
+_HELD_OUT_EVERY = 4
+_FEWEST_HELD_OUT_PASSAGES = 8
+# Room above the held-out passages for clean texts with names or a foreign line in them.
+_MARGIN = 1.5
+# What one rare word may cost beyond the limit, so that a short text does not go for it.
+_SPARE_BITS = 64
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """For each language in order of name: that name, the length of its reference, and its automaton's edges."""
+    """For each language in order of name: that name, its reference's length, its automaton's edges, its limit."""
 
     references: Broadcast
 
@@ -43,7 +51,8 @@ class LanguageIdentifier:
 
         A language's reference is a sample of at most `passages` distinct passages of 256 characters,
         chosen by hash, so copies weigh no more than one text. Many languages share `total_passages`
-        evenly, which bounds what is collected and broadcast.
+        evenly, which bounds what is collected and broadcast. A language's limit of bits per byte follows
+        from what a quarter of the sampled documents cost when they are held out of the reference.
         """
         rows = labelled.select(F.col("lang").cast("string"), _valid_text().alias("text"))
         rows = rows.where(F.col("lang").isNotNull() & _has_letter()).withColumn("draw", F.xxhash64("text"))
@@ -53,11 +62,13 @@ class LanguageIdentifier:
             raise JobError(f"The labelled documents name more than {total_passages} languages.")
         drawn = lookup(rows, sizes, "lang", "inner").where(F.pmod("draw", "texts") < passages)
         cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}"), 0)
-        cuts = drawn.select("lang", F.explode(cut).alias("text")).where(_has_letter()).distinct()
+        cuts = drawn.select("lang", "draw", F.explode(cut).alias("text")).where(_has_letter())
+        cuts = cuts.groupBy("lang", "text").agg(F.min("draw").alias("draw"))
         rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
         sample = cuts.withColumn("rank", rank).where(F.col("rank") <= passages)
-        built = sample.groupBy("lang").applyInArrow(_build, "lang string, length long, edges binary").collect()
-        references = [(row.lang, row.length, np.frombuffer(row.edges, np.int32)) for row in sorted(built)]
+        schema = "lang string, length long, edges binary, limit double"
+        built = sorted(sample.groupBy("lang").applyInArrow(_build, schema).collect())
+        references = [(row.lang, row.length, np.frombuffer(row.edges, np.int32), row.limit) for row in built]
         return cls(labelled.sparkSession.sparkContext.broadcast(references))
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -67,20 +78,23 @@ class LanguageIdentifier:
         every 256 bytes, so that those stretches can be parsed side by side. The score, from 0 to 1, is the
         winner's share of the likelihoods, and a tie goes to the first name.
 
-        A null text, one without a letter, and any text if no language was learned, is `und` with score 0
-        and no bits. A prediction depends on the text alone: ids may be null, rows may repeat, other
+        A null text, one with no letter left to parse, and any text if no language was learned, is `und` with
+        score 0 and no bits. A prediction depends on the text alone: ids may be null, rows may repeat, other
         columns are ignored, and no rows give none.
         """
-        return docs.select(doc_id(), self._prediction()).select("doc_id", "prediction.*")
+        return docs.select(doc_id(), self._prediction()).select("doc_id", "prediction.*").drop("described")
 
-    def drop_unidentified(self, docs: DataFrame, max_bits_per_byte: float = 8.0) -> DataFrame:
-        """The rows, with all their columns, that have a letter and that some language can describe.
+    def drop_unidentified(self, docs: DataFrame, max_bits_per_byte: float = _BITS_PER_BYTE) -> DataFrame:
+        """The rows, with all their columns, that have a letter left to parse and that the languages describe.
 
-        At the default limit, a text goes if its phrases would take more room than its bytes. If no
-        language was learned there is nothing to measure, and only texts without a letter go.
+        A text goes if it costs more than the learned limits allow. Each stretch of 256 bytes is held against
+        the language that suits it best, so a mix of learned languages stays. A text also goes above
+        `max_bits_per_byte`: by default, if its phrases would take more room than its bytes. If no language
+        was learned there is nothing to measure, and only texts with no letter left go.
         """
         judged = with_row(docs.where(_has_letter()), self._prediction())
-        return judged.where(F.coalesce("prediction.bits_per_byte", F.lit(0.0)) <= max_bits_per_byte).select("row.*")
+        bits = F.coalesce("prediction.bits_per_byte", F.lit(0.0))
+        return judged.where(F.col("prediction.described") & (bits <= max_bits_per_byte)).select("row.*")
 
     def _prediction(self) -> Column:
         references = self.references
@@ -115,37 +129,70 @@ def _normalised(column: pa.Array | pa.ChunkedArray) -> Texts:
 
 
 def _build(sample: pa.Table) -> pa.Table:
-    reference = _normalised(sample.sort_by("rank")["text"]).data.tobytes()
-    edges = build_edges(reference).tobytes()
-    return pa.table({"lang": sample["lang"][:1], "length": [len(reference)], "edges": [edges]})
+    sample = sample.sort_by("rank")
+    length, edges = _reference(sample["text"])
+    built = {"length": [length], "edges": [edges.tobytes()], "limit": [_limit(sample)]}
+    return pa.table({"lang": sample["lang"][:1], **built})
+
+
+def _reference(passages: pa.ChunkedArray) -> tuple[int, np.ndarray]:
+    reference = _normalised(passages).data.tobytes()
+    return len(reference), build_edges(reference)
+
+
+def _limit(sample: pa.Table) -> float:
+    """A margin above Tukey's outer fence of held-out passages' bits per byte, which some junk hardly moves."""
+    documents = np.unique(sample["draw"].to_numpy(), return_inverse=True)[1]
+    held_out = documents % _HELD_OUT_EVERY == 1
+    if held_out.sum() < _FEWEST_HELD_OUT_PASSAGES:
+        return _BITS_PER_BYTE
+    others = ("", *_reference(sample["text"].filter(~held_out)), _BITS_PER_BYTE)
+    costs = _predict([others], sample["text"].filter(held_out).combine_chunks()).field("bits_per_byte").drop_null()
+    if len(costs) < _FEWEST_HELD_OUT_PASSAGES:
+        return _BITS_PER_BYTE
+    lower, upper = np.quantile(costs.to_numpy(), [0.25, 0.75])
+    return _MARGIN * float(upper + 3 * (upper - lower))
 
 
 def _lanes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts in columns of equal length, the first column of each text, and each text's size."""
-    data, offsets = _normalised(column)
+    """The texts in columns of equal length, each text's size, and whether it has a letter left."""
+    data, offsets = texts = _normalised(column)
     sizes = np.diff(offsets)
-    first_lanes = arrays.offsets_of(-(-sizes // _LANE_BYTES))
+    first_lanes = _first_lanes(sizes)
     lanes = np.full(first_lanes[-1] * _LANE_BYTES, PADDING, np.uint8)
     starts = first_lanes[:-1] * _LANE_BYTES
     lanes[arrays.covered(starts, starts + sizes, len(lanes))] = data
-    return np.ascontiguousarray(lanes.reshape(-1, _LANE_BYTES).T), first_lanes[:-1], sizes
+    lettered = pc.match_substring_regex(texts.to_arrow().view(pa.string()), r"\p{L}").to_numpy(zero_copy_only=False)
+    return np.ascontiguousarray(lanes.reshape(-1, _LANE_BYTES).T), sizes, lettered
+
+
+def _first_lanes(sizes: np.ndarray) -> np.ndarray:
+    return arrays.offsets_of(-(-sizes // _LANE_BYTES))
 
 
-def _predict(references: list[tuple[str, int, np.ndarray]], texts: pa.Array) -> pa.Array:
-    parts = [_lanes(texts[part]) for part in arrays.slices(texts, _BYTES_AT_ONCE)]
-    bits = np.zeros((max(len(references), 1), len(texts)))
-    for number, (_, length, edges) in enumerate(references):
+def _predict(references: list[tuple[str, int, np.ndarray, float]], texts: pa.Array) -> pa.Array:
+    parts, *per_text = zip(*(_lanes(texts[part]) for part in arrays.slices(texts, _BYTES_AT_ONCE)))
+    sizes, lettered = map(np.concatenate, per_text)
+    first_lanes = _first_lanes(sizes)
+    firsts, lasts = first_lanes[:-1], first_lanes[1:] - 1
+    lane_sizes = np.full(first_lanes[-1], _LANE_BYTES)
+    lane_sizes[lasts] = (sizes - 1) % _LANE_BYTES + 1
+    bits, excess = np.zeros((max(len(references), 1), len(texts))), np.full(len(lane_sizes), np.inf)
+    for number, (_, length, edges, limit) in enumerate(references):
         # One dense table at a time keeps a task's memory the same for any number of languages.
         counter = PhraseCounter(edges.reshape(-1, 3))
-        phrases = np.concatenate([np.add.reduceat(counter.count(lanes), firsts) for lanes, firsts, _ in parts])
+        phrases = np.concatenate([counter.count(lanes) for lanes in parts])
         # A phrase names a place in the reference or a byte. The end of the text cuts the last one short.
-        bits[number] = (phrases - 1) * np.log2(length + 256)
+        phrases[lasts] -= 1
+        bits[number] = np.add.reduceat(phrases, firsts) * np.log2(length + 256)
+        excess = np.minimum(excess, phrases * np.log2(length + 256) - limit * lane_sizes)
     best, fewest = bits.argmin(axis=0), bits.min(axis=0)
-    undetermined = texts.is_null().to_numpy(zero_copy_only=False) | (not references)
-    names = pa.array([*(lang for lang, _, _ in references), UNDETERMINED])
+    undetermined = ~lettered | (not references)
+    names = pa.array([*(lang for lang, *_ in references), UNDETERMINED])
     columns = [
         names.take(np.where(undetermined, len(references), best)),
         np.where(undetermined, 0, 1 / np.exp2(fewest - bits).sum(axis=0)),
-        pa.array(fewest / np.concatenate([sizes for _, _, sizes in parts]), mask=undetermined),
+        pa.array(fewest / sizes, mask=undetermined),
+        lettered & (undetermined | (np.add.reduceat(excess, firsts) <= _SPARE_BITS)),
     ]
-    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte", "described"])
