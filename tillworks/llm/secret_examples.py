@@ -34,7 +34,7 @@ PLACEHOLDER_WORDS = ("your", "here", "change", "insert", "dummy", "sample", "sec
 
 _CREDENTIALS = ("password", "passwd", "pwd", "secret", "client_secret", "token", "auth_token", "api_key", "apiKey")
 _IDENTIFIERS = ("commit", "sha256", "md5", "checksum", "digest", "hash", "etag", "uuid", "request_id", "id")
-_ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', "='")
+_ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', "='", "\t= ", ":  ", " => '")
 _PATHS = ("", "web", "news", "src/app.py", "config/prod.yaml", ".env", "docs/setup.md", "tests/fixtures.py")
 
 
@@ -55,6 +55,8 @@ class _Draws:
         # A throwaway password is no finding where both the path and the words after it say so.
         throwaway = self._text(string.ascii_lowercase + string.digits, 6, 10)
         yield self._finding(self._assigning(_CREDENTIALS), throwaway, "# dummy", self._one(*_PATHS[-2:]), False)
+        lead, secret = self._one(*self._secrets())
+        yield self._finding(lead, secret, self._one("at example.com", "for example"), self._one(*_PATHS[:-2]), True)
 
     def _finding(self, lead: str, candidate: str, after: str, path: str, is_secret: bool) -> dict:
         before = f"{self._prose()} {lead}"
@@ -71,6 +73,8 @@ class _Draws:
         yield self._assigning(_CREDENTIALS), self._text(self._one(_HEX[:11], _HEX[8:]), 12, 24)
         yield self._assigning(_CREDENTIALS), self._text(_BASE62 + self._one("", "!#%&*"), 8, 40)
         yield self._assigning(_CREDENTIALS), self._joined("", 1, 2).title() + self._text(string.digits + "!", 2, 5)
+        marked = self._one(*"()[]{},; ").join(self._text(_BASE62 + self._one("", "!#(),;"), 3, 8) for _ in range(2))
+        yield self._assigning(_CREDENTIALS), marked + self._text(string.digits, 1, 2)
 
     def _look_alikes(self) -> Iterator[tuple[str, str]]:
         for case in (str.lower, str.capitalize, str.upper):
@@ -85,6 +89,14 @@ class _Draws:
         placeholder = self._one("", "_", "-").join(self._random.sample(PLACEHOLDER_WORDS, self._one(2, 3)))
         yield self._assigning(_CREDENTIALS), self._one(placeholder, placeholder.upper())
         yield self._assigning(_CREDENTIALS), self._text(self._one("x", "X", "*", "0"), 6, 32)
+        name, argument = self._joined(self._one("_", "."), 1, 3), self._one(placeholder, placeholder.upper())
+        code = self._one(f"{name}({argument})", f"{name}[{argument}]", f"get_{name}()", f"${{{argument}}}")
+        yield self._assigning(_CREDENTIALS), code
+        sentence = self._joined(self._one(" ", " ", ", "), 2, 12).capitalize() + self._one("", ".")
+        yield self._assigning(self._one(_CREDENTIALS, self._words)), sentence
+        yield self._assigning(self._words), f"{sentence} {self._text(self._one(_HEX, _BASE62), 1, 40)}"
+        yield self._assigning(self._words), f"https://{self._joined('.', 2, 3)}/{self._text(_BASE62 + '/', 0, 20)}"
+        yield self._assigning(self._words), self._one(*",; ").join(self._text(_HEX, 1, 4) for _ in range(4))
 
     def _one(self, *choices):
         return self._random.choice(choices)

@@ -20,9 +20,20 @@ from tillworks.storage import materialize
 
 MARK = "[SECRET]"
 
-_ASSIGNED_VALUE = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)[\w!#$%&*+./?@^~-]{6,}+=*+"""
+_SIGN = r"[\w!#$%&*+./?@^~-]"
+_ASSIGNED = r"(?<=[=:])>?+\h*+"
+_QUOTED_VALUE = "|".join(rf"{quote}(?:[^{quote}\\\r\n]|\\.){{6,}}+(?={quote})" for quote in "\"'")
+# Brackets, commas and semicolons belong to a value without quotes unless they end it or lead to the next assignment.
+_BRACKETED = rf"\({_SIGN}*+\)|\[{_SIGN}*+\]|\{{{_SIGN}*+\}}"
+_INNER_MARKS = rf"[()\[\]{{}},;]++(?={_SIGN})(?![\w.-]++\h*+[=:])"
+_BARE_VALUE = rf"""["']?(?!//)(?:{_SIGN}++|{_BRACKETED}|{_INNER_MARKS})++(?<=[^=:>\h"']{{6}})=*+"""
 _LONG_RUN = r"""(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}(?:={1,2}+(?![^\s,;]))?"""
-_CANDIDATE = f"{_ASSIGNED_VALUE}|{_LONG_RUN}"
+_CANDIDATE = f"{_ASSIGNED}(?:{_QUOTED_VALUE}|{_BARE_VALUE})|{_LONG_RUN}"
+# A value that is no secret as a whole, such as a quoted command, may still hold one.
+_INNER_CANDIDATE = rf"""(?:^|{_ASSIGNED}["']?)(?!//){_SIGN}{{6,}}+=*+|{_LONG_RUN}"""
+# What a match holds before its candidate. A lookbehind could not take any number of blanks.
+_LEAD = r"""^>?\h*["']?"""
+_ASSIGNING = r"\W{0,2}\h*[=:]>?\h*\W{0,2}$"
 _CONTEXT_CHARACTERS = 40
 _SHORTEST_WORD, _LONGEST_WORD = 3, 6
 
@@ -35,12 +46,14 @@ _TRANSITIONS = (
 )
 # Whether a part of the finding matches each of these is a feature.
 _CUES = (
-    ("before", r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|key|credentials?|auth)\W{0,2}[=:]\W{0,2}$|bearer $"),
-    ("before", r"(?i)(commit|sha\d*|md5|checksum|digest|hash|etag|uuid|(\b|_)id)\W{1,4}$"),
+    ("before", rf"(?i)(pass(word|wd|phrase)?|pwd|secret|token|key|credentials?|auth){_ASSIGNING}|bearer $"),
+    ("before", rf"(?i)(commit|sha\d*|md5|checksum|digest|hash|etag|uuid|(\b|_)id)(\W{{1,4}}$|{_ASSIGNING})"),
     ("after", r"(?i)\b(dummy|fake|example|placeholder)\b"),
     ("path", r"(?i)test|fixture|example|sample|docs?/|\.md$"),
     ("path", r"(?i)config|settings|credential|\.(env|ya?ml|ini|properties)$"),
     ("candidate", f"^({'|'.join(ISSUED_KEYS)})"),
+    ("candidate", r"\h"),
+    ("candidate", r"^[A-Za-z_.$]*[(\[{]+[A-Za-z_.,]*[)\]}]*$|^\w+://"),
 )
 
 
@@ -111,7 +124,7 @@ class SecretScanner:
             "part.score",
             F.sha2("part.candidate", 256).alias("sha256"),
         )
-        end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("document").orderBy("number"))
+        end = F.sum(F.expr("gap + coalesce(length, 0)")).over(Window.partitionBy("document").orderBy("number"))
         placed = sized.distinct().withColumn("start", end - F.col("length"))
         secrets = placed.where(F.col("score") >= self.threshold)
         return secrets.select("document.doc_id", "start", "length", "score", "sha256")
@@ -130,32 +143,57 @@ class SecretScanner:
     def _judged(self) -> Column:
         score = f"if(finding.candidate IS NULL, NULL, {self.score_sql})"
         judged = f"struct(finding.gap AS gap, finding.candidate AS candidate, {score} AS score)"
-        return F.expr(f"transform(parts, finding -> {judged})")
+
+        def whole_or_inner(findings: Column) -> Column:
+            whole = (F.size(findings) == 1) | (findings[0].score >= self.threshold)
+            return F.when(whole, F.slice(findings, 1, 1)).otherwise(F.slice(findings, 2, F.size(findings)))
+
+        scored = F.expr(f"transform(parts, findings -> transform(findings, finding -> {judged}))")
+        return F.flatten(F.transform(scored, whole_or_inner))
 
     def _if_any_secret(self, judged: Column) -> Column:
         return let(judged, lambda parts: F.when(F.array_max(parts.score) >= self.threshold, parts))
 
 
 def _parts(path: str) -> Column:
-    """The text as findings, each with the `gap` that leads up to it. The last has only the rest of the text."""
+    """For each finding of the text, an array of it and of the findings inside it, if it is more than a plain run."""
+    place, nothing = F.coalesce(F.col(path).cast("string"), F.lit("")), F.lit("")
+
+    def with_inner(finding: Column) -> Column:
+        inner = F.when(~finding.candidate.rlike(f"^{_SIGN}++=*+$"), _findings(finding, _INNER_CANDIDATE))
+        return F.concat(F.array(finding), F.coalesce(inner, F.array()))
+
+    findings = let(_finding(nothing, whole_text(), nothing, nothing, place), lambda text: _findings(text, _CANDIDATE))
+    return F.transform(findings, with_inner).alias("parts")
+
+
+def _finding(*fields: Column) -> Column:
+    names = ("gap", "candidate", "before", "after", "path")
+    return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
+
+
+def _findings(outer: Column, pattern: str) -> Column:
+    """The `outer` finding cut into findings, each with the `gap` that leads up to it. The last has only the rest."""
 
     def findings(cut: Column) -> Column:
         def finding(gap: Column, number: Column) -> Column:
-            context = F.lit(_CONTEXT_CHARACTERS)
-            return F.struct(
-                gap.alias("gap"),
-                F.get(cut.candidates, number).alias("candidate"),
-                F.right(F.concat_ws("", F.get(cut.candidates, number - 1), gap), context).alias("before"),
-                F.left(F.get(cut.gaps, number + 1), context).alias("after"),
-                cut.path.alias("path"),
+            context, match = F.lit(_CONTEXT_CHARACTERS), F.get(cut.matches, number)
+            lead = F.regexp_extract(match, _LEAD, 0)
+            before = F.concat(F.coalesce(F.get(cut.matches, number - 1), outer.before), gap, lead)
+            beyond = F.when(number + 1 == F.size(cut.matches), outer.after)
+            return _finding(
+                F.concat_ws("", F.when(number == 0, outer.gap), gap, lead),
+                F.substr(match, F.length(lead) + 1),
+                F.right(F.regexp_replace(before, r"\h{2,}", " "), context),
+                F.left(F.concat_ws("", F.get(cut.gaps, number + 1), beyond), context),
+                outer.path,
             )
 
         return F.transform(cut.gaps, finding)
 
-    gaps = F.split(whole_text(), _CANDIDATE).alias("gaps")
-    candidates = F.regexp_extract_all(whole_text(), F.lit(_CANDIDATE), 0).alias("candidates")
-    place = F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path")
-    return let(F.struct(gaps, candidates, place), findings).alias("parts")
+    gaps = F.split(outer.candidate, pattern).alias("gaps")
+    matches = F.regexp_extract_all(outer.candidate, F.lit(pattern), 0).alias("matches")
+    return let(F.struct(gaps, matches), findings)
 
 
 def _features_sql(dictionary: Sequence[str]) -> str:
