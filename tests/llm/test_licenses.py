@@ -69,3 +69,31 @@ def test_each_edited_notice_is_told_from_the_others(spark, tmp_path):
     edited = [" ".join([*words[:-4], "INSERTED", *words[-4:]]) for words in (each.text.split() for each in NOTICES)]
     scanned = sorted(scan_licenses(corpus.table(spark, tmp_path, enumerate(edited)), NOTICES).collect())
     assert [[match.label for match in row.matches] for row in scanned] == [[each.label] for each in NOTICES]
+
+
+def test_later_paragraphs_are_labelled_and_a_whole_notice_is_covered(spark, tmp_path):
+    mit = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without '
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software.",
+        'The software is provided "as is", without warranty of any kind, express or implied, including but not '
+        "limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no "
+        "event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in "
+        "an action of contract, tort or otherwise, arising from, out of or in connection with the software or the use "
+        "or other dealings in the software.",
+    ]
+    bsd = (
+        "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."
+    )
+    docs = corpus.table(spark, tmp_path, enumerate([" ".join(mit), *mit, bsd]))
+
+    whole, *parts = sorted(scan_licenses(docs).collect())
+
+    assert [{match.label for match in row.matches} for row in parts] == [{"mit"}, {"mit"}, {"mit"}, {"bsd"}]
+    covered = {word for match in whole.matches for word in range(match.first_word, match.last_word + 1)}
+    assert covered == set(range(whole.n_words))

@@ -53,7 +53,7 @@ _GNU_NOTICE = (
 )
 
 # The opening sentences of the notices that these licenses ask authors to attach.
-NOTICES = (
+_OPENINGS = (
     Template("agpl", _GNU_NOTICE.format("GNU Affero General"), "GNU Affero General"),
     Template(
         "apache-2.0",
@@ -94,4 +94,144 @@ NOTICES = (
     ),
 )
 
+_GNU_PARAGRAPHS = (
+    "{} Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+    "option) any later version.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {} Public License for more "
+    "details.",
+    "You should have received a copy of the {} Public License along with this program. If not, see "
+    "<https://www.gnu.org/licenses/>.",
+)
+_NO_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED '
+    "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+    "THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+    "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+
+# The rest of each notice, part by part, since a document may carry any part without the others.
+_LATER_PARTS = (
+    *(Template("agpl", text.format("GNU Affero General"), "GNU Affero General") for text in _GNU_PARAGRAPHS),
+    *(Template("gpl", text.format("GNU General"), "GNU General Public") for text in _GNU_PARAGRAPHS),
+    Template(
+        "apache-2.0",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "www.apache.org",
+    ),
+    Template(
+        "apache-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+        "distributed under the License",
+    ),
+    Template(
+        "apache-2.0",
+        "See the License for the specific language governing permissions and limitations under the License.",
+        "language governing permissions",
+    ),
+    Template(
+        "bsd",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "code must retain",
+    ),
+    Template(
+        "bsd",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "form must reproduce",
+    ),
+    Template(
+        "bsd",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+        "endorse or promote",
+    ),
+    Template(
+        "bsd",
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+        "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+        "PARTICULAR PURPOSE ARE DISCLAIMED.",
+        "any express or implied",
+    ),
+    Template(
+        "bsd",
+        "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+        "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+        "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY "
+        "THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) "
+        "ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
+        "procurement of substitute",
+    ),
+    Template(
+        "isc",
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
+        "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.",
+        "warranties with regard",
+    ),
+    Template(
+        "isc",
+        "IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY "
+        "DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
+        "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS "
+        "SOFTWARE.",
+        "other tortious action",
+    ),
+    Template(
+        "mit",
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions:",
+        "modify, merge, publish",
+    ),
+    Template(
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software.",
+        "shall be included",
+    ),
+    Template("mit", _NO_WARRANTY.format("AUTHORS OR COPYRIGHT HOLDERS"), "holders be liable"),
+    Template(
+        "mpl",
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "mozilla.org/MPL",
+    ),
+    Template(
+        "mpl",
+        'This Source Code Form is "Incompatible With Secondary Licenses", as defined by the Mozilla Public License, '
+        "v. 2.0.",
+        "With Secondary Licenses",
+    ),
+    Template(
+        "unlicense",
+        "either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by "
+        "any means.",
+        "a compiled binary",
+    ),
+    Template(
+        "unlicense",
+        "In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and "
+        "all copyright interest in the software to the public domain. We make this dedication for the benefit of "
+        "the public at large and to the detriment of our heirs and successors. We intend this dedication to be an "
+        "overt act of relinquishment in perpetuity of all present and future rights to this software under "
+        "copyright law.",
+        "this software dedicate",
+    ),
+    Template("unlicense", _NO_WARRANTY.format("AUTHORS"), "the authors be liable"),
+    Template(
+        "unlicense",
+        "OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to "
+        "<https://unlicense.org/>",
+        "https://unlicense.org",
+    ),
+    Template(
+        "unlicense",
+        "OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to "
+        "<http://unlicense.org/>",
+        "http://unlicense.org",
+    ),
+)
+
+NOTICES = _OPENINGS + _LATER_PARTS
 TEMPLATES = BASE_PHRASES + NAMES + NOTICES
