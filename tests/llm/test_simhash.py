@@ -67,3 +67,10 @@ def test_null_ids_and_repeated_rows_leave_one_row_per_group(spark, tmp_path):
     assert_same_rows(kept.select("doc_id", "text").collect(), [(4, first), (None, second), (4, third)])
     groups = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
     assert_same_rows(groups, [(None, 4), (4, 4), (4, 4), (9, 4), (None, None), (None, None), (4, 4)])
+
+
+def test_neither_grid_cells_nor_kept_keys_are_broadcast(spark, tmp_path, capsys):
+    near_pairs(spark.range(100).toDF("fingerprint")).explain()
+    drop_near_duplicates(corpus.table(spark, tmp_path, [(n, corpus.prose(n, 9)) for n in range(9)])).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans

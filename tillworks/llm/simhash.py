@@ -83,7 +83,9 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = 2, segment_bits: int
             cells = cells.dropna().distinct() if done else cells.dropna()
         return cells.withColumnRenamed("fingerprint", name)
 
-    met = cells_within(max_distance // 2, "low").join(cells_within((max_distance + 1) // 2, "high"), "cell")
+    # Spark takes the cells to be as few as the points, and left alone would gather them all for a broadcast.
+    highs = cells_within((max_distance + 1) // 2, "high").hint("merge")
+    met = cells_within(max_distance // 2, "low").join(highs, "cell")
     return met.where(f"low < high AND bit_count(low ^ high) <= {max_distance}").select("low", "high")
 
 
@@ -126,4 +128,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     # As text the key has one type on both sides, so window and join share a single shuffle of the documents.
     rows, keepers = (side.withColumn("key", F.col("key").cast("string")) for side in (with_row(docs, _key()), keepers))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return rows.withColumn("copy", copy).where("copy = 1").join(keepers, "key", "left_semi").select("row.*")
+    firsts = rows.withColumn("copy", copy).where("copy = 1")
+    return firsts.join(keepers.hint("merge"), "key", "left_semi").select("row.*")
