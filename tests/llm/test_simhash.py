@@ -74,3 +74,9 @@ def test_neither_grid_cells_nor_kept_keys_are_broadcast(spark, tmp_path, capsys)
     drop_near_duplicates(corpus.table(spark, tmp_path, [(n, corpus.prose(n, 9)) for n in range(9)])).explain()
     plans = capsys.readouterr().out
     assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
+def test_points_are_spread_over_tasks_before_they_visit_their_cells(spark, capsys):
+    near_pairs(spark.range(100).toDF("fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "RoundRobinPartitioning(4), REPARTITION_BY_NUM" in plan.partition("Generate")[2] and "Broadcast" not in plan

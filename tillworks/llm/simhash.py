@@ -68,7 +68,9 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = 2, segment_bits: int
 
     # A cell is one integer that holds each segment's count in that segment's own bits.
     counts = " | ".join(f"shiftleft(bigint(bit_count({segment('fingerprint', at)})), {at})" for at in shifts)
-    points = fingerprints.select("fingerprint").distinct().withColumn("cell", F.expr(counts))
+    # A stated number of tasks is not coalesced: the points are few bytes, but each visits dozens of cells.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = fingerprints.select("fingerprint").distinct().repartition(tasks).withColumn("cell", F.expr(counts))
     steps = [
         f"if({segment('cell', at)} = {edge}, NULL, "
         f"cell & ~shiftleft({full}L, {at}) | shiftleft({segment('cell', at)} + {step}, {at}))"
