@@ -6,9 +6,18 @@ chance explains, so weak ones shrink to nothing and the model is as sparse as th
 product of the catalogue has a score, and the best are found exactly: a product without any affinity
 can only win by popularity, so a customer with n purchases need not look further down the bestseller
 list than n places plus the number of offers.
+
+A row for every purchase and neighbour would be hundreds of times the purchases. Scores are summed in
+tiles instead: a share of the customers meets a slice of the model, and only their best become rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import or_zero
@@ -16,6 +25,7 @@ from tillworks.operators.cooccurrence import top_partners
 from tillworks.operators.joins import lookup, measured
 from tillworks.operators.ordering import number_rows
 from tillworks.operators.ranking import top_per_group
+from tillworks.session import task_count
 
 # Chance explains the shared buyers expected of unrelated products, this many deviations more, and one.
 _CHANCE_DEVIATIONS = 2
@@ -24,6 +34,13 @@ _DAMPING_BUYERS = 10
 _BESTSELLER_BONUS = 0.001
 # Affinities are added as whole millionths, which makes the sums independent of row order.
 _SCALE = 1_000_000
+_PURCHASES_PER_SHARE = 500_000
+_AFFINITIES_PER_SLICE = 2_000_000
+_VOTES_PER_STEP = 2**17
+_OWNERS_PER_STEP = 64
+
+# The tile functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def best_offers(bought: DataFrame, products: DataFrame, offers: int) -> DataFrame:
@@ -33,42 +50,82 @@ def best_offers(bought: DataFrame, products: DataFrame, offers: int) -> DataFram
     holdings = lookup(bought, items, "product_id").select(F.col("customer_id").alias("owner"), "item")
     purchases, customers = bought.agg(F.count("*"), F.count_distinct("customer_id")).first()
     partners = top_partners(holdings, purchases, item_count, partners=item_count, min_shared=2)
-    model = measured(_neighbours(partners, items, customers))
-    votes = _votes(lookup(holdings, model, "item"), offers)
-    score = F.sum("affinity") / _SCALE + _BESTSELLER_BONUS / (F.col("item") + 1)
-    scored = votes.groupBy("owner", "item").agg(score.alias("score"), F.bool_or("owned").alias("owned"))
-    candidates = scored.where(~F.col("owned") & (F.col("item") < item_count))
+    model = measured(_affinities(partners, items, customers))
+    candidates = _candidates(holdings, purchases, model, item_count, offers)
     best = top_per_group(candidates, ["owner"], [F.desc("score"), "item"], offers, "offer_rank")
     return lookup(best, items, "item").select(F.col("owner").alias("customer_id"), "offer_rank", "product_id", "score")
 
 
-def _vote(item: Column, affinity: Column | int = 0, owned: bool = False) -> Column:
-    return F.struct(item.alias("item"), F.lit(affinity).alias("affinity"), F.lit(owned).alias("owned"))
-
-
-def _neighbours(partners: DataFrame, items: DataFrame, customers: int) -> DataFrame:
-    """The model: per item, its votes for its `neighbours`."""
+def _affinities(partners: DataFrame, items: DataFrame, customers: int) -> DataFrame:
+    """The model: the `affinity` with which an `item` votes for a `partner`."""
     pairs = lookup(lookup(partners, items, "item"), items.selectExpr("item AS partner", "buyers AS others"), "partner")
     expected = F.col("buyers") * (F.col("others") / customers)
     surplus = F.col("shared") - expected - _CHANCE_DEVIATIONS * F.sqrt(expected) - 1
-    vote = _vote(F.col("partner"), F.floor(_SCALE * surplus / (F.col("buyers") + _DAMPING_BUYERS)))
-    return pairs.where(surplus > 0).groupBy("item").agg(F.collect_list(vote).alias("neighbours"))
+    affinity = F.floor(_SCALE * surplus / (F.col("buyers") + _DAMPING_BUYERS))
+    return pairs.where(surplus > 0).select("item", "partner", affinity.alias("affinity"))
 
 
-def _votes(holdings: DataFrame, offers: int) -> DataFrame:
-    """Each purchase votes for its neighbours, rules itself out, and brings in one more bestseller.
+def _candidates(holdings: DataFrame, purchases: int, model: DataFrame, item_count: int, offers: int) -> DataFrame:
+    """Each `owner`'s best unbought items, with their `score`, in every slice of the catalogue.
 
-    Purchases are shuffled by owner before they multiply, and everything after stays in place.
+    Shares grow in number with the purchases and slices with the model, so a tile's size is bounded.
     """
-    number = F.col("number")
-    bestsellers = F.sequence(F.when(number == 1, 0).otherwise(number + offers - 1), number + offers - 1)
-    votes = F.concat(
-        F.coalesce("neighbours", F.array()),
-        F.array(_vote(F.col("item"), owned=True)),
-        F.transform(bestsellers, lambda item: _vote(item)),
+    shares = task_count(holdings.sparkSession, purchases, _PURCHASES_PER_SHARE)
+    slices = model.count() // _AFFINITIES_PER_SLICE + 1
+    baskets = holdings.groupBy("owner").agg(F.collect_list("item").alias("items"))
+    baskets = baskets.withColumn("share", F.pmod(F.xxhash64("owner"), F.lit(shares)).cast("int"))
+    vote = F.struct(F.expr(f"partner div {slices}").alias("place"), "affinity")
+    by_slice = model.groupBy("item", (F.col("partner") % slices).cast("int").alias("slice"))
+    votes = by_slice.agg(F.collect_list(vote).alias("votes"))
+    baskets, votes = (
+        side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        # A stated number of tasks is not coalesced: the work lies in the votes, not in the few bytes shuffled.
+        .repartition(shares * slices, "share", "slice")
+        .groupBy("share", "slice")
+        for side, name, count in ((baskets, "slice", slices), (votes, "share", shares))
     )
-    numbered = holdings.withColumn("number", F.row_number().over(Window.partitionBy("owner").orderBy("item")))
-    return numbered.select("owner", F.inline(votes))
+
+    def best_in_tile(key: tuple[pa.Scalar, ...], its_baskets: pa.Table, its_votes: pa.Table) -> pa.Table:
+        return _best_of(np.arange(key[1].as_py(), item_count, slices), its_baskets, its_votes, offers)
+
+    schema = f"owner {dict(holdings.dtypes)['owner']}, item long, score double"
+    return baskets.cogroup(votes).applyInArrow(best_in_tile, schema)
+
+
+def _best_of(on_offer: np.ndarray, baskets: pa.Table, model: pa.Table, offers: int) -> pa.Table:
+    """The best of the items `on_offer` for each basket, from a bounded number of votes at a time."""
+    model = model.sort_by("item")
+    votes, listed = model["votes"].combine_chunks(), baskets["items"].combine_chunks()
+    places, affinities = (column.to_numpy() for column in votes.flatten().flatten())
+    bought, sizes, bounds = listed.flatten().to_numpy(), listed.value_lengths().to_numpy(), listed.offsets.to_numpy()
+    row_of = partial(np.searchsorted, model["item"].to_numpy(), bought)
+    starts, ends = (votes.offsets.to_numpy()[row_of(side)].astype(np.int64) for side in ("left", "right"))
+    votes_before = np.append(0, np.cumsum(ends - starts))[bounds[:-1]]
+    steps = votes_before // _VOTES_PER_STEP + np.arange(len(sizes)) // _OWNERS_PER_STEP
+    cuts = [*np.flatnonzero(np.diff(steps, prepend=-1)), len(sizes)] if len(on_offer) else []
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for first, last in zip(cuts, cuts[1:]):
+        own, rows = slice(bounds[first], bounds[last]), np.arange(last - first)
+        buyers, counts = np.repeat(rows, sizes[first:last]), ends[own] - starts[own]
+        cast = np.arange(counts.sum()) + np.repeat(ends[own] - np.cumsum(counts), counts)
+        voted = places[cast]
+        # Only bestsellers and items with a vote get a column, however large the catalogue is.
+        may_win = np.zeros(len(on_offer), bool)
+        may_win[voted] = may_win[: sizes[first:last].max() + offers] = True
+        items, column_of = on_offer[may_win], np.empty(len(on_offer), np.int64)
+        column_of[may_win] = np.arange(len(items))
+        cells = np.repeat(buyers * len(items), counts) + column_of[voted]
+        scores = np.bincount(cells, affinities[cast], len(rows) * len(items)).reshape(len(rows), -1) / _SCALE
+        scores += _BESTSELLER_BONUS / (items + 1)
+        columns = np.searchsorted(items, bought[own])
+        owned = items.take(columns, mode="clip") == bought[own]
+        scores[buyers[owned], columns[owned]] = -np.inf
+        for _ in range(min(offers, len(items))):
+            best = scores.argmax(axis=1)
+            found.append((first + rows, items[best], scores[rows, best]))
+            scores[rows, best] = -np.inf
+    owners, items, scores = map(np.concatenate, zip(*found))
+    return pa.table({"owner": baskets["owner"].take(owners), "item": items, "score": scores}).filter(scores > -np.inf)
 
 
 def _by_popularity(bought: DataFrame, products: DataFrame) -> DataFrame:
