@@ -72,7 +72,7 @@ class BatchFolders:
         return f"{self.path}/batch={batch_id}"
 
     def _save(self, df: DataFrame, path: str) -> None:
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.load(folders, "parquet", self.schema)

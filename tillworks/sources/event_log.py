@@ -9,8 +9,11 @@ Every append publishes one segment in a single step. A reset starts the next gen
 the latest generation is the log. A log whose consumed records were archived is a `TieredLog`.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +98,18 @@ class EventLog:
     def read(self) -> DataFrame:
         return self._as_records(self._scan())
 
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The records in some of the log's files, which are named as `input_file_name` names them."""
+        if not files:
+            return self.read().limit(0)
+        reader = self.spark.read.format(self.file_format).schema(_STORED_SCHEMAS[self.file_format])
+        if self._folders_are_columns():
+            reader = reader.option("basePath", self.path)
+        return self._as_records(reader.load([re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", unquote(file)) for file in files]))
+
+    def _folders_are_columns(self) -> bool:
+        return not storage.is_file(self.spark, self.path)
+
     def stream(self, files_per_batch: int | None = None) -> FileStream:
         schema = _STORED_SCHEMAS[self.file_format]
         stored = stream_files(self.spark, self.path, self.file_format, schema, files_per_batch)
@@ -157,3 +172,6 @@ class TieredLog(EventLog):
     def stream(self, files_per_batch: int | None = None) -> FileStream:
         files = f"/{{*/archive.parquet/*,version={self.version}/live.parquet}}/part-*"
         return stream_files(self.spark, self.root, self.file_format, SALE_LOG.ddl, files_per_batch, files)
+
+    def _folders_are_columns(self) -> bool:
+        return False

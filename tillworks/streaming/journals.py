@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import having_key
-from tillworks.plans.events import POSITION
+from tillworks.plans.events import POSITION, with_fields
 from tillworks.plans.offsets import Offsets, unread
 from tillworks.session import run_together
 from tillworks.sinks.batch_tables import BatchFolders, CsvBatchFolders
@@ -19,6 +19,8 @@ _ALERT_SCHEMA = (
     "log_partition int, log_offset bigint, event_id string, "
     "order_id string, customer_id string, total_amount double, event_time string"
 )
+# Stored positions are so compact that Spark would broadcast millions of them.
+_MOST_BROADCAST_POSITIONS = 500_000
 
 
 class Journal(EventConsumer):
@@ -72,17 +74,29 @@ class AuditTrail(Journal):
     def __init__(self, log: EventLog, folder: str, start: Offsets | None = None):
         super().__init__(log, folder, start, "entries", BatchFolders)
         self.quarantine = BatchFolders(self.spark, f"{self.folder}/quarantine")
+        self._skipped = BatchFolders(self.spark, f"{self.folder}/_skipped")
 
     def alongside(self, records: DataFrame) -> DataFrame:
-        # Payloads travel beside the state store, which would otherwise grow as large as the log.
-        return records.where(self.is_due).select(*POSITION, "payload")
+        # Payloads stay in their files. The state store and the batch's cache would else grow as large as the log.
+        return records.where(self.is_due).select(*POSITION, F.input_file_name().alias("file"))
 
     def apply(self, batch: EventBatch) -> None:
         run_together(
             self.spark,
-            lambda: self._staged.write(batch.added.drop(*self.fields).join(batch.alongside, POSITION), batch.id),
+            lambda: self._staged.write(self._entries_of(batch), batch.id),
             lambda: self.quarantine.write(batch.unreadable.where(self.is_due), batch.id),
         )
+        self._skipped.discard(before=batch.id + 1)
+
+    def _entries_of(self, batch: EventBatch) -> DataFrame:
+        """The batch's records without those that add no event. If these are few, no payload is shuffled."""
+        files = [file for (file,) in batch.alongside.select("file").distinct().collect()]
+        skipped = batch.alongside.select(*POSITION).join(batch.added.hint("merge"), POSITION, "left_anti")
+        skipped = self._skipped.write(skipped, batch.id)
+        if skipped.count() > _MOST_BROADCAST_POSITIONS:
+            skipped = skipped.hint("merge")
+        kept = self.log.read_files(files).where(self.is_due).join(skipped, POSITION, "left_anti")
+        return with_fields(kept, ["event_id"]).select(*POSITION, "event_id", "payload")
 
 
 class HighValueAlerts(Journal):
