@@ -4,7 +4,7 @@ import random
 
 from tests.shop import record, write_tables
 from tests.usage import usage_of
-from tillworks.jobs import streams
+from tillworks.jobs import revenue, streams
 
 
 def noise(seed):
@@ -21,3 +21,14 @@ def test_the_audit_trail_shuffles_no_payloads(spark, tmp_path, settings):
 
     assert sorted(entries.collect()) == [(0, n, str(n), log[n]["payload"]) for n in range(95)]
     assert 0 < used.shuffled_bytes < 200_000
+
+
+def test_subtotals_do_not_shuffle_a_row_per_customer_and_subset(spark, tmp_path, settings):
+    orders = [{"order_id": f"O{n}", "customer_id": f"C{n}", "total_amount": 1.5} for n in range(1_000)]
+    source = write_tables(tmp_path, shop_orders=orders, shop_products=[{"product_id": "P1"}])
+
+    with usage_of(spark) as used:
+        subtotals = revenue.revenue_subtotals(spark, source).collect()
+
+    assert [row[3:] for row in subtotals] == [(1_000, 1_500.0, 1_000)] * 8
+    assert 0 < used.shuffled_rows < 3 * len(orders)

@@ -1,5 +1,7 @@
 """The sales dashboard: headline figures, payment mechanisms and what to offer each customer."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from tillworks.functions.text import first_filled, folded, label
 from tillworks.operators.projection import with_overall
 from tillworks.operators.ranking import top_rows
 from tillworks.plans.sales import order_totals, with_category
+from tillworks.session import task_count
+
+_SUBTOTAL_ORDERS_PER_TASK = 100_000
 
 
 def by_revenue(tie_break: str) -> list[Column]:
@@ -91,15 +96,19 @@ def opportunities(orders: DataFrame, customers: int) -> DataFrame:
 def subtotals(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Totals for every subset of state, category and mechanism; null stands for all values.
 
-    Orders are totalled per customer first, so the eightfold expansion works on fewer rows.
+    Orders are totalled per customer first, so the eightfold expansion works on fewer rows. Those totals
+    are dealt out by customer, to more tasks the more orders there are. A task then tells its own
+    customers apart, and the expanded rows are never shuffled.
     """
     dimensions = ["state", "category", "mechanism"]
     sales = with_category(orders, products).withColumns(
         {"state": label("state"), "mechanism": label("payment_mode"), "customer_id": first_filled("customer_id")}
     )
     per_customer = sales.groupBy(*dimensions, "customer_id").agg(*order_totals())
-    return per_customer.cube(*dimensions).agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("revenue").cast("double").alias("revenue"),
-        F.count_distinct("customer_id").alias("customer_count"),
-    )
+    tasks = task_count(orders.sparkSession, orders.count(), _SUBTOTAL_ORDERS_PER_TASK)
+    subsets = product(*((F.col(name), F.lit(None).cast("string").alias(name)) for name in dimensions))
+    cells = F.inline(F.array(*(F.struct(*subset) for subset in subsets)))
+    expanded = per_customer.repartition(tasks, "customer_id").select(cells, "customer_id", "order_count", "revenue")
+    sums = [F.sum(name).alias(name) for name in ("order_count", "revenue")]
+    in_cells = expanded.groupBy(*dimensions, "customer_id").agg(*sums)
+    return with_doubles(in_cells.groupBy(*dimensions).agg(*sums, F.count("customer_id").alias("customer_count")))
