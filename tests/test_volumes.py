@@ -1,10 +1,14 @@
 """Jobs shuffle and store no more than their work needs."""
 
 import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from tests.shop import record, write_tables
 from tests.usage import usage_of
-from tillworks.jobs import revenue, streams
+from tillworks.jobs import reconciliation, revenue, streams
+from tillworks.operators.ordering import number_wide_rows
 
 
 def noise(seed):
@@ -32,3 +36,23 @@ def test_subtotals_do_not_shuffle_a_row_per_customer_and_subset(spark, tmp_path,
 
     assert [row[3:] for row in subtotals] == [(1_000, 1_500.0, 1_000)] * 8
     assert 0 < used.shuffled_rows < 3 * len(orders)
+
+
+def test_the_event_flow_shuffles_whole_orders_only_twice(spark, tmp_path, output, settings):
+    sale = {"customer_id": "C1", "product_id": "P1", "order_date": "2024-01-01"}
+    orders = [{**sale, "order_id": f"O{n}", "review_text": noise(n)} for n in range(100)]
+    source = write_tables(tmp_path, shop_orders=orders, shop_customers=[sale], shop_products=[sale])
+
+    with usage_of(spark) as used:
+        checklist = reconciliation.event_flow_end_to_end(spark, source, output)
+
+    assert [row.held for row in checklist.collect()] == [True] * 4
+    assert 0 < used.shuffled_bytes < 2.5 * sum(len(order["review_text"]) for order in orders)
+    files = Path(output, "sale_log.parquet").rglob("part-*")
+    assert {pq.read_metadata(file).row_group(0).column(2).compression for file in files} == {"ZSTD"}
+
+
+def test_wide_rows_get_more_ranges_as_they_grow(spark):
+    rows = spark.range(900_000).selectExpr("0 AS group", "id")
+    numbered = number_wide_rows(rows, rows, "group", ["id"], "number").selectExpr("*", "spark_partition_id() AS task")
+    assert numbered.selectExpr("count(DISTINCT task)", "count_if(number != id)").first() == (6, 0)

@@ -13,6 +13,7 @@ from tillworks.sources.deliveries import read_exports, read_rollup_files
 from tillworks.sources.event_log import EventLog
 from tillworks.sources.group_offsets import no_group_offsets
 from tillworks.sources.tables import read_orders, read_shop
+from tillworks.storage import materialize
 from tillworks.streaming.groups import ShopGroups
 
 
@@ -81,7 +82,9 @@ def event_flow_end_to_end(
     orders, customers, products = read_shop(spark, source)
     log = EventLog.written_in(spark, out.folder) if resume else None
     if log is None:
-        produced = producer.enriched_events(producer.unique_orders(orders), customers, products, LOG_PARTITIONS)
+        # The producer reads its orders several times, and would shuffle them anew for each.
+        unique = materialize(producer.unique_orders(orders))
+        produced = producer.enriched_events(unique, customers, products, LOG_PARTITIONS)
         log = EventLog.create(producer.as_records(produced), out.folder, "parquet")
     groups = ShopGroups(log, out, no_group_offsets(log))
     groups.catch_up(files_per_batch)

@@ -21,6 +21,8 @@ from tillworks.storage import materialize
 Order = Sequence[ColumnOrName]
 
 _SAMPLES_PER_RANGE = 50
+# So many rows of a kilobyte are sorted in memory, without a spill.
+_WIDE_ROWS_PER_RANGE = 150_000
 # Only a key with very many copies makes a range this many times as large as the mean.
 _HOT_RANGE = 8
 
@@ -57,8 +59,8 @@ def number_wide_rows(df: DataFrame, keys: DataFrame, group: str, order: Sequence
     and `order`, which is ascending. The bounds of the ranges and their sizes come from it alone. Bounds
     cannot part rows that are equal in all these columns; if such copies swamp a range, `number_rows` does.
     """
-    key, ranges = F.struct(group, *order), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = keys.count()
+    key, total = F.struct(group, *order), keys.count()
+    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _WIDE_ROWS_PER_RANGE)
     drawn = keys.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(total, 1)), seed=0).select(key.alias("key"))
     spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_RANGE == 0)
     (listed,) = drawn.agg(F.to_json(F.slice(spaced, 1, ranges - 1))).first()

@@ -124,7 +124,7 @@ class EventLog:
     def _write(self, records: DataFrame, path: str) -> None:
         ordered = records.select(*SALE_LOG.columns).sortWithinPartitions("log_partition", "log_offset")
         if self.file_format == "parquet":
-            ordered.write.partitionBy("log_partition").parquet(path)
+            ordered.write.partitionBy("log_partition").parquet(path, compression="zstd")
             return
         # The payload is JSON already and is set into the line as it stands, without being parsed.
         envelope = F.to_json(F.struct(F.col("log_offset").alias("offset"), F.col("msg_key").alias("key")))
