@@ -1,13 +1,15 @@
 """Jobs shuffle and store no more than their work needs."""
 
+import gzip
 import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from tests.expected import assert_matches_statement, assert_same_rows
 from tests.shop import record, write_tables
 from tests.usage import usage_of
-from tillworks.jobs import reconciliation, revenue, streams
+from tillworks.jobs import event_log, reconciliation, revenue, streams
 from tillworks.operators.ordering import number_wide_rows
 
 
@@ -56,3 +58,16 @@ def test_wide_rows_get_more_ranges_as_they_grow(spark):
     rows = spark.range(900_000).selectExpr("0 AS group", "id")
     numbered = number_wide_rows(rows, rows, "group", ["id"], "number").selectExpr("*", "spark_partition_id() AS task")
     assert numbered.selectExpr("count(DISTINCT task)", "count_if(number != id)").first() == (6, 0)
+
+
+def test_a_large_json_log_is_gzipped_and_holds_the_same_lines(spark, odd_shop, tmp_path):
+    plain, packed = tmp_path / "plain", tmp_path / "packed"
+    event_log.produce_sale_events(spark, odd_shop, str(plain))
+    returned = event_log.produce_sale_events(spark, odd_shop, str(packed), most_plain_events=10)
+
+    def lines(folder, unpack):
+        return b"".join(unpack(file.read_bytes()) for file in sorted((folder / "sale_log.json").rglob("part-*")))
+
+    assert lines(packed, gzip.decompress) == lines(plain, bytes)
+    assert_matches_statement(returned, "produce_sale_events", odd_shop)
+    assert_same_rows(*(streams.stream_audit_trail(spark, str(folder)).collect() for folder in (packed, plain)))

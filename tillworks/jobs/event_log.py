@@ -21,6 +21,8 @@ _PRODUCED_FIELDS = (
     *("event_id", "event_type", "event_time", "order_id", "customer_id", "mechanism"),
     *("total_amount", "quantity", "rating", "state_customer", "city_customer", "category", "brand"),
 )
+# As plain JSON lines, so many events take about 200 MB.
+_MOST_PLAIN_EVENTS = 250_000
 
 
 def produce_sale_events(
@@ -30,17 +32,21 @@ def produce_sale_events(
     *,
     partitions: int = LOG_PARTITIONS,
     file_format: str = "json",
+    most_plain_events: int = _MOST_PLAIN_EVENTS,
 ) -> DataFrame:
     """Turn the sales file into enriched, keyed, time-ordered events in a fresh log.
 
     Writes `sale_log.json` (or `.parquet`), which replaces an earlier log, and the counts per partition
     and the time taken as `producer_summary.json`. Returns the events as the log holds them. Use
     `append_new_sales` to extend a log instead.
+
+    Plain JSON lines are some thirty times the size of the sales as Parquet, so the files of a log
+    with more than `most_plain_events` are gzipped. They hold the same lines.
     """
     out, started = Outputs(spark, output), time.monotonic()
     orders, customers, products = read_shop(spark, source)
     produced = producer.enriched_events(orders, customers, products, partitions)
-    log = EventLog.create(producer.as_records(produced), out.folder, file_format)
+    log = EventLog.create(producer.as_records(produced), out.folder, file_format, orders.count() > most_plain_events)
     facts = {"log_bytes": F.lit(usage(spark, log.path)[1]), "elapsed_seconds": F.lit(time.monotonic() - started)}
     out.report("producer_summary", log_health.size_summary(producer.routed(orders, partitions)).withColumns(facts))
     return events.with_fields(log.read(), _PRODUCED_FIELDS).drop("payload", "readable")

@@ -31,6 +31,8 @@ _STORED_SCHEMAS = {
     "json": "offset bigint, key string, value string, segment int, log_partition int",
 }
 _JSON_NAMES = {"offset": "log_offset", "key": "msg_key", "value": "payload"}
+# A gzip file is read by one task, so its length is bounded.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "250000"}
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,8 @@ class EventLog:
         return next((log for log in logs if log.generation is not None), None)
 
     @classmethod
-    def create(cls, records: DataFrame, folder: str, file_format: str) -> "EventLog":
-        """Start a log with `records`. It replaces an earlier one once it is complete."""
+    def create(cls, records: DataFrame, folder: str, file_format: str, gzip: bool = False) -> "EventLog":
+        """Start a log with `records`. It replaces an earlier one once it is complete. `gzip` packs JSON lines."""
         if file_format not in _STORED_SCHEMAS:
             raise JobError(f"A log is stored as {' or '.join(_STORED_SCHEMAS)}, not as {file_format}.")
         spark, root = records.sparkSession, f"{folder}/{SALE_LOG.name}.{file_format}"
@@ -67,7 +69,7 @@ class EventLog:
                 raise JobError(f"{found.root} is a log of another kind; choose another output folder.")
         log = cls(spark, root, max(storage.numbered_children(spark, root, "generation="), default=-1) + 1)
         with storage.published(spark, log.path) as draft:
-            log._write(records, f"{draft}/segment=0")
+            log._write(records, f"{draft}/segment=0", gzip)
         return log
 
     @classmethod
@@ -121,7 +123,7 @@ class EventLog:
     def _as_records(self, stored: DataFrame) -> DataFrame:
         return stored.withColumnsRenamed(_JSON_NAMES).select(*SALE_LOG.columns)
 
-    def _write(self, records: DataFrame, path: str) -> None:
+    def _write(self, records: DataFrame, path: str, gzip: bool = False) -> None:
         ordered = records.select(*SALE_LOG.columns).sortWithinPartitions("log_partition", "log_offset")
         if self.file_format == "parquet":
             ordered.write.partitionBy("log_partition").parquet(path, compression="zstd")
@@ -129,7 +131,8 @@ class EventLog:
         # The payload is JSON already and is set into the line as it stands, without being parsed.
         envelope = F.to_json(F.struct(F.col("log_offset").alias("offset"), F.col("msg_key").alias("key")))
         line = F.concat(F.rtrim(envelope, F.lit("}")), F.lit(',"value":'), "payload", F.lit("}"))
-        ordered.select("log_partition", line).write.partitionBy("log_partition").text(path)
+        writer = ordered.select("log_partition", line).write.partitionBy("log_partition")
+        writer.options(**(_GZIP if gzip else {})).text(path)
 
 
 @dataclass(frozen=True)
