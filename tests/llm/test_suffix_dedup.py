@@ -13,6 +13,7 @@ from tests.expected import assert_same_rows
 from tests.llm import corpus
 from tillworks.llm import bwt, jobs
 from tillworks.llm.arrays import Texts
+from tillworks.llm.shards import Shards
 from tillworks.llm.suffix_dedup import remove_repeated_bytes
 
 STRINGS = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=14).map(bytes)
@@ -71,3 +72,25 @@ def test_the_job_digests_what_brute_force_keeps(spark, small_shop):
     kept = brute_force(corpus.sample_rows(small_shop), 100)
     expected = [(*row[:3], len(row[3]), sha256(row[4]).hexdigest()) for row in kept]
     assert_same_rows(jobs.suffix_array_dedup(spark, small_shop).collect(), expected)
+
+
+def test_crowded_anchors_cost_no_further_shuffle_of_the_corpus(spark, tmp_path, monkeypatch):
+    rng, combine, shuffles = random.Random(2), Shards.combine, []
+    rows = [(number, "".join(rng.choices("ab", k=60))) for number in range(20)]
+    monkeypatch.setattr(Shards, "combine", lambda *arguments: shuffles.append(1) or combine(*arguments))
+
+    assert_like_brute_force(remove_repeated_bytes(corpus.table(spark, tmp_path, rows), 6, crowd=3), rows, 6)
+    assert len(shuffles) == 3
+
+
+def test_long_common_prefixes_are_exact_after_few_passes(monkeypatch):
+    text, changes, passes = random.Random(0).randbytes(120), bwt.changes, []
+    shards = [[text[:length] for length in range(first, 121, 14)] for first in (1, 8, 11)]
+    transforms = bwt.Transforms([bwt.transform(Texts.of(pa.array(shard))) for shard in shards])
+    monkeypatch.setattr(bwt, "changes", lambda values: passes.append(1) or changes(values))
+
+    _, common = transforms.merge(100)
+
+    suffixes = sorted(each[start : start + 100] for shard in shards for each in shard for start in range(len(each) + 1))
+    assert common[1:].tolist() == [len(commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
+    assert len(passes) < 20

@@ -6,6 +6,7 @@ via the Gap algorithm" (2017). A symbol is a byte plus one; 0 ends a string and
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 
@@ -13,9 +14,12 @@ from tillworks.llm.arrays import Texts, changes, offsets_of
 
 SYMBOL = np.uint16
 
-_ROW_BITS = 27
-_ROW_MASK = (1 << _ROW_BITS) - 1
-_NO_MOVE = 511 << 2 * _ROW_BITS
+_MOST_ROWS = (1 << 27) - 1
+# How many symbols a pass deals by, in successive phases. Each number is a multiple of the one before.
+_STRIDES = (1, 3, 9)
+# With more rows, a move by several symbols no longer fits one integer.
+_MOST_ROWS_FOR_STRIDES = (1 << 21) - 1
+_NO_MOVE = np.iinfo(np.int64).max
 
 
 def transform(strings: Texts) -> np.ndarray:
@@ -44,8 +48,8 @@ class Transforms:
 
     def __init__(self, transforms: Sequence[np.ndarray]) -> None:
         self._symbols = np.concatenate(transforms)
-        if len(self._symbols) > _ROW_MASK:
-            raise ValueError(f"At most {_ROW_MASK} symbols can be merged at once.")
+        if len(self._symbols) > _MOST_ROWS:
+            raise ValueError(f"At most {_MOST_ROWS} symbols can be merged at once.")
         # The last-to-first mapping: the row of the suffix that is one symbol longer.
         self._longer = np.empty(len(self._symbols), np.int64)
         ends = []
@@ -53,9 +57,13 @@ class Transforms:
             self._longer[first + np.argsort(symbols, kind="stable")] = first + np.arange(len(symbols))
             ends.append(first + np.arange(np.count_nonzero(symbols == 0)))
         self._string_ends = np.concatenate(ends)
+        self._places = self._walk_backwards()
 
     def locate(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's string and the length of its suffix, found by walking all strings backwards."""
+        """Each row's string and the length of its suffix."""
+        return self._places
+
+    def _walk_backwards(self) -> tuple[np.ndarray, np.ndarray]:
         strings, lengths = np.empty_like(self._longer), np.empty_like(self._longer)
         rows, owners, length = self._string_ends, np.arange(len(self._string_ends)), 0
         while len(rows):
@@ -68,29 +76,61 @@ class Transforms:
         """Interleave the rows in the order of their first `depth` symbols, from the transforms alone.
 
         Returns the interleave, and each row's common prefix with the one before it, up to `depth`.
-        Pass h deals the interleave out by transform symbol, which orders it by one more symbol and
-        splits its blocks of equal prefixes. Rows that are alone in a block take no further part.
+        A pass deals the interleave out by the symbols before each row, which orders it by as many more
+        symbols and splits its blocks of equal prefixes. The first passes deal by one symbol. Their blocks
+        then name runs of several symbols, by which later passes deal at once.
         """
         dealt = np.argsort(self._symbols, kind="stable")
-        rows, first_symbols = self._longer[dealt], self._symbols[dealt]
-        opens_block = changes(first_symbols) | (first_symbols == 0)
-        slots, interleave, common = np.arange(len(rows)), np.empty_like(rows), np.where(opens_block, 0, depth)
-        # One integer per row holds its symbol, room for its block, and the row that it moves to.
-        moves = (self._symbols.astype(np.int64) << 2 * _ROW_BITS) | self._longer
-        shorter = np.empty_like(rows)
-        shorter[self._longer] = slots
-        for known in range(1, depth):
-            alone = _alone(opens_block)
-            if alone.all():
-                break
-            settled, tied = np.flatnonzero(alone), np.flatnonzero(~alone)
-            interleave[slots[settled]], moves[shorter[rows[settled]]] = rows[settled], _NO_MOVE
-            dealt = moves.take(rows)
-            dealt |= np.cumsum(opens_block.astype(np.int64)) << _ROW_BITS
-            dealt.sort()
-            slots, opens_block = slots.take(tied), opens_block.take(tied)
-            rows, splits = dealt[: len(slots)] & _ROW_MASK, changes(dealt[: len(slots)] >> _ROW_BITS)
-            common[slots.compress(splits > opens_block)] = known
-            opens_block |= splits
-        interleave[slots] = rows
+        interleave, first_symbols = self._longer[dealt], self._symbols[dealt]
+        common = np.where(changes(first_symbols) | (first_symbols == 0), 0, depth)
+        shorter = np.empty_like(interleave)
+        shorter[self._longer] = np.arange(len(shorter))
+        strides = _STRIDES if len(shorter) <= _MOST_ROWS_FOR_STRIDES else _STRIDES[:1]
+        for before, stride, goal in zip((1, *strides), strides, (*strides[1:], depth)):
+            if stride < depth:
+                shorter = reduce(np.take, [shorter] * (stride // before))
+                _refine(interleave, common, shorter, stride, min(goal, depth))
+        self._complete(interleave, common, depth)
         return interleave, common
+
+    def _complete(self, interleave: np.ndarray, common: np.ndarray, depth: int) -> None:
+        """Add to each common prefix the equal symbols within the stride that parted its two rows."""
+        strings, lengths = self._places
+        places = np.cumsum(np.bincount(strings))[strings] - 1 - lengths
+        text = np.empty_like(self._symbols)
+        text[places - 1] = self._symbols
+        slots = np.flatnonzero((common > 0) & (common < depth))
+        left, right = (places[interleave[each]] + common[slots] for each in (slots - 1, slots))
+        while len(slots):
+            symbols = text.take(left)
+            equal = np.flatnonzero((symbols == text.take(right)) & (symbols != 0))
+            slots, left, right = slots.take(equal), left.take(equal) + 1, right.take(equal) + 1
+            common[slots] += 1
+        np.minimum(common, depth, out=common)
+
+
+def _refine(interleave: np.ndarray, common: np.ndarray, shorter: np.ndarray, stride: int, goal: int) -> None:
+    """Take an interleave that is ordered by `stride` symbols on to `goal`, in place and `stride` symbols a pass.
+
+    `shorter` is each row's suffix without its first `stride` symbols. Rows that are alone in a block take
+    no further part. Where a pass parts two rows, `common` gets the symbols known to be equal before it.
+    """
+    bits = len(interleave).bit_length()
+    rows, slots, opens_block = interleave.copy(), np.arange(len(interleave)), common < stride
+    # One integer per row holds the name of the symbols before it, room for its block, and the row that it moves to.
+    moves = np.empty_like(rows)
+    moves[shorter[rows]] = (np.cumsum(opens_block & ~_alone(opens_block)) << 2 * bits) | rows
+    for known in range(stride, goal, stride):
+        alone = _alone(opens_block)
+        if alone.all():
+            break
+        settled, tied = np.flatnonzero(alone), np.flatnonzero(~alone)
+        interleave[slots[settled]], moves[shorter[rows[settled]]] = rows[settled], _NO_MOVE
+        dealt = moves.take(rows)
+        dealt |= np.cumsum(opens_block.astype(np.int64)) << bits
+        dealt.sort()
+        slots, opens_block = slots.take(tied), opens_block.take(tied)
+        rows, splits = dealt[: len(slots)] & ((1 << bits) - 1), changes(dealt[: len(slots)] >> bits)
+        common[slots.compress(splits > opens_block)] = known
+        opens_block |= splits
+    interleave[slots] = rows

@@ -14,9 +14,11 @@ work is therefore divided by content first, so that each merge is small and need
    In each interval of suffixes that share a whole window, all but the earliest are repeats.
 
 Where too many different pieces share one anchor, such as those around a common line, they are cut
-again with longer anchors until they spread out. No step loses a repeat.
+again with longer anchors until they spread out. They take their bytes along, so the corpus is not
+shuffled again for that. No step loses a repeat.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -41,6 +43,7 @@ _WINDOWS_AT_ONCE = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
 _PLACE = ("doc_id", "shard", "start")
 _PIECES = "anchor long, digest long, windows long, doc_id long, shard long, start long"
+_FETCHED = f"{_PIECES}, piece binary"
 _TRANSFORMS = "section long, symbols binary, doc_id array<long>, shard array<long>, end array<long>"
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
 
@@ -80,20 +83,28 @@ def remove_repeated_bytes(
 
 def _judged(shards: Shards, pieces: DataFrame, length: int, width: int, crowd: int) -> DataFrame:
     """Runs of windows: each different piece at its earliest place, and the `repeats` within those."""
-    earliest = pieces.groupBy("anchor", "digest", "windows").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    has_bytes = "piece" in pieces.columns
+    place = F.struct(*_PLACE, "piece") if has_bytes else F.struct(*_PLACE)
+    earliest = pieces.groupBy("anchor", "digest", "windows").agg(F.min(place).alias("place"))
     distinct = materialize(earliest.select("anchor", "digest", "windows", "place.*"))
     contested = materialize(distinct.groupBy("anchor").count().where("count > 1"))
     is_crowded = (F.col("count") > crowd) & F.lit(width < length)
     crowded, roomy = measured(contested.where(is_crowded)), contested.where(~is_crowded)
+    cut_again = not crowded.isEmpty()
 
     originals = lacking_key(distinct, crowded, "anchor").select("shard", "start", "windows")
-    indexed = shards.combine(having_key(distinct, roomy, "anchor"), partial(_fetch, length), f"{_PIECES}, piece binary")
+    rivals = having_key(distinct, contested, "anchor")
+    if not has_bytes:
+        rivals = shards.combine(rivals, partial(_fetch, length), _FETCHED)
+    if cut_again:
+        rivals = materialize(rivals)
+    indexed = lacking_key(rivals, crowded, "anchor") if cut_again else rivals
     repeats = _repeats_among(indexed, roomy.agg(F.sum("count")).first()[0] or 0, length)
     judged = originals.withColumn("repeats", F.lit(False)).union(repeats)
-    if crowded.isEmpty():
+    if not cut_again:
         return judged
     wider = length - (length - width) // 5
-    finer = shards.combine(having_key(distinct, crowded, "anchor"), partial(_cut_again, length, wider), _PIECES)
+    finer = having_key(rivals, crowded, "anchor").mapInArrow(partial(_cut_again, length, wider), _FETCHED)
     return judged.union(_judged(shards, finer, length, wider, crowd))
 
 
@@ -186,14 +197,14 @@ def _piece_columns(texts: Texts, pieces: _Pieces, length: int) -> dict:
     return {"anchor": pieces.anchors.view(np.int64), "digest": digests.view(np.int64), "windows": pieces.windows}
 
 
-def _contents(length: int, docs: pa.Table, pieces: pa.Table) -> Texts:
-    sizes = pieces["windows"].to_numpy() + length - 1
-    data = Texts.of(docs["text"]).data[arrays.ranges(pieces["start"].to_numpy(), sizes)]
-    return Texts(data, arrays.offsets_of(sizes))
+def _contents(texts: Texts, starts: np.ndarray, windows: np.ndarray, length: int) -> pa.Array:
+    sizes = windows + length - 1
+    return Texts(texts.data[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes)).to_arrow()
 
 
 def _fetch(length: int, _shard: int, docs: pa.Table, pieces: pa.Table) -> pa.Table:
-    return pieces.append_column("piece", _contents(length, docs, pieces).to_arrow())
+    starts, windows = pieces["start"].to_numpy(), pieces["windows"].to_numpy()
+    return pieces.append_column("piece", _contents(Texts.of(docs["text"]), starts, windows, length))
 
 
 def _shared_pieces(length: int, width: int, shard: int, docs: pa.Table, shared: pa.Table) -> pa.Table:
@@ -216,13 +227,15 @@ def _periodic(texts: Texts, pieces: _Pieces, length: int) -> np.ndarray:
     return alike
 
 
-def _cut_again(length: int, width: int, _shard: int, docs: pa.Table, crowded: pa.Table) -> pa.Table:
-    texts = _contents(length, docs, crowded)
-    pieces = _cut(texts, length, width)
-    owners = np.searchsorted(texts.offsets, pieces.starts, side="right") - 1
-    place = {name: crowded[name].to_numpy()[owners] for name in _PLACE}
-    place["start"] += pieces.starts - texts.offsets[owners]
-    return pa.table(_piece_columns(texts, pieces, length) | place)
+def _cut_again(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for crowded in batches:
+        texts = Texts.of(crowded["piece"])
+        pieces = _cut(texts, length, width)
+        owners = np.searchsorted(texts.offsets, pieces.starts, side="right") - 1
+        place = {name: crowded[name].to_numpy()[owners] for name in _PLACE}
+        place["start"] += pieces.starts - texts.offsets[owners]
+        contents = _contents(texts, pieces.starts, pieces.windows, length)
+        yield pa.record_batch(_piece_columns(texts, pieces, length) | place | {"piece": contents})
 
 
 def _remove(length: int, width: int, _shard: int, docs: pa.Table, notes: pa.Table) -> pa.Table:
