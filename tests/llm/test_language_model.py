@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.expected import assert_same_rows
 from tests.llm import corpus
+from tests.usage import usage_of
 from tillworks.llm import jobs, language_model
 from tillworks.llm.language_model import score_documents
 from tillworks.llm.maxent import SYMBOLS, MaxEnt
@@ -119,3 +120,13 @@ def test_each_word_of_a_large_vocabulary_has_its_own_share_of_one():
 def test_the_weights_grow_with_the_tokens_as_far_as_memory_is_given():
     sizes = [(0, 1 << 30), (4_000_000, 1 << 30), (10**12, 1 << 30)]
     assert [language_model._hash_bits(*size) for size in sizes] == [16, 19, 23]
+
+
+def test_a_gradient_is_never_collected_whole(spark, tmp_path, settings):
+    docs = corpus.table(spark, tmp_path, [(n, corpus.prose(n % 5, 50)) for n in range(50)])
+
+    with usage_of(spark) as used:
+        scores = score_documents(docs, F.lit(True), steps=1, hash_bits=19).collect()
+
+    assert all(row.score > row.base_score for row in scores)
+    assert 0 < used.largest_result_bytes < 8 << 20

@@ -4,7 +4,7 @@ The probability of a word is that of its path through a tree of softmaxes, each
 words before it, by `maxent`. The path begins with a symbol: a frequent word is one by itself, and the
 others share one with words of the same ending and go on through the `word_tree` to a leaf of their own.
 The vocabulary stays in Spark however large it is. Only the weights and the number of words with each
-count are collected and broadcast.
+count are collected and broadcast. Gradients are summed on the executors and fetched a part at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +26,7 @@ from tillworks.llm.shards import SHARD_BYTES, Keys, Shards
 from tillworks.llm.sharing import broadcast_model
 from tillworks.llm.word_tree import WordTree
 from tillworks.session import task_count, without_shuffle_leftovers
-from tillworks.storage import materialize
+from tillworks.storage import discard, materialize, published, scratch_folder
 
 _ENDINGS = 256
 _FREQUENT = SYMBOLS - _ENDINGS
@@ -37,6 +37,7 @@ _FEWEST_HASH_BITS = 16
 _TOKENS_PER_TASK = 1_500_000
 _TALLIES_PER_TASK = 32
 _ROWS_PER_BLOCK = 1 << 10
+_ROWS_PER_FETCH = 1 << 17
 _TEXTS = "doc_id long, training boolean, n_tokens long, n_known long, base_score double"
 _TALLIES = "task long, block long, tally binary"
 
@@ -84,8 +85,9 @@ def score_documents(
     if hash_bits is None:
         hash_bits = _hash_bits(vocabulary.tokens, weight_bytes)
     untrained = MaxEnt.unigram(vocabulary.tree.symbol_masses(), hash_bits)
-    model = broadcast_model(docs.sparkSession, _trained(untrained, shared, numbered, vocabulary.tokens, steps))
-    scores = numbered.mapInArrow(partial(_score, shared, model), f"{_TEXTS}, score double")
+    model = _trained(untrained, shared, numbered, vocabulary.tokens, steps)
+    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+    scores = numbered.mapInArrow(partial(_score, shared, model.priors, weights), f"{_TEXTS}, score double")
     return scores.withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))
 
 
@@ -121,28 +123,44 @@ def _placed(words: DataFrame) -> DataFrame:
 def _trained(model: MaxEnt, vocabulary: Broadcast, numbered: DataFrame, tokens: int, steps: int) -> MaxEnt:
     spark, curvature = numbered.sparkSession, np.zeros_like(model.weights)
     for step in range(steps):
-        shared = broadcast_model(spark, model)
+        # A bare array is written straight to the broadcast's file, without a copy in memory.
+        weights = spark.sparkContext.broadcast(model.weights)
         # Each task sends a whole tally, so beyond one task per core it takes as many tokens as there are weights.
         tasks = min(tokens // steps // _TOKENS_PER_TASK or 1, task_count(spark, tokens // steps, model.weights.size))
-        with without_shuffle_leftovers(spark):
-            share = numbered.where(F.col("step") == step).repartition(tasks)
-            tallies = share.mapInArrow(partial(_tally, vocabulary, shared), _TALLIES)
-            while tasks > 1:
-                tasks = -(-tasks // _TALLIES_PER_TASK)
-                groups = tallies.withColumn("task", F.col("task") % tasks).groupBy("task", "block")
-                tallies = groups.applyInArrow(_add_tallies, _TALLIES)
-            _update(model, curvature, tallies.toArrow())
-        shared.destroy()
+        share = numbered.where(F.col("step") == step).repartition(tasks)
+        tallies = share.mapInArrow(partial(_tally, vocabulary, model.priors, weights), _TALLIES)
+        while tasks > 1:
+            tasks = -(-tasks // _TALLIES_PER_TASK)
+            groups = tallies.withColumn("task", F.col("task") % tasks).groupBy("task", "block")
+            tallies = groups.applyInArrow(_add_tallies, _TALLIES)
+        stored = scratch_folder(spark, "gradient")
+        with without_shuffle_leftovers(spark), published(spark, stored) as draft:
+            tallies.write.parquet(draft, compression="none")
+        weights.destroy()
+        _update(model, curvature, spark.read.schema(_TALLIES).parquet(stored))
+        discard(spark, stored)
     return model
 
 
-def _update(model: MaxEnt, curvature: np.ndarray, tallies: pa.Table) -> None:
-    """Take a gradient step in place and block by block, which needs no second table of weights."""
-    for block, packed in zip(tallies["block"].to_pylist(), tallies["tally"]):
-        rows = slice(block, block + _ROWS_PER_BLOCK)
-        tally = np.frombuffer(packed.as_buffer(), np.float32).reshape(2, -1, WIDTH)
-        part, curvature[rows] = MaxEnt(model.priors, model.weights[rows]).updated(tally, curvature[rows])
-        model.weights[rows] = part.weights
+def _update(model: MaxEnt, curvature: np.ndarray, tallies: DataFrame) -> None:
+    """Take a gradient step in place, from a few blocks of the stored `tallies` at a time."""
+    for first in range(0, len(model.weights), _ROWS_PER_FETCH):
+        for _, block, packed in tallies.where(F.col("block").between(first, first + _ROWS_PER_FETCH - 1)).collect():
+            rows = slice(block, block + _ROWS_PER_BLOCK)
+            tally = _expanded(packed).reshape(2, -1, WIDTH)
+            part, curvature[rows] = MaxEnt(model.priors, model.weights[rows]).updated(tally, curvature[rows])
+            model.weights[rows] = part.weights
+
+
+def _compressed(tally: np.ndarray) -> bytes:
+    """The size of some floats and then their bytes, grouped by place in the float, which compress far better."""
+    planes = tally.ravel().view(np.uint8).reshape(-1, 4).T
+    return tally.nbytes.to_bytes(4) + pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
+
+
+def _expanded(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd"), np.uint8)
+    return np.stack(list(planes.reshape(4, -1)), axis=1).ravel().view(np.float32)
 
 
 def _tokens(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,23 +221,29 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
             yield texts, np.frombuffer(numbers, np.int64), offsets
 
 
-def _tally(vocabulary: Broadcast, model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, task = model.value.empty_tally(), TaskContext.get().partitionId()
+def _tally(
+    vocabulary: Broadcast, priors: np.ndarray, weights: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    model = MaxEnt(priors, weights.value)
+    counts, task = model.empty_tally(), TaskContext.get().partitionId()
     for _, numbers, offsets in _unpacked(batches):
         symbols, words = vocabulary.value.tree.paths(numbers)
-        model.value.tally(symbols, offsets, words, counts)
-    for block in range(0, len(model.value.weights), _ROWS_PER_BLOCK):
+        model.tally(symbols, offsets, words, counts)
+    for block in range(0, len(model.weights), _ROWS_PER_BLOCK):
         tally = counts[:, block : block + _ROWS_PER_BLOCK]
-        yield pa.record_batch({"task": [task], "block": [block], "tally": [tally.tobytes()]})
+        yield pa.record_batch({"task": [task], "block": [block], "tally": [_compressed(tally)]})
 
 
 def _add_tallies(blocks: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(row.as_buffer(), np.float32) for row in blocks["tally"])
-    return blocks.select(["task", "block"])[:1].append_column("tally", pa.array([total.tobytes()]))
+    total = sum(map(_expanded, blocks["tally"].to_pylist()))
+    return blocks.select(["task", "block"])[:1].append_column("tally", pa.array([_compressed(total)]))
 
 
-def _score(vocabulary: Broadcast, model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(
+    vocabulary: Broadcast, priors: np.ndarray, weights: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    model = MaxEnt(priors, weights.value)
     for texts, numbers, offsets in _unpacked(batches):
         symbols, words = vocabulary.value.tree.paths(numbers)
-        logs = model.value.log_probabilities(symbols, offsets, words) / np.log(10)
+        logs = model.log_probabilities(symbols, offsets, words) / np.log(10)
         yield texts.append_column("score", pa.array(np.add.reduceat(logs, offsets[:-1])))
