@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +18,7 @@ from tillworks.llm import jobs, language_model
 from tillworks.llm.language_model import score_documents
 from tillworks.llm.maxent import SYMBOLS, MaxEnt
 from tillworks.llm.word_tree import WordTree
+from tillworks.storage import scratch_folder
 
 
 def brute_force(rows):
@@ -34,6 +37,16 @@ def random_model():
     return MaxEnt(untrained.priors, rng.normal(0, 0.3, untrained.weights.shape).astype(np.float32))
 
 
+def peak_bytes(work):
+    """Counts what all threads allocate, so a test that uses it must run alone."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_next_symbols_probabilities_add_up_to_one():
     texts = np.array([[5, 900, 77, symbol] for symbol in range(SYMBOLS)])
     logs = random_model().log_probabilities(texts.ravel(), 4 * np.arange(SYMBOLS + 1))
@@ -130,3 +143,30 @@ def test_a_gradient_is_never_collected_whole(spark, tmp_path, settings):
 
     assert all(row.score > row.base_score for row in scores)
     assert 0 < used.largest_result_bytes < 8 << 20
+
+
+def test_a_tally_takes_less_memory_than_two_copies_of_the_weights(settings):
+    model = MaxEnt.unigram(np.ones(SYMBOLS), hash_bits=19)
+    assert peak_bytes(lambda: model.tally(np.arange(SYMBOLS), np.array([0, SYMBOLS]))) < 1.6 * model.weights.nbytes
+
+
+def test_a_very_common_pair_is_tallied_exactly():
+    # Equal shares are powers of two, whose 32-bit sums do not drift.
+    model, copies = MaxEnt.unigram(np.ones(SYMBOLS), hash_bits=6), 150_000
+    observed_once, expected_once = model.tally(np.array([5, 900]), np.array([0, 2]))
+
+    observed, expected = model.tally(np.tile([5, 900], copies), 2 * np.arange(copies + 1))
+
+    assert np.array_equal(observed, copies * observed_once)
+    assert np.allclose(expected, copies * expected_once, rtol=1e-5, atol=0)
+
+
+def test_training_keeps_one_scratch_table_and_its_state_out_of_memory(spark, tmp_path, settings):
+    docs = corpus.table(spark, tmp_path, [(n, corpus.prose(n % 5, 50)) for n in range(50)])
+    scratch = Path(scratch_folder(spark, "table")).parent
+    earlier = set(scratch.glob("*"))
+
+    peak = peak_bytes(lambda: score_documents(docs, F.lit(True), steps=1, hash_bits=19))
+
+    assert peak < 128 << 20
+    assert len(set(scratch.glob("*")) - earlier) == 1

@@ -4,9 +4,11 @@ The probability of a word is that of its path through a tree of softmaxes, each
 words before it, by `maxent`. The path begins with a symbol: a frequent word is one by itself, and the
 others share one with words of the same ending and go on through the `word_tree` to a leaf of their own.
 The vocabulary stays in Spark however large it is. Only the weights and the number of words with each
-count are collected and broadcast. Gradients are summed on the executors and fetched a part at a time.
+count are collected and broadcast. Gradients are summed on the executors and fetched a part at a time,
+to update weights that lie in a temporary file.
 """
 
+import tempfile
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,18 +17,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
 from tillworks.llm.arrays import Texts, Words
 from tillworks.llm.expressions import doc_id, whole_text
-from tillworks.llm.maxent import SYMBOLS, WIDTH, MaxEnt
-from tillworks.llm.shards import SHARD_BYTES, Keys, Shards
+from tillworks.llm.maxent import SYMBOLS, WIDTH, MaxEnt, Tally, aligned
+from tillworks.llm.shards import PACKED_FILES, SHARD_BYTES, Keys, Shards
 from tillworks.llm.sharing import broadcast_model
 from tillworks.llm.word_tree import WordTree
-from tillworks.session import task_count, without_shuffle_leftovers
-from tillworks.storage import discard, materialize, published, scratch_folder
+from tillworks.session import task_count
+from tillworks.storage import materialize, stored
 
 _ENDINGS = 256
 _FREQUENT = SYMBOLS - _ENDINGS
@@ -39,7 +41,7 @@ _TALLIES_PER_TASK = 32
 _ROWS_PER_BLOCK = 1 << 10
 _ROWS_PER_FETCH = 1 << 17
 _TEXTS = "doc_id long, training boolean, n_tokens long, n_known long, base_score double"
-_TALLIES = "task long, block long, tally binary"
+_TALLIES = "task long, block long, observed binary, expected binary"
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,8 @@ def score_documents(
     Tokens are the runs between ASCII white space, with A to Z lower-cased, and one end of text. Training
     makes one pass in `steps` gradient updates of 2^`hash_bits` rows of weights. Each update sums the
     gradient of its share of the texts over the cluster, so partitioning changes only rounding. By default
-    the rows grow with the training tokens until they fill `weight_bytes`, of which a task needs three
-    times. Beyond that, more n-grams share each weight.
+    the rows grow with the training tokens until they fill `weight_bytes`, of which a task needs two
+    and a half times. Beyond that, more n-grams share each weight.
 
     Returns one row per input row: `doc_id`, `training` (null counts as false), `n_tokens`, `n_known`
     (those seen in training), `train_tokens`, `base_score` (by add-one unigrams, as a yardstick) and the
@@ -76,17 +78,19 @@ def score_documents(
     """
     rows = docs.select(doc_id(), whole_text().alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     step = F.when(F.col("training"), F.pmod(F.xxhash64("text"), F.lit(max(steps, 1)))).otherwise(-1)
-    shards = Shards.of(rows.withColumn("step", step), shard_bytes)
-    vocabulary, entries = _counted(shards)
-    shared = broadcast_model(docs.sparkSession, vocabulary)
-    schema = f"step long, texts array<struct<{_TEXTS}>>, numbers binary"
-    numbered = shards.look_up(_training_keys, _BYTES_PER_DISTINCT_WORD, entries, partial(_number, shared), schema)
-    numbered = materialize(numbered)
+    with (
+        Shards.encoded(rows.withColumn("step", step), _tokenized, shard_bytes) as shards,
+        stored(shards.totals(_training_keys, _BYTES_PER_DISTINCT_WORD)) as words,
+    ):
+        vocabulary, entries = _counted(words)
+        shared = broadcast_model(docs.sparkSession, vocabulary)
+        schema = f"step long, texts array<struct<{_TEXTS}>>, numbers binary"
+        numbered = shards.look_up(_training_keys, _BYTES_PER_DISTINCT_WORD, entries, partial(_number, shared), schema)
     if hash_bits is None:
         hash_bits = _hash_bits(vocabulary.tokens, weight_bytes)
     untrained = MaxEnt.unigram(vocabulary.tree.symbol_masses(), hash_bits)
     model = _trained(untrained, shared, numbered, vocabulary.tokens, steps)
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+    weights = _broadcast_weights(docs.sparkSession, model)
     scores = numbered.mapInArrow(partial(_score, shared, model.priors, weights), f"{_TEXTS}, score double")
     return scores.withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))
 
@@ -96,9 +100,8 @@ def _hash_bits(tokens: int, weight_bytes: int) -> int:
     return min(wanted, (weight_bytes // (WIDTH * np.float32().nbytes)).bit_length() - 1)
 
 
-def _counted(shards: Shards) -> tuple[_Vocabulary, DataFrame]:
-    """The vocabulary, and each word's `key`, `count` and `place` among the words of the same symbol and count."""
-    words = materialize(shards.totals(_training_keys, _BYTES_PER_DISTINCT_WORD))
+def _counted(words: DataFrame) -> tuple[_Vocabulary, DataFrame]:
+    """The vocabulary, and each word's `key` and `rank`, which is its number in the tree plus one."""
     frequent = [row.key for row in words.orderBy(F.desc("count"), "key").limit(_FREQUENT).collect()]
     frequent = np.array(frequent, np.int64).view(np.uint64)
     words = words.mapInArrow(partial(_with_symbols, frequent), "key long, count long, symbol long")
@@ -107,24 +110,26 @@ def _counted(shards: Shards) -> tuple[_Vocabulary, DataFrame]:
     # Each ending has one more word, with count 0, for those that training did not see.
     unseen = np.arange(_FREQUENT, SYMBOLS), np.zeros(_ENDINGS, np.int64), np.ones(_ENDINGS, np.int64)
     tree = WordTree.of(*map(np.append, (symbols, counts, sizes), unseen))
-    return _Vocabulary(frequent, tree, int(counts @ sizes), int(sizes.sum())), materialize(_placed(words))
+    starts = pa.table({"symbol": tree.symbols, "count": tree.counts, "start": tree.starts[:-1]})
+    entries = _ranked(words, words.sparkSession.createDataFrame(starts))
+    return _Vocabulary(frequent, tree, int(counts @ sizes), int(sizes.sum())), entries
 
 
-def _placed(words: DataFrame) -> DataFrame:
+def _ranked(words: DataFrame, starts: DataFrame) -> DataFrame:
     """Number the words of each symbol and count by key, in slices, since very many words are seen just once."""
     sliced = words.withColumn("slice", F.shiftright("key", 58))
     group = ["symbol", "count", "slice"]
     earlier = F.sum("size").over(Window.partitionBy("symbol", "count").orderBy("slice")) - F.col("size")
     slices = sliced.groupBy(group).agg(F.count("*").alias("size")).withColumn("earlier", earlier)
-    place = F.col("earlier") + F.row_number().over(Window.partitionBy(group).orderBy("key")) - 1
-    return sliced.join(slices, group).select("key", "count", place.alias("place"))
+    rank = F.col("start") + F.col("earlier") + F.row_number().over(Window.partitionBy(group).orderBy("key"))
+    return sliced.join(slices.join(starts, ["symbol", "count"]), group).select("key", rank.alias("rank"))
 
 
-def _trained(model: MaxEnt, vocabulary: Broadcast, numbered: DataFrame, tokens: int, steps: int) -> MaxEnt:
-    spark, curvature = numbered.sparkSession, np.zeros_like(model.weights)
+def _trained(untrained: MaxEnt, vocabulary: Broadcast, numbered: DataFrame, tokens: int, steps: int) -> MaxEnt:
+    spark, shape = numbered.sparkSession, untrained.weights.shape
+    model, curvature = MaxEnt(untrained.priors, _zeros_on_disk(shape)), _zeros_on_disk(shape)
     for step in range(steps):
-        # A bare array is written straight to the broadcast's file, without a copy in memory.
-        weights = spark.sparkContext.broadcast(model.weights)
+        weights = _broadcast_weights(spark, model)
         # Each task sends a whole tally, so beyond one task per core it takes as many tokens as there are weights.
         tasks = min(tokens // steps // _TOKENS_PER_TASK or 1, task_count(spark, tokens // steps, model.weights.size))
         share = numbered.where(F.col("step") == step).repartition(tasks)
@@ -133,34 +138,54 @@ def _trained(model: MaxEnt, vocabulary: Broadcast, numbered: DataFrame, tokens:
             tasks = -(-tasks // _TALLIES_PER_TASK)
             groups = tallies.withColumn("task", F.col("task") % tasks).groupBy("task", "block")
             tallies = groups.applyInArrow(_add_tallies, _TALLIES)
-        stored = scratch_folder(spark, "gradient")
-        with without_shuffle_leftovers(spark), published(spark, stored) as draft:
-            tallies.write.parquet(draft, compression="none")
-        weights.destroy()
-        _update(model, curvature, spark.read.schema(_TALLIES).parquet(stored))
-        discard(spark, stored)
+        with stored(tallies, **PACKED_FILES) as gradient:
+            weights.destroy()
+            _update(model, curvature, gradient)
     return model
 
 
+def _zeros_on_disk(shape: tuple[int, ...]) -> np.ndarray:
+    """Floats in a nameless temporary file, which goes when they do."""
+    with tempfile.TemporaryFile() as file:
+        return np.asarray(np.memmap(file, np.float32, "w+", shape=shape))
+
+
+def _broadcast_weights(spark: SparkSession, model: MaxEnt) -> Broadcast:
+    """An array in a plain list is written straight to the broadcast's file, without a copy in memory."""
+    return spark.sparkContext.broadcast([model.weights])
+
+
+def _received(priors: np.ndarray, weights: Broadcast) -> MaxEnt:
+    """The model in a task. Its aligned weights take the place of those received, so a worker holds them once."""
+    # A reused worker still holds what Arrow freed in earlier steps, and the weights need that room.
+    pa.default_memory_pool().release_unused()
+    weights.value[0] = aligned(weights.value[0])
+    return MaxEnt(priors, weights.value[0])
+
+
 def _update(model: MaxEnt, curvature: np.ndarray, tallies: DataFrame) -> None:
     """Take a gradient step in place, from a few blocks of the stored `tallies` at a time."""
     for first in range(0, len(model.weights), _ROWS_PER_FETCH):
-        for _, block, packed in tallies.where(F.col("block").between(first, first + _ROWS_PER_FETCH - 1)).collect():
+        for _, block, *packed in tallies.where(F.col("block").between(first, first + _ROWS_PER_FETCH - 1)).collect():
             rows = slice(block, block + _ROWS_PER_BLOCK)
-            tally = _expanded(packed).reshape(2, -1, WIDTH)
+            tally = np.array(_counts(*packed), np.float32).reshape(2, -1, WIDTH)
             part, curvature[rows] = MaxEnt(model.priors, model.weights[rows]).updated(tally, curvature[rows])
             model.weights[rows] = part.weights
 
 
-def _compressed(tally: np.ndarray) -> bytes:
-    """The size of some floats and then their bytes, grouped by place in the float, which compress far better."""
-    planes = tally.ravel().view(np.uint8).reshape(-1, 4).T
-    return tally.nbytes.to_bytes(4) + pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
+def _compressed(numbers: np.ndarray) -> bytes:
+    """How many `numbers` there are and how many bytes each needs, then those bytes, grouped by their place."""
+    width = int(numbers.max()).bit_length() // 8 + 1
+    planes = numbers.astype("<i8", copy=False).ravel().view(np.uint8).reshape(-1, 8).T[:width]
+    return numbers.size.to_bytes(4) + bytes([width]) + pa.compress(planes.flatten(), "zstd", asbytes=True)
 
 
 def _expanded(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd"), np.uint8)
-    return np.stack(list(planes.reshape(4, -1)), axis=1).ravel().view(np.float32)
+    numbers, width = np.zeros(int.from_bytes(packed[:4]), "<i8"), packed[4]
+    planes = np.frombuffer(pa.decompress(packed[5:], len(numbers) * width, "zstd", asbytes=True), np.uint8)
+    for place, plane in enumerate(planes.reshape(width, -1)):
+        numbers.view(np.uint8)[place::8] = plane
+    return numbers
 
 
 def _tokens(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,9 +197,23 @@ def _tokens(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return np.insert(keys, words.offsets[1:], _END_OF_TEXT), words.offsets + np.arange(len(words.offsets))
 
 
-def _training_keys(docs: pa.Table) -> Keys:
+def _tokenized(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows with `tokens` for their text: indexes into one dictionary of the shard's distinct keys."""
     keys, offsets = _tokens(docs["text"])
-    return Keys(keys, np.repeat(docs["training"].to_numpy(), np.diff(offsets)), keys)
+    tokens = arrays.list_array(pa.array(keys).dictionary_encode(), offsets)
+    return docs.drop_columns("text").append_column("tokens", tokens)
+
+
+def _stored_tokens(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tokenized shard's distinct keys, each token's index among them, and where each text's tokens begin."""
+    (tokens,) = docs["tokens"].chunks
+    return tokens.values.dictionary.to_numpy(), tokens.values.indices.to_numpy(), np.array(tokens.offsets, np.int64)
+
+
+def _training_keys(docs: pa.Table) -> Keys:
+    keys, indexes, offsets = _stored_tokens(docs)
+    training = np.repeat(docs["training"].to_numpy(), np.diff(offsets))
+    return Keys(keys, np.bincount(indexes[training], minlength=len(keys)), keys)
 
 
 def _symbols(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -189,25 +228,27 @@ def _with_symbols(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
 
 def _number(shared: Broadcast, docs: pa.Table, entries_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
     """One row per step: its texts with their unigram scores, and the numbers of their words, compressed."""
-    vocabulary = shared.value
-    keys, offsets = _tokens(docs["text"])
-    counts, places = entries_of(keys).T
-    numbers = vocabulary.tree.first_numbers(_symbols(vocabulary.frequent, keys), counts) + places
+    vocabulary, tree = shared.value, shared.value.tree
+    keys, indexes, offsets = _stored_tokens(docs)
+    numbers = entries_of(keys)[:, 0] - 1
+    unknown = np.flatnonzero(numbers < 0)
+    numbers[unknown] = tree.first_numbers(_symbols(vocabulary.frequent, keys[unknown]), np.zeros_like(unknown))
+    counts = tree.counts_of(numbers)
     unigrams = np.log10(counts + 1) - np.log10(vocabulary.tokens + vocabulary.distinct + 1)
     texts = pa.table(
         {
             "doc_id": docs["doc_id"],
             "training": docs["training"],
             "n_tokens": np.diff(offsets),
-            "n_known": np.add.reduceat(np.sign(counts), offsets[:-1]),
-            "base_score": np.add.reduceat(unigrams, offsets[:-1]),
+            "n_known": np.add.reduceat(np.sign(counts).take(indexes), offsets[:-1]),
+            "base_score": np.add.reduceat(unigrams.take(indexes), offsets[:-1]),
         }
     )
     by_text = docs["step"].to_numpy()
     by_token = np.repeat(by_text, np.diff(offsets))
     steps, sizes = np.unique(by_text, return_counts=True)
     ordered = texts.take(np.argsort(by_text, kind="stable")).to_struct_array().combine_chunks()
-    packed = [pa.compress(numbers[by_token == step].tobytes(), "zstd", asbytes=True) for step in steps]
+    packed = [_compressed(numbers.take(indexes[by_token == step])) for step in steps]
     return pa.table({"step": steps, "texts": arrays.list_array(ordered, arrays.offsets_of(sizes)), "numbers": packed})
 
 
@@ -216,33 +257,40 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
     for batch in batches:
         for listed, packed in zip(batch["texts"], batch["numbers"]):
             texts = pa.RecordBatch.from_struct_array(listed.values)
-            offsets = arrays.offsets_of(texts["n_tokens"].to_numpy())
-            numbers = pa.decompress(packed.as_buffer(), int(offsets[-1]) * np.int64().nbytes, "zstd")
-            yield texts, np.frombuffer(numbers, np.int64), offsets
+            yield texts, _expanded(packed.as_py()), arrays.offsets_of(texts["n_tokens"].to_numpy())
 
 
 def _tally(
     vocabulary: Broadcast, priors: np.ndarray, weights: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    model = MaxEnt(priors, weights.value)
-    counts, task = model.empty_tally(), TaskContext.get().partitionId()
+    model = _received(priors, weights)
+    counts, task = Tally(len(model.weights)), TaskContext.get().partitionId()
     for _, numbers, offsets in _unpacked(batches):
         symbols, words = vocabulary.value.tree.paths(numbers)
         model.tally(symbols, offsets, words, counts)
-    for block in range(0, len(model.weights), _ROWS_PER_BLOCK):
-        tally = counts[:, block : block + _ROWS_PER_BLOCK]
-        yield pa.record_batch({"task": [task], "block": [block], "tally": [_compressed(tally)]})
+    for number, block in enumerate(counts.blocks(_ROWS_PER_BLOCK)):
+        yield _tally_row(task, number * _ROWS_PER_BLOCK, *block)
+
+
+def _tally_row(task: int, block: int, observed: np.ndarray, expected: np.ndarray) -> pa.RecordBatch:
+    counts = {"observed": [_compressed(observed)], "expected": [expected.tobytes()]}
+    return pa.record_batch({"task": [task], "block": [block], **counts})
+
+
+def _counts(observed: bytes, expected: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return _expanded(observed), np.frombuffer(expected, np.float32)
 
 
 def _add_tallies(blocks: pa.Table) -> pa.Table:
-    total = sum(map(_expanded, blocks["tally"].to_pylist()))
-    return blocks.select(["task", "block"])[:1].append_column("tally", pa.array([_compressed(total)]))
+    tasks, firsts, *packed = blocks.to_pydict().values()
+    observed, expected = zip(*map(_counts, *packed))
+    return pa.Table.from_batches([_tally_row(tasks[0], firsts[0], sum(observed), sum(expected))])
 
 
 def _score(
     vocabulary: Broadcast, priors: np.ndarray, weights: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    model = MaxEnt(priors, weights.value)
+    model = _received(priors, weights)
     for texts, numbers, offsets in _unpacked(batches):
         symbols, words = vocabulary.value.tree.paths(numbers)
         logs = model.log_probabilities(symbols, offsets, words) / np.log(10)

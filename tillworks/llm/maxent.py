@@ -7,8 +7,10 @@ and together with the class to one more row for the slot. Where several words sh
 softmax levels of the same kind choose among them.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,8 @@ _WORD_FEATURES = ((1,), (1, 2), (2,), (3,))
 _SYMBOL_FEATURES = ((1,),)
 _HISTORY = max(map(max, _WORD_FEATURES + _SYMBOL_FEATURES))
 _BATCH = 2_048
+# A count below this still fits in 16 bits after one more batch.
+_SMALL_COUNT = (1 << 16) - _BATCH * len(_WORD_FEATURES + _SYMBOL_FEATURES)
 # A weight moves as if it had been seen this many more times without surprise.
 _SHRINKAGE = 8.0
 # The features all push the same logits, so each takes only a part of the step that it would take alone.
@@ -50,6 +54,41 @@ class WordPaths(NamedTuple):
     levels: Sequence[Level]
 
 
+class Tally:
+    """Each weight's observed and expected count, as which it unpacks. Their difference is the likelihood's gradient.
+
+    Nearly all observed counts are small, so they have 16 bits, and the few large ones are set aside as they grow.
+    """
+
+    def __init__(self, rows: int) -> None:
+        self._expected = _aligned_zeros(rows)
+        self._small = np.zeros(rows * WIDTH, np.uint16)
+        self._large = Counter()
+        self._owners = np.empty(rows, np.int16)
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return iter(next(self.blocks(len(self._expected))))
+
+    def blocks(self, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The observed and the expected counts, so many `rows` at a time."""
+        cells, counts = np.array(sorted(self._large.items()), np.int64).reshape(-1, 2).T
+        for first in range(0, len(self._expected), rows):
+            start, end = WIDTH * first, WIDTH * (first + rows)
+            observed, large = self._small[start:end].astype(np.int64), slice(*cells.searchsorted([start, end]))
+            observed[cells[large] - start] += counts[large]
+            yield observed.reshape(-1, WIDTH), self._expected[first : first + rows]
+
+    def add(self, rows: np.ndarray, chosen: np.ndarray, shares: np.ndarray) -> None:
+        """For a batch of softmaxes, count the `chosen` branch and the `shares` of all, in each feature's `rows`."""
+        cells = (WIDTH * rows + chosen).ravel()
+        np.add.at(self._small, cells, np.uint16(1))
+        for cell in np.unique(cells[self._small.take(cells) >= _SMALL_COUNT]).tolist():
+            self._large[cell] += int(self._small[cell])
+            self._small[cell] = 0
+        for feature_rows in rows:
+            _add_rows(self._expected, feature_rows, shares, self._owners)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """`weights` on top of fixed log `priors`: one row for the slots of each class, and a last for the classes."""
@@ -72,24 +111,18 @@ class MaxEnt:
         """
         logs = np.zeros(len(symbols))
         for places, _, chosen, odds, totals in self._softmaxes(symbols, offsets, words):
-            logs[places] += np.log(odds[np.arange(len(chosen)), chosen] / totals, dtype=np.float64)
+            shares = odds.take(WIDTH * np.arange(len(chosen)) + chosen) / totals
+            np.add.at(logs, places, np.log(shares, dtype=np.float64))
         return logs
 
-    def empty_tally(self) -> np.ndarray:
-        """Room for each weight's observed and expected count. Their difference is the likelihood's gradient."""
-        return np.zeros((2, *self.weights.shape), np.float32)
-
     def tally(
-        self, symbols: np.ndarray, offsets: np.ndarray, words: WordPaths | None = None, counts: np.ndarray | None = None
-    ) -> np.ndarray:
+        self, symbols: np.ndarray, offsets: np.ndarray, words: WordPaths | None = None, counts: Tally | None = None
+    ) -> Tally:
         """Add the counts of some texts to `counts`, or to an empty tally."""
-        observed, expected = counts = self.empty_tally() if counts is None else counts
-        owners = np.empty(len(self.weights), np.int16)
+        counts = counts or Tally(len(self.weights))
         for _, rows, chosen, odds, totals in self._softmaxes(symbols, offsets, words):
-            np.add.at(observed.ravel(), (WIDTH * rows + chosen).ravel(), np.float32(1))
             odds /= totals[:, None]
-            for feature_rows in rows:
-                _add_rows(expected, feature_rows, odds, owners)
+            counts.add(rows, chosen, odds)
         return counts
 
     def updated(self, tally: np.ndarray, curvature: np.ndarray | float) -> tuple["MaxEnt", np.ndarray]:
@@ -109,17 +142,37 @@ class MaxEnt:
         by_slot = Level(everywhere, classes, slots, self.priors, top_names)
         shift, ones = 65 - len(self.weights).bit_length(), np.ones(WIDTH, np.float32)
         for level in (by_class, by_slot, *lower_levels):
-            salts = level.names.astype(np.uint64) * np.uint64(MIX_1)
+            salts = level.names.astype(np.uint64) * np.uint64(MIX_1) * np.uint64(GOLDEN)
             for first in range(0, len(level.places), _BATCH):
                 batch = slice(first, first + _BATCH)
                 places, nodes = level.places[batch], level.nodes[batch]
-                rows = ((contexts.take(places, axis=1) + salts[nodes]) * np.uint64(GOLDEN) >> shift).view(np.int64)
+                rows = (np.add(contexts.take(places, axis=0).T, salts.take(nodes), order="C") >> shift).view(np.int64)
                 logits = level.priors.take(nodes, axis=0)
-                for feature_rows in rows:
-                    logits += self.weights.take(feature_rows, axis=0)
+                if self._is_trained:
+                    for feature_rows in rows:
+                        logits += self.weights.take(feature_rows, axis=0)
                 odds = np.exp(logits, out=logits)
                 yield places, rows, level.chosen[batch], odds, np.einsum("rc,c->r", odds, ones)
 
+    @cached_property
+    def _is_trained(self) -> bool:
+        return bool(self.weights.any())
+
+
+def aligned(weights: np.ndarray) -> np.ndarray:
+    """The `weights`, copied if need be so that a row lies in two of the processor's cache lines and not in three."""
+    if weights.ctypes.data % weights.strides[0] == 0:
+        return weights
+    table = _aligned_zeros(len(weights))
+    table[:] = weights
+    return table
+
+
+def _aligned_zeros(rows: int) -> np.ndarray:
+    room = np.zeros((rows + 1) * WIDTH, np.float32)
+    first = -room.ctypes.data // room.itemsize % WIDTH
+    return room[first : first + rows * WIDTH].reshape(rows, WIDTH)
+
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, owners: np.ndarray) -> None:
     """`np.add.at` for whole rows, which is most of the training. `owners` is room for one index per row of `table`."""
@@ -135,7 +188,7 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, owners: n
 
 
 def _contexts(keys: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each feature and token, a 64-bit hash of the words or symbols that the feature looks back at."""
+    """For each token and feature, a 64-bit hash of the words or symbols that the feature looks back at."""
     contexts = []
     for tokens, features in ((keys, _WORD_FEATURES), (symbols, _SYMBOL_FEATURES)):
         padded = np.insert(tokens.astype(np.uint64) + np.uint64(1), np.repeat(offsets[:-1], _HISTORY), 0)
@@ -143,6 +196,6 @@ def _contexts(keys: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.
         for distances in features:
             context = mix(np.array([len(contexts) + 1], np.uint64))
             for distance in distances:
-                context = mix(context + padded[places - distance])
-            contexts.append(context)
-    return np.array(contexts)
+                context = mix(context + padded.take(places - distance))
+            contexts.append(context * np.uint64(GOLDEN))
+    return np.column_stack(contexts)

@@ -8,6 +8,7 @@ buckets grows with the corpus, so a task holds one shard or one bucket at any si
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,11 +20,15 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import Texts, binary_array, changes, index_in, slices, unpacked
 from tillworks.session import task_count
-from tillworks.storage import materialize
+from tillworks.storage import materialize, stored
 
 SHARD_BYTES = 4 << 20
+# Packed values neither repeat nor shrink, and trying either costs Parquet's writer copies of them.
+PACKED_FILES = {"compression": "none", "parquet.enable.dictionary": "false"}
 _KEYS_PER_BUCKET = 1 << 19
 
+Encoder = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 class Keys(NamedTuple):
     """A shard's 64-bit keys, repeats included, and what each adds to its key's total.
@@ -47,8 +52,17 @@ class Shards:
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> "Shards":
         """Pack whole rows, about `shard_bytes` of `text` at a time, without a shuffle."""
-        packed = docs.mapInArrow(partial(_pack, shard_bytes), "rows binary, text_bytes long")
-        table = materialize(packed.withColumn("shard", F.monotonically_increasing_id()))
+        return cls._over(materialize(_packed(docs, shard_bytes)))
+
+    @classmethod
+    @contextmanager
+    def encoded(cls, docs: DataFrame, encode: Encoder, shard_bytes: int = SHARD_BYTES) -> Iterator["Shards"]:
+        """Shards that hold what `encode` makes of their rows, and are removed at the end of the block."""
+        with stored(_packed(docs, shard_bytes, encode), **PACKED_FILES) as table:
+            yield cls._over(table)
+
+    @classmethod
+    def _over(cls, table: DataFrame) -> "Shards":
         return cls(table.select("shard", "rows"), table.agg(F.sum("text_bytes")).first()[0] or 0)
 
     def count(self, keys_of: Callable[[pa.Table], Keys], bytes_per_key: int, minimum: int) -> DataFrame:
@@ -87,6 +101,7 @@ class Shards:
 
         `entries` have a `key`, which is its own route, and then its values, all of type long. A key
         without an entry gets zeros. Answers travel without their keys, in the order of the questions.
+        The result is stored, so it outlives the shards and the entries.
         """
         buckets, blocks = self._blocks(keys_of, bytes_per_key)
         listed = entries.withColumn("bucket", F.shiftrightunsigned("key", 16) % buckets)
@@ -96,7 +111,8 @@ class Shards:
         def on_shard(_shard: int, rows: pa.Table, its_answers: pa.Table) -> pa.Table:
             return apply(rows, partial(_answered, its_answers, buckets))
 
-        return self.combine(answers, on_shard, schema)
+        with stored(answers) as notes:
+            return materialize(self.combine(notes, on_shard, schema))
 
     def _blocks(self, keys_of: Callable[[pa.Table], Keys], bytes_per_key: int) -> tuple[int, DataFrame]:
         buckets = task_count(self.table.sparkSession, self.text_bytes // bytes_per_key, _KEYS_PER_BUCKET)
@@ -105,13 +121,18 @@ class Shards:
         )
 
 
-def _pack(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(docs: DataFrame, shard_bytes: int, encode: Encoder | None = None) -> DataFrame:
+    packed = docs.mapInArrow(partial(_pack, shard_bytes, encode), "rows binary, text_bytes long")
+    return packed.withColumn("shard", F.monotonically_increasing_id())
+
+
+def _pack(shard_bytes: int, encode: Encoder | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
         for part in slices(batch["text"], shard_bytes):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                writer.write_batch(batch[part])
+            rows, sink = encode(batch[part]) if encode else batch[part], pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                writer.write_batch(rows)
             size = len(Texts.of(batch["text"][part]).data)
             yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()], "text_bytes": [size]})
 

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillworks.llm.arrays import changes, offsets_of
+from tillworks.llm.arrays import changes, offsets_of, ranges
 from tillworks.llm.maxent import SYMBOLS, WIDTH, Level, WordPaths
 
+_NO_MASS = 1e-9
+
 
 @dataclass(frozen=True)
 class WordTree:
@@ -37,6 +39,9 @@ class WordTree:
         span = self.counts.max() + 1
         return self.starts[np.searchsorted(self.symbols * span - self.counts, symbols * span - counts)]
 
+    def counts_of(self, numbers: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.starts, numbers, side="right") - 1]
+
     def paths(self, numbers: np.ndarray) -> tuple[np.ndarray, WordPaths]:
         """The symbols of the words with these `numbers`, and the rest of the way to each."""
         words, word_at = np.unique(numbers, return_inverse=True)
@@ -47,25 +52,35 @@ class WordTree:
             onward = shared[word_at]
             places, word_at = places[onward], (np.cumsum(shared) - 1)[word_at[onward]]
             words, branches = words[shared], branches[shared]
-            reached = branches[changes(branches)]
-            cuts, priors = self._split(bounds[reached], bounds[reached + 1])
-            bounds = cuts.ravel()
+            opens = changes(branches)
+            nodes, starts, ends = np.cumsum(opens) - 1, bounds[branches[opens]], bounds[branches[opens] + 1]
+            bounds, firsts, priors = self._split(starts, ends)
             branches = np.searchsorted(bounds, words, side="right") - 1
-            nodes, chosen = np.divmod(branches, WIDTH + 1)
-            names = (len(levels) + 1) << 56 | cuts[:, 0]
+            chosen, names = branches - firsts[nodes], (len(levels) + 1) << 56 | starts
             levels.append(Level(places, nodes[word_at], chosen[word_at], priors, names))
         return symbols, WordPaths(numbers, levels)
 
     def _first_runs(self) -> np.ndarray:
         return np.searchsorted(self.symbols, np.arange(SYMBOLS + 1))
 
-    def _split(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each range of words, the bounds of its branches and the logarithms of their shares of its mass."""
-        cuts = np.minimum(starts[:, None] + np.arange(WIDTH + 1), ends[:, None])
+    def _split(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For ranges of words: the bounds of all their branches, where each range's begin, and its log shares of mass.
+
+        Most ranges have far fewer words than a softmax has branches. The branches left over get no bounds.
+        """
+        widths = np.minimum(ends - starts, WIDTH)
+        cuts, firsts = ranges(starts, widths + 1), offsets_of(widths + 1)[:-1]
+        lowest, highest = self._mass_before(starts), self._mass_before(ends)
         wide = np.flatnonzero(ends - starts > WIDTH)
-        lowest, highest = (np.interp(bound[wide], self.starts, self.mass_before) for bound in (starts, ends))
-        even = np.interp(np.linspace(lowest, highest, WIDTH + 1, axis=1), self.mass_before, self.starts)
-        cuts[wide] = np.maximum(cuts[wide], np.rint(even).astype(np.int64))
-        cuts[:, 0], cuts[:, -1] = starts, ends
-        masses = np.maximum(np.diff(np.interp(cuts, self.starts, self.mass_before)).astype(np.float32), 1e-9)
-        return cuts, np.log(masses / masses.sum(axis=1, keepdims=True))
+        marks = lowest[wide, None] + (highest - lowest)[wide, None] / WIDTH * np.arange(1, WIDTH)
+        inner = firsts[wide, None] + np.arange(1, WIDTH)
+        cuts[inner] = np.maximum(cuts[inner], np.rint(np.interp(marks, self.mass_before, self.starts)))
+        cuts[firsts + widths] = ends
+        masses = np.full((len(starts), WIDTH), _NO_MASS, np.float32)
+        between = np.delete(np.diff(self._mass_before(cuts)).astype(np.float32), firsts[1:] - 1)
+        masses[np.arange(WIDTH) < widths[:, None]] = np.maximum(between, _NO_MASS)
+        masses /= masses.sum(axis=1, keepdims=True)
+        return cuts, firsts, np.log(masses, out=masses)
+
+    def _mass_before(self, numbers: np.ndarray) -> np.ndarray:
+        return np.interp(numbers, self.starts, self.mass_before)

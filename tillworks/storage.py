@@ -137,6 +137,19 @@ def release_scratch(spark: SparkSession) -> None:
             discard(spark, path)
 
 
+@contextmanager
+def stored(df: DataFrame, **options: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a table that is read only inside the block and removed at its end."""
+    spark, path = df.sparkSession, scratch_folder(df.sparkSession, "table")
+    _made_in_this_run.add(path)
+    try:
+        with without_shuffle_leftovers(spark):
+            df.write.options(**options).parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        discard(spark, path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table and read it back, which cuts its lineage and frees its shuffles."""
     path = scratch_folder(df.sparkSession, "table")
