@@ -6,8 +6,12 @@ import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from tests.llm import corpus
 from tests.usage import usage_of
 from tillworks.llm import jobs, language_model
 from tillworks.llm.language_model import score_documents
-from tillworks.llm.maxent import SYMBOLS, MaxEnt
+from tillworks.llm.maxent import SYMBOLS, WIDTH, MaxEnt, Tally
 from tillworks.llm.word_tree import WordTree
 from tillworks.storage import scratch_folder
 
@@ -170,3 +174,49 @@ def test_training_keeps_one_scratch_table_and_its_state_out_of_memory(spark, tmp
 
     assert peak < 128 << 20
     assert len(set(scratch.glob("*")) - earlier) == 1
+
+
+def test_a_gradient_is_stored_in_small_row_groups(spark, tmp_path, monkeypatch):
+    docs = corpus.table(spark, tmp_path, [(n, corpus.prose(n % 5, 50)) for n in range(50)])
+    update, sizes = language_model._update, []
+
+    def measured_update(model, curvature, gradient):
+        for file in map(pq.read_metadata, gradient.inputFiles()):
+            sizes.extend(file.row_group(n).total_byte_size for n in range(file.num_row_groups))
+        update(model, curvature, gradient)
+
+    monkeypatch.setattr(language_model, "_update", measured_update)
+    score_documents(docs, F.lit(True), steps=1, hash_bits=18)
+
+    assert sum(sizes) > 32 << 20
+    assert max(sizes) < 8 << 20
+
+
+def test_short_rows_share_a_walk_through_the_tree_and_keep_their_scores():
+    tree, model = WordTree.of(*np.array([[0, 900, 1], [800, 3, 70], [800, 1, 70_000]]).T), random_model()
+    texts = [np.random.default_rng(size).integers(0, 70_071, size) for size in range(1, 40)]
+    rows = [{"texts": [{"n_tokens": len(text)}], "numbers": language_model._compressed(text)} for text in texts]
+    vocabulary, weights = Mock(value=Mock(tree=Mock(wraps=tree))), SimpleNamespace(value=[model.weights])
+
+    def scores(some_rows):
+        scored = language_model._score(vocabulary, model.priors, weights, [pa.RecordBatch.from_pylist(some_rows)])
+        return pa.Table.from_batches(scored)["score"].to_pylist()
+
+    together = scores(rows)
+
+    assert vocabulary.value.tree.paths.call_count == 1
+    assert together == [score for row in rows for score in scores([row])]
+
+
+def test_a_tally_of_many_batches_equals_plain_sums():
+    rng, tally = np.random.default_rng(0), Tally(4_096)
+    observed, expected = np.zeros((2, 4_096, WIDTH))
+    for size in [1, 2, 1_025, *[2_048] * 110]:
+        rows, chosen = rng.zipf(1.5, (5, size)) % 4_096, rng.zipf(2, size) % WIDTH
+        shares = rng.integers(0, 8, (size, WIDTH)).astype(np.float32) / 8
+        tally.add(rows, chosen, shares)
+        np.add.at(observed, (rows, chosen), 1)
+        expected += np.column_stack([np.bincount(rows.ravel(), np.tile(share, 5), 4_096) for share in shares.T])
+
+    assert observed.max() > 1 << 16
+    assert np.array_equal(list(tally), [observed, expected])

@@ -8,16 +8,18 @@ count are collected and broadcast. Gradients are summed on the executors and fet
 to update weights that lie in a temporary file.
 """
 
+import json
 import tempfile
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
@@ -28,20 +30,25 @@ from tillworks.llm.shards import PACKED_FILES, SHARD_BYTES, Keys, Shards
 from tillworks.llm.sharing import broadcast_model
 from tillworks.llm.word_tree import WordTree
 from tillworks.session import task_count
-from tillworks.storage import materialize, stored
+from tillworks.storage import stored
 
 _ENDINGS = 256
 _FREQUENT = SYMBOLS - _ENDINGS
 _END_OF_TEXT = 0
 _BYTES_PER_DISTINCT_WORD = 30
+_CACHED_TEXT_BYTES = 128 << 10
 _WEIGHTS_PER_TOKEN = 4
 _FEWEST_HASH_BITS = 16
 _TOKENS_PER_TASK = 1_500_000
+# The longer a stream of tokens, the more of them share a walk through the tree. Training has less room for one.
+_TALLIED_TOKENS = 250_000
+_SCORED_TOKENS = 450_000
 _TALLIES_PER_TASK = 32
 _ROWS_PER_BLOCK = 1 << 10
 _ROWS_PER_FETCH = 1 << 17
 _TEXTS = "doc_id long, training boolean, n_tokens long, n_known long, base_score double"
 _TALLIES = "task long, block long, observed binary, expected binary"
+_TALLY_FILES = PACKED_FILES | {"parquet.column.statistics.enabled#block": "true"}
 
 
 @dataclass(frozen=True)
@@ -102,9 +109,9 @@ def _hash_bits(tokens: int, weight_bytes: int) -> int:
 
 def _counted(words: DataFrame) -> tuple[_Vocabulary, DataFrame]:
     """The vocabulary, and each word's `key` and `rank`, which is its number in the tree plus one."""
-    frequent = [row.key for row in words.orderBy(F.desc("count"), "key").limit(_FREQUENT).collect()]
-    frequent = np.array(frequent, np.int64).view(np.uint64)
-    words = words.mapInArrow(partial(_with_symbols, frequent), "key long, count long, symbol long")
+    top = words.orderBy(F.desc("count"), "key").limit(_FREQUENT).collect()
+    frequent = np.array([row.key for row in top], np.int64).view(np.uint64)
+    words = words.withColumn("symbol", _symbol_column(top))
     runs = words.groupBy("symbol", "count").agg(F.count("*").alias("size")).toArrow()
     symbols, counts, sizes = (column.to_numpy() for column in runs.columns)
     # Each ending has one more word, with count 0, for those that training did not see.
@@ -122,7 +129,8 @@ def _ranked(words: DataFrame, starts: DataFrame) -> DataFrame:
     earlier = F.sum("size").over(Window.partitionBy("symbol", "count").orderBy("slice")) - F.col("size")
     slices = sliced.groupBy(group).agg(F.count("*").alias("size")).withColumn("earlier", earlier)
     rank = F.col("start") + F.col("earlier") + F.row_number().over(Window.partitionBy(group).orderBy("key"))
-    return sliced.join(slices.join(starts, ["symbol", "count"]), group).select("key", rank.alias("rank"))
+    slices = slices.join(starts, ["symbol", "count"]).hint("shuffle_hash")
+    return sliced.join(slices, group).select("key", rank.alias("rank"))
 
 
 def _trained(untrained: MaxEnt, vocabulary: Broadcast, numbered: DataFrame, tokens: int, steps: int) -> MaxEnt:
@@ -138,7 +146,7 @@ def _trained(untrained: MaxEnt, vocabulary: Broadcast, numbered: DataFrame, toke
             tasks = -(-tasks // _TALLIES_PER_TASK)
             groups = tallies.withColumn("task", F.col("task") % tasks).groupBy("task", "block")
             tallies = groups.applyInArrow(_add_tallies, _TALLIES)
-        with stored(tallies, **PACKED_FILES) as gradient:
+        with stored(tallies, **_TALLY_FILES) as gradient:
             weights.destroy()
             _update(model, curvature, gradient)
     return model
@@ -176,15 +184,17 @@ def _update(model: MaxEnt, curvature: np.ndarray, tallies: DataFrame) -> None:
 def _compressed(numbers: np.ndarray) -> bytes:
     """How many `numbers` there are and how many bytes each needs, then those bytes, grouped by their place."""
     width = int(numbers.max()).bit_length() // 8 + 1
-    planes = numbers.astype("<i8", copy=False).ravel().view(np.uint8).reshape(-1, 8).T[:width]
-    return numbers.size.to_bytes(4) + bytes([width]) + pa.compress(planes.flatten(), "zstd", asbytes=True)
+    planes = np.concatenate([(numbers.ravel() >> 8 * place).astype(np.uint8) for place in range(width)])
+    return numbers.size.to_bytes(4) + bytes([width]) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _expanded(packed: bytes) -> np.ndarray:
-    numbers, width = np.zeros(int.from_bytes(packed[:4]), "<i8"), packed[4]
-    planes = np.frombuffer(pa.decompress(packed[5:], len(numbers) * width, "zstd", asbytes=True), np.uint8)
-    for place, plane in enumerate(planes.reshape(width, -1)):
-        numbers.view(np.uint8)[place::8] = plane
+    size, width = int.from_bytes(packed[:4]), packed[4]
+    planes = np.frombuffer(pa.decompress(packed[5:], size * width, "zstd", asbytes=True), np.uint8).reshape(width, -1)
+    numbers = planes[-1].astype(np.int64)
+    for plane in planes[-2::-1]:
+        numbers <<= 8
+        numbers |= plane
     return numbers
 
 
@@ -199,8 +209,9 @@ def _tokens(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
 
 def _tokenized(docs: pa.RecordBatch) -> pa.RecordBatch:
     """The rows with `tokens` for their text: indexes into one dictionary of the shard's distinct keys."""
-    keys, offsets = _tokens(docs["text"])
-    tokens = arrays.list_array(pa.array(keys).dictionary_encode(), offsets)
+    keys, starts = zip(*(_tokens(docs["text"][part]) for part in arrays.slices(docs["text"], _CACHED_TEXT_BYTES)))
+    offsets = arrays.offsets_of(np.concatenate([np.diff(part) for part in starts]))
+    tokens = arrays.list_array(pa.array(np.concatenate(keys)).dictionary_encode(), offsets)
     return docs.drop_columns("text").append_column("tokens", tokens)
 
 
@@ -221,9 +232,12 @@ def _symbols(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(ranks >= 0, ranks, _FREQUENT + (keys % _ENDINGS).view(np.int64))
 
 
-def _with_symbols(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("symbol", pa.array(_symbols(frequent, batch["key"].to_numpy().view(np.uint64))))
+def _symbol_column(frequent: list[Row]) -> Column:
+    """`_symbols` for rows of `key` and `count`. Only words counted as often as a `frequent` one are searched for."""
+    keys = F.from_json(F.lit(json.dumps([row.key for row in frequent])), "array<long>")
+    least = min((row["count"] for row in frequent), default=0)
+    place = F.when(F.col("count") >= least, F.array_position(keys, F.col("key")))
+    return F.when(place > 0, place - 1).otherwise(_FREQUENT + F.pmod("key", F.lit(_ENDINGS)))
 
 
 def _number(shared: Broadcast, docs: pa.Table, entries_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
@@ -245,19 +259,32 @@ def _number(shared: Broadcast, docs: pa.Table, entries_of: Callable[[np.ndarray]
         }
     )
     by_text = docs["step"].to_numpy()
-    by_token = np.repeat(by_text, np.diff(offsets))
     steps, sizes = np.unique(by_text, return_counts=True)
-    ordered = texts.take(np.argsort(by_text, kind="stable")).to_struct_array().combine_chunks()
-    packed = [_compressed(numbers.take(indexes[by_token == step])) for step in steps]
-    return pa.table({"step": steps, "texts": arrays.list_array(ordered, arrays.offsets_of(sizes)), "numbers": packed})
+    order, cuts = np.argsort(by_text, kind="stable"), arrays.offsets_of(sizes)
+    ordered = texts.take(order).to_struct_array().combine_chunks()
+    tokens = arrays.binary_array(indexes, offsets).take(order)
+    packed = [_compressed(numbers.take(arrays.unpacked(tokens[a:b], indexes.dtype))) for a, b in pairwise(cuts)]
+    return pa.table({"step": steps, "texts": arrays.list_array(ordered, cuts), "numbers": packed})
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """For each numbered row: its texts, the numbers of their words, and where each text's begin."""
+def _streams(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Numbered rows joined until they have so many `tokens`: their texts, word numbers, and where each text's begin."""
+    waiting, size = [], 0
     for batch in batches:
         for listed, packed in zip(batch["texts"], batch["numbers"]):
-            texts = pa.RecordBatch.from_struct_array(listed.values)
-            yield texts, _expanded(packed.as_py()), arrays.offsets_of(texts["n_tokens"].to_numpy())
+            waiting.append((listed.values, packed.as_py()))
+            size += pc.sum(listed.values.field("n_tokens")).as_py()
+            if size >= tokens:
+                yield _joined(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield _joined(waiting)
+
+
+def _joined(rows: list[tuple[pa.StructArray, bytes]]) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    texts = pa.RecordBatch.from_struct_array(pa.concat_arrays([listed for listed, _ in rows]))
+    numbers = np.concatenate([_expanded(packed) for _, packed in rows])
+    return texts, numbers, arrays.offsets_of(texts["n_tokens"].to_numpy())
 
 
 def _tally(
@@ -265,9 +292,10 @@ def _tally(
 ) -> Iterator[pa.RecordBatch]:
     model = _received(priors, weights)
     counts, task = Tally(len(model.weights)), TaskContext.get().partitionId()
-    for _, numbers, offsets in _unpacked(batches):
+    for _, numbers, offsets in _streams(batches, _TALLIED_TOKENS):
         symbols, words = vocabulary.value.tree.paths(numbers)
         model.tally(symbols, offsets, words, counts)
+        del symbols, words
     for number, block in enumerate(counts.blocks(_ROWS_PER_BLOCK)):
         yield _tally_row(task, number * _ROWS_PER_BLOCK, *block)
 
@@ -291,7 +319,8 @@ def _score(
     vocabulary: Broadcast, priors: np.ndarray, weights: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     model = _received(priors, weights)
-    for texts, numbers, offsets in _unpacked(batches):
+    for texts, numbers, offsets in _streams(batches, _SCORED_TOKENS):
         symbols, words = vocabulary.value.tree.paths(numbers)
         logs = model.log_probabilities(symbols, offsets, words) / np.log(10)
+        del symbols, words
         yield texts.append_column("score", pa.array(np.add.reduceat(logs, offsets[:-1])))

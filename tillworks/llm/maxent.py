@@ -11,11 +11,12 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tillworks.llm.arrays import GOLDEN, MIX_1, mix
+from tillworks.llm.arrays import GOLDEN, MIX_1, changes, mix
 
 WIDTH = 32
 SYMBOLS = WIDTH * WIDTH
@@ -25,9 +26,18 @@ _WORD_FEATURES = ((1,), (1, 2), (2,), (3,))
 # The same for symbols, which still tell something after a rare or unknown word.
 _SYMBOL_FEATURES = ((1,),)
 _HISTORY = max(map(max, _WORD_FEATURES + _SYMBOL_FEATURES))
-_BATCH = 2_048
-# A count below this still fits in 16 bits after one more batch.
-_SMALL_COUNT = (1 << 16) - _BATCH * len(_WORD_FEATURES + _SYMBOL_FEATURES)
+_ROW = np.dtype((np.void, WIDTH * np.float32().nbytes))
+_PLACE_BITS = 11
+_BATCH = 1 << _PLACE_BITS
+# So many rows are moved at a time, which then stay in the processor's cache until they are used.
+_CACHED_ROWS = 1_024
+# In its default mode, `take` fills a given array by way of a copy.
+_UNBUFFERED = "clip"
+_HASHED_TOKENS = 1 << 14
+_SORTED_CELLS = 1 << 20
+_COUNTED_CELLS = 1 << 13
+# A count below this still fits in 16 bits after the next cells are counted.
+_SMALL_COUNT = (1 << 16) - _COUNTED_CELLS
 # A weight moves as if it had been seen this many more times without surprise.
 _SHRINKAGE = 8.0
 # The features all push the same logits, so each takes only a part of the step that it would take alone.
@@ -58,35 +68,96 @@ class Tally:
     """Each weight's observed and expected count, as which it unpacks. Their difference is the likelihood's gradient.
 
     Nearly all observed counts are small, so they have 16 bits, and the few large ones are set aside as they grow.
+    Observed cells wait until there are many, since sorting them costs less than visiting memory at random.
     """
 
     def __init__(self, rows: int) -> None:
-        self._expected = _aligned_zeros(rows)
+        self._expected = _RowSums(rows)
         self._small = np.zeros(rows * WIDTH, np.uint16)
         self._large = Counter()
-        self._owners = np.empty(rows, np.int16)
+        self._cells = np.empty(_SORTED_CELLS, _unsigned_below(rows * WIDTH))
+        self._waiting = 0
 
     def __iter__(self) -> Iterator[np.ndarray]:
-        return iter(next(self.blocks(len(self._expected))))
+        return iter(next(self.blocks(len(self._expected.sums))))
 
     def blocks(self, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The observed and the expected counts, so many `rows` at a time."""
+        self._count_waiting()
         cells, counts = np.array(sorted(self._large.items()), np.int64).reshape(-1, 2).T
-        for first in range(0, len(self._expected), rows):
+        for first in range(0, len(self._expected.sums), rows):
             start, end = WIDTH * first, WIDTH * (first + rows)
             observed, large = self._small[start:end].astype(np.int64), slice(*cells.searchsorted([start, end]))
             observed[cells[large] - start] += counts[large]
-            yield observed.reshape(-1, WIDTH), self._expected[first : first + rows]
+            yield observed.reshape(-1, WIDTH), self._expected.sums[first : first + rows]
 
     def add(self, rows: np.ndarray, chosen: np.ndarray, shares: np.ndarray) -> None:
         """For a batch of softmaxes, count the `chosen` branch and the `shares` of all, in each feature's `rows`."""
-        cells = (WIDTH * rows + chosen).ravel()
-        np.add.at(self._small, cells, np.uint16(1))
-        for cell in np.unique(cells[self._small.take(cells) >= _SMALL_COUNT]).tolist():
-            self._large[cell] += int(self._small[cell])
-            self._small[cell] = 0
-        for feature_rows in rows:
-            _add_rows(self._expected, feature_rows, shares, self._owners)
+        if self._waiting + rows.size > len(self._cells):
+            self._count_waiting()
+        cells = self._cells[self._waiting : self._waiting + rows.size].reshape(rows.shape)
+        cells[:] = rows
+        cells *= WIDTH
+        cells += chosen.astype(cells.dtype)
+        self._waiting += rows.size
+        self._expected.add(rows, shares)
+
+    def _count_waiting(self) -> None:
+        waiting, self._waiting = self._cells[: self._waiting], 0
+        waiting.sort()
+        for first in range(0, len(waiting), _COUNTED_CELLS):
+            cells = waiting[first : first + _COUNTED_CELLS].astype(np.intp)
+            np.add.at(self._small, cells, np.uint16(1))
+            for cell in set(cells[self._small.take(cells) >= _SMALL_COUNT].tolist()):
+                self._large[cell] += int(self._small[cell])
+                self._small[cell] = 0
+
+
+class _RowSums:
+    """`np.add.at` for whole rows of `sums`, which is most of the training."""
+
+    def __init__(self, rows: int) -> None:
+        self._table, self._room = _aligned_zeros(rows + 1), _aligned_zeros(_CACHED_ROWS)
+        self._table_rows, self._room_rows = _whole_rows(self._table), _whole_rows(self._room)
+        self._pairs = np.arange(_BATCH * WIDTH // 2).reshape(_BATCH, -1)
+        self._places = np.arange(_BATCH, dtype=_unsigned_below(rows * _BATCH))
+        self.sums = self._table[:rows]
+
+    def add(self, rows: np.ndarray, values: np.ndarray) -> None:
+        """Add a batch of `values` to each feature's `rows`: first the last of equal rows, then the others in order."""
+        features, places, groups, repeated = self._repeats(rows)
+        # Sending the repeats to a spare row costs less than picking out all the others.
+        distinct = rows.copy()
+        distinct.ravel()[features * len(values) + places] = len(self.sums)
+        cuts = features.searchsorted(np.arange(len(rows) + 1)).tolist()
+        parts = [(part, values[part], self._room[:size], self._room_rows[:size]) for part, size in _parts(len(values))]
+        for feature_rows, first, end in zip(distinct, cuts, cuts[1:]):
+            for part, its_values, sums, whole_rows in parts:
+                self._table.take(its_rows := feature_rows[part], 0, sums, _UNBUFFERED)
+                sums += its_values
+                self._table_rows[its_rows] = whole_rows
+            if first < end:
+                self._add_repeats(repeated, groups[first:end], values.take(places[first:end], axis=0))
+
+    def _repeats(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The feature, place and group of each row that its feature has again later, and the row of each group."""
+        keys = rows.astype(self._places.dtype)
+        keys <<= _PLACE_BITS
+        keys |= self._places[: rows.shape[1]]
+        keys.sort()
+        followed = np.zeros(rows.shape, bool)
+        np.less(keys[:, :-1] ^ keys[:, 1:], _BATCH, out=followed[:, :-1])
+        (found,) = followed.ravel().nonzero()
+        repeats = keys.take(found).astype(np.intp)
+        opens = changes(found - np.arange(len(found)))
+        return found // rows.shape[1], repeats & (_BATCH - 1), opens.cumsum() - 1, repeats[opens] >> _PLACE_BITS
+
+    def _add_repeats(self, repeated: np.ndarray, groups: np.ndarray, values: np.ndarray) -> None:
+        """Add `values` to the `repeated` rows of their ascending `groups`, as complex numbers, two floats at a time."""
+        rows, pairs = repeated[groups[0] : groups[-1] + 1], self._pairs.take(groups - groups[0], axis=0)
+        sums = self._table_rows.take(rows)
+        np.add.at(sums.view(np.complex64), pairs.ravel(), values.ravel().view(np.complex64))
+        self._table_rows[rows] = sums
 
 
 @dataclass(frozen=True)
@@ -133,30 +204,38 @@ class MaxEnt:
         return replace(self, weights=self.weights + step), curvature
 
     def _softmaxes(self, symbols: np.ndarray, offsets: np.ndarray, words: WordPaths | None) -> Iterator[tuple]:
-        """Per level and batch: the tokens' places, their features' rows, the right choices, all odds and their sums."""
+        """Per level and batch: the tokens' places, their features' rows, the right choices, all odds and their sums.
+
+        Each batch's odds overwrite those before them.
+        """
         keys, lower_levels = words or (symbols, ())
         contexts = _contexts(keys, symbols, offsets)
-        classes, slots = np.divmod(symbols, WIDTH)
+        classes, slots = np.divmod(symbols.astype(np.uint16), WIDTH)
         everywhere, top_names = np.arange(len(symbols)), np.arange(WIDTH + 1)
         by_class = Level(everywhere, np.full_like(classes, WIDTH), classes, self.priors, top_names)
         by_slot = Level(everywhere, classes, slots, self.priors, top_names)
         shift, ones = 65 - len(self.weights).bit_length(), np.ones(WIDTH, np.float32)
+        odds, room = _aligned_zeros(_BATCH), _aligned_zeros(_CACHED_ROWS)
         for level in (by_class, by_slot, *lower_levels):
             salts = level.names.astype(np.uint64) * np.uint64(MIX_1) * np.uint64(GOLDEN)
             for first in range(0, len(level.places), _BATCH):
                 batch = slice(first, first + _BATCH)
                 places, nodes = level.places[batch], level.nodes[batch]
-                rows = (np.add(contexts.take(places, axis=0).T, salts.take(nodes), order="C") >> shift).view(np.int64)
-                logits = level.priors.take(nodes, axis=0)
-                if self._is_trained:
-                    for feature_rows in rows:
-                        logits += self.weights.take(feature_rows, axis=0)
-                odds = np.exp(logits, out=logits)
-                yield places, rows, level.chosen[batch], odds, np.einsum("rc,c->r", odds, ones)
+                hashes = contexts[:, batch] if level.places is everywhere else contexts.take(places, axis=1)
+                hashes = hashes + salts.take(nodes)
+                rows = np.right_shift(hashes, shift, out=hashes).view(np.int64)
+                for part, size in _parts(len(nodes)):
+                    logits, its_room = level.priors.take(nodes[part], 0, odds[part], _UNBUFFERED), room[:size]
+                    if self._is_trained:
+                        for feature_rows in rows[:, part]:
+                            logits += self.weights.take(feature_rows, 0, its_room, _UNBUFFERED)
+                    np.exp(logits, out=logits)
+                its_odds = odds[: len(nodes)]
+                yield places, rows, level.chosen[batch], its_odds, np.einsum("rc,c->r", its_odds, ones)
 
     @cached_property
     def _is_trained(self) -> bool:
-        return bool(self.weights.any())
+        return any(self.weights[part].any() for part, _ in _parts(len(self.weights)))
 
 
 def aligned(weights: np.ndarray) -> np.ndarray:
@@ -174,28 +253,34 @@ def _aligned_zeros(rows: int) -> np.ndarray:
     return room[first : first + rows * WIDTH].reshape(rows, WIDTH)
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, owners: np.ndarray) -> None:
-    """`np.add.at` for whole rows, which is most of the training. `owners` is room for one index per row of `table`."""
-    owners[rows] = order = np.arange(len(rows), dtype=owners.dtype)
-    repeats = np.flatnonzero(owners.take(rows) != order)
-    sums = table.take(rows, axis=0)
-    sums += values
-    # As with `owners`, the last of equal rows is stored. The others follow as complex numbers, two floats at a time.
-    whole_row = f"V{table.strides[0]}"
-    table.view(whole_row).put(rows, sums.view(whole_row))
-    cells = WIDTH // 2 * rows[repeats, None] + np.arange(WIDTH // 2)
-    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), values.take(repeats, axis=0).view(np.complex64).ravel())
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view with one item for each row, which numpy copies in one piece."""
+    return table.ravel().view(_ROW)
+
+
+def _unsigned_below(limit: int) -> type:
+    return np.uint32 if limit <= 1 << 32 else np.uint64
+
+
+def _parts(rows: int) -> list[tuple[slice, int]]:
+    """Slices of as many rows as the cache holds, with their sizes."""
+    cuts = [*range(0, rows, _CACHED_ROWS), rows]
+    return [(slice(first, end), end - first) for first, end in pairwise(cuts)]
 
 
 def _contexts(keys: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each token and feature, a 64-bit hash of the words or symbols that the feature looks back at."""
-    contexts = []
-    for tokens, features in ((keys, _WORD_FEATURES), (symbols, _SYMBOL_FEATURES)):
-        padded = np.insert(tokens.astype(np.uint64) + np.uint64(1), np.repeat(offsets[:-1], _HISTORY), 0)
-        places = np.flatnonzero(padded)
-        for distances in features:
-            context = mix(np.array([len(contexts) + 1], np.uint64))
+    """For each feature and token, a 64-bit hash of the words or symbols that the feature looks back at."""
+    features = [(keys, back) for back in _WORD_FEATURES] + [(symbols, back) for back in _SYMBOL_FEATURES]
+    contexts, seeds = np.empty((len(features), len(keys)), np.uint64), np.arange(len(features), dtype=np.uint64) + 1
+    places = np.arange(len(keys)) - np.repeat(offsets[:-1], np.diff(offsets))
+    for context, seed, (tokens, distances) in zip(contexts, mix(seeds), features):
+        padded = np.zeros(_HISTORY + len(tokens), np.uint64)
+        np.add(tokens, 1, out=padded[_HISTORY:].view(np.int64))
+        for first in range(0, len(tokens), _HASHED_TOKENS):
+            part, hashes = slice(first, first + _HASHED_TOKENS), seed
             for distance in distances:
-                context = mix(context + padded.take(places - distance))
-            contexts.append(context * np.uint64(GOLDEN))
-    return np.column_stack(contexts)
+                earlier = padded[_HISTORY - distance : -distance][part].copy()
+                earlier[places[part] < distance] = 0
+                hashes = mix(hashes + earlier)
+            np.multiply(hashes, np.uint64(GOLDEN), out=context[part])
+    return contexts

@@ -23,8 +23,16 @@ from tillworks.session import task_count
 from tillworks.storage import materialize, stored
 
 SHARD_BYTES = 4 << 20
-# Packed values neither repeat nor shrink, and trying either costs Parquet's writer copies of them.
-PACKED_FILES = {"compression": "none", "parquet.enable.dictionary": "false"}
+PACKED_FILES = {
+    # Packed values neither repeat, shrink nor have a useful order, and trying costs Parquet's writer copies of them.
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    # Writers and readers hold a whole row group, and a single row can have megabytes.
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+}
 _KEYS_PER_BUCKET = 1 << 19
 
 Encoder = Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -111,8 +119,8 @@ class Shards:
         def on_shard(_shard: int, rows: pa.Table, its_answers: pa.Table) -> pa.Table:
             return apply(rows, partial(_answered, its_answers, buckets))
 
-        with stored(answers) as notes:
-            return materialize(self.combine(notes, on_shard, schema))
+        with stored(answers, **PACKED_FILES | {"compression": "snappy"}) as notes:
+            return materialize(self.combine(notes, on_shard, schema), **PACKED_FILES)
 
     def _blocks(self, keys_of: Callable[[pa.Table], Keys], bytes_per_key: int) -> tuple[int, DataFrame]:
         buckets = task_count(self.table.sparkSession, self.text_bytes // bytes_per_key, _KEYS_PER_BUCKET)
@@ -141,6 +149,11 @@ def _unpack(rows: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(rows.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
+def _buckets_of(routes: np.ndarray, buckets: int) -> np.ndarray:
+    """In the smallest type that holds them, which numpy sorts fastest."""
+    return ((routes >> 16) % buckets).astype(np.min_scalar_type(buckets))
+
+
 def _deal(
     keys_of: Callable[[pa.Table], Keys], buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -151,7 +164,7 @@ def _deal(
             order = np.argsort(keys)
             starts = np.flatnonzero(changes(keys[order]))
             counts, distinct = np.add.reduceat(weights[order], starts, dtype=np.int32), order[starts]
-            bucket = ((routes[distinct] >> 16) % buckets).astype(np.min_scalar_type(buckets))
+            bucket = _buckets_of(routes[distinct], buckets)
             order = np.argsort(bucket, kind="stable")
             cuts = np.append(np.flatnonzero(changes(bucket[order])), len(order))
             yield pa.record_batch(
@@ -201,6 +214,6 @@ def _answered(answers: pa.Table, buckets: int, keys: np.ndarray) -> np.ndarray:
     encoded = pa.array(keys).dictionary_encode()
     distinct = encoded.dictionary.to_numpy()
     as_asked = unpacked(answers.sort_by("bucket")["values"], np.int64).reshape(len(distinct), -1)
-    values = np.empty_like(as_asked)
-    values[np.lexsort((distinct, (distinct >> 16) % buckets))] = as_asked
+    values, by_key = np.empty_like(as_asked), np.argsort(distinct)
+    values[by_key[np.argsort(_buckets_of(distinct[by_key], buckets), kind="stable")]] = as_asked
     return values.take(encoded.indices.to_numpy(), axis=0)

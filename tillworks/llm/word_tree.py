@@ -49,14 +49,15 @@ class WordTree:
         branches = np.searchsorted(bounds, words, side="right") - 1
         symbols, places, levels = branches[word_at], np.arange(len(numbers)), []
         while (shared := bounds[branches + 1] - bounds[branches] > 1).any():
-            onward = shared[word_at]
+            onward, kept = np.flatnonzero(shared[word_at]), np.flatnonzero(shared)
             places, word_at = places[onward], (np.cumsum(shared) - 1)[word_at[onward]]
-            words, branches = words[shared], branches[shared]
+            words, branches = words[kept], branches[kept]
             opens = changes(branches)
-            nodes, starts, ends = np.cumsum(opens) - 1, bounds[branches[opens]], bounds[branches[opens] + 1]
+            nodes, taken = np.cumsum(opens) - 1, branches.compress(opens)
+            starts, ends = bounds[taken], bounds[taken + 1]
             bounds, firsts, priors = self._split(starts, ends)
             branches = np.searchsorted(bounds, words, side="right") - 1
-            chosen, names = branches - firsts[nodes], (len(levels) + 1) << 56 | starts
+            chosen, names = (branches - firsts[nodes]).astype(np.uint8), (len(levels) + 1) << 56 | starts
             levels.append(Level(places, nodes[word_at], chosen[word_at], priors, names))
         return symbols, WordPaths(numbers, levels)
 

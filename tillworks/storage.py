@@ -150,9 +150,9 @@ def stored(df: DataFrame, **options: str) -> Iterator[DataFrame]:
         discard(spark, path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **options: str) -> DataFrame:
     """Compute `df` once into a scratch table and read it back, which cuts its lineage and frees its shuffles."""
     path = scratch_folder(df.sparkSession, "table")
     with without_shuffle_leftovers(df.sparkSession):
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
